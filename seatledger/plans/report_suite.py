@@ -18,7 +18,7 @@ PREVIEW = "passenger_preview"
 
 
 class SchemaError(ValueError):
-    """A stored table lacks a declared column or holds it with another type."""
+    """A stored table is missing, lacks a declared column or holds it with another type."""
 
 
 def check_schema(name: str, table: DataFrame) -> None:
@@ -48,6 +48,8 @@ def run_report_suite(
     covers their whole days.
     """
     for name in INPUTS:
+        if name not in tables:
+            raise SchemaError(f"there is no table {name}")
         check_schema(name, tables[name])
     passenger, flights, reservations = (tables[name] for name in INPUTS)
     results = {

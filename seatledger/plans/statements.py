@@ -6,7 +6,7 @@ change are picked out here. Its values or its condition go to Spark SQL as a que
 
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -18,7 +18,6 @@ from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.profiling import PrimaryKeyError, require_primary_key
 from seatledger.operators.sql import StatementError, run_select
 from seatledger.plans.bulk_load import overlong_column
-from seatledger.schemas import TableDefinition
 from seatledger.sources.namespace import Namespace
 from seatledger.sources.scratch import materialize
 
@@ -57,14 +56,14 @@ def _resolve(name: str, known: Iterable[str], what: str) -> str:
 
 
 class StatementSession:
-    """Runs statements on the defined tables of a namespace.
+    """Runs statements on the tables of a namespace.
 
     An accepted change is stored before ``execute`` returns. A refused one changes nothing.
     """
 
-    def __init__(self, namespace: Namespace, definitions: Mapping[str, TableDefinition]):
+    def __init__(self, namespace: Namespace):
         self.namespace = namespace
-        self.definitions = definitions
+        self.definitions = {name: namespace.definition(name) for name in namespace.table_names()}
 
     def run(self, statements: Iterable[str]) -> Iterator[Outcome]:
         """Execute the statements that are not blank, going on after any that is refused."""
@@ -87,7 +86,7 @@ class StatementSession:
 
     def _insert(self, table: str, columns: str | None, query: str) -> int:
         name = _resolve(table, self.definitions, "table")
-        definition, stored = self.definitions[name], self.namespace.table(name)
+        definition = self.definitions[name]
         listed = columns.split(",") if columns else definition.columns
         targets = [_resolve(column, definition.columns, "column") for column in listed]
         values = self._select(query)
@@ -102,18 +101,17 @@ class StatementSession:
             raise StatementError(f"a value is too long for {name}.{overlong}")
         if definition.key:
             new_keys = rows.select(all_quoted(definition.key))
-            clashes = stored.read().join(new_keys, list(definition.key), "left_semi")
+            clashes = self.namespace.read(name).join(new_keys, list(definition.key), "left_semi")
             all_claims = new_keys.union(clashes.select(all_quoted(definition.key)))
             require_primary_key(all_claims, definition.key, name)
-        stored.append(rows)
-        self.namespace.register(name, definition)
+        self.namespace.table(name).append(rows)
+        self.namespace.register(name)
         return count
 
     def _delete(self, table: str, condition: str | None) -> int:
         name = _resolve(table, self.definitions, "table")
-        stored = self.namespace.table(name)
         kept = f"SELECT * FROM {quoted(name)} WHERE ({condition or 'true'}\n) IS NOT TRUE"
-        before = stored.read()
-        stored.replace(self._select(kept))
-        self.namespace.register(name, self.definitions[name])
-        return before.count() - stored.read().count()
+        before = self.namespace.read(name)
+        staged = self.namespace.table(name).stage(self._select(kept))
+        self.namespace.publish(name, staged, self.definitions[name])
+        return before.count() - self.namespace.read(name).count()

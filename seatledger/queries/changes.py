@@ -12,7 +12,7 @@ from seatledger.operators.frames import union_all
 from seatledger.operators.ordering import top_k
 from seatledger.operators.sql import run_select
 from seatledger.plans import row_changes
-from seatledger.plans.normalize_export import store_as_text, text_definition
+from seatledger.plans.normalize_export import store_as_text
 from seatledger.plans.statements import StatementSession
 from seatledger.queries import inputs
 from seatledger.schemas import RESERVATIONS
@@ -73,7 +73,7 @@ def statement_session(spark: SparkSession, data_dir: str) -> DataFrame:
     fragment = inputs.normalized_tables(spark, data_dir)["Reservations"]
     namespace = inputs.new_namespace(spark, "normalized")
     store_as_text(namespace, {"Reservations": fragment})
-    session = StatementSession(namespace, {"Reservations": text_definition(fragment)})
+    session = StatementSession(namespace)
     steps = []
     for step, outcome in enumerate(session.run(SESSION), start=1):
         shown = top_k(session.execute(LATEST_RESERVATIONS).rows, [F.desc("res_id")], 5)

@@ -23,10 +23,12 @@ TABLE_BULK_LOAD = f"""{WITH_SOLD_SEATS},
     LEFT JOIN verdicts USING (table_name) GROUP BY table_name
 """
 
+_AS_TEXT = "if(typeof(COLUMNS(*)) = 'TIMESTAMP', (COLUMNS(*)::TEXT)[:19], COLUMNS(*)::TEXT)"
+
 NORMALIZED_TEXT_CELLS = WITH_DECOMPOSED + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, {key} AS key_value, column_name, cell_value FROM (
-        SELECT * FROM (SELECT COLUMNS(*)::TEXT FROM {table})
+        SELECT * FROM (SELECT {_AS_TEXT} FROM {table})
         WHERE coalesce(length(COLUMNS(*)), 0) <= 50
     ) UNPIVOT INCLUDE NULLS (cell_value FOR column_name IN (COLUMNS(* EXCLUDE ({key}))))"""
     for (key,), table in NORMALIZED_NAMES.items()

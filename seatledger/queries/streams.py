@@ -13,7 +13,7 @@ from seatledger.streaming.replay import TableReplay, WorkbookReplay, backfill
 def _replay(spark: SparkSession, data_dir: str, name: str) -> TableReplay:
     """A table as a stream that arrives in the order of its first column."""
     table = read_table(spark, data_dir, name)
-    return TableReplay(table, order=table.columns[0])
+    return TableReplay(table, order=table[0])
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

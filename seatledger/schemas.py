@@ -1,5 +1,6 @@
 """Declared schemas, keys and dependencies of the booking tables."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -49,6 +50,16 @@ class TableDefinition:
         """The schema of the table as a DataFrame, where text has no length."""
         return StructType([StructField(*field) for field in self.without_lengths().types.items()])
 
+    def to_json(self) -> str:
+        fields = [StructField(*field).jsonValue() for field in self.types.items()]
+        return json.dumps({"fields": fields, "key": self.key})
+
+    @classmethod
+    def from_json(cls, text: str) -> "TableDefinition":
+        stored = json.loads(text)
+        types = {field.name: field.dataType for field in StructType.fromJson(stored)}
+        return cls(types, tuple(stored["key"]))
+
     def without_lengths(self) -> "TableDefinition":
         return TableDefinition({**self.types, **dict.fromkeys(self.lengths, TEXT)}, self.key)
 

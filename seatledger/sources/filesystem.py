@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark is set up for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,8 +29,14 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def touch(self) -> None:
-        self._system.create(self._path, False).close()
+    def write_text(self, text: str = "") -> None:
+        """Create a small file, which must not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def move_to(self, target: str) -> None:
         if not self._system.rename(self._path, self._path_type(target)):

@@ -9,25 +9,29 @@ from seatledger.schemas import TableDefinition
 from seatledger.sources.filesystem import Location
 from seatledger.sources.tables import StoredTable
 
+_DEFINITION = "_definition.json"
+_DROPPED = "dropped"
+
 
 def _string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class Namespace:
-    """The tables in the subfolders of ``location``, listed in the catalog under ``name``.
+    """The tables in the subfolders of ``location``, listed in the catalog if it has a ``name``.
 
-    The catalog entries are external tables, so replacing one never removes files.
+    Every version of a table keeps its definition beside its files, because a catalog knows no
+    primary keys and may not outlive the session. The catalog entries are external tables, so
+    replacing or dropping one never removes files.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str | None, location: str):
         self.spark = spark
         self.name = name
         self.location = location
-        self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str) -> StoredTable:
-        return self._tables.setdefault(name, StoredTable(self.spark, f"{self.location}/{name}"))
+        return StoredTable(self.spark, f"{self.location}/{name}")
 
     def refusals(self, name: str) -> StoredTable:
         """The quarantine for rows that the last load of a table refused."""
@@ -35,28 +39,49 @@ class Namespace:
 
     def table_names(self) -> list[str]:
         """The tables that have a finished version."""
-        folders = Location(self.spark, self.location).matches("*")
-        return [name for name in map(posixpath.basename, folders) if self.table(name).exists()]
+        names = map(posixpath.basename, Location(self.spark, self.location).matches("*"))
+        tables = {name: self.table(name) for name in names}
+        return [name for name, t in tables.items() if t.exists() and not t.part_tagged(_DROPPED)]
+
+    def definition(self, name: str) -> TableDefinition:
+        stored = Location(self.spark, f"{self.table(name).folder()}/{_DEFINITION}")
+        return TableDefinition.from_json(stored.read_text())
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        schema = self.definition(name).schema
+        return StoredTable(self.spark, self.table(name).path, schema).read()
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.table_names()}
 
-    def register(self, name: str, definition: TableDefinition) -> None:
-        """Point the catalog at the current version of a table, with its declared types."""
+    def publish(self, name: str, staged: str, definition: TableDefinition) -> None:
+        """Make a staged version the current one of a table."""
+        Location(self.spark, f"{staged}/{_DEFINITION}").write_text(definition.to_json())
+        self.table(name).commit(staged)
+        self.register(name)
+
+    def drop(self, name: str) -> None:
+        """Take a table out of the namespace by giving it an empty last version."""
+        self.table(name).replace(self.read(name).limit(0), _DROPPED)
+        if self.name:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name)}")
+
+    def register(self, name: str) -> None:
+        """Point the catalog at the current files of a table, with its declared types."""
+        if not self.name:
+            return
         version = self.table(name).folder()
         home = posixpath.dirname(posixpath.dirname(version))
-        table = f"{quoted(self.name)}.{quoted(name)}"
-        columns = ", ".join(
-            f"{quoted(column)} {kind.simpleString()}" for column, kind in definition.types.items()
-        )
+        types = self.definition(name).types
+        columns = ", ".join(f"{quoted(c)} {kind.simpleString()}" for c, kind in types.items())
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_string_literal(home)}"
         )
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name)}")
         self.spark.sql(
-            f"CREATE TABLE {table} ({columns}) USING parquet "
+            f"CREATE TABLE {self._catalog_name(name)} ({columns}) USING parquet "
             f"OPTIONS (recursiveFileLookup true) LOCATION {_string_literal(version)}"
         )
+
+    def _catalog_name(self, name: str) -> str:
+        return f"{quoted(self.name)}.{quoted(name)}"

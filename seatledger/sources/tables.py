@@ -82,7 +82,7 @@ class StoredTable:
         return self._write_new(df, f"{self.path}/v{number:08d}", tag)
 
     def commit(self, folder: str) -> str:
-        Location(self.spark, f"{folder}/{MARKER}").touch()
+        Location(self.spark, f"{folder}/{MARKER}").write_text()
         return folder
 
     def replace(self, df: DataFrame, tag: str | None = None) -> str:

@@ -51,7 +51,11 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            self.write(batch, f"batch-{batch_id}")
+            tag = f"batch-{batch_id}"
+            if self.table.part_tagged(tag):
+                # The rows are stored already, but only running the batch advances its state.
+                batch.write.format("noop").mode("append").save()
+            self.write(batch, tag)
 
         return (
             self.stream.writeStream.outputMode(self.mode)

@@ -23,11 +23,11 @@ def _delivery_no(rows: DataFrame, order: Column, deliveries: int) -> Column:
 class TableReplay:
     """The rows of a table as a ``stream``, arriving in ascending order of a numeric column."""
 
-    def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES):
+    def __init__(self, rows: DataFrame, order: Column, deliveries: int = DELIVERIES):
         self.deliveries = deliveries
         self._rows = rows
         self._folder = scratch_folder(rows.sparkSession, "replay")
-        numbered = rows.withColumn("delivery_no", _delivery_no(rows, F.col(order), deliveries))
+        numbered = rows.withColumn("delivery_no", _delivery_no(rows, order, deliveries))
         numbered.write.partitionBy("delivery_no").parquet(f"{self._folder}/waiting")
         Location(rows.sparkSession, f"{self._folder}/arrived").make_folder()
         self.stream = watch_folder(rows.sparkSession, f"{self._folder}/arrived", rows.schema)
