@@ -144,7 +144,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     job = ingest_workbooks(load_workbook_files(spark.readStream, args.workbooks), args.output)
     job.start(args.every).awaitTermination()
-    print(f"bookings: {job.table.read().count() if job.table.exists() else 0} rows")
+    print(f"bookings: {job.table.read().count()} rows")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Constant lists as single expressions."""
+"""Python values as parts of Spark expressions."""
 
 import json
 from collections.abc import Sequence
@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def string_literal(text: str) -> str:
+    """Text as it is written in a SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def constant_array(values: Sequence, element_type: str) -> Column:
     """A literal array of numbers, texts, lists or dicts (records).
 

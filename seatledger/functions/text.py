@@ -1,11 +1,11 @@
-"""Labels, case folding and the text form of typed values."""
+"""Names, labels, case folding, and the text form and fingerprint of typed values."""
 
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
+from pyspark.sql.types import AtomicType, DataType, StructField, TimestampNTZType, TimestampType
 
 
 def quoted(name: str) -> str:
@@ -32,3 +32,14 @@ def as_text(value: Column, kind: DataType) -> Column:
     text = value.cast("string")
     is_timestamp = isinstance(kind, (TimestampNTZType, TimestampType))
     return F.substring_index(text, ".", 1) if is_timestamp else text
+
+
+def fingerprint(field: StructField, seed: int = 0) -> Column:
+    """A 64-bit hash of a column, under which null is a value like any other.
+
+    Collections are hashed as JSON, because Spark's own hash skips the nulls inside them.
+    """
+    value = quoted(field.name)
+    if not isinstance(field.dataType, AtomicType):
+        value = f"to_json(array({value}))"
+    return F.expr(f"xxhash64({seed}, {value})")

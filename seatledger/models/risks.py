@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatledger.cabins import STANDARD_LAYOUT, Layout
 from seatledger.functions.temporal import Moment, moment, time_since_midnight
 from seatledger.models.logistic import fit_probability
-from seatledger.operators.allocation import seats_granted
+from seatledger.operators.allocation import BY_BOOKING_TIME, first_short_bookings
 from seatledger.operators.joins import lookup
 from seatledger.operators.reports import flag_no_shows
 from seatledger.schemas import FLIGHT, ROUTE
@@ -73,14 +73,9 @@ def unseated_risk(
     the same route, on the same weekday, and at the same time of day.
     """
     is_past = F.col("travel_date") < moment(cutoff)
-    asking = bookings.where("npass > 0").select("row_ord", *FLIGHT, "booking_time", "npass")
-    outcomes = materialize(
-        _with_booking_hour(seats_granted(asking, layout)).selectExpr(
-            "row_ord", *FLIGHT, "booking_hour", "npass", "granted < npass AS is_short"
-        )
-    )
+    asking = materialize(bookings.where("npass > 0").select(*FLIGHT, *BY_BOOKING_TIME, "npass"))
     flights = materialize(
-        outcomes.groupBy(*FLIGHT)
+        asking.groupBy(*FLIGHT)
         .agg(F.expr(f"ln(sum(least(npass, {layout.capacity}))) AS demand"))
         .select(
             *FLIGHT,
@@ -92,7 +87,12 @@ def unseated_risk(
     flights = _with_usual_demand(flights, [*ROUTE, "weekday", "departure"], "slot_demand")
     flights = _with_usual_demand(flights, [*ROUTE, "weekday"], "weekday_demand")
     flights = _with_usual_demand(flights, ROUTE, "route_demand")
-    examples = outcomes.join(materialize(flights), list(FLIGHT))
+    place = F.struct(*BY_BOOKING_TIME)
+    sell_outs = first_short_bookings(asking, layout).select(*FLIGHT, place.alias("first_short"))
+    flights = materialize(flights.join(sell_outs, list(FLIGHT), "left"))
+    examples = _with_booking_hour(asking.join(flights, list(FLIGHT))).withColumn(
+        "is_short", (place >= F.col("first_short")).eqNullSafe(True)
+    )
 
     fits_aircraft = F.col("npass") <= layout.capacity
     learned = fit_probability(

@@ -9,7 +9,7 @@ gives the occupancy before and after each booking, and the booking's seats lie i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seatledger.cabins import STANDARD_LAYOUT, Layout
@@ -48,6 +48,10 @@ def _occupancy(demand: Sequence[str], size: Sequence[str]) -> list[str]:
     return taken
 
 
+def _queue_so_far(priority: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*FLIGHT).orderBy(*priority).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _running_demand(bookings: DataFrame, layout: Layout, priority: Sequence[str]) -> DataFrame:
     """The bookings that may get a seat, with each cabin's demand up to and including them.
 
@@ -57,10 +61,9 @@ def _running_demand(bookings: DataFrame, layout: Layout, priority: Sequence[str]
     named = F.array_position(constant_array(layout.names, "string"), F.col("class")) - 1
     wanted = F.when(named >= 0, named).otherwise(layout.names.index(layout.default)).cast("int")
     asking = bookings.where("npass > 0").withColumn("_wanted", wanted).drop("class")
-    queue = Window.partitionBy(*FLIGHT).orderBy(*priority).rowsBetween(Window.unboundedPreceding, 0)
-    return first_per_group(asking, FLIGHT, priority, layout.capacity, "_place").withColumns(
+    return first_per_group(asking, FLIGHT, priority, layout.capacity, "turn").withColumns(
         {
-            f"_demand_{c}": F.expr(f"sum(if(_wanted = {c}, npass, 0))").over(queue)
+            f"_demand_{c}": F.expr(f"sum(if(_wanted = {c}, npass, 0))").over(_queue_so_far(priority))
             for c in range(len(layout.cabins))
         }
     )
@@ -75,9 +78,9 @@ def seat_blocks(
     """One row per booking and cabin in which it gets seats.
 
     The booking keeps its columns, except that ``class`` becomes the cabin assigned. Added are
-    ``wanted_class``, the seats ``granted`` to it in all cabins, the cabin's ``prefix``, the seat
-    ``numbers`` in this cabin, and ``first_unit``, the place of the first of them in the order in
-    which the flight's seats were given.
+    its ``turn`` among the flight's seated bookings, its ``wanted_class``, the seats ``granted`` to
+    it in all cabins, the cabin's ``prefix``, the seat ``numbers`` in this cabin, and
+    ``first_unit``, the place of the first of them in the order in which seats were given.
 
     ``priority`` must order the bookings of a flight without ties. ``vacancies`` has one row for
     each flight that is not empty, with the free seat numbers of each cabin in ``vacant``.
@@ -112,6 +115,7 @@ def seat_blocks(
     prefixes = constant_array([cabin.prefix for cabin in layout.cabins], "string")
     return blocks.select(
         *(column for column in bookings.columns if column != "class"),
+        "turn",
         F.get(names, "_wanted").alias("wanted_class"),
         F.expr(" + ".join(f"_share_{c}" for c in cabins)).alias("granted"),
         F.get(names, "_cabin").alias("class"),
@@ -164,3 +168,20 @@ def seats_granted(
         F.expr("_ahead + 1 AS queue_place"),
         F.least(seats_wanted(), left).cast("int").alias("granted"),
     )
+
+
+def first_short_bookings(
+    bookings: DataFrame,
+    layout: Layout = STANDARD_LAYOUT,
+    priority: Sequence[str] = BY_BOOKING_TIME,
+) -> DataFrame:
+    """For each overbooked flight, the first booking that does not get all its seats.
+
+    Every later booking of that flight gets none.
+    """
+    return (
+        first_per_group(bookings.where("npass > 0"), FLIGHT, priority, layout.capacity + 1)
+        .withColumn("_asked", F.sum("npass").over(_queue_so_far(priority)))
+        .where(f"_asked - npass <= {layout.capacity} AND {layout.capacity} < _asked")
+        .select(bookings.columns)
+    )

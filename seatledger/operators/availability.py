@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.cabins import STANDARD_LAYOUT, Layout
-from seatledger.functions.literals import constant_array
+from seatledger.functions.literals import constant_array, string_literal
 from seatledger.functions.temporal import Moment, day_of, moment
 from seatledger.operators.frames import union_all
 from seatledger.operators.joins import lookup
@@ -18,6 +18,8 @@ from seatledger.operators.ordering import over_earlier_rows, running_min, top_k
 from seatledger.schemas import FLIGHT, ROUTE
 from seatledger.sources.scratch import materialize
 
+_BROADCAST_FLIGHTS = 100_000
+
 
 def seats_sold(reservations: DataFrame, by: str = "flight_id") -> DataFrame:
     """The reservations with a seat label per flight or booking. A seat sold twice counts twice."""
@@ -46,8 +48,9 @@ def seat_availability(
 ) -> DataFrame:
     """The seats available on the earliest flights of a route, full ones included."""
     earliest = top_k(_of_route(flights, source, destination), ["travel_date", "flight_id"], limit)
-    their_seats = reservations.join(earliest, "flight_id", "left_semi")
-    return with_seats_available(earliest, their_seats, layout).select(
+    if limit <= _BROADCAST_FLIGHTS:
+        reservations = reservations.join(F.broadcast(earliest), "flight_id", "left_semi")
+    return with_seats_available(earliest, reservations, layout).select(
         "place", "flight_id", "seats_available"
     )
 
@@ -103,6 +106,12 @@ def _seat_map(layout: Layout) -> Column:
     return constant_array(seats, "struct<class: string, seat_num: string>")
 
 
+def is_seat_label(layout: Layout = STANDARD_LAYOUT) -> Column:
+    """Whether ``seat_num`` names a seat of the layout exactly."""
+    labels = (string_literal(label) for cabin in layout.cabins for label in cabin.labels)
+    return F.expr(f"seat_num IN ({', '.join(labels)})")
+
+
 def _sales_per_seat(reservations: DataFrame, layout: Layout) -> DataFrame:
     """How often each real seat of each flight was sold. Other labels are left out."""
     seat_map = reservations.sparkSession.range(0, 1, 1, 1).select(

@@ -12,6 +12,7 @@ from seatledger.operators.allocation import BY_BOOKING_TIME, seat_blocks, seats_
 from seatledger.operators.frames import union_all
 from seatledger.operators.operational import cabin_size
 from seatledger.schemas import FLIGHT, ROUTE
+from seatledger.sources.scratch import materialize
 
 
 def class_overflow(blocks: DataFrame, booking: Sequence[str] = ("row_ord",)) -> DataFrame:
@@ -65,7 +66,7 @@ def unmet_demand_by_route(
         .agg(
             F.expr("sum(size(numbers)) AS granted"),
             F.expr("sum(if(class != wanted_class, size(numbers), 0)) AS moved"),
-            F.count_distinct(F.struct(*priority)).alias("seated"),
+            F.max("turn").alias("seated"),
             F.expr("bool_or(granted < npass) AS ends_in_part"),
         )
     )
@@ -94,7 +95,7 @@ def waitlist_rollover(bookings: DataFrame, layout: Layout = STANDARD_LAYOUT) ->
     earlier_days = (
         Window.partitionBy(*ROUTE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )
-    flights = (
+    flights = materialize(
         bookings.groupBy(*FLIGHT)
         .agg(F.sum(seats_wanted()).alias("demand"))
         .withColumns(

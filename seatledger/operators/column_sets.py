@@ -20,7 +20,8 @@ ColumnSets = Sequence[Sequence[str]]
 
 def once_per_set(df: DataFrame, count: int) -> DataFrame:
     """Every row ``count`` times, numbered in ``SET_NO``."""
-    return df.select("*", F.explode(constant_array(range(count), "int")).alias(SET_NO))
+    rows = df if count else df.limit(0)
+    return rows.select("*", F.explode(constant_array(range(count), "int")).alias(SET_NO))
 
 
 def shared_key(df: DataFrame, column_sets: ColumnSets, prefix: str = "_key") -> dict[str, Column]:

@@ -12,7 +12,6 @@ from seatledger.functions.literals import constant_array
 from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import (
     SET_NO,
-    ColumnSets,
     once_per_set,
     set_label,
     shared_key,
@@ -27,7 +26,7 @@ _EVIDENCE = ("n_groups", "violating_groups", "redundant_rows", "holds")
 
 
 def measure_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
-    """All measures of each dependency, from one scan, with its place in the list as ``SET_NO``.
+    """All measures of each dependency, over the rows whose ``SET_NO`` is its place in the list.
 
     Rows are counted per pair of values first, so a hot determinant value is spread by its
     dependent values and reaches the second aggregate as partial counts.
@@ -35,8 +34,7 @@ def measure_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> D
     lhs = shared_key(df, [dependency.lhs for dependency in dependencies], "_lhs")
     rhs = shared_key(df, [[dependency.rhs] for dependency in dependencies], "_rhs")
     groups = (
-        once_per_set(spread(df), len(dependencies))
-        .withColumns({**lhs, **rhs})
+        df.withColumns({**lhs, **rhs})
         .groupBy(SET_NO, *lhs, *rhs)
         .count()
         .groupBy(SET_NO, *lhs)
@@ -49,7 +47,6 @@ def measure_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> D
     totals = totals_per_set(
         groups,
         len(dependencies),
-        n_rows=F.col("size"),
         n_groups=F.lit(1),
         violating_groups=F.expr("variants > 1"),
         redundant_rows=F.expr("size - variants"),
@@ -66,7 +63,8 @@ def measure_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> D
 
 def validate_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
     """Per dependency: its determinant values, those that break it, and the rows that repeat it."""
-    return measure_dependencies(df, dependencies).select("lhs", "rhs", *_EVIDENCE)
+    rows = once_per_set(spread(df), len(dependencies))
+    return measure_dependencies(rows, dependencies).select("lhs", "rhs", *_EVIDENCE)
 
 
 def classify_dependencies(
@@ -74,7 +72,7 @@ def classify_dependencies(
 ) -> DataFrame:
     """The declared dependencies of non-key columns that are of these ``kinds``, with evidence."""
     chosen = {dependency: kind for dependency, kind in relation.kinds().items() if kind in kinds}
-    measured = measure_dependencies(df if chosen else df.limit(0), list(chosen))
+    measured = measure_dependencies(once_per_set(spread(df), len(chosen)), list(chosen))
     return measured.select("lhs", "rhs", set_label(list(chosen.values())).alias("kind"), *_EVIDENCE)
 
 
@@ -105,28 +103,6 @@ def higher_normal_forms(df: DataFrame, relation: Relation) -> DataFrame:
     return normal_form_verdicts(classify_dependencies(df, relation, [PARTIAL, TRANSITIVE]))
 
 
-def attribute_closure(df: DataFrame, start_sets: ColumnSets) -> DataFrame:
-    """Every column that each set of columns determines in the data, one row per ``attribute``."""
-    key = shared_key(df, start_sets)
-    is_constant = (
-        F.expr(f"count({c}) = 0 OR (count({c}) = count(*) AND min({c}) = max({c})) AS _same_{i}")
-        for i, c in enumerate(all_quoted(df.columns))
-    )
-    values = once_per_set(spread(df), len(start_sets)).withColumns(key)
-    varying = {f"_varying_{i}": ~F.col(f"_same_{i}") for i in range(len(df.columns))}
-    groups = values.groupBy(SET_NO, *key).agg(*is_constant)
-    by_column = F.map_from_arrays(constant_array(df.columns, "string"), F.array(*varying))
-    return (
-        totals_per_set(groups, len(start_sets), **varying)
-        .select(
-            set_label([spelled(columns) for columns in start_sets]).alias("start_set"),
-            F.explode(by_column).alias("attribute", "varying_groups"),
-        )
-        .where("varying_groups = 0")
-        .drop("varying_groups")
-    )
-
-
 def violating_rows(df: DataFrame, dependencies: Sequence[Dependency], order: str) -> DataFrame:
     """The rows that disagree with the first row of their determinant value, per dependency.
 

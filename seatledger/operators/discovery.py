@@ -1,18 +1,15 @@
 """Finding dependencies and keys in the rows instead of taking declared ones on trust.
 
 Testing every set of columns would shuffle a table hundreds of times. Most sets fall to a single
-counterexample, so the search gathers counterexamples cheaply first, and lets Spark group the
-whole table only by the sets that survive them. Each such pass yields new counterexamples for the
-larger sets (Papenbrock and Naumann, "A Hybrid Approach to Functional Dependency Discovery", 2016).
-
-A counterexample is an *agreement*: the set of columns on which some rows agree, as a bit mask.
-None of its subsets is a key, or determines a column outside it. Only masks leave the cluster.
-Rows are grouped by their exact values; the other columns are compared by 64-bit fingerprints.
+counterexample, so the search gathers counterexamples cheaply first, and has Spark check against
+the whole table only what survives them. Each such pass yields new counterexamples for the larger
+sets (Papenbrock and Naumann, "A Hybrid Approach to Functional Dependency Discovery", 2016).
 """
 
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import permutations
 from operator import and_
 
 import numpy as np
@@ -20,18 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.functions.literals import constant_array
 from seatledger.functions.text import all_quoted
-from seatledger.operators.column_sets import SET_NO, once_per_set, shared_key, spelled
+from seatledger.operators.agreements import Claim, Fingerprints
+from seatledger.operators.column_sets import SET_NO, ColumnSets, once_per_set, spelled
 from seatledger.operators.dependencies import measure_dependencies
 from seatledger.operators.frames import from_records, spread
-from seatledger.operators.ordering import first_per_group
-from seatledger.relations import Dependency
-
-MAX_COLUMNS = 63
-
-# How many counterexamples are fetched, widest first. More of them only spare passes.
-_FIRST_AGREEMENTS = 4_096
-_AGREEMENTS_PER_SET = 128
+from seatledger.relations import Dependency, by_determinant
 
 
 def _bits(mask: int) -> list[int]:
@@ -53,23 +45,24 @@ class DependencySearch:
     """What is known about the dependencies of one table. Sets of columns are bit masks."""
 
     def __init__(self, df: DataFrame):
-        if len(df.columns) > MAX_COLUMNS:
-            raise ValueError(f"select at most {MAX_COLUMNS} columns to search")
-        self.columns = df.columns
-        self.everything = (1 << len(df.columns)) - 1
-        self._prints = [f"_print_{i}" for i in range(len(df.columns))]
-        self._rows = spread(df).selectExpr(
-            "*", *(f"xxhash64({c}) AS {p}" for c, p in zip(all_quoted(df.columns), self._prints))
-        )
+        self.table = Fingerprints(df)
+        self.everything = self.table.mask(df.columns)
+        self._agreements = self.table.hints()
         self._checked: set[int] = set()
-        self._agreements = self._agreements_of_neighbours()
-
-    def names(self, mask: int) -> tuple[str, ...]:
-        return tuple(column for i, column in enumerate(self.columns) if mask >> i & 1)
 
     def closure(self, mask: int) -> int:
-        """The columns that a set determines. Exact for the sets that the search has returned."""
-        return reduce(and_, (a for a in self._agreements if not mask & ~a), self.everything)
+        """The columns that a set may determine. Once the set is checked, it determines them all."""
+        return reduce(and_, self._agreements_on(mask), self.everything)
+
+    def check(self, sets: Iterable[int]) -> None:
+        """Settle, on all rows, what each set determines and whether it is a key."""
+        claims = [
+            Claim(lhs, self.closure(lhs) & ~lhs, is_key=not self._agreements_on(lhs))
+            for lhs in sorted(set(sets) - self._checked)
+        ]
+        if claims:
+            self._agreements |= self.table.refute(claims)
+            self._checked.update(claim.lhs for claim in claims)
 
     def minimal_dependencies(self, scopes: Sequence[int], max_size: int) -> list[tuple[int, int]]:
         """The pairs of minimal determinant and dependent column that lie within a scope."""
@@ -101,56 +94,29 @@ class DependencySearch:
         def unrefuted(size: int) -> list[int]:
             return _smallest_sets_outside(self._agreements, self.everything, size)
 
-        self._settle(unrefuted, len(self.columns))
-        return unrefuted(len(self.columns))
+        self._settle(unrefuted, len(self.table.columns))
+        return unrefuted(len(self.table.columns))
 
     def _settle(self, candidates: Callable[[int], Iterable[int]], max_size: int) -> None:
-        """Check the candidates against all rows, the small ones first."""
+        """Check the small candidates first, as what refutes them refutes many larger ones."""
         for size in range(1, max_size + 1):
-            unchecked = sorted(set(candidates(size)) - self._checked)
-            if unchecked:
-                self._agreements |= self._agreements_within_groups(unchecked)
-                self._checked.update(unchecked)
-
-    def _agreements_of_neighbours(self) -> set[int]:
-        """Sort one batch per task by every pair of columns and compare adjacent rows."""
-
-        def compare(batches):
-            first = next(batches, None)
-            if first is None:
-                return
-            rows = np.column_stack(first.columns)
-            weights = 1 << np.arange(rows.shape[1])
-            masks = []
-            for a, b in zip(*np.triu_indices(rows.shape[1])):
-                ordered = rows[np.argsort(rows[:, a] * 2 + rows[:, b])]
-                masks.append(np.unique((ordered[1:] == ordered[:-1]) @ weights))
-            yield pa.record_batch({"mask": np.unique(np.concatenate(masks))})
-            for _ in batches:
-                pass
-
-        masks = self._rows.select(self._prints).mapInArrow(compare, "mask bigint").distinct()
-        widest = masks.orderBy(F.bit_count("mask").desc()).limit(_FIRST_AGREEMENTS)
-        return {row.mask for row in widest.collect()}
-
-    def _agreements_within_groups(self, sets: Sequence[int]) -> set[int]:
-        """Group all rows by each set. What all its groups agree on is the set's exact closure."""
-        key = shared_key(self._rows, [self.names(mask) for mask in sets])
-        agreed = " + ".join(
-            f"if(min({p}) = max({p}), {1 << i}L, 0L)" for i, p in enumerate(self._prints)
-        )
-        masks = (
-            once_per_set(self._rows, len(sets))
-            .withColumns(key)
-            .groupBy(SET_NO, *key)
-            .agg(F.count("*").alias("size"), F.expr(agreed).alias("mask"))
-            .where("size > 1")
-            .select(SET_NO, "mask")
-            .distinct()
-        )
-        closures = masks.groupBy(SET_NO).agg(F.bit_and("mask").alias("mask"))
-        widest = first_per_group(masks, [SET_NO], [F.bit_count("mask").desc()], _AGREEMENTS_PER_SET)
-        return {row.mask for row in closures.unionByName(widest.drop("place")).collect()}
+            self.check(candidates(size))
+
+    def _agreements_on(self, mask: int) -> list[int]:
+        return [agreement for agreement in self._agreements if not mask & ~agreement]
+
+
+def attribute_closure(df: DataFrame, start_sets: ColumnSets) -> DataFrame:
+    """Every column that each set of columns determines in the data, one row per ``attribute``."""
+    search = DependencySearch(df)
+    masks = {spelled(columns): search.table.mask(columns) for columns in start_sets}
+    search.check(masks.values())
+    found = [
+        {"start_set": start_set, "attribute": attribute}
+        for start_set, mask in masks.items()
+        for attribute in search.table.names(search.closure(mask))
+    ]
+    return from_records(df.sparkSession, found, "start_set string, attribute string")
 
 
 def discover_dependencies(df: DataFrame, max_size: int = 2) -> DataFrame:
@@ -158,8 +124,8 @@ def discover_dependencies(df: DataFrame, max_size: int = 2) -> DataFrame:
     search = DependencySearch(df)
     found = [
         {
-            "lhs": spelled(search.names(lhs)),
-            "rhs": spelled(search.names(rhs)),
+            "lhs": spelled(search.table.names(lhs)),
+            "rhs": spelled(search.table.names(rhs)),
             "lhs_size": lhs.bit_count(),
         }
         for lhs, rhs in search.minimal_dependencies([search.everything], max_size)
@@ -177,7 +143,7 @@ def discover_keys(df: DataFrame) -> DataFrame:
             "key_size": len(key),
             "has_nulls": any(nulls[column] for column in key),
         }
-        for key in map(search.names, search.minimal_keys())
+        for key in map(search.table.names, search.minimal_keys())
     ]
     columns = "key_columns string, key_size int, has_nulls boolean"
     return from_records(df.sparkSession, found, columns)
@@ -221,13 +187,25 @@ def near_dependencies(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The pairs of columns where one determines the other but for ``tolerance`` of the rows.
 
     ``rows_to_fix`` is the least number of rows whose removal makes the dependency hold. It is
-    measured exactly, for the pairs that a cheap lower bound does not rule out.
+    counted for the pairs that a cheap lower bound does not rule out, in the groups that break them.
     """
-    share = Fraction(str(tolerance))
-    is_near = f"rows_to_fix * {share.denominator} <= n_rows * {share.numerator}"
+    bounds = sorted(_rows_to_fix_within_batches(df).collect())
+    n_rows = bounds[0].n_rows if bounds else 0
+    allowed = int(Fraction(str(tolerance)) * n_rows)
+    too_far = {(pair.a, pair.b) for pair in bounds if pair.rows_to_fix > allowed}
     plausible = [
-        Dependency((df.columns[pair.a],), df.columns[pair.b])
-        for pair in sorted(_rows_to_fix_within_batches(df).where(is_near).collect())
+        Dependency((df.columns[a],), df.columns[b])
+        for a, b in permutations(range(len(df.columns)), 2)
+        if (a, b) not in too_far
     ]
-    measured = measure_dependencies(df if plausible else df.limit(0), plausible)
-    return measured.where(is_near).select("lhs", "rhs", "n_rows", "rows_to_fix")
+    table, groups = Fingerprints(df), by_determinant(plausible)
+    claims = [Claim(table.mask(lhs), table.mask(rhs)) for lhs, rhs in groups.items()]
+    rows = table.rows_against(claims) if claims else None
+    if rows is None:
+        rows = once_per_set(df, 0)
+    numbers = [[plausible.index((lhs, rhs)) for rhs in groups[lhs]] for lhs in groups]
+    per_pair = F.explode(F.get(constant_array(numbers, "array<int>"), SET_NO))
+    measured = measure_dependencies(rows.withColumn(SET_NO, per_pair), plausible)
+    return measured.where(F.col("rows_to_fix") <= allowed).selectExpr(
+        "lhs", "rhs", f"{n_rows}L AS n_rows", "rows_to_fix"
+    )

@@ -5,10 +5,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seatledger.functions.literals import constant_array
 from seatledger.functions.text import as_text, quoted
 
+_SPLIT_BYTES = 128 << 20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null for columns a frame lacks."""
@@ -31,12 +34,14 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share a table of few files among all cores, ahead of work that is heavy per row.
+    """Share a small table of few files among all cores, ahead of work that is heavy per row.
 
-    A table with at least a file per core is parallel already and is not shuffled.
+    A table with a file, or a full input split, for every core is parallel already and stays put.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if len(df.inputFiles()) < cores else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_parallel = size >= cores * _SPLIT_BYTES or len(df.inputFiles()) >= cores
+    return df if is_parallel else df.repartition(cores)
 
 
 def from_records(spark: SparkSession, records: Sequence[Mapping], columns: str) -> DataFrame:
@@ -44,6 +49,10 @@ def from_records(spark: SparkSession, records: Sequence[Mapping], columns: str)
     return spark.range(0, 1, 1, 1).select(F.inline(constant_array(records, f"struct<{columns}>")))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def columns_as_text(df: DataFrame) -> DataFrame:
     """Every column as text, for targets that store nothing else. Null stays null."""
     return df.select(

@@ -1,12 +1,17 @@
-"""Audits for the constraints that the stored database does not declare."""
+"""Audits and repairs for the constraints that the stored database does not declare."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.cabins import STANDARD_LAYOUT, Layout
 from seatledger.functions.text import ascii_upper
+from seatledger.operators.allocation import allocate_seats
+from seatledger.operators.availability import is_seat_label, stored_vacancies
 from seatledger.operators.frames import union_all
-from seatledger.operators.joins import flag_matches
-from seatledger.schemas import SOLD_SEAT
+from seatledger.operators.joins import flag_matches, lookup
+from seatledger.operators.profiling import compare_rows
+from seatledger.schemas import FLIGHT, SOLD_SEAT
+from seatledger.sources.scratch import materialize
 
 
 def _offences(rows: DataFrame, row_id: str, **rules: str) -> DataFrame:
@@ -63,6 +68,68 @@ def double_booked_seats(reservations: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_flights(flights: DataFrame) -> DataFrame:
+    """The ids under which a flight was entered again, each with the lowest id of that flight."""
+    flight = ["source", "destination", "travel_date"]
+    lowest = F.expr("min_by(flight_id, struct(length(flight_id), flight_id)) AS kept_flight_id")
+    repeated = flights.groupBy(flight).agg(lowest, F.count("*").alias("ids")).where("ids > 1")
+    return (
+        lookup(flights, repeated, flight, "inner")
+        .where("flight_id != kept_flight_id")
+        .select("flight_id", "kept_flight_id", *flight)
+    )
+
+
+def allocation_audit(
+    passenger: DataFrame, reservations: DataFrame, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """The bookings whose stored seats are not those that the allocation rule gives them.
+
+    Passenger ids follow the order of priority, so seating the stored bookings again by id shows
+    where the tables have been edited since they were loaded.
+    """
+    seat = ["passenger_id", "seat_num"]
+    due = allocate_seats(passenger.dropna(subset=list(FLIGHT)), layout, ["passenger_id"])
+    return (
+        compare_rows(due, reservations.select(seat).dropna(), by=["passenger_id"])
+        .where("NOT lossless")
+        .selectExpr(
+            "passenger_id",
+            "original_rows AS seats_due",
+            "rebuilt_rows AS seats_held",
+            "original_rows - lost_rows AS seats_matching",
+        )
+    )
+
+
+def reseat_conflicts(
+    flights: DataFrame, reservations: DataFrame, layout: Layout = STANDARD_LAYOUT
+) -> DataFrame:
+    """A free seat for each reservation whose seat was sold before or does not exist.
+
+    The lowest ``res_id`` keeps a seat. The others are seated by the usual rule, in the order of
+    their ids, and ``new_seat_num`` is null once the flight is full.
+    """
+    known_flights = flights.withColumnRenamed("destination", "dest").dropna()
+    sold = reservations.drop("travel_date").where("seat_num IS NOT NULL")
+    sold = sold.join(known_flights, "flight_id").withColumn("is_seat", is_seat_label(layout))
+    keepers = sold.where("is_seat").groupBy(*FLIGHT, "seat_num").agg(F.expr("min(res_id) AS res_id"))
+    displaced = materialize(sold.join(keepers, "res_id", "left_anti"))
+    moves = allocate_seats(
+        displaced.selectExpr("res_id", *FLIGHT, "class", "1 AS npass"),
+        layout,
+        ["res_id"],
+        stored_vacancies(flights, reservations, layout),
+    ).selectExpr("res_id", "seat_num AS new_seat_num")
+    return displaced.join(moves, "res_id", "left").selectExpr(
+        "res_id",
+        "flight_id",
+        "seat_num",
+        "if(is_seat, 'sold_before', 'no_such_seat') AS reason",
+        "new_seat_num",
+    )
+
+
 def unknown_airport_codes(requests: DataFrame, airports: DataFrame) -> DataFrame:
     """The codes in use that the list's ``iata_code`` lacks, and how often each is used.
 

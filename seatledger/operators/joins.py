@@ -34,3 +34,18 @@ def flag_matches(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: s
     """Add ``flag``: whether any of ``others`` has the row's key. Null matches nothing."""
     present = others.select(*key).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, present, key).withColumn(flag, F.isnotnull(flag))
+
+
+def unmatched(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key none of ``others`` has. Null matches nothing."""
+    return lookup(rows, others.select(*key).distinct(), key, "left_anti")
+
+
+def fan_out(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left join for the case that one parent has a vast number of children.
+
+    Adaptive execution cannot split a hot key on the right of an outer join. It can in an inner
+    join, so the childless parents are found separately.
+    """
+    pairs = parents.join(children, list(key))
+    return pairs.unionByName(unmatched(parents, children, key), allowMissingColumns=True)

@@ -1,10 +1,10 @@
-"""Shape, keys and first normal form of any table. Null equals null throughout."""
+"""Shape, keys, first normal form and differences of any tables. Null equals null throughout."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, StructType
 
 from seatledger.functions.literals import constant_array
 from seatledger.functions.text import all_quoted, quoted
@@ -17,7 +17,7 @@ from seatledger.operators.column_sets import (
     spelled,
     totals_per_set,
 )
-from seatledger.operators.frames import spread
+from seatledger.operators.frames import spread, stack
 
 # The reasons for failing first normal form, by the count that shows each, in order of precedence.
 FIRST_NORMAL_FORM_FAULTS = {
@@ -107,14 +107,28 @@ def atomic_value_check(df: DataFrame) -> DataFrame:
 
 
 def _fault_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row with ``n_rows`` and the counts of ``FIRST_NORMAL_FORM_FAULTS``.
+
+    If the key has an integer column, 64 neighbouring values share a group and take one bit each,
+    so that ids which were handed out in sequence shrink to a fraction before the shuffle.
+    """
+    groups, keys_in_group = {column: quoted(column) for column in key}, "1"
+    numeric = next((c for c in key if isinstance(df.schema[c].dataType, IntegralType)), None)
+    if numeric:
+        groups[numeric] = f"bigint({quoted(numeric)}) >> 6"
+        keys_in_group = f"coalesce(bit_count(bit_or(1L << int({quoted(numeric)} & 63))), 1)"
     nested = " OR ".join(f"{column} IS NOT NULL" for column in all_quoted(_collection_columns(df)))
     return (
-        df.groupBy(all_quoted(key))
-        .agg(F.count("*").alias("_rows"), F.expr(f"count_if({nested or 'false'}) AS _nested"))
+        df.groupBy(*(F.expr(value).alias(column) for column, value in groups.items()))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.expr(f"{keys_in_group} AS _keys"),
+            F.expr(f"count_if({nested or 'false'}) AS _nested"),
+        )
         .agg(
             F.sum("_rows").alias("n_rows"),
             F.sum(F.when(has_null(key), F.col("_rows"))).alias("null_key_rows"),
-            F.expr("sum(_rows - 1) AS duplicate_rows"),
+            F.expr("sum(_rows - _keys) AS duplicate_rows"),
             F.sum("_nested").alias("non_atomic_rows"),
         )
         .fillna(0)
@@ -141,3 +155,19 @@ def require_primary_key(df: DataFrame, key: Sequence[str], table_name: str) -> i
             f"and repeated in {found.duplicate_rows} of {found.n_rows} rows"
         )
     return found.n_rows
+
+
+def compare_rows(original: DataFrame, rebuilt: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the distinct rows that ``rebuilt`` lost or invented, in all or per value of ``by``."""
+    columns = all_quoted(rebuilt.columns)
+    sides = stack({"original": original.select(columns), "rebuilt": rebuilt}, "_side")
+    rows = sides.groupBy(columns).agg(
+        F.expr("any(_side = 'original') AS _original"), F.expr("any(_side = 'rebuilt') AS _rebuilt")
+    )
+    return rows.groupBy(all_quoted(by)).agg(
+        F.expr("count_if(_original) AS original_rows"),
+        F.expr("count_if(_rebuilt) AS rebuilt_rows"),
+        F.expr("count_if(NOT _rebuilt) AS lost_rows"),
+        F.expr("count_if(NOT _original) AS spurious_rows"),
+        F.expr("count_if(_original != _rebuilt) = 0 AS lossless"),
+    )

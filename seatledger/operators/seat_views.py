@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from seatledger.operators.frames import union_all
+from seatledger.operators.joins import fan_out, unmatched
 from seatledger.schemas import FLIGHTS, WIDE
 
 _BOOKING = ["passenger_id", "flight_id", "travel_date"]
@@ -11,7 +13,7 @@ def booking_seats(passenger: DataFrame, reservations: DataFrame) -> DataFrame:
     """Each booking with the seats it holds; a booking without any appears once."""
     bookings = passenger.selectExpr(*_BOOKING, "npass", "class AS requested_class")
     seats = reservations.selectExpr(*_BOOKING, "res_id", "class AS assigned_class", "seat_num")
-    return bookings.join(seats, _BOOKING, "left")
+    return fan_out(bookings, seats, _BOOKING)
 
 
 def wide_seats(passenger: DataFrame, reservations: DataFrame, check_in: DataFrame) -> DataFrame:
@@ -19,11 +21,13 @@ def wide_seats(passenger: DataFrame, reservations: DataFrame, check_in: DataFram
 
     Seats meet their check-ins first, so names and addresses are shuffled once, per booking.
     """
-    seats = reservations.drop("class").join(check_in, [*_BOOKING, "seat_num"], "left")
-    return passenger.drop("class").join(seats, _BOOKING, "left").select(WIDE.columns)
+    bookings = passenger.drop("class")
+    seats = fan_out(reservations.drop("class"), check_in, [*_BOOKING, "seat_num"])
+    unseated = unmatched(bookings, reservations, _BOOKING)
+    return union_all([bookings.join(seats, _BOOKING), unseated]).select(WIDE.columns)
 
 
 def flight_seats(flights: DataFrame, reservations: DataFrame) -> DataFrame:
     """Each flight with the seats sold on it; a flight that sold none appears once."""
-    sold = flights.join(reservations.drop("travel_date"), "flight_id", "left")
+    sold = fan_out(flights, reservations.drop("travel_date"), ["flight_id"])
     return sold.select(*FLIGHTS.columns, "res_id", "passenger_id", "class", "seat_num")

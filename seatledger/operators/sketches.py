@@ -1,12 +1,14 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from seatledger.functions.temporal import seconds_between
-from seatledger.functions.text import all_quoted
+from seatledger.functions.text import fingerprint, quoted
 from seatledger.operators.profiling import per_column
 from seatledger.schemas import FLIGHT, ROUTE, TRAVELLER
 
@@ -16,8 +18,8 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 
 
-def _distinct_estimate(fingerprint: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _REGISTER_BITS))
+def _distinct_estimate(hashes: Column) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashes, _REGISTER_BITS))
 
 
 def route_travellers(requests: DataFrame) -> DataFrame:
@@ -34,18 +36,13 @@ def route_travellers(requests: DataFrame) -> DataFrame:
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, the exact number of values and about how many are different, in one scan."""
-    return per_column(
-        df,
-        [
-            F.struct(
-                F.count(column).alias("filled_rows"),
-                _distinct_estimate(F.when(F.isnotnull(column), F.xxhash64(column))).alias(
-                    "distinct_values"
-                ),
-            )
-            for column in all_quoted(df.columns)
-        ],
-    )
+
+    def measures(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        estimate = _distinct_estimate(F.when(value.isNotNull(), fingerprint(field)))
+        return F.struct(F.count(value).alias("filled_rows"), estimate.alias("distinct_values"))
+
+    return per_column(df, [measures(field) for field in df.schema])
 
 
 def check_in_lead_quantiles(
@@ -65,17 +62,17 @@ def check_in_lead_quantiles(
 
 
 def heavy_flights(bookings: DataFrame, share: float = 0.002) -> DataFrame:
-    """The flights that draw at least ``share`` of all bookings, with their counts.
+    """The flights that draw at least ``share`` of all bookings, from one scan and no shuffle.
 
-    A frequent-items sketch names at most ``2 / share`` suspects and misses no heavy flight. A
-    second scan counts the suspects and pools all other flights, so hardly anything is shuffled.
+    The frequent-items sketch misses no such flight. It overstates a count by less than a fifth of
+    ``share``, so a flight just below the threshold may be listed too.
     """
-    marked = bookings.select(F.struct(*FLIGHT).alias("flight"), F.xxhash64(*FLIGHT).alias("mark"))
-    suspects = marked.freqItems(["mark"], share / 2).first()[0]
-    is_suspect = F.expr(f"mark IN ({', '.join(f'{mark}L' for mark in suspects) or 'NULL'})")
-    counts = marked.groupBy(F.when(is_suspect, F.col("flight")).alias("flight")).count()
+    flight = f"to_json(struct({', '.join(FLIGHT)}))"
+    leaders = f"approx_top_k({flight}, {ceil(2 / share)}, {ceil(20 / share)})"
     return (
-        counts.withColumn("total", F.sum("count").over(Window.partitionBy()))
-        .where(F.isnotnull("flight") & (F.col("count") / F.col("total") >= share))
+        bookings.selectExpr(f"{leaders} AS leaders", "count(*) AS total")
+        .select("total", F.inline("leaders"))
+        .where(F.col("count") / F.col("total") >= share)
+        .select(F.from_json("item", bookings.select(*FLIGHT).schema).alias("flight"), "count")
         .selectExpr("flight.*", "count AS bookings")
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.operators import integrity, profiling
+from seatledger.operators.foreign_keys import discover_foreign_keys
 from seatledger.operators.frames import stack
 from seatledger.schemas import PASSENGER, WIDE_RELATION
 from seatledger.sources.dataset import read_table, read_tables
 
+STORED_TABLES = ("passenger", "flights", "reservations", "check_in")
 DECLARED_KEYS = {
     "wide_seats": WIDE_RELATION.key,
     "passenger": PASSENGER.key,
@@ -60,8 +62,7 @@ def superkey_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that point nowhere or contradict their flight."""
-    tables = read_tables(spark, data_dir, "passenger", "flights", "reservations", "check_in")
-    return integrity.referential_integrity(*tables)
+    return integrity.referential_integrity(*read_tables(spark, data_dir, *STORED_TABLES))
 
 
 def double_booked_seats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +70,27 @@ def double_booked_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.double_booked_seats(read_table(spark, data_dir, "reservations"))
 
 
+def reseat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A free seat for each reservation whose seat was sold before or does not exist."""
+    return integrity.reseat_conflicts(*read_tables(spark, data_dir, "flights", "reservations"))
+
+
+def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that were entered again under another id."""
+    return integrity.duplicate_flights(read_table(spark, data_dir, "flights"))
+
+
+def allocation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bookings that do not hold the seats which the allocation rule gives them."""
+    return integrity.allocation_audit(*read_tables(spark, data_dir, "passenger", "reservations"))
+
+
+def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the stored tables that act as foreign keys, and their orphaned rows."""
+    tables = {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
+    return discover_foreign_keys(tables, {name: df.columns[0] for name, df in tables.items()})
+
+
 def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes of the raw requests that the airport list lacks, misspelt ones marked."""
     requests, lines = read_tables(spark, data_dir, "booking_requests", "airport_lines")

@@ -1,7 +1,9 @@
 """What the audit queries return, stated in DuckDB SQL."""
 
-from seatledger.queries.audits import DECLARED_KEYS, SUSPECTED_KEYS
-from seatledger.schemas import WIDE_SEATS
+from itertools import permutations
+
+from seatledger.queries.audits import DECLARED_KEYS, STORED_TABLES, SUSPECTED_KEYS
+from seatledger.schemas import OPERATIONAL_TABLES, WIDE_SEATS
 
 DATASET_PROFILE = " UNION ALL ".join(
     f"""
@@ -82,6 +84,28 @@ DOUBLE_BOOKED_SEATS = """
     GROUP BY flight_id, seat_num HAVING count(*) > 1
 """
 
+DUPLICATE_FLIGHTS = """
+    SELECT flight_id, first(flight_id) OVER (
+            PARTITION BY source, destination, travel_date ORDER BY length(flight_id), flight_id
+        ) AS kept_flight_id, source, destination, travel_date
+    FROM flights WHERE COLUMNS(*) IS NOT NULL QUALIFY flight_id != kept_flight_id
+"""
+
+FOREIGN_KEY_DISCOVERY = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS relation, '{field.name}' AS column_name, '{target}' AS key_relation,
+        '{key.name}' AS key_column, count(t.{field.name}) AS filled_rows,
+        filled_rows - count(k.{key.name}) AS orphan_rows,
+        count(DISTINCT k.{key.name}) / (SELECT nullif(count(*), 0) FROM {target}) AS key_coverage
+    FROM {table} t LEFT JOIN {target} k ON t.{field.name} = k.{key.name}
+    HAVING 20 * orphan_rows <= filled_rows
+        AND 2 * count(DISTINCT k.{key.name}) >= (SELECT nullif(count(*), 0) FROM {target})"""
+    for table, target in permutations(STORED_TABLES, 2)
+    for key in [OPERATIONAL_TABLES[target].schema[0]]
+    for field in OPERATIONAL_TABLES[table].schema
+    if field.dataType == key.dataType
+)
+
 UNKNOWN_AIRPORT_CODES = """
     WITH uses AS (
         SELECT source AS code, 'source' AS role FROM booking_requests

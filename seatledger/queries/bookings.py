@@ -11,11 +11,6 @@ from seatledger.sources.dataset import read_table
 from seatledger.sources.scratch import scratch_folder
 
 
-def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered bookings without the personal columns, which seats and flights do not need."""
-    return operational.number_bookings(inputs.bookings(spark, data_dir).drop(*TRAVELLER, "age"))
-
-
 def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that are complete, readable and not empty, with typed values."""
     return inputs.bookings(spark, data_dir)
@@ -42,7 +37,7 @@ def passenger_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that were booked, with ids in the order of their first bookings."""
-    return operational.flights_table(operational.number_flights(_numbered(spark, data_dir)))
+    return operational.flights_of(inputs.bookings(spark, data_dir))
 
 
 def class_capacity_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +50,7 @@ def class_capacity_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reservations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seat granted, numbered without gaps."""
-    numbered = _numbered(spark, data_dir)
+    numbered = operational.number_bookings(inputs.bookings(spark, data_dir).drop(*TRAVELLER, "age"))
     return operational.reservations_table(numbered, operational.number_flights(numbered))
 
 

@@ -1,11 +1,8 @@
 """Statements and row changes. All of them work on a stored copy and leave the dataset as it is."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.concurrency import run_together
 from seatledger.functions.temporal import moment
 from seatledger.operators.changes import INSERT, has_verb
 from seatledger.operators.frames import union_all
@@ -17,7 +14,6 @@ from seatledger.plans.statements import StatementSession
 from seatledger.queries import inputs
 from seatledger.schemas import RESERVATIONS
 from seatledger.sources.dataset import read_table, read_tables
-from seatledger.sources.scratch import materialize
 from seatledger.sources.tables import StoredTable
 
 ROUTE_SUMMARY = """
@@ -63,9 +59,12 @@ def _copy_of_reservations(spark: SparkSession, data_dir: str) -> StoredTable:
 
 def sql_over_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A SELECT over the decomposed tables: flights, bookings, seats and mean age per route."""
-    fragments = inputs.normalized_tables(spark, data_dir)
-    stored = run_together(spark, *(partial(materialize, rows) for rows, _ in fragments.values()))
-    return run_select(spark, dict(zip(fragments, stored)), ROUTE_SUMMARY)
+    # Rebalanced, a keyed table joins like a stored one, so that Spark can split hot links.
+    tables = {
+        name: rows.hint("rebalance") if key else rows
+        for name, (rows, key) in inputs.normalized_tables(spark, data_dir).items()
+    }
+    return run_select(spark, tables, ROUTE_SUMMARY)
 
 
 def statement_session(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.concurrency import run_together
-from seatledger.operators import decomposition, dependencies, discovery
+from seatledger.operators import decomposition, dependencies, discovery, profiling
 from seatledger.operators.column_sets import spelled
 from seatledger.operators.frames import stack
 from seatledger.queries import inputs
@@ -59,7 +59,7 @@ def fd_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each id, the flight and the whole key determine in the wide table."""
-    return dependencies.attribute_closure(inputs.wide_rows(spark, data_dir), CLOSURE_START_SETS)
+    return discovery.attribute_closure(inputs.wide_rows(spark, data_dir), CLOSURE_START_SETS)
 
 
 def partial_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def decompose_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 def lossless_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flight, the rows that splitting and rejoining the wide table loses or invents."""
     rebuilt = decomposition.rejoin(inputs.normalized_tables(spark, data_dir))
-    return decomposition.compare_rows(inputs.wide_rows(spark, data_dir), rebuilt, by=["flight_id"])
+    return profiling.compare_rows(inputs.wide_rows(spark, data_dir), rebuilt, by=["flight_id"])
 
 
 def bcnf_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share many stages, whose compiled code would not all fit the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -142,8 +142,7 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
 def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Like ``scan_records`` for any CSV files, with names from a header and inferred types."""
-    header = spark.read.options(**_READ_OPTIONS, header=True).csv(path).columns
-    columns = [name.removesuffix("\r") for name in header]
+    columns = spark.read.csv(path, header=True, multiLine=True, escape='"').columns
     records = scan_records(spark, path, columns)
     inferred = infer_types(whole_records(records).select(all_quoted(columns)))
     return records.withColumns(

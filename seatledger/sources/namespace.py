@@ -4,6 +4,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatledger.functions.literals import string_literal
 from seatledger.functions.text import quoted
 from seatledger.schemas import TableDefinition
 from seatledger.sources.filesystem import Location
@@ -13,10 +14,6 @@ _DEFINITION = "_definition.json"
 _DROPPED = "dropped"
 
 
-def _string_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Namespace:
     """The tables in the subfolders of ``location``, listed in the catalog if it has a ``name``.
 
@@ -75,12 +72,12 @@ class Namespace:
         types = self.definition(name).types
         columns = ", ".join(f"{quoted(c)} {kind.simpleString()}" for c, kind in types.items())
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_string_literal(home)}"
+            f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {string_literal(home)}"
         )
         self.spark.sql(f"DROP TABLE IF EXISTS {self._catalog_name(name)}")
         self.spark.sql(
             f"CREATE TABLE {self._catalog_name(name)} ({columns}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_string_literal(version)}"
+            f"OPTIONS (recursiveFileLookup true) LOCATION {string_literal(version)}"
         )
 
     def _catalog_name(self, name: str) -> str:

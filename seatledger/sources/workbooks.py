@@ -19,6 +19,8 @@ BAD_HEADER = "bad_header"
 SHORT_ROW = "short_row"
 LONG_ROW = "long_row"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # ``Data`` is declared as text rather than as a record, or a lone space would be lost.
 WORKBOOK_SCHEMA = """
     Worksheet array<struct<
@@ -39,21 +41,12 @@ _NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|(?<=<!\[CDATA\[).*?\]\]>"
 _ALL_ROWS = """
     flatten(transform(flatten(array_compact(book.Worksheet.Table)), t -> coalesce(t.Row, array())))
 """
-_DENSE_CELLS = """
-    CASE WHEN exists(cells._Index, index -> index IS NOT NULL)
-        THEN aggregate(cells, cast(array() AS array<string>), (placed, cell) -> concat(
-            placed,
-            array_repeat(NULL, greatest(try_cast(cell._Index AS int), 0) - size(placed) - 1),
-            array(nullif(cell.Data, ''))))
-        ELSE coalesce(transform(cells.Data, text -> nullif(text, '')), array())
-    END
-"""
 
 
 def load_workbook_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The ``file_name`` and ``content`` of every file under a folder, as a batch or a stream."""
-    files = reader.schema("content string").text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(delivered_name().alias("file_name"), "content")
+    files = reader.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup="true")
+    return files.select(delivered_name().alias("file_name"), F.col("content").cast("string"))
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -79,13 +72,23 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
-def densify_cells(rows: DataFrame, name: str = "values") -> DataFrame:
+def densify_cells(rows: DataFrame, name: str = "values", max_index: int = 2**31 - 1) -> DataFrame:
     """Turn sparse ``cells`` into an array that holds each value at its true position.
 
     A cell whose ``Index`` lies ahead leaves nulls in the positions it skips. Any other ``Index``
-    is ignored, an empty cell is null, and nothing is padded after the last cell.
+    is ignored, an empty cell is null, and nothing is padded after the last cell. An ``Index``
+    beyond ``max_index`` counts as ``max_index``.
     """
-    return compute_once(rows, **{name: F.expr(_DENSE_CELLS)}).drop("cells")
+    index = f"int(least(greatest(try_cast(cell._Index AS bigint), 0), {max_index}))"
+    dense = f"""
+        CASE WHEN exists(cells._Index, index -> index IS NOT NULL)
+            THEN aggregate(cells, cast(array() AS array<string>), (placed, cell) -> concat(
+                placed,
+                array_repeat(NULL, {index} - size(placed) - 1),
+                array(nullif(cell.Data, ''))))
+            ELSE coalesce(transform(cells.Data, text -> nullif(text, '')), array())
+        END"""
+    return compute_once(rows, **{name: F.expr(dense)}).drop("cells")
 
 
 def workbook_rows(workbooks: DataFrame) -> DataFrame:
@@ -108,7 +111,9 @@ def promote_header(workbooks: DataFrame) -> DataFrame:
     Returns ``file_name``, the file's ``status``, ``row_no``, the row's ``width`` and the ten
     cells. Row 0 stands for the file: every file has it, and an unusable file has no other.
     """
-    headed = densify_cells(workbooks.withColumn("cells", F.get("rows", 0)), "header")
+    # One position too many marks a row as well as a billion do, and cannot exhaust the memory.
+    too_far = len(REQUEST_CELLS) + 1
+    headed = densify_cells(workbooks.withColumn("cells", F.get("rows", 0)), "header", too_far)
     places = F.array(*(F.array_position("header", name) for name in REQUEST_HEADER.values()))
     usable = (F.size("header") == len(REQUEST_HEADER)) & (F.array_min(places) > 0)
     files = compute_once(
@@ -120,7 +125,7 @@ def promote_header(workbooks: DataFrame) -> DataFrame:
     rows = files.select(
         "file_name", "status", "places", F.posexplode_outer(usable_rows).alias("row_no", "cells")
     )
-    return densify_cells(rows).selectExpr(
+    return densify_cells(rows, max_index=too_far).selectExpr(
         "file_name",
         "status",
         "bigint(coalesce(row_no, 0)) AS row_no",

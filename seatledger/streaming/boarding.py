@@ -11,6 +11,7 @@ from seatledger.functions.temporal import (
     subtract_seconds,
 )
 from seatledger.operators.availability import seats_sold
+from seatledger.operators.frames import union_all
 from seatledger.schemas import FLIGHTS, SOLD_SEAT
 from seatledger.sources.tables import MergedTable, StoredTable
 from seatledger.streaming.jobs import StreamJob
@@ -67,19 +68,41 @@ def count_check_ins(check_ins: DataFrame, flights: DataFrame, output: str) -> St
     return StreamJob(dated.where("check_in_date IS NOT NULL"), output, table, write)
 
 
-def match_check_ins(reservations: DataFrame, check_ins: DataFrame, output: str) -> StreamJob:
-    """Append each pair of a seat and a check-in for it in the day before travel.
-
-    Either side may come first, by any margin, so the join keeps both in its state.
-    """
-    seats = reservations.select("res_id", *SOLD_SEAT, "travel_date").dropna()
-    scans = check_ins.select("check_in_id", *SOLD_SEAT, "check_in_date").dropna()
-    travel, scanned = F.col("travel_date"), F.col("check_in_date")
-    matches = (
+def _boarding_pairs(seats: DataFrame, scans: DataFrame) -> DataFrame:
+    """Pair the seats among some arrivals with the timely check-ins among others."""
+    seats = seats.where("res_id IS NOT NULL").selectExpr("res_id", *SOLD_SEAT, "at AS travel")
+    scans = scans.where("res_id IS NULL").select("check_in_id", *SOLD_SEAT, "at")
+    travel, scanned = F.col("travel"), F.col("at")
+    return (
         seats.join(scans, list(SOLD_SEAT))
         .where(scanned.between(subtract_seconds(travel, F.lit(SECONDS_PER_DAY - 1)), travel))
         .withColumn("lead_seconds", seconds_between(scanned, travel))
         .select("res_id", "check_in_id", "flight_id", "seat_num", "lead_seconds")
     )
-    table = StoredTable(reservations.sparkSession, f"{output}/matches")
-    return StreamJob(matches, output, table, table.append)
+
+
+def match_check_ins(reservations: DataFrame, check_ins: DataFrame, output: str) -> StreamJob:
+    """Append each pair of a seat and a check-in for it in the day before travel.
+
+    Either side may come first, by any margin, so no watermark could ever trim the state of a
+    stream-stream join. The arrivals go to a stored table instead, where a hot key can be split
+    too, and each batch reads only those within a day of its own dates.
+    """
+    arrivals = StoredTable(reservations.sparkSession, f"{output}/arrivals")
+    matches = StoredTable(reservations.sparkSession, f"{output}/matches")
+
+    def write(batch: DataFrame, tag: str) -> None:
+        part = arrivals.append(batch, tag)
+        new, old_parts = arrivals.read_parts(part), arrivals.parts()[:-1]
+        if not old_parts:
+            matches.append(_boarding_pairs(new, new), tag)
+            return
+        first, last = new.selectExpr(
+            "string(min(at) - INTERVAL 1 DAY)", "string(max(at) + INTERVAL 1 DAY)"
+        ).first()
+        old = arrivals.read_parts(*old_parts).where(F.col("at").between(first, last))
+        matches.append(_boarding_pairs(new, new.union(old)).union(_boarding_pairs(old, new)), tag)
+
+    seats = reservations.selectExpr("res_id", *SOLD_SEAT, "travel_date AS at").dropna()
+    scans = check_ins.selectExpr("check_in_id", *SOLD_SEAT, "check_in_date AS at").dropna()
+    return StreamJob(union_all([seats, scans]), output, matches, write)

@@ -7,6 +7,7 @@ from seatledger.cabins import STANDARD_LAYOUT, Layout
 from seatledger.functions.temporal import day_of
 from seatledger.operators.allocation import allocate_seats, seats_wanted
 from seatledger.operators.cleaning import accepted, clean_bookings, rejected
+from seatledger.operators.frames import no_rows
 from seatledger.schemas import FLIGHT, ROUTE
 from seatledger.sources.tables import MergedTable, StoredTable
 from seatledger.sources.workbooks import judge_workbooks, parse_workbooks
@@ -17,11 +18,14 @@ def ingest_workbooks(files: DataFrame, output: str) -> StreamJob:
     """Append the bookings of each arriving workbook, and quarantine what cannot be used."""
     bookings = StoredTable(files.sparkSession, f"{output}/bookings")
     quarantine = StoredTable(files.sparkSession, f"{output}/quarantine")
+    judged = judge_workbooks(parse_workbooks(files))
+    if not bookings.exists():
+        bookings.replace(no_rows(files.sparkSession, accepted(judged).schema))
     write = write_each(
-        lambda judged, tag: bookings.append(accepted(judged), tag),
-        lambda judged, tag: quarantine.append(rejected(judged), tag),
+        lambda batch, tag: bookings.append(accepted(batch), tag),
+        lambda batch, tag: quarantine.append(rejected(batch), tag),
     )
-    return StreamJob(judge_workbooks(parse_workbooks(files)), output, bookings, write)
+    return StreamJob(judged, output, bookings, write)
 
 
 def track_route_demand(requests: DataFrame, output: str) -> StreamJob:

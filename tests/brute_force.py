@@ -87,15 +87,20 @@ def clean(requests):
     return bookings
 
 
-def allocate(queue, layout=STANDARD_LAYOUT):
-    """For bookings in priority order, the list of (cabin, label) that each one gets."""
+def allocate(queue, layout=STANDARD_LAYOUT, taken=()):
+    """For bookings in priority order, the list of (cabin, label) that each one gets.
+
+    ``taken`` holds the pairs of flight and label that were sold beforehand.
+    """
     free = defaultdict(lambda: {cabin.name: cabin.labels[::-1] for cabin in layout.cabins})
     given = []
     for booking in queue:
         cabins, seats = free[values_of(booking, FLIGHT)], []
         for cabin in (booking["class"] if booking["class"] in cabins else layout.default, *cabins):
             while cabins[cabin] and len(seats) < booking["npass"]:
-                seats.append((cabin, cabins[cabin].pop()))
+                label = cabins[cabin].pop()
+                if (values_of(booking, FLIGHT), label) not in taken:
+                    seats.append((cabin, label))
         given.append(seats)
     return given
 

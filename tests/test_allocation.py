@@ -1,6 +1,7 @@
 """Seat allocation, against worked examples and a seat-by-seat loop."""
 
 import random
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,8 @@ from seatledger import STANDARD_LAYOUT, Cabin, Layout
 from seatledger.operators.allocation import allocate_seats, seat_blocks
 from seatledger.operators.cleaning import clean_bookings
 from seatledger.plans.late_requests import StoredAllocation
-from seatledger.queries import bookings, bookings_sql, inputs, seating
+from seatledger.queries import audits, bookings, bookings_sql, inputs, seating
+from seatledger.schemas import FLIGHT
 from seatledger.sources.dataset import read_table
 from seatledger.sources.workbooks import parse_workbooks, workbook_requests
 from tests import brute_force
@@ -93,6 +95,47 @@ def test_every_seat_checks_in_within_the_day_before_travel(spark, awkward):
     assert {lead // 3_600 for lead in leads} == set(range(24))
 
 
+def test_the_audit_lists_bookings_that_hold_other_seats_than_the_rule_gives(spark, dataset):
+    queue = dataset.sql(
+        "FROM passenger WHERE source || dest || travel_date || npass IS NOT NULL ORDER BY 1"
+    )
+    due, held = defaultdict(set), defaultdict(set)
+    for request, seats in zip(queue, brute_force.allocate(queue)):
+        due[request["passenger_id"]] = {label for _, label in seats}
+    for seat in dataset.sql("FROM reservations WHERE passenger_id || seat_num IS NOT NULL"):
+        held[seat["passenger_id"]].add(seat["seat_num"])
+    expected = [
+        {
+            "passenger_id": number,
+            "seats_due": len(due[number]),
+            "seats_held": len(held[number]),
+            "seats_matching": len(due[number] & held[number]),
+        }
+        for number in {*due, *held}
+        if due[number] != held[number]
+    ]
+    assert_rows(audits.allocation_audit(spark, dataset.folder), expected)
+
+
+def test_conflicting_reservations_move_to_free_seats(spark, dataset):
+    labels = {label for cabin in STANDARD_LAYOUT.cabins for label in cabin.labels}
+    taken, displaced = set(), []
+    for seat in dataset.sql(
+        """SELECT res_id, class, seat_num, f.*, destination AS dest, 1 AS npass
+        FROM reservations JOIN flights f USING (flight_id)
+        WHERE seat_num || source || destination || f.travel_date IS NOT NULL ORDER BY res_id"""
+    ):
+        place = (brute_force.values_of(seat, FLIGHT), seat["seat_num"])
+        if seat["seat_num"] not in labels:
+            displaced.append(seat | {"reason": "no_such_seat"})
+        elif place in taken:
+            displaced.append(seat | {"reason": "sold_before"})
+        taken.add(place)
+    for seat, moves in zip(displaced, brute_force.allocate(displaced, taken=taken)):
+        seat["new_seat_num"] = moves[0][1] if moves else None
+    assert_rows(audits.reseat_conflicts(spark, dataset.folder), displaced)
+
+
 def queue_of_both_deliveries(dataset):
     first = brute_force.clean(dataset.rows("booking_requests"))
     late = brute_force.clean(brute_force.workbook_requests(dataset.rows("pnr_workbooks")))

@@ -5,10 +5,11 @@ from datetime import datetime
 from pathlib import Path
 
 from seatledger.queries import files, inputs
-from seatledger.schemas import EXPORT_HEADER, WIDE
+from seatledger.schemas import EXPORT_HEADER, REQUEST_HEADER, WIDE
 from seatledger.sources import exports, workbooks
 from seatledger.sources.airports import read_airport_list
 from tests import brute_force
+from tests.datasets import workbook
 from tests.helpers import assert_rows, final_plan, records
 
 
@@ -55,6 +56,14 @@ def test_workbooks_are_parsed_once_and_never_shuffled(spark, awkward):
     assert "Exchange" not in final_plan(judged)
 
 
+def test_an_absurd_index_makes_a_long_row_and_no_more(spark):
+    # This damaged row is made up for the test.
+    rows = [list(REQUEST_HEADER.values()), '<Row><Cell ss:Index="9000000000"/></Row>']
+    archive = spark.createDataFrame([("a.xml", workbook(rows))], ["file_name", "content"])
+    report = workbooks.intake_report(workbooks.parse_workbooks(archive))
+    assert tuple(report.first()) == ("a.xml", "ok", 0, 0, 1, 0)
+
+
 def test_airport_file_may_have_any_line_ends(spark, tmp_path):
     (tmp_path / "codes.txt").write_bytes(b'EWR\r\nNA\n\n \t\nlax \na,"b\nEWR')
     codes = [row.iata_code for row in read_airport_list(spark, str(tmp_path)).collect()]

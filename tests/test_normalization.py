@@ -4,7 +4,8 @@ import pytest
 
 from seatledger import Dependency, Relation
 from seatledger.operators import dependencies, profiling
-from seatledger.operators.decomposition import LINKS, compare_rows, decompose, rejoin
+from seatledger.operators.decomposition import LINKS, decompose, rejoin
+from seatledger.operators.profiling import compare_rows
 
 ORDERS = Relation.declare(
     key=("OrderID", "item"),
