@@ -1,8 +1,6 @@
 """Risk scores. Each learns from travel before a cutoff and scores the travel from then on."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatledger.cabins import STANDARD_LAYOUT, Layout
@@ -43,25 +41,40 @@ def no_show_risk(
     reservations: DataFrame, passenger: DataFrame, check_in: DataFrame, cutoff: Moment
 ) -> DataFrame:
     """The chance that each sold seat is never checked in, from its cabin and its booking."""
-    travellers = _with_booking_hour(passenger).select("passenger_id", "age", "npass", "booking_hour")
-    seats = flag_no_shows(reservations, check_in).join(travellers, "passenger_id", "left")
+    parties = _with_booking_hour(passenger).select("passenger_id", "age", "npass", "booking_hour")
+    seats = flag_no_shows(reservations, check_in).join(parties, "passenger_id", "left")
     is_past = F.col("travel_date") < moment(cutoff)
     seats = materialize(seats.drop("flight_id", "passenger_id", "seat_num"))
     risk = fit_probability(seats.where(is_past), "no_show", _NO_SHOW_FEATURES)
     return seats.where(~is_past).select("res_id", "no_show", risk.alias("risk"))
 
 
-def _with_usual_demand(flights: DataFrame, like: Sequence[str], name: str) -> DataFrame:
-    """Add the mean ``past_demand`` of the other flights that agree on ``like``.
+def _with_usual_demand(flights: DataFrame) -> DataFrame:
+    """Each flight with the mean ``past_demand`` of the other flights like it, at three levels.
 
     A flight's own demand is left out. The model would otherwise learn to trust a figure that it
-    cannot have for a future flight.
+    cannot have for a future flight. A route has at most one slot per minute of the week.
     """
-    history = flights.groupBy(*like).agg(
-        F.sum("past_demand").alias("total"), F.count("past_demand").alias("known")
+    slot = [*ROUTE, "weekday", "departure"]
+    levels = {"slot": slot, "weekday": slot[:-1], "route": slot[:-2]}
+    history = F.struct(F.sum("past_demand").alias("total"), F.count("past_demand").alias("known"))
+    slots = flights.groupBy(slot).agg(history.alias("past")).repartition(*ROUTE)
+    for level, like in levels.items():
+        slots = slots.withColumns(
+            {
+                f"{level}_{measure}": F.sum(f"past.{measure}").over(Window.partitionBy(like))
+                for measure in ("total", "known")
+            }
+        )
+    return lookup(flights, slots, slot).selectExpr(
+        *FLIGHT,
+        *(
+            f"""try_divide(
+                {level}_total - coalesce(past_demand, 0),
+                {level}_known - int(past_demand IS NOT NULL)) AS {level}_demand"""
+            for level in levels
+        ),
     )
-    others = "try_divide(total - coalesce(past_demand, 0), known - int(past_demand IS NOT NULL))"
-    return lookup(flights, history, like).withColumn(name, F.expr(others)).drop("total", "known")
 
 
 def unseated_risk(
@@ -74,7 +87,7 @@ def unseated_risk(
     """
     is_past = F.col("travel_date") < moment(cutoff)
     asking = materialize(bookings.where("npass > 0").select(*FLIGHT, *BY_BOOKING_TIME, "npass"))
-    flights = materialize(
+    flights = (
         asking.groupBy(*FLIGHT)
         .agg(F.expr(f"ln(sum(least(npass, {layout.capacity}))) AS demand"))
         .select(
@@ -84,12 +97,9 @@ def unseated_risk(
             F.expr("hour(travel_date) * 60 + minute(travel_date) AS departure"),
         )
     )
-    flights = _with_usual_demand(flights, [*ROUTE, "weekday", "departure"], "slot_demand")
-    flights = _with_usual_demand(flights, [*ROUTE, "weekday"], "weekday_demand")
-    flights = _with_usual_demand(flights, ROUTE, "route_demand")
     place = F.struct(*BY_BOOKING_TIME)
     sell_outs = first_short_bookings(asking, layout).select(*FLIGHT, place.alias("first_short"))
-    flights = materialize(flights.join(sell_outs, list(FLIGHT), "left"))
+    flights = materialize(_with_usual_demand(flights).join(sell_outs, list(FLIGHT), "left"))
     examples = _with_booking_hour(asking.join(flights, list(FLIGHT))).withColumn(
         "is_short", (place >= F.col("first_short")).eqNullSafe(True)
     )

@@ -55,8 +55,7 @@ class Fingerprints:
         return sum(1 << self.columns.index(name) for name in set(names))
 
     def hints(self) -> set[int]:
-        """Cheap agreements: each task sorts some rows by every pair of columns and compares
-        neighbours."""
+        """The agreements of neighbours when each task sorts some rows by every pair of columns."""
 
         def compare_neighbours(batches):
             for batch in batches:
@@ -68,9 +67,9 @@ class Fingerprints:
                     masks.append(np.unique((ordered[1:] == ordered[:-1]) @ weights))
                 yield pa.record_batch({"mask": np.unique(np.concatenate(masks))})
 
-        place_in_task = F.expr("monotonically_increasing_id() - (bigint(spark_partition_id()) << 33)")
+        place_in_task = "monotonically_increasing_id() - (bigint(spark_partition_id()) << 33)"
         masks = (
-            self._table.where(place_in_task < _ROWS_PER_TASK)
+            self._table.where(f"{place_in_task} < {_ROWS_PER_TASK}")
             .select(*(value.alias(name) for name, value in self._prints.items()))
             .mapInArrow(compare_neighbours, "mask bigint")
             .distinct()

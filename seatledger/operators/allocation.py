@@ -32,7 +32,12 @@ def seats_wanted() -> Column:
     return F.expr("greatest(npass, 0)")
 
 
-def seat_numbers(layout: Layout) -> Column:
+def wanted_class(layout: Layout) -> Column:
+    """The cabin that a booking asks for: the one its class names exactly, or the default."""
+    return F.when(F.col("class").isin(layout.names), F.col("class")).otherwise(layout.default)
+
+
+def _seat_numbers(layout: Layout) -> Column:
     """For each cabin, all its seat numbers: the vacancies of an empty flight."""
     numbers = [list(range(1, cabin.seats + 1)) for cabin in layout.cabins]
     return constant_array(numbers, "array<int>")
@@ -58,12 +63,12 @@ def _running_demand(bookings: DataFrame, layout: Layout, priority: Sequence[str]
     Each takes at least one seat, so a flight is full after as many bookings as it has seats.
     That bounds the window, however many requests a flight draws.
     """
-    named = F.array_position(constant_array(layout.names, "string"), F.col("class")) - 1
-    wanted = F.when(named >= 0, named).otherwise(layout.names.index(layout.default)).cast("int")
-    asking = bookings.where("npass > 0").withColumn("_wanted", wanted).drop("class")
+    wanted = F.array_position(constant_array(layout.names, "string"), wanted_class(layout)) - 1
+    asking = bookings.where("npass > 0").withColumn("_wanted", wanted.cast("int")).drop("class")
+    so_far = _queue_so_far(priority)
     return first_per_group(asking, FLIGHT, priority, layout.capacity, "turn").withColumns(
         {
-            f"_demand_{c}": F.expr(f"sum(if(_wanted = {c}, npass, 0))").over(_queue_so_far(priority))
+            f"_demand_{c}": F.expr(f"sum(if(_wanted = {c}, npass, 0))").over(so_far)
             for c in range(len(layout.cabins))
         }
     )
@@ -88,10 +93,10 @@ def seat_blocks(
     cabins = range(len(layout.cabins))
     queue = _running_demand(bookings, layout, priority)
     if vacancies is None:
-        vacant = seat_numbers(layout)
+        vacant = _seat_numbers(layout)
     else:
         queue = queue.join(vacancies, list(FLIGHT), "left")
-        vacant = F.coalesce("vacant", seat_numbers(layout))
+        vacant = F.coalesce("vacant", _seat_numbers(layout))
 
     size = [f"_size_{c}" for c in cabins]
     before = _occupancy([f"(_demand_{c} - if(_wanted = {c}, npass, 0))" for c in cabins], size)

@@ -60,7 +60,8 @@ def discover_foreign_keys(
             F.expr("sum(if(rows_in[key_no] IS NULL, n_rows, 0)) AS orphan_rows"),
             F.expr("count(rows_in[key_no]) AS keys_used"),
         )
-        .selectExpr("*", "try_divide(keys_used, max(keys_used) OVER (PARTITION BY key_no)) AS share")
+        .selectExpr("*", "max(keys_used) OVER (PARTITION BY key_no) AS n_keys")
+        .selectExpr("*", "try_divide(keys_used, n_keys) AS share")
     )
     names = constant_array([[table, column] for table, column, _ in columns], "array<string>")
     column, key = F.get(names, "column_no"), F.get(names, "key_no")

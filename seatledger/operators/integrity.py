@@ -113,7 +113,8 @@ def reseat_conflicts(
     known_flights = flights.withColumnRenamed("destination", "dest").dropna()
     sold = reservations.drop("travel_date").where("seat_num IS NOT NULL")
     sold = sold.join(known_flights, "flight_id").withColumn("is_seat", is_seat_label(layout))
-    keepers = sold.where("is_seat").groupBy(*FLIGHT, "seat_num").agg(F.expr("min(res_id) AS res_id"))
+    seats = sold.where("is_seat").groupBy(*FLIGHT, "seat_num")
+    keepers = seats.agg(F.min("res_id").alias("res_id"))
     displaced = materialize(sold.join(keepers, "res_id", "left_anti"))
     moves = allocate_seats(
         displaced.selectExpr("res_id", *FLIGHT, "class", "1 AS npass"),

@@ -1,12 +1,12 @@
 """Shape, keys, first normal form and differences of any tables. Null equals null throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, MapType, StructType
 
-from seatledger.functions.literals import constant_array
+from seatledger.functions.literals import string_literal
 from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import (
     SET_NO,
@@ -35,13 +35,27 @@ def has_null(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in all_quoted(columns)))
 
 
-def per_column(df: DataFrame, records: Sequence[Column]) -> DataFrame:
-    """One row per column of ``df``, from one record of aggregates per column."""
-    by_name = F.map_from_arrays(constant_array(df.columns, "string"), F.array(*records))
-    rows = df.agg(by_name.alias("by_name")).select(F.explode("by_name"))
+def per_column(df: DataFrame, records: Mapping[str, str]) -> DataFrame:
+    """One row per column name, from the SQL for a record of aggregates that each name has."""
+    entries = ", ".join(f"{string_literal(name)}, {record}" for name, record in records.items())
+    rows = df.selectExpr(f"map({entries}) AS by_name").select(F.explode("by_name"))
     return rows.selectExpr("key AS column_name", "value.*")
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """The size of a table, and the type and nulls of each column, without a shuffle."""
+    records = {
+        column: f"""struct(
+            {number} AS column_no,
+            {string_literal(kind)} AS data_type,
+            count(*) AS n_rows,
+            {len(df.columns)} AS n_columns,
+            count(*) - count({quoted(column)}) AS null_rows)"""
+        for number, (column, kind) in enumerate(df.dtypes, start=1)
+    }
+    return per_column(df, records)
+
+
 def _value_counts(df: DataFrame, column_sets: ColumnSets) -> tuple[DataFrame, list[str]]:
     """The ``count`` of every value of every set, and the names of the value columns."""
     key = shared_key(df, column_sets)
@@ -50,7 +64,7 @@ def _value_counts(df: DataFrame, column_sets: ColumnSets) -> tuple[DataFrame, li
 
 
 def dataset_profile(df: DataFrame) -> DataFrame:
-    """The shape of a table, and the type, nulls and exact distinct values of each column."""
+    """Like ``table_shape``, with the exact number of distinct values of each column too."""
     counts, values = _value_counts(df, [[column] for column in df.columns])
     is_null = F.expr(" AND ".join(f"{value} IS NULL" for value in values))
     totals = totals_per_set(
@@ -101,9 +115,8 @@ def atomic_value_check(df: DataFrame) -> DataFrame:
     """Per column, the rows that hold a list, map or record. Other columns are not even read."""
     collections = _collection_columns(df)
     counts = (f"count({quoted(c)})" if c in collections else "0L" for c in df.columns)
-    return per_column(
-        df, [F.expr(f"struct(count(*) AS n_rows, {count} AS non_atomic_rows)") for count in counts]
-    )
+    records = (f"struct(count(*) AS n_rows, {count} AS non_atomic_rows)" for count in counts)
+    return per_column(df, dict(zip(df.columns, records)))
 
 
 def _fault_counts(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from seatledger.functions.temporal import seconds_between
 from seatledger.functions.text import fingerprint, quoted
@@ -16,33 +15,39 @@ from seatledger.schemas import FLIGHT, ROUTE, TRAVELLER
 _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many, by rank.
 _QUANTILE_ACCURACY = 2_000
+_FAN_IN = 1_000
 
 
-def _distinct_estimate(hashes: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashes, _REGISTER_BITS))
+def _per_share_of_tasks(df: DataFrame) -> GroupedData:
+    """Groups in which sketches merge first, so that no one task receives those of all others."""
+    return df.withColumn("_share", F.expr(f"spark_partition_id() div {_FAN_IN}")).groupBy("_share")
 
 
 def route_travellers(requests: DataFrame) -> DataFrame:
     """Per route, the exact number of requests and about how many different people made them."""
+    people = F.hll_sketch_agg(F.xxhash64(*TRAVELLER), _REGISTER_BITS)
     return (
         requests.dropna(subset=[*ROUTE, *TRAVELLER])
         .groupBy(*ROUTE)
-        .agg(
-            F.count("*").alias("requests"),
-            _distinct_estimate(F.xxhash64(*TRAVELLER)).alias("travellers"),
-        )
+        .agg(F.count("*").alias("requests"), F.hll_sketch_estimate(people).alias("travellers"))
     )
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, the exact number of values and about how many are different, in one scan."""
-
-    def measures(field: StructField) -> Column:
-        value = F.col(quoted(field.name))
-        estimate = _distinct_estimate(F.when(value.isNotNull(), fingerprint(field)))
-        return F.struct(F.count(value).alias("filled_rows"), estimate.alias("distinct_values"))
-
-    return per_column(df, [measures(field) for field in df.schema])
+    partials, records = [], []
+    for i, field in enumerate(df.schema):
+        hashes = F.when(F.isnotnull(quoted(field.name)), fingerprint(field))
+        partials += [
+            F.count(quoted(field.name)).alias(f"_filled_{i}"),
+            F.hll_sketch_agg(hashes, _REGISTER_BITS).alias(f"_sketch_{i}"),
+        ]
+        records.append(
+            f"""struct(
+                coalesce(sum(_filled_{i}), 0) AS filled_rows,
+                hll_sketch_estimate(hll_union_agg(_sketch_{i})) AS distinct_values)"""
+        )
+    return per_column(_per_share_of_tasks(df).agg(*partials), dict(zip(df.columns, records)))
 
 
 def check_in_lead_quantiles(
@@ -62,15 +67,21 @@ def check_in_lead_quantiles(
 
 
 def heavy_flights(bookings: DataFrame, share: float = 0.002) -> DataFrame:
-    """The flights that draw at least ``share`` of all bookings, from one scan and no shuffle.
+    """The flights that draw at least ``share`` of all bookings, from one scan.
 
     The frequent-items sketch misses no such flight. It overstates a count by less than a fifth of
     ``share``, so a flight just below the threshold may be listed too.
     """
     flight = f"to_json(struct({', '.join(FLIGHT)}))"
-    leaders = f"approx_top_k({flight}, {ceil(2 / share)}, {ceil(20 / share)})"
+    tracked = ceil(20 / share)
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {ceil(2 / share)})"
+    partials = _per_share_of_tasks(bookings).agg(
+        F.expr(f"approx_top_k_accumulate({flight}, {tracked}) AS sketch"), F.expr("count(*) AS n")
+    )
+    # One constant group, because an ungrouped merge fails on a partition without any sketch.
     return (
-        bookings.selectExpr(f"{leaders} AS leaders", "count(*) AS total")
+        partials.groupBy(F.lit("all"))
+        .agg(F.expr(f"{leaders} AS leaders"), F.sum("n").alias("total"))
         .select("total", F.inline("leaders"))
         .where(F.col("count") / F.col("total") >= share)
         .select(F.from_json("item", bookings.select(*FLIGHT).schema).alias("flight"), "count")

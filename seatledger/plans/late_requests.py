@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.cabins import STANDARD_LAYOUT, Layout
-from seatledger.operators.allocation import seat_blocks, seats_of
+from seatledger.operators.allocation import seat_blocks, seats_of, wanted_class
 from seatledger.operators.capacity import seat_changes
 from seatledger.schemas import FLIGHT
 from seatledger.sources.scratch import materialize
@@ -46,13 +46,12 @@ class StoredAllocation:
         ``row_no``, so merging the same delivery again changes nothing.
         """
         late = late_bookings.withColumn("delivery", F.lit(delivery))
-        late = materialize(late.select(*_REQUEST, "class"))
+        late = materialize(late.select(*_REQUEST, wanted_class(self.layout).alias("class")))
         touched = late.select(*FLIGHT).distinct()
         before = self.blocks.read().join(touched, list(FLIGHT), "left_semi")
-        seated = before.selectExpr(*_REQUEST, "wanted_class AS class").distinct()
-        newcomers = late.join(seated, list(BOOKING), "left_anti")
-        after = materialize(self._allocate(seated.unionByName(newcomers)))
-        self.blocks.merge(after)
+        seated = before.selectExpr(*_REQUEST, "wanted_class AS class")
+        written = self.blocks.merge(self._allocate(seated.union(late).distinct()))
+        after = self.blocks.read_parts(written).join(touched, list(FLIGHT), "left_semi")
         return seat_changes(before, after, BOOKING)
 
     def _allocate(self, bookings: DataFrame) -> DataFrame:

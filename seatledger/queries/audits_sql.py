@@ -68,7 +68,8 @@ REFERENTIAL_INTEGRITY_AUDIT = """
     UNION ALL
     SELECT 'reservation_flight', res_id FROM reservations ANTI JOIN flights USING (flight_id)
     UNION ALL
-    SELECT 'reservation_passenger', res_id FROM reservations ANTI JOIN passenger USING (passenger_id)
+    SELECT 'reservation_passenger', res_id
+    FROM reservations ANTI JOIN passenger USING (passenger_id)
     UNION ALL
     SELECT 'reservation_date', res_id FROM reservations r JOIN flights f USING (flight_id)
     WHERE r.travel_date IS DISTINCT FROM f.travel_date

@@ -51,7 +51,8 @@ def class_capacity_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def reservations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per seat granted, numbered without gaps."""
     numbered = operational.number_bookings(inputs.bookings(spark, data_dir).drop(*TRAVELLER, "age"))
-    return operational.reservations_table(numbered, operational.number_flights(numbered))
+    blocks = operational.sold_blocks(numbered, operational.number_flights(numbered))
+    return operational.reservations_table(blocks)
 
 
 def check_in_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ def with_seats(
 
 _PASSENGERS = """
     numbered AS (
-        SELECT row_number() OVER (ORDER BY travel_date, booking_time, row_ord) - 1 AS passenger_id, *
+        SELECT row_number() OVER (ORDER BY travel_date, booking_time, row_ord) - 1 AS passenger_id,
+            *
         FROM bookings
     ),
     passengers AS (

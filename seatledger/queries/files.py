@@ -14,7 +14,8 @@ from seatledger.sources.scratch import materialize, scratch_folder
 def spreadsheet_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every workbook at its true position. Malformed files are listed apart."""
     parsed = materialize(workbooks.read_workbooks(spark, inputs.workbook_folder(spark, data_dir)))
-    inputs.new_table(spark, "malformed").replace(parsed.where("NOT well_formed").select("file_name"))
+    malformed = parsed.where("NOT well_formed").select("file_name")
+    inputs.new_table(spark, "malformed").replace(malformed)
     return workbooks.workbook_cells(parsed)
 
 
@@ -41,19 +42,19 @@ def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the CSV export. Those with a wrong field count are quarantined."""
     records = materialize(exports.scan_export(spark, inputs.export_folder(spark, data_dir)))
     inputs.new_table(spark, "quarantine").replace(exports.broken_records(records))
-    return exports.whole_records(records)
+    return exports.whole_records(exports.number_records(records))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of the CSV export, inferred from all of its records."""
-    records = exports.scan_records(spark, inputs.export_folder(spark, data_dir), WIDE.columns)
+    records = exports.scan_export_text(spark, inputs.export_folder(spark, data_dir))
     return exports.infer_types(exports.whole_records(records).select(WIDE.columns))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export read like any unknown file: named by its header and typed by its values."""
-    records = exports.scan_inferred(spark, inputs.export_folder(spark, data_dir))
-    return exports.whole_records(records)
+    records = materialize(exports.scan_inferred(spark, inputs.export_folder(spark, data_dir)))
+    return exports.whole_records(exports.number_records(records))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

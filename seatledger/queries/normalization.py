@@ -12,7 +12,7 @@ from seatledger.operators.column_sets import spelled
 from seatledger.operators.frames import stack
 from seatledger.queries import inputs
 from seatledger.relations import Relation
-from seatledger.schemas import FLIGHT, WIDE, WIDE_RELATION
+from seatledger.schemas import FLIGHT, NORMALIZED_NAMES, WIDE, WIDE_RELATION
 from seatledger.sources.dataset import read_table, read_tables
 
 DECLARED_RELATIONS = {
@@ -111,13 +111,12 @@ def bcnf_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row names its table, that table's columns and its key; the other columns are null.
     """
+    fragments = decomposition.decompose_to_bcnf(inputs.wide_rows(spark, data_dir), NORMALIZED_NAMES)
     tables = {
         name: rows.withColumns(
             {"table_columns": F.lit(spelled(rows.columns)), "key_columns": F.lit(spelled(key))}
         )
-        for name, (rows, key) in decomposition.decompose_to_bcnf(
-            inputs.wide_rows(spark, data_dir)
-        ).items()
+        for name, (rows, key) in fragments.items()
     }
     stacked = stack(tables, "table_name")
     return stacked.select("table_name", "table_columns", "key_columns", *WIDE.columns)

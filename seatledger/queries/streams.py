@@ -38,14 +38,16 @@ def stream_seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_seat_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of seats left on every flight."""
-    sales, flights = _replay(spark, data_dir, "reservations"), read_table(spark, data_dir, "flights")
+    sales = _replay(spark, data_dir, "reservations")
+    flights = read_table(spark, data_dir, "flights")
     job = boarding.track_seat_availability(sales.stream, flights, scratch_folder(spark, "board"))
     return backfill(job, sales)
 
 
 def stream_check_in_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins per airport and hour, including those that come in days late."""
-    scans, flights = _replay(spark, data_dir, "check_in"), read_table(spark, data_dir, "flights")
+    scans = _replay(spark, data_dir, "check_in")
+    flights = read_table(spark, data_dir, "flights")
     job = boarding.count_check_ins(scans.stream, flights, scratch_folder(spark, "check_ins"))
     return backfill(job, scans)
 

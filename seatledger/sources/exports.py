@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from seatledger.functions import parsing
 from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import SET_NO, set_label, totals_per_set
+from seatledger.operators.joins import lookup
 from seatledger.schemas import BIGINT, EXPORT_HEADER, INT, TIMESTAMP, WIDE
 from seatledger.sources.archives import delivered_name
 from seatledger.sources.tables import StoredTable
 
-FILE_ORDER = ("file_name", "record_no")
+_SERIAL = "_serial"
+FILE_ORDER = ("file_name", _SERIAL)
 UNREADABLE = "unreadable_record"
 
 # Quotes are doubled and a backslash is ordinary. Naming the line end keeps Spark from rewriting
 # the line breaks inside quoted fields.
-_DIALECT = {"escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _READ_OPTIONS = {**_DIALECT, "multiLine": True}
 _WRITE_OPTIONS = {
     **_DIALECT,
-    "header": True,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -40,8 +42,9 @@ class WideExport(StoredTable):
     """
 
     def read_parts(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.options(**_READ_OPTIONS, header=True, mode="FAILFAST")
-        return reader.schema(WIDE.schema).csv(list(folders))
+        reader = self.spark.read.options(**_READ_OPTIONS, mode="FAILFAST")
+        titled = StructType([StructField(EXPORT_HEADER[f.name], f.dataType) for f in WIDE.schema])
+        return reader.csv(list(folders), titled).toDF(*WIDE.columns)
 
     def _write(self, df: DataFrame, folder: str) -> None:
         fields = (f"string({column}) AS {title}" for column, title in EXPORT_HEADER.items())
@@ -49,32 +52,31 @@ class WideExport(StoredTable):
 
 
 def scan_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records below the header of every CSV file, as text, with their place in the file.
+    """The records below the header of every CSV file, as text, with their ``FILE_ORDER``.
 
     A record with the wrong number of fields holds its raw text in ``UNREADABLE``. Records may end
-    in LF or CRLF, even within one file, and empty lines are not counted.
+    in LF or CRLF, even within one file, and empty lines are not records.
     """
     *leading, last = fields = all_quoted(columns)
     schema = ", ".join(f"{field} string" for field in [*fields, UNREADABLE])
-    reader = spark.read.options(**_READ_OPTIONS, columnNameOfCorruptRecord=UNREADABLE)
-    records = reader.schema(schema).csv(path)
-    # Numbering comes first, so that no later filter is pushed into the scan and shifts it.
-    records = records.select(
-        delivered_name().alias("file_name"), F.monotonically_increasing_id().alias("_serial"), "*"
+    # With LF as the line end, an empty CRLF line starts with CR, and other lines end in one.
+    reader = spark.read.options(**_READ_OPTIONS, comment="\r", columnNameOfCorruptRecord=UNREADABLE)
+    return reader.csv(path, schema).select(
+        delivered_name().alias("file_name"),
+        F.monotonically_increasing_id().alias(_SERIAL),
+        *leading,
+        F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(columns[-1]),
+        UNREADABLE,
     )
-    is_empty_line = F.col(fields[0]).eqNullSafe("\r") & F.expr(f"coalesce({UNREADABLE}, '') = ''")
-    record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("_serial")) - 1
-    return (
-        records.where(~is_empty_line)
-        .select(
-            "file_name",
-            record_no.cast("bigint").alias("record_no"),
-            *leading,
-            F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(columns[-1]),
-            UNREADABLE,
-        )
-        .where("record_no > 0")
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """Give scanned records, once they are materialized, their ``record_no`` in their file."""
+    starts = records.groupBy("file_name").agg(F.min(_SERIAL).alias("_start"))
+    numbered = lookup(records, starts, ["file_name"]).withColumn(
+        _SERIAL, F.col(_SERIAL) - F.col("_start") + 1
     )
+    return numbered.withColumnRenamed(_SERIAL, "record_no").drop("_start")
 
 
 def whole_records(records: DataFrame) -> DataFrame:
@@ -83,9 +85,9 @@ def whole_records(records: DataFrame) -> DataFrame:
 
 
 def broken_records(records: DataFrame) -> DataFrame:
-    """The other scanned records, as raw text, for a quarantine."""
-    broken = records.where(F.isnotnull(UNREADABLE))
-    return broken.select(*FILE_ORDER, UNREADABLE, F.lit("wrong_field_count").alias("reason"))
+    """The other materialized records, numbered and as raw text, for a quarantine."""
+    broken = number_records(records).where(F.isnotnull(UNREADABLE))
+    return broken.selectExpr("file_name", "record_no", UNREADABLE, "'wrong_field_count' AS reason")
 
 
 def _typed_field(column: str) -> Column:
@@ -97,9 +99,15 @@ def _typed_field(column: str) -> Column:
     return parsing.parse_export_clock_time(text) if column == "booking_time" else text
 
 
+def scan_export_text(spark: SparkSession, path: str) -> DataFrame:
+    """``scan_records`` for the wide export, whose fields fill its columns by position."""
+    records = scan_records(spark, path, list(EXPORT_HEADER.values()))
+    return records.toDF(*FILE_ORDER, *WIDE.columns, UNREADABLE)
+
+
 def scan_export(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``scan_records`` for the wide export, but typed. A field that does not fit is null."""
-    records = scan_records(spark, path, WIDE.columns)
+    """The same with typed values. A field that does not fit its column becomes null."""
+    records = scan_export_text(spark, path)
     return records.withColumns({column: _typed_field(column) for column in WIDE.columns})
 
 

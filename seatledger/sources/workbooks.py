@@ -37,6 +37,8 @@ _XML_OPTIONS = {
 }
 _TEXT_AFTER_WORKBOOK = r"Workbook(?<=</(?:[\w.-]{1,40}:)?Workbook)\s*>\s*\S"
 _NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|(?<=<!\[CDATA\[).*?\]\]>"
+_THOUSAND_ROWS = r"(?s)\G(?>.*?</([\w.-]++:|)Row>){1000}+"
+_LARGE_BYTES = 4 << 20
 
 _ALL_ROWS = """
     flatten(transform(flatten(array_compact(book.Worksheet.Table)), t -> coalesce(t.Row, array())))
@@ -54,6 +56,20 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return parse_workbooks(load_workbook_files(spark.read, path))
 
 
+def _parse(content: Column) -> Column:
+    """A workbook as a nested record.
+
+    The parser takes quadratic time in the rows of a table, so a large workbook is first given a
+    new table every thousand rows. That never alters a cell, unless it holds a CDATA section, and
+    never mends a damaged file. If it does not parse that way, the text as delivered decides.
+    """
+    is_large = (F.octet_length(content) > _LARGE_BYTES) & ~content.contains("<![CDATA[")
+    in_short_tables = F.regexp_replace(content, _THOUSAND_ROWS, "$0</$1Table><$1Table>")
+    quick = F.from_xml(F.when(is_large, in_short_tables), WORKBOOK_SCHEMA, _XML_OPTIONS)
+    sound = F.get(F.filter(F.array(quick), lambda book: book["_corrupt_record"].isNull()), 0)
+    return F.coalesce(sound, F.from_xml(content, WORKBOOK_SCHEMA, _XML_OPTIONS))
+
+
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """Per file: ``well_formed``, and its ``rows`` across worksheets (none if it is not)."""
     content = F.col("content")
@@ -61,9 +77,7 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     runs_on = content.rlike(_TEXT_AFTER_WORKBOOK) & F.regexp_replace(
         content, _NOT_MARKUP, ""
     ).rlike(_TEXT_AFTER_WORKBOOK)
-    parsed = compute_once(
-        files, book=F.from_xml(content, WORKBOOK_SCHEMA, _XML_OPTIONS), runs_on=runs_on
-    )
+    parsed = compute_once(files, book=_parse(content), runs_on=runs_on)
     well_formed = F.expr("book IS NOT NULL AND book._corrupt_record IS NULL AND NOT runs_on")
     return parsed.select(
         "file_name",

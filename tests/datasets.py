@@ -50,8 +50,9 @@ ODD_CELLS = {
     "npass": [None, "0", "-0", "-3", " 2 ", "+1", "2.0", "two", "900000000", "301", "1 1", "4\n"],
     "booking_time": [None, "9:5:3", "0:0:0", "24:00:00", "12:60:00", "1:2", " 1:2:3", "1:2:3\n"],
     "travel_date": [
-        *(None, "open", "2100-02-29", "2096-02-29", "2100-1-5", "2100-01-05T24:00:00", "2100-01-05 "),
+        *(None, "open", "2100-02-29", "2096-02-29", "2100-1-5", "2100-01-05T24:00:00"),
         *("2100-01-05T08:45:00.001", "2100-01-05T08:45:60", "2100-01-05\n", "1582-10-10"),
+        "2100-01-05 ",
     ],
     "class": ODD_CLASSES,
     "source": ODD_CODES,
@@ -191,6 +192,7 @@ class _Maker(random.Random):
         ]
 
     def passengers(self, flights):
+        booked = self.choices(flights + flights[:4] * 30, k=300)
         return [
             {
                 "passenger_id": number,
@@ -206,7 +208,7 @@ class _Maker(random.Random):
                 "npass": self.rarely(self.randrange(1, 20), [None, -2, 0, 290, 305, BIG], 0.1),
                 "flight_id": self.rarely(flight["flight_id"], [None, "f1", "F999", ""]),
             }
-            for number, flight in zip(self.ids(300), self.choices(flights + flights[:4] * 30, k=300))
+            for number, flight in zip(self.ids(300), booked)
         ]
 
     def reservation(self, booking):

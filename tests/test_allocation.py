@@ -23,7 +23,8 @@ SCHEMA = """row_ord bigint, source string, dest string, travel_date timestamp_nt
 
 def booking(row_ord, cabin, npass, dest="LAX"):
     flight = {"source": "EWR", "dest": dest, "travel_date": datetime(2100, 1, 1)}
-    return {"row_ord": row_ord, **flight, "booking_time": "09:00:00", "class": cabin, "npass": npass}
+    wish = {"booking_time": "09:00:00", "class": cabin, "npass": npass}
+    return {"row_ord": row_ord, **flight, **wish}
 
 
 def test_overflow_goes_to_the_first_cabin_with_room_and_displaces_later_requests(spark):

@@ -30,7 +30,7 @@ def test_travellers_per_route(spark, dataset):
     assert all(close(r["travellers"], truth[r["source"], r["dest"]]) for r in records(result))
 
 
-def test_column_cardinality(spark, dataset):
+def test_column_cardinality(spark, dataset, many_partitions):
     exact = {row["column_name"]: row for row in dataset.sql(audits_sql.DATASET_PROFILE)}
     result = records(estimates.approx_column_cardinality(spark, dataset.folder))
     assert sorted(row["column_name"] for row in result) == sorted(exact)
@@ -55,7 +55,7 @@ def test_check_in_quantiles(spark, dataset):
         assert 100 * sum(other < lead for other in leads) / len(leads) <= row["pct"] + 0.5
 
 
-def test_heavy_flights(spark, dataset):
+def test_heavy_flights(spark, dataset, many_partitions):
     exact = dataset.sql(
         f"""{WITH_BOOKINGS} SELECT source, dest, travel_date, count(*) AS bookings FROM bookings
         GROUP BY ALL HAVING 500 * count(*) >= (SELECT count(*) FROM bookings)"""

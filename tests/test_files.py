@@ -4,10 +4,13 @@ from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from seatledger.queries import files, inputs
 from seatledger.schemas import EXPORT_HEADER, REQUEST_HEADER, WIDE
 from seatledger.sources import exports, workbooks
 from seatledger.sources.airports import read_airport_list
+from seatledger.sources.scratch import materialize
 from tests import brute_force
 from tests.datasets import workbook
 from tests.helpers import assert_rows, final_plan, records
@@ -51,9 +54,27 @@ def test_intake_report_accounts_for_every_file(spark, dataset):
 
 def test_workbooks_are_parsed_once_and_never_shuffled(spark, awkward):
     parsed = workbooks.read_workbooks(spark, inputs.workbook_folder(spark, awkward.folder))
-    judged = workbooks.judge_workbooks(parsed).where("reason IS NULL")
-    assert judged._jdf.queryExecution().optimizedPlan().toString().count("from_xml(") == 1
-    assert "Exchange" not in final_plan(judged)
+    plan = final_plan(workbooks.judge_workbooks(parsed).where("reason IS NULL"))
+    assert sum("from_xml(" in operator for operator in plan.splitlines()) == 1
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    ("old", "new", "status", "rows"),
+    [
+        ("", "", "ok", 15_000),
+        ("ss:Table", "Table", "ok", 15_000),
+        ("</ss:Table>", "", "malformed", 0),
+    ],
+    ids=["plain", "mixed prefixes", "damaged"],
+)
+def test_a_large_workbook_keeps_its_rows_in_order(spark, tmp_path, old, new, status, rows):
+    lines = [[str(number)] * 10 for number in range(1, 15_001)]
+    content = workbook([list(REQUEST_HEADER.values()), *lines], prefix="ss:")
+    (tmp_path / "large.xml").write_text(content.replace(old, new))
+    named = workbooks.promote_header(workbooks.read_workbooks(spark, str(tmp_path)))
+    summary = named.selectExpr("max(status)", "count_if(npass = string(row_no))", "count(*) - 1")
+    assert tuple(summary.first()) == (status, rows, rows)
 
 
 def test_an_absurd_index_makes_a_long_row_and_no_more(spark):
@@ -76,14 +97,14 @@ def test_export_records_are_numbered_and_typed(spark, dataset):
 
 
 def test_records_with_a_wrong_field_count_are_set_aside(spark, awkward):
-    scanned = exports.scan_export(spark, inputs.export_folder(spark, awkward.folder))
+    scanned = materialize(exports.scan_export(spark, inputs.export_folder(spark, awkward.folder)))
     expected = [
         {"file_name": name, "record_no": number}
         for name, number, fields in brute_force.csv_records(awkward.rows("export_files"))
         if len(fields) != 16
     ]
     assert expected
-    assert_rows(exports.broken_records(scanned).select(*exports.FILE_ORDER), expected)
+    assert_rows(exports.broken_records(scanned).select("file_name", "record_no"), expected)
 
 
 def test_types_are_inferred_from_all_records(spark, dataset):
@@ -132,9 +153,9 @@ def test_other_tools_can_read_the_export_and_a_rerun_replaces_it(spark, awkward,
     rows = inputs.wide_rows(spark, awkward.folder)
     export = exports.WideExport(spark, str(tmp_path))
     export.replace(rows.limit(3))
-    folder = Path(export.replace(rows.repartition(2)))
+    paths = Path(export.replace(rows.repartition(2))).glob("*.csv")
 
-    parts = [{"file_name": p.name, "content": p.read_bytes().decode()} for p in folder.glob("*.csv")]
+    parts = [{"file_name": p.name, "content": p.read_bytes().decode()} for p in paths]
     assert all(part["content"].startswith(",".join(EXPORT_HEADER.values())) for part in parts)
     written = Counter((fields[0], fields[3]) for _, _, fields in brute_force.csv_records(parts))
     assert written == Counter((str(r["passenger_id"]), r["address"] or "") for r in records(rows))

@@ -41,7 +41,8 @@ def expected_loads(dataset):
 
 
 def deliveries(spark, dataset):
-    return inputs.workbook_folder(spark, dataset.folder), inputs.airport_folder(spark, dataset.folder)
+    folder = dataset.folder
+    return inputs.workbook_folder(spark, folder), inputs.airport_folder(spark, folder)
 
 
 def test_the_export_of_the_sample(spark, sample):
