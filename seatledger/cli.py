@@ -17,7 +17,7 @@ from seatledger.plans.normalize_export import normalize_export, store_as_text, s
 from seatledger.plans.report_suite import run_report_suite
 from seatledger.plans.statements import StatementSession
 from seatledger.relations import Relation
-from seatledger.schemas import WIDE_RELATION
+from seatledger.schemas import EXPORT_HEADER, WIDE_RELATION
 from seatledger.session import create_session
 from seatledger.sources.exports import WideExport, scan_export, scan_inferred
 from seatledger.sources.jdbc import Database, DatabaseTable
@@ -76,7 +76,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     )
     for name, report in published.items():
         print(f"{name}: {report.folder()}")
-        report.read().show(args.rows, truncate=False)
+        rows = report.read()
+        rows.orderBy(rows.columns).show(args.rows, truncate=False)
 
 
 def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +116,7 @@ def _typed_statements() -> Iterator[str]:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     failures = 0
-    session = StatementSession(_stored_tables(spark, args))
+    session = StatementSession(_stored_tables(spark, args), args.titles)
     for outcome in session.run(args.statements or _typed_statements()):
         error = outcome.error
         if outcome.rows is not None:
@@ -191,6 +192,13 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "run SELECT, INSERT and DELETE statements", **stored)
     sql.add_argument("statements", nargs="*", help="by default one per line of input, until q")
+    sql.add_argument(
+        "--export-names",
+        action="store_const",
+        const=EXPORT_HEADER,
+        dest="titles",
+        help="spell columns as the export does, such as PassengerID and travelDate",
+    )
     sql.add_argument("--namespace", help="the catalog name under which to list changed tables")
 
     publish = command("publish", _publish, "load the tables over JDBC", **stored, url="a JDBC URL")

@@ -194,16 +194,20 @@ def rebooking_options(
         .select(*FLIGHT, "flight", F.explode("needs").alias("seats_missing"))
         .where("seats_missing <= flight.seats_available")
     )
-    timeline = union_all([offers, asks.drop("passenger_id").distinct()])
+    timeline = (
+        union_all([offers, asks])
+        .groupBy(*need, "travel_date", F.isnotnull("flight").alias("is_offer"))
+        .agg(F.min("flight").alias("flight"))
+    )
     # Time runs backwards, and an ask comes before the flights of its own moment, so the rows
     # before an ask are exactly the flights that leave later.
     answers = over_earlier_rows(
         timeline.withColumn("days_back", -F.unix_date(day_of(F.col("travel_date")))),
         groups=need,
         section="days_back",
-        order=[F.desc("travel_date"), F.isnotnull("flight")],
+        order=[F.desc("travel_date"), "is_offer"],
         offer=running_min(F.col("flight")),
-    ).where("flight IS NULL")
+    ).where("NOT is_offer")
     return short.join(answers, [*need, "travel_date"], "left").selectExpr(
         "passenger_id",
         "seats_missing",

@@ -123,7 +123,9 @@ def keep_first(
     rest = all_quoted(column for column in df.columns if column not in key)
     counted = [F.count("*").alias(copies)] if copies else []
     first = F.min_by(F.struct(*rest), F.struct(*all_quoted(order))).alias("_first")
-    kept = df.groupBy(all_quoted(key)).agg(first, *counted).select("*", "_first.*")
+    # The aggregate sorts, which is quick only if the leading column tells most keys apart.
+    leading = [F.xxhash64(*all_quoted(key))] if len(key) > 1 else []
+    kept = df.groupBy(*leading, *all_quoted(key)).agg(first, *counted).select("*", "_first.*")
     return kept.select(all_quoted([*df.columns, copies] if copies else df.columns))
 
 

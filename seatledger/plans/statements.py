@@ -6,7 +6,7 @@ change are picked out here. Its values or its condition go to Spark SQL as a que
 
 import logging
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -59,10 +59,12 @@ class StatementSession:
     """Runs statements on the tables of a namespace.
 
     An accepted change is stored before ``execute`` returns. A refused one changes nothing.
+    ``titles`` gives stored columns other names for the statements, such as those of the export.
     """
 
-    def __init__(self, namespace: Namespace):
+    def __init__(self, namespace: Namespace, titles: Mapping[str, str] | None = None):
         self.namespace = namespace
+        self.titles = dict(titles or {})
         self.definitions = {name: namespace.definition(name) for name in namespace.table_names()}
 
     def run(self, statements: Iterable[str]) -> Iterator[Outcome]:
@@ -81,14 +83,18 @@ class StatementSession:
             return Outcome(statement, error=str(error))
 
     def _select(self, query: str) -> DataFrame:
-        tables = {name: self.namespace.read(name) for name in self.definitions}
+        tables = {
+            name: self.namespace.read(name).withColumnsRenamed(self.titles)
+            for name in self.definitions
+        }
         return run_select(self.namespace.spark, tables, query)
 
     def _insert(self, table: str, columns: str | None, query: str) -> int:
         name = _resolve(table, self.definitions, "table")
         definition = self.definitions[name]
-        listed = columns.split(",") if columns else definition.columns
-        targets = [_resolve(column, definition.columns, "column") for column in listed]
+        titled = {self.titles.get(column, column): column for column in definition.columns}
+        listed = columns.split(",") if columns else titled
+        targets = [titled[_resolve(title, titled, "column")] for title in listed]
         values = self._select(query)
         if not len(values.columns) == len(targets) == len(set(targets)):
             raise StatementError(f"give one value each for different columns: {', '.join(targets)}")
@@ -112,6 +118,6 @@ class StatementSession:
         name = _resolve(table, self.definitions, "table")
         kept = f"SELECT * FROM {quoted(name)} WHERE ({condition or 'true'}\n) IS NOT TRUE"
         before = self.namespace.read(name)
-        staged = self.namespace.table(name).stage(self._select(kept))
+        staged = self.namespace.table(name).stage(self._select(kept).toDF(*before.columns))
         self.namespace.publish(name, staged, self.definitions[name])
         return before.count() - self.namespace.read(name).count()

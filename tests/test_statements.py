@@ -42,6 +42,13 @@ def test_accepted_changes_are_stored_for_every_reader(spark, session):
     assert session.execute("DELETE FROM Seats;").affected == 5
 
 
+def test_statements_may_spell_columns_differently(spark, session):
+    titled = StatementSession(session.namespace, {"id": "SeatID"})
+    statements = ["INSERT INTO Seats (seatid) VALUES (4)", "DELETE FROM Seats WHERE SeatID < 3"]
+    assert [outcome.affected for outcome in titled.run(statements)] == [1, 2]
+    assert in_catalog(spark, session) == [(3, None), (4, None)]
+
+
 def test_a_refused_statement_changes_nothing_and_the_session_goes_on(spark, session):
     refused = [
         "INSERT INTO Seats VALUES (9, 'ok'), (1, 'used')",
