@@ -16,13 +16,15 @@ from seatledger.plans.end_to_end import FLIGHT_LOADS, workbooks_to_query
 from seatledger.plans.normalize_export import normalize_export, store_as_text, store_typed
 from seatledger.plans.report_suite import run_report_suite
 from seatledger.plans.statements import StatementSession
+from seatledger.queries import all_queries
 from seatledger.relations import Relation
 from seatledger.schemas import EXPORT_HEADER, WIDE_RELATION
 from seatledger.session import create_session
 from seatledger.sources.exports import WideExport, scan_export, scan_inferred
 from seatledger.sources.jdbc import Database, DatabaseTable
 from seatledger.sources.namespace import Namespace
-from seatledger.sources.workbooks import load_workbook_files
+from seatledger.sources.spreadsheets import watch_workbooks
+from seatledger.sources.tables import StoredTable
 from seatledger.streaming.intake import ingest_workbooks
 
 # The JDBC properties that are taken from the environment, so that no command line shows them.
@@ -143,11 +145,19 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = ingest_workbooks(load_workbook_files(spark.readStream, args.workbooks), args.output)
+    job = ingest_workbooks(watch_workbooks(spark, args.workbooks), args.output)
     job.start(args.every).awaitTermination()
     print(f"bookings: {job.table.read().count()} rows")
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = all_queries()[args.name](spark, args.dataset)
+    if args.output:
+        print(f"{args.name}: {StoredTable(spark, args.output).replace(result)}")
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seatledger", description="Airline booking data on Spark")
     parser.add_argument("--master", help="Spark master; by default the session's own setting")
@@ -209,6 +219,10 @@ def _parser() -> argparse.ArgumentParser:
         "ingest", _ingest, "append arriving workbooks", workbooks="the folder to watch", **output
     )
     ingest.add_argument("--every", help="keep watching at an interval such as '1 minute'")
+
+    query = command("query", _query, "run a ready-made query", dataset="a folder of Parquet tables")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.add_argument("--output", help="store the result in this folder instead of printing it")
     return parser
 
 

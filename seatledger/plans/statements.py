@@ -116,7 +116,8 @@ class StatementSession:
 
     def _delete(self, table: str, condition: str | None) -> int:
         name = _resolve(table, self.definitions, "table")
-        kept = f"SELECT * FROM {quoted(name)} WHERE ({condition or 'true'}\n) IS NOT TRUE"
+        stays = f"CASE WHEN {condition or 'true'}\n THEN false ELSE true END"
+        kept = f"SELECT * FROM {quoted(name)} WHERE {stays}"
         before = self.namespace.read(name)
         staged = self.namespace.table(name).stage(self._select(kept).toDF(*before.columns))
         self.namespace.publish(name, staged, self.definitions[name])

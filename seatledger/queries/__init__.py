@@ -3,3 +3,32 @@
 A module named ``*_sql`` states the results of its neighbour in DuckDB SQL, for the tests.
 Queries that store something write to a new folder under ``spark.checkpoint.dir``.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "files",
+    "bookings",
+    "seating",
+    "reports",
+    "audits",
+    "normalization",
+    "changes",
+    "estimates",
+    "streams",
+    "loads",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,32 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.operators.frames import spread
 from seatledger.queries import inputs
 from seatledger.schemas import WIDE
-from seatledger.sources import exports, workbooks
+from seatledger.sources import exports, spreadsheets, workbooks
 from seatledger.sources.airports import read_airport_list
 from seatledger.sources.dataset import read_table
 from seatledger.sources.scratch import materialize, scratch_folder
 
 
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spreadsheets.read_workbooks(spark, inputs.workbook_folder(spark, data_dir))
+
+
 def spreadsheet_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every workbook at its true position. Malformed files are listed apart."""
-    parsed = materialize(workbooks.read_workbooks(spark, inputs.workbook_folder(spark, data_dir)))
+    parsed = materialize(_workbooks(spark, data_dir))
     malformed = parsed.where("NOT well_formed").select("file_name")
     inputs.new_table(spark, "malformed").replace(malformed)
-    return workbooks.workbook_cells(parsed)
+    return spreadsheets.workbook_cells(parsed)
 
 
 def workbook_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw requests of all workbooks, stored as a table and read back."""
-    parsed = workbooks.read_workbooks(spark, inputs.workbook_folder(spark, data_dir))
     table = inputs.new_table(spark, "requests")
-    table.replace(workbooks.workbook_requests(parsed))
+    table.replace(workbooks.workbook_requests(_workbooks(spark, data_dir)))
     return table.read()
 
 
 def workbook_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered workbook: whether it is usable and what became of its rows."""
     archive = spread(read_table(spark, data_dir, "pnr_workbooks"))
-    return workbooks.intake_report(workbooks.parse_workbooks(archive))
+    return workbooks.intake_report(spreadsheets.parse_workbooks(archive))
 
 
 def airport_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:

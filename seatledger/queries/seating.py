@@ -12,7 +12,8 @@ from seatledger.queries import inputs
 from seatledger.schemas import FLIGHT
 from seatledger.sources.dataset import read_table, read_tables
 from seatledger.sources.scratch import scratch_folder
-from seatledger.sources.workbooks import parse_workbooks, workbook_requests
+from seatledger.sources.spreadsheets import parse_workbooks
+from seatledger.sources.workbooks import workbook_requests
 
 FOUR_CABIN_LAYOUT = Layout(
     (

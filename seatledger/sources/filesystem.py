@@ -1,10 +1,16 @@
 """The few file operations that jobs need, on whichever file system Spark is set up for."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """A pattern that matches only this path, for readers that expand patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder reached through the session's Hadoop configuration."""
 
@@ -34,9 +40,10 @@ class Location:
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(text.encode())
 
-    def read_text(self) -> str:
+    def read_text(self, max_bytes: int = 16 << 20) -> str:
+        """A small file, or the start of a large one."""
         with closing(self._system.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(max_bytes)).decode(errors="replace")
 
     def move_to(self, target: str) -> None:
         if not self._system.rename(self._path, self._path_type(target)):

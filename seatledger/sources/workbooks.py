@@ -1,17 +1,12 @@
-"""Booking workbooks in SpreadsheetML 2003, from files to request records.
+"""From parsed workbooks to booking requests. Nothing here shuffles a row of a workbook."""
 
-A workbook is parsed once, by Spark's XML parser, into one nested row. Its header and its verdict
-travel with it, so nothing here shuffles, and the same steps work on a stream of files.
-"""
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from seatledger.operators.cleaning import judge_requests
 from seatledger.operators.frames import compute_once
 from seatledger.schemas import REQUEST_CELLS, REQUEST_HEADER
-from seatledger.sources.archives import delivered_name
+from seatledger.sources.spreadsheets import densify_cells
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -19,105 +14,6 @@ BAD_HEADER = "bad_header"
 SHORT_ROW = "short_row"
 LONG_ROW = "long_row"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# ``Data`` is declared as text rather than as a record, or a lone space would be lost.
-WORKBOOK_SCHEMA = """
-    Worksheet array<struct<
-        Table: array<struct<
-            Row: array<struct<
-                Cell: array<struct<_Index: string, Data: string>>>>>>>>,
-    _corrupt_record string
-"""
-_XML_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-_TEXT_AFTER_WORKBOOK = r"Workbook(?<=</(?:[\w.-]{1,40}:)?Workbook)\s*>\s*\S"
-_NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|(?<=<!\[CDATA\[).*?\]\]>"
-_THOUSAND_ROWS = r"(?s)\G(?>.*?</([\w.-]++:|)Row>){1000}+"
-_LARGE_BYTES = 4 << 20
-
-_ALL_ROWS = """
-    flatten(transform(flatten(array_compact(book.Worksheet.Table)), t -> coalesce(t.Row, array())))
-"""
-
-
-def load_workbook_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of every file under a folder, as a batch or a stream."""
-    files = reader.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup="true")
-    return files.select(delivered_name().alias("file_name"), F.col("content").cast("string"))
-
-
-def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed workbooks of a file or folder; see ``parse_workbooks``."""
-    return parse_workbooks(load_workbook_files(spark.read, path))
-
-
-def _parse(content: Column) -> Column:
-    """A workbook as a nested record.
-
-    The parser takes quadratic time in the rows of a table, so a large workbook is first given a
-    new table every thousand rows. That never alters a cell, unless it holds a CDATA section, and
-    never mends a damaged file. If it does not parse that way, the text as delivered decides.
-    """
-    is_large = (F.octet_length(content) > _LARGE_BYTES) & ~content.contains("<![CDATA[")
-    in_short_tables = F.regexp_replace(content, _THOUSAND_ROWS, "$0</$1Table><$1Table>")
-    quick = F.from_xml(F.when(is_large, in_short_tables), WORKBOOK_SCHEMA, _XML_OPTIONS)
-    sound = F.get(F.filter(F.array(quick), lambda book: book["_corrupt_record"].isNull()), 0)
-    return F.coalesce(sound, F.from_xml(content, WORKBOOK_SCHEMA, _XML_OPTIONS))
-
-
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Per file: ``well_formed``, and its ``rows`` across worksheets (none if it is not)."""
-    content = F.col("content")
-    # The parser stops at the end of the root element, so whatever follows is looked for here.
-    runs_on = content.rlike(_TEXT_AFTER_WORKBOOK) & F.regexp_replace(
-        content, _NOT_MARKUP, ""
-    ).rlike(_TEXT_AFTER_WORKBOOK)
-    parsed = compute_once(files, book=_parse(content), runs_on=runs_on)
-    well_formed = F.expr("book IS NOT NULL AND book._corrupt_record IS NULL AND NOT runs_on")
-    return parsed.select(
-        "file_name",
-        well_formed.alias("well_formed"),
-        F.when(well_formed, F.expr(_ALL_ROWS)["Cell"]).alias("rows"),
-    )
-
-
-def densify_cells(rows: DataFrame, name: str = "values", max_index: int = 2**31 - 1) -> DataFrame:
-    """Turn sparse ``cells`` into an array that holds each value at its true position.
-
-    A cell whose ``Index`` lies ahead leaves nulls in the positions it skips. Any other ``Index``
-    is ignored, an empty cell is null, and nothing is padded after the last cell. An ``Index``
-    beyond ``max_index`` counts as ``max_index``.
-    """
-    index = f"int(least(greatest(try_cast(cell._Index AS bigint), 0), {max_index}))"
-    dense = f"""
-        CASE WHEN exists(cells._Index, index -> index IS NOT NULL)
-            THEN aggregate(cells, cast(array() AS array<string>), (placed, cell) -> concat(
-                placed,
-                array_repeat(NULL, {index} - size(placed) - 1),
-                array(nullif(cell.Data, ''))))
-            ELSE coalesce(transform(cells.Data, text -> nullif(text, '')), array())
-        END"""
-    return compute_once(rows, **{name: F.expr(dense)}).drop("cells")
-
-
-def workbook_rows(workbooks: DataFrame) -> DataFrame:
-    """One row per spreadsheet row: ``file_name``, ``row_no`` from 0 and its ``values``."""
-    rows = workbooks.select("file_name", F.posexplode("rows").alias("row_no", "cells"))
-    return densify_cells(rows).withColumn("row_no", F.col("row_no").cast("bigint"))
-
-
-def workbook_cells(workbooks: DataFrame) -> DataFrame:
-    """One row per position of every spreadsheet row, with ``cell_no`` from 1."""
-    cells = workbook_rows(workbooks).select(
-        "file_name", "row_no", F.posexplode("values").alias("cell_no", "cell_value")
-    )
-    return cells.withColumn("cell_no", F.col("cell_no") + 1)
-
 
 def promote_header(workbooks: DataFrame) -> DataFrame:
     """Name the cells of every row by the header of its own workbook.
@@ -127,7 +23,7 @@ def promote_header(workbooks: DataFrame) -> DataFrame:
     """
     # One position too many marks a row as well as a billion do, and cannot exhaust the memory.
     too_far = len(REQUEST_CELLS) + 1
-    headed = densify_cells(workbooks.withColumn("cells", F.get("rows", 0)), "header", too_far)
+    headed = densify_cells(workbooks.withColumnRenamed("header", "cells"), "header", too_far)
     places = F.array(*(F.array_position("header", name) for name in REQUEST_HEADER.values()))
     usable = (F.size("header") == len(REQUEST_HEADER)) & (F.array_min(places) > 0)
     files = compute_once(
@@ -136,13 +32,13 @@ def promote_header(workbooks: DataFrame) -> DataFrame:
         places=places.cast("array<int>"),
     )
     usable_rows = F.when(F.col("status") == OK, F.col("rows"))
-    rows = files.select(
-        "file_name", "status", "places", F.posexplode_outer(usable_rows).alias("row_no", "cells")
+    rows = files.where(f"status = '{OK}' OR first_row_no = 0").select(
+        "*", F.posexplode_outer(usable_rows).alias("place", "cells")
     )
     return densify_cells(rows, max_index=too_far).selectExpr(
         "file_name",
         "status",
-        "bigint(coalesce(row_no, 0)) AS row_no",
+        "first_row_no + coalesce(place, 0) AS row_no",
         "size(values) AS width",
         *(f"get(values, places[{i}] - 1) AS {cell}" for i, cell in enumerate(REQUEST_CELLS)),
     )

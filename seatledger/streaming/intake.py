@@ -9,8 +9,9 @@ from seatledger.operators.allocation import allocate_seats, seats_wanted
 from seatledger.operators.cleaning import accepted, clean_bookings, rejected
 from seatledger.operators.frames import no_rows
 from seatledger.schemas import FLIGHT, ROUTE
+from seatledger.sources.spreadsheets import parse_workbooks
 from seatledger.sources.tables import MergedTable, StoredTable
-from seatledger.sources.workbooks import judge_workbooks, parse_workbooks
+from seatledger.sources.workbooks import judge_workbooks
 from seatledger.streaming.jobs import StreamJob, write_each
 
 

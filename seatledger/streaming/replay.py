@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatledger.sources.archives import unpack_files
 from seatledger.sources.filesystem import Location
 from seatledger.sources.scratch import scratch_folder
-from seatledger.sources.workbooks import load_workbook_files
+from seatledger.sources.spreadsheets import watch_workbooks
 from seatledger.streaming.jobs import StreamJob, watch_folder
 
 DELIVERIES = 3
@@ -49,7 +49,7 @@ class WorkbookReplay:
         self._delivery_no = _delivery_no(archive, F.xxhash64("file_name"), deliveries)
         self._folder = scratch_folder(archive.sparkSession, "replay")
         Location(archive.sparkSession, self._folder).make_folder()
-        self.stream = load_workbook_files(archive.sparkSession.readStream, self._folder)
+        self.stream = watch_workbooks(archive.sparkSession, self._folder)
 
     def deliver(self, number: int) -> None:
         unpack_files(self._archive.where(self._delivery_no == number), self._folder)

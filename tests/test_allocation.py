@@ -13,7 +13,8 @@ from seatledger.plans.late_requests import StoredAllocation
 from seatledger.queries import audits, bookings, bookings_sql, inputs, seating
 from seatledger.schemas import FLIGHT
 from seatledger.sources.dataset import read_table
-from seatledger.sources.workbooks import parse_workbooks, workbook_requests
+from seatledger.sources.spreadsheets import parse_workbooks
+from seatledger.sources.workbooks import workbook_requests
 from tests import brute_force
 from tests.helpers import assert_rows, records
 

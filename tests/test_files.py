@@ -11,6 +11,7 @@ from seatledger.schemas import EXPORT_HEADER, REQUEST_HEADER, WIDE
 from seatledger.sources import exports, workbooks
 from seatledger.sources.airports import read_airport_list
 from seatledger.sources.scratch import materialize
+from seatledger.sources.spreadsheets import parse_workbooks, read_workbooks, workbook_cells
 from tests import brute_force
 from tests.datasets import workbook
 from tests.helpers import assert_rows, final_plan, records
@@ -48,12 +49,12 @@ def test_intake_report_accounts_for_every_file(spark, dataset):
             }
         )
     assert_rows(files.workbook_intake_report(spark, dataset.folder), expected)
-    from_files = workbooks.read_workbooks(spark, inputs.workbook_folder(spark, dataset.folder))
+    from_files = read_workbooks(spark, inputs.workbook_folder(spark, dataset.folder))
     assert_rows(workbooks.intake_report(from_files), expected)
 
 
 def test_workbooks_are_parsed_once_and_never_shuffled(spark, awkward):
-    parsed = workbooks.read_workbooks(spark, inputs.workbook_folder(spark, awkward.folder))
+    parsed = read_workbooks(spark, inputs.workbook_folder(spark, awkward.folder))
     plan = final_plan(workbooks.judge_workbooks(parsed).where("reason IS NULL"))
     assert sum("from_xml(" in operator for operator in plan.splitlines()) == 1
     assert "Exchange" not in plan
@@ -72,16 +73,26 @@ def test_a_large_workbook_keeps_its_rows_in_order(spark, tmp_path, old, new, sta
     lines = [[str(number)] * 10 for number in range(1, 15_001)]
     content = workbook([list(REQUEST_HEADER.values()), *lines], prefix="ss:")
     (tmp_path / "large.xml").write_text(content.replace(old, new))
-    named = workbooks.promote_header(workbooks.read_workbooks(spark, str(tmp_path)))
+    named = workbooks.promote_header(read_workbooks(spark, str(tmp_path)))
     summary = named.selectExpr("max(status)", "count_if(npass = string(row_no))", "count(*) - 1")
     assert tuple(summary.first()) == (status, rows, rows)
 
 
+def test_workbooks_read_the_same_when_many_tasks_share_each(spark, dataset, settings):
+    folder = inputs.workbook_folder(spark, dataset.folder)
+    whole = read_workbooks(spark, folder)
+    cells, judged = records(workbook_cells(whole)), records(workbooks.judge_workbooks(whole))
+    settings({"spark.sql.files.maxPartitionBytes": "30000"})
+    in_pieces = read_workbooks(spark, folder, split_above=0)
+    assert_rows(workbook_cells(in_pieces), cells)
+    assert_rows(workbooks.judge_workbooks(in_pieces), judged)
+
+
 def test_an_absurd_index_makes_a_long_row_and_no_more(spark):
     # This damaged row is made up for the test.
     rows = [list(REQUEST_HEADER.values()), '<Row><Cell ss:Index="9000000000"/></Row>']
     archive = spark.createDataFrame([("a.xml", workbook(rows))], ["file_name", "content"])
-    report = workbooks.intake_report(workbooks.parse_workbooks(archive))
+    report = workbooks.intake_report(parse_workbooks(archive))
     assert tuple(report.first()) == ("a.xml", "ok", 0, 0, 1, 0)
 
 

@@ -61,6 +61,7 @@ def test_a_refused_statement_changes_nothing_and_the_session_goes_on(spark, sess
         "DELETE FROM Seats WHERE",
         "DELETE FROM Seats WHERE price > 1",
         "DELETE FROM Seats WHERE 1 / (id - 3) > 0",
+        "DELETE FROM Seats WHERE id = 1) OR (id = 2",
         "DELETE FROM Nowhere",
         f"DROP TABLE {session.namespace.name}.Seats",
         "SELEC 1",
