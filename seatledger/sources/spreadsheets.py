@@ -69,14 +69,15 @@ def read_workbooks(
     spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES
 ) -> DataFrame:
     """The parsed workbooks of a file or folder. Many tasks share a file above ``split_above``."""
-    files = _files(spark.read, path)
-    is_huge = F.col("_metadata.file_size") > split_above
+    files, address = _files(spark.read, path), F.col("_metadata.file_path")
+    huge = files.where(F.col("_metadata.file_size") > split_above).select(address)
     by_prefix = defaultdict(list)
-    for (address,) in files.where(is_huge).select("_metadata.file_path").collect():
-        root = _ROOT.search(Location(spark, unquote(address)).read_text(_PROLOGUE_BYTES))
-        by_prefix[root["prefix"] if root else ""].append(literal_glob(unquote(address)))
-    in_pieces = (_parse_in_pieces(spark, paths, prefix) for prefix, paths in by_prefix.items())
-    return union_all([parse_workbooks(_contents(files.where(~is_huge))), *in_pieces])
+    for (file,) in huge.collect():
+        if root := _ROOT.search(Location(spark, unquote(file)).read_text(_PROLOGUE_BYTES)):
+            by_prefix[root["prefix"]].append(file)
+    whole = files.where(~address.isin([file for group in by_prefix.values() for file in group]))
+    in_pieces = (_parse_in_pieces(spark, group, prefix) for prefix, group in by_prefix.items())
+    return union_all([parse_workbooks(_contents(whole)), *in_pieces])
 
 
 def _parse(content: Column) -> Column:
@@ -114,7 +115,7 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     )
 
 
-def _parse_in_pieces(spark: SparkSession, paths: Sequence[str], prefix: str) -> DataFrame:
+def _parse_in_pieces(spark: SparkSession, addresses: Sequence[str], prefix: str) -> DataFrame:
     """Parse files that are too large for one task.
 
     The text is cut after every row. With the open elements added around it, each cut is a workbook
@@ -125,7 +126,8 @@ def _parse_in_pieces(spark: SparkSession, paths: Sequence[str], prefix: str) ->
     row, *parents = (f"{prefix}{name}" for name in ("Row", "Table", "Worksheet", "Workbook"))
     opening = "".join(f"<{name}>" for name in reversed(parents))
     closing = "".join(f"</{name}>" for name in (row, *parents))
-    cuts = spark.read.text(list(paths), lineSep=f"</{row}>").select(
+    paths = [literal_glob(unquote(address)) for address in addresses]
+    cuts = spark.read.text(paths, lineSep=f"</{row}>").select(
         delivered_name().alias("file_name"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
