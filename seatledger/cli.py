@@ -20,7 +20,7 @@ from seatledger.queries import all_queries
 from seatledger.relations import Relation
 from seatledger.schemas import EXPORT_HEADER, WIDE_RELATION
 from seatledger.session import create_session
-from seatledger.sources.exports import WideExport, scan_export, scan_inferred
+from seatledger.sources.exports import scan_export, scan_inferred
 from seatledger.sources.jdbc import Database, DatabaseTable
 from seatledger.sources.namespace import Namespace
 from seatledger.sources.spreadsheets import watch_workbooks
@@ -85,10 +85,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
     if not args.key and (args.dependency or args.infer):
         raise ValueError("--dependency and --infer need a --key")
-    export = WideExport(spark, args.files)
     database = normalize_export(
         spark,
-        export.folder() if export.exists() else args.files,
+        args.files,
         args.output,
         Relation.declare(args.key, args.dependency) if args.key else WIDE_RELATION,
         namespace=args.namespace,
@@ -221,7 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", help="keep watching at an interval such as '1 minute'")
 
     query = command("query", _query, "run a ready-made query", dataset="a folder of Parquet tables")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in all_queries().items()}
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    query.add_argument("name", choices=purposes, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="store the result in this folder instead of printing it")
     return parser
 

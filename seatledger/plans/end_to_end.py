@@ -42,6 +42,6 @@ def workbooks_to_query(
         namespace = f"{namespace_prefix}operational"
         build_reservation_database(spark, workbooks, airport_list, built, namespace)
     database = normalize_export(
-        spark, export.folder(), normalized, namespace=f"{namespace_prefix}normalized"
+        spark, export.path, normalized, namespace=f"{namespace_prefix}normalized"
     )
     return run_select(spark, database.tables.read_all(), statement)

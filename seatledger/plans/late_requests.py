@@ -51,8 +51,7 @@ class StoredAllocation:
         before = self.blocks.read().join(touched, list(FLIGHT), "left_semi")
         seated = before.selectExpr(*_REQUEST, "wanted_class AS class")
         written = self.blocks.merge(self._allocate(seated.union(late).distinct()))
-        after = self.blocks.read_parts(written).join(touched, list(FLIGHT), "left_semi")
-        return seat_changes(before, after, BOOKING)
+        return seat_changes(before, self.blocks.read_parts(written), BOOKING)
 
     def _allocate(self, bookings: DataFrame) -> DataFrame:
         return seat_blocks(bookings.select(*_REQUEST, "class"), self.layout, _PRIORITY)

@@ -1,6 +1,12 @@
-"""Archives of deliveries: tables that hold whole files as ``file_name`` and ``content``."""
+"""Archives of deliveries: tables that hold whole files as ``file_name`` and ``content``.
 
-import re
+A file is unpacked either under its own name, or into a subfolder ``archived=<name in hex>``. The
+second form suits Spark's writers, and names that Spark would skip, reject or try to decompress.
+"""
+
+import os
+import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,49 +14,47 @@ from pyspark.sql import functions as F
 from seatledger.operators.frames import spread
 from seatledger.sources.filesystem import Location
 
-# Spark skips, rejects or tries to decompress files with certain names. Those are unpacked under
-# an encoded name, which ``delivered_name`` turns back.
-_PORTABLE_NAME = r"\A[A-Za-z0-9][\w .-]*\.(?:xml|csv|txt)\z"
-_ENCODED_PREFIX = "encoded~"
-_ENCODED_SUFFIX = "~"
+_PLAIN_NAME = r"\A[A-Za-z0-9][\w .-]*\.(?:xml|csv|txt)\z"
 
 
 def delivered_name() -> Column:
     """The name under which the file being read was delivered."""
+    in_hex = F.regexp_extract("_metadata.file_path", r"/archived=([0-9A-F]+)/[^/]+\z", 1)
     on_disk = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    encoded = F.regexp_extract(on_disk, rf"\A{_ENCODED_PREFIX}(.*){_ENCODED_SUFFIX}\z", 1)
-    return F.when(on_disk.startswith(_ENCODED_PREFIX), F.url_decode(encoded)).otherwise(on_disk)
+    in_subfolder = F.col("_metadata.file_path").contains("/archived=") & (in_hex != "")
+    return F.when(in_subfolder, F.unhex(in_hex).cast("string")).otherwise(on_disk)
 
 
 def unpack_files(archive: DataFrame, folder: str) -> str:
-    """Write each archived file into ``folder``, from the executors, and return the folder.
+    """Add each archived file to ``folder``, from the executors, and return the folder.
 
-    A file appears under its name only when it is whole, so a retried task does no harm.
+    A file appears only when it is whole, so a retried task does no harm. It gains a final line
+    end, which changes nothing for a reader and makes Spark list even an empty file.
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
-    address = re.sub(r"\As3[an]:", "s3:", target.uri)
+    files = spread(archive).withColumn("archived", F.hex("file_name"))
+    if target.mounted_path:
+        _write_directly(files, target.mounted_path)
+    else:
+        files.drop("file_name").write.mode("append").partitionBy("archived").text(folder)
+    return folder
 
-    def write_files(batches):
-        import uuid
 
-        from pyarrow.fs import FileSystem
+def _write_directly(files: DataFrame, root: str) -> None:
+    """On a mounted file system, plain writes cost a fraction of a committed folder per file."""
 
-        system, root = FileSystem.from_uri(address)
-        unfinished = f"{root}/.{uuid.uuid4().hex}"
+    def write(batches):
+        unfinished = Path(root, f".{uuid.uuid4().hex}")
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                with system.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(unfinished, f"{root}/{name.as_py()}")
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                with unfinished.open("wb") as stream:
+                    stream.writelines([content.as_buffer(), b"\n"])
+                Path(root, name).parent.mkdir(exist_ok=True)
+                os.replace(unfinished, Path(root, name))
             yield batch.select(["name"])
 
-    name = F.col("file_name")
-    encoded = F.concat(F.lit(_ENCODED_PREFIX), F.url_encode(name), F.lit(_ENCODED_SUFFIX))
-    files = spread(archive).select(
-        F.when(name.rlike(_PORTABLE_NAME), name).otherwise(encoded).alias("name"),
-        # Spark does not list files of no bytes. A lone line end reads the same and is listed.
-        F.when(F.col("content") == "", "\n").otherwise(F.col("content")).alias("content"),
-    )
-    files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
-    return folder
+    own_name = F.when(F.col("file_name").rlike(_PLAIN_NAME), F.col("file_name"))
+    name = own_name.otherwise(F.format_string("archived=%s/content.txt", "archived"))
+    written = files.select(name.alias("name"), "content").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()

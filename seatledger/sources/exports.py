@@ -51,6 +51,12 @@ class WideExport(StoredTable):
         df.selectExpr(*fields).write.options(**_WRITE_OPTIONS).csv(folder)
 
 
+def _current_files(spark: SparkSession, path: str) -> str:
+    """The finished version if ``path`` is a ``WideExport``, or else ``path`` itself."""
+    export = WideExport(spark, path)
+    return export.folder() if export.was_started() else path
+
+
 def scan_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The records below the header of every CSV file, as text, with their ``FILE_ORDER``.
 
@@ -61,7 +67,7 @@ def scan_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     schema = ", ".join(f"{field} string" for field in [*fields, UNREADABLE])
     # With LF as the line end, an empty CRLF line starts with CR, and other lines end in one.
     reader = spark.read.options(**_READ_OPTIONS, comment="\r", columnNameOfCorruptRecord=UNREADABLE)
-    return reader.csv(path, schema).select(
+    return reader.csv(_current_files(spark, path), schema, recursiveFileLookup=True).select(
         delivered_name().alias("file_name"),
         F.monotonically_increasing_id().alias(_SERIAL),
         *leading,
@@ -150,7 +156,8 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
 def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Like ``scan_records`` for any CSV files, with names from a header and inferred types."""
-    columns = spark.read.csv(path, header=True, multiLine=True, escape='"').columns
+    headed = spark.read.options(header=True, multiLine=True, escape='"')
+    columns = headed.csv(_current_files(spark, path), recursiveFileLookup=True).columns
     records = scan_records(spark, path, columns)
     inferred = infer_types(whole_records(records).select(all_quoted(columns)))
     return records.withColumns(

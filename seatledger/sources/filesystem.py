@@ -20,9 +20,10 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
-        """The absolute, percent-encoded address, with its scheme."""
-        return self._system.makeQualified(self._path).toUri().toASCIIString()
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it, or None on any other kind of storage."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

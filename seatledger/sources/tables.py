@@ -27,6 +27,7 @@ from seatledger.sources.filesystem import Location
 MARKER = "_COMMITTED"
 PART_NO = "_part_no"
 
+_NUMBERED = "[0-9]" * 8 + ".*"
 _FOLDER_NAME = re.compile(r"(?:v|add)(?P<number>\d+)\.\w+(?:\.(?P<tag>[\w-]+))?")
 
 
@@ -62,6 +63,10 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self.parts())
 
+    def was_started(self) -> bool:
+        """Whether any version has been written here, finished or not."""
+        return bool(Location(self.spark, self.path).matches(f"v{_NUMBERED}"))
+
     def part_tagged(self, tag: str | None) -> str | None:
         """The current part that was written with this tag, if there is one."""
         parts = self.parts() if tag else []
@@ -115,7 +120,7 @@ class StoredTable:
         return parts
 
     def _committed(self, parent: str, kind: str) -> list[str]:
-        markers = Location(self.spark, parent).matches(f"{kind}[0-9]*/{MARKER}")
+        markers = Location(self.spark, parent).matches(f"{kind}{_NUMBERED}/{MARKER}")
         return [posixpath.dirname(marker) for marker in markers]
 
 
@@ -143,17 +148,17 @@ class MergedTable(StoredTable):
         self.max_parts = max_parts
 
     def read(self) -> DataFrame:
-        return self._resolve([self.read_parts(part) for part in self._existing_parts()])
+        return self._combined()
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> str:
-        """Merge rows that are already combined among themselves."""
-        parts = self.parts()
-        if len(parts) < self.max_parts:
-            return self.append(changes, tag)
-        return self.replace(self._resolve([*map(self.read_parts, parts), changes]), tag)
+        """Merge rows that are already combined among themselves, and return their folder."""
+        folder = self.append(changes, tag)
+        if len(self.parts()) > self.max_parts:
+            self.commit(self.stage(self._combined(), tag))
+        return folder
 
-    def _resolve(self, parts: list[DataFrame]) -> DataFrame:
-        base, *changes = parts
+    def _combined(self) -> DataFrame:
+        base, *changes = map(self.read_parts, self._existing_parts())
         if not changes:
             return base
         changed_keys = union_all(changes).select(self.key).distinct()

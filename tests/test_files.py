@@ -170,4 +170,10 @@ def test_other_tools_can_read_the_export_and_a_rerun_replaces_it(spark, awkward,
     assert all(part["content"].startswith(",".join(EXPORT_HEADER.values())) for part in parts)
     written = Counter((fields[0], fields[3]) for _, _, fields in brute_force.csv_records(parts))
     assert written == Counter((str(r["passenger_id"]), r["address"] or "") for r in records(rows))
-    assert export.read().count() == rows.count()
+    assert export.read().count() == exports.scan_export(spark, export.path).count() == rows.count()
+
+
+def test_an_unfinished_export_is_not_read(spark, awkward, tmp_path):
+    exports.WideExport(spark, str(tmp_path)).stage(inputs.wide_rows(spark, awkward.folder))
+    with pytest.raises(FileNotFoundError):
+        exports.scan_export(spark, str(tmp_path))

@@ -4,9 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatledger.operators.profiling import PrimaryKeyError
+from seatledger.sources.archives import unpack_files
+from seatledger.sources.dataset import read_table
 from seatledger.sources.jdbc import Database, DatabaseTable, embedded_database
 from seatledger.sources.scratch import materialize
+from seatledger.sources.spreadsheets import read_workbooks
 from seatledger.sources.tables import MergedTable, StoredTable
+from seatledger.sources.workbooks import workbook_requests
+from tests import brute_force
+from tests.helpers import assert_rows
 
 
 def ids(df):
@@ -53,6 +59,16 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_files_and_tables_may_lie_on_any_hadoop_file_system(spark, awkward, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./shared", tmp_path.as_uri())
+    shared = "viewfs://cluster/shared/workbooks"
+    unpack_files(read_table(spark, awkward.folder, "pnr_workbooks"), shared)
+    table = StoredTable(spark, "viewfs://cluster/shared/requests")
+    table.replace(workbook_requests(read_workbooks(spark, shared)))
+    assert_rows(table.read(), brute_force.workbook_requests(awkward.rows("pnr_workbooks")))
+
+
 def test_the_database_enforces_the_key_and_a_second_load_replaces_the_first(spark):
     database = embedded_database(spark, "keys")
     table = DatabaseTable(spark, database, "flights", ["flight_id"])

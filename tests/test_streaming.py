@@ -28,7 +28,10 @@ def shuffled(table):
 
 @pytest.fixture
 def run_with_a_crash(monkeypatch):
-    """Backfill a job that dies right after the first write of its second batch."""
+    """Backfill a job that dies right after the first write of its second batch.
+
+    A keyed table is also compacted on the way.
+    """
     commit = StoredTable.commit
 
     def commit_and_die(self, folder):
@@ -36,6 +39,7 @@ def run_with_a_crash(monkeypatch):
         raise OSError("stopped")
 
     def run(job, *replays):
+        job.table.max_parts = 2
         for number in range(replays[0].deliveries):
             for replay in replays:
                 replay.deliver(number)
