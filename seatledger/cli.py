@@ -145,7 +145,9 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     job = ingest_workbooks(watch_workbooks(spark, args.workbooks), args.output)
-    job.start(args.every).awaitTermination()
+    job.catch_up()
+    if args.every:
+        job.start(args.every).awaitTermination()
     print(f"bookings: {job.table.read().count()} rows")
 
 

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,16 @@ def create_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Use a tuning value for a while, unless the session has chosen one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

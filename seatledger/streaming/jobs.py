@@ -9,8 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seatledger.concurrency import run_together
+from seatledger.session import default_setting
 from seatledger.sources.tables import StoredTable
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 BatchWriter = Callable[[DataFrame, str], object]
 
 
@@ -67,4 +70,7 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start().awaitTermination()
+        spark = self.stream.sparkSession
+        # Spark would otherwise start one task per arrived file, only to look up its size.
+        with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+            self.start().awaitTermination()

@@ -70,6 +70,25 @@ def test_each_workbook_is_ingested_once(spark, awkward, table, run_with_a_crash,
     assert [row.reason for row in reasons.collect()] == ["malformed"]
 
 
+def test_a_running_job_picks_up_later_deliveries_and_leaves_the_session_as_it_was(
+    spark, awkward, shuffled, tmp_path
+):
+    requests, before = shuffled("booking_requests"), spark.conf.getAll
+    job = intake.track_route_demand(requests.stream, str(tmp_path))
+    requests.deliver(0)
+    job.catch_up()
+    running = job.start(every="100 milliseconds")
+    try:
+        for number in range(1, requests.deliveries):
+            requests.deliver(number)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    job.catch_up()
+    assert running.recentProgress and spark.conf.getAll == before
+    assert_rows(job.table.read(), awkward.sql(streams_sql.ROUTE_DEMAND))
+
+
 def test_route_demand(awkward, shuffled, run_with_a_crash, tmp_path):
     requests = shuffled("booking_requests")
     job = intake.track_route_demand(requests.stream, str(tmp_path))
