@@ -21,7 +21,8 @@ UNREADABLE = "unreadable_record"
 # Quotes are doubled and a backslash is ordinary. Naming the line end keeps Spark from rewriting
 # the line breaks inside quoted fields.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_READ_OPTIONS = {**_DIALECT, "multiLine": True}
+# The escape of the escape is NUL by default, which would vanish from quoted fields.
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "emptyValue": "",

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -173,6 +174,15 @@ def test_other_tools_can_read_the_export_and_a_rerun_replaces_it(spark, awkward,
     assert export.read().count() == exports.scan_export(spark, export.path).count() == rows.count()
 
 
+def test_every_short_mix_of_special_characters_survives_the_export(spark, tmp_path):
+    texts = ["".join(mix) for size in (1, 2, 3, 4) for mix in product('a,"\\\n\r \0', repeat=size)]
+    rows = [dict.fromkeys(WIDE.columns) | {"firstname": text, "lastname": text} for text in texts]
+    export = exports.WideExport(spark, str(tmp_path))
+    export.replace(spark.createDataFrame(rows, WIDE.schema))
+    assert_rows(export.read(), rows)
+    assert_rows(exports.scan_export(spark, export.path).select(WIDE.columns), rows)
+
+
 def test_an_unfinished_export_is_not_read(spark, awkward, tmp_path):
     exports.WideExport(spark, str(tmp_path)).stage(inputs.wide_rows(spark, awkward.folder))
     with pytest.raises(FileNotFoundError):
