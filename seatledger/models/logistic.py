@@ -1,6 +1,6 @@
 """Logistic regression that is fitted by Spark and scored as a plain column expression."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -9,29 +9,36 @@ from pyspark.sql import functions as F
 
 from seatledger.sources.scratch import materialize
 
+_WEIGHT_PER_GROUP = 10
 _PENALTY = 1e-3
 _MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
 
 
-def fit_probability(examples: DataFrame, outcome: str, features: Mapping[str, str]) -> Column:
+def fit_probability(
+    examples: DataFrame, outcome: str, features: Mapping[str, str], shared_fate: Sequence[str]
+) -> Column:
     """Learn the chance of a boolean ``outcome`` and return it as an expression over the features.
 
     ``features`` are SQL expressions that are never null. Examples with equal features are counted
     first, so with coarse features the iterations read a small table however large the input is.
+
+    Examples that agree on the ``shared_fate`` columns, like the seats of one booking, are not
+    independent evidence. Their joint weight is bounded, or one vast group would be the model.
     """
+    groups = F.approx_count_distinct(F.xxhash64(*shared_fate), rsd=0.1)
     cells = materialize(
         examples.groupBy(
             *(F.expr(f"double({value})").alias(name) for name, value in features.items()),
             F.col(outcome).cast("double").alias("label"),
-        ).count()
+        ).agg(F.least(F.count("*"), groups * _WEIGHT_PER_GROUP).alias("weight"))
     )
-    total, positive = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+    total, positive = cells.selectExpr("sum(weight)", "sum(weight * label)").fillna(0).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
 
     model = LogisticRegression(
-        weightCol="count", regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
+        weightCol="weight", regParam=_PENALTY, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
     ).fit(cells.withColumn("features", array_to_vector(F.array(*features))))
     terms = (F.expr(value) * float(w) for value, w in zip(features.values(), model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

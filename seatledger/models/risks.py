@@ -44,8 +44,8 @@ def no_show_risk(
     parties = _with_booking_hour(passenger).select("passenger_id", "age", "npass", "booking_hour")
     seats = flag_no_shows(reservations, check_in).join(parties, "passenger_id", "left")
     is_past = F.col("travel_date") < moment(cutoff)
-    seats = materialize(seats.drop("flight_id", "passenger_id", "seat_num"))
-    risk = fit_probability(seats.where(is_past), "no_show", _NO_SHOW_FEATURES)
+    seats = materialize(seats.drop("flight_id", "seat_num"))
+    risk = fit_probability(seats.where(is_past), "no_show", _NO_SHOW_FEATURES, ["passenger_id"])
     return seats.where(~is_past).select("res_id", "no_show", risk.alias("risk"))
 
 
@@ -106,7 +106,7 @@ def unseated_risk(
 
     fits_aircraft = F.col("npass") <= layout.capacity
     learned = fit_probability(
-        examples.where(is_past & fits_aircraft), "is_short", _UNSEATED_FEATURES
+        examples.where(is_past & fits_aircraft), "is_short", _UNSEATED_FEATURES, FLIGHT
     )
     risk = F.when(fits_aircraft, learned).otherwise(1.0)
     return examples.where(~is_past).select("row_ord", "is_short", risk.alias("risk"))

@@ -120,6 +120,18 @@ def test_no_show_risk_ranks_held_out_seats(spark, sample):
     assert area_under_roc(result.select("risk", "no_show").collect()) >= 0.65
 
 
+def test_one_vast_booking_does_not_become_the_no_show_model(spark, sample):
+    seats, passenger, scans = read_tables(
+        spark, sample.folder, "reservations", "passenger", "check_in"
+    )
+    reliable = passenger.where("age > 65 AND npass > 4").agg(F.min("passenger_id")).first()[0]
+    absent = spark.range(-6_000, 0).selectExpr(
+        "id", "'F0'", f"{reliable}L", "'economy'", "TIMESTAMP_NTZ '2100-01-01'", "'E1'"
+    )
+    result = no_show_risk(seats.union(absent), passenger, scans, CUTOFF)
+    assert area_under_roc(result.select("risk", "no_show").collect()) >= 0.65
+
+
 @pytest.mark.parametrize("cutoff", [CUTOFF, "1900-01-01"], ids=["odd rows", "nothing to learn"])
 def test_no_show_risk_is_always_a_probability(spark, awkward, cutoff):
     tables = read_tables(spark, awkward.folder, "reservations", "passenger", "check_in")
