@@ -25,6 +25,11 @@ class Location:
         uri = self._system.makeQualified(self._path).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -36,10 +41,13 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def write_text(self, text: str = "") -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         with closing(self._system.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
 
     def read_text(self, max_bytes: int = 16 << 20) -> str:
         """A small file, or the start of a large one."""
