@@ -20,3 +20,13 @@ def final_plan(df):
     """The physical plan as it was run, after adaptive execution."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def smallest_in_component(links):
+    """For every linked node, the smallest node that it reaches."""
+    groups = {}
+    for one, other in links:
+        if one not in groups or other not in groups[one]:
+            merged = groups.get(one, {one}) | groups.get(other, {other})
+            groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
