@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-MAX_SLICE_ROWS = 4096
+MAX_SLICE_ROWS = 2048
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,6 @@ def whole_row(df: DataFrame) -> Column:
     return F.struct(*all_quoted(df.columns)).alias("row")
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def map_batches(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
@@ -59,3 +56,37 @@ def map_texts(
 ) -> DataFrame:
     """Apply ``work`` to batches of about ``size`` bytes of ``text``."""
     return map_batches(df, lambda batches: map(work, sliced(batches, size)), schema)
+
+
+def map_groups(
+    df: DataFrame, key: list[str], work: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Apply ``work`` to each group, whose size the caller must have bounded."""
+    ship_package(df.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return df.groupBy(key).applyInArrow(
+        lambda group: pa.Table.from_pydict(dict(work(group)), arrow_schema), schema
+    )
+
+
+def hash_section(df: DataFrame, hashed: str) -> Column:
+    """A number that rises with a 64-bit hash and cuts its range into a few sections per task."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.floor((F.col(hashed) / 2.0**64 + 0.5) * 4 * tasks)
+
+
+def into_tiles(rows: DataFrame, partners: Column) -> DataFrame:
+    """Copy each row into the tiles (``low``, ``high``) that pair its ``block`` with another.
+
+    The other blocks are those numbered from 0 to ``partners``, exclusive.
+    """
+    other = F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
+    tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return rows.select("*", other).withColumns(tile).drop("other")
+
+
+def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the low and of the high block of a tile, which may be the same block."""
+    blocks = np.asarray(tile["block"])
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    return low, high

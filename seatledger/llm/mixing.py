@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatledger.functions.literals import constant_array
-from seatledger.llm.frames import shuffle_partitions, text_or_empty, whole_row
+from seatledger.llm.frames import hash_section, text_or_empty, whole_row
 from seatledger.operators.frames import from_records
 from seatledger.operators.joins import lookup
 from seatledger.operators.ordering import number_rows
@@ -123,9 +123,8 @@ def plan_mix(
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed)).alias("ticket"),
     )
-    sections = 4 * shuffle_partitions(docs)
-    by_ticket = F.floor((F.col("ticket") / 2.0**64 + 0.5) * sections)
-    rows = rows.withColumn("section", F.struct("source", by_ticket.alias("number"))).drop("source")
+    section = F.struct("source", hash_section(rows, "ticket").alias("number"))
+    rows = rows.withColumn("section", section).drop("source")
 
     totals = materialize(rows.groupBy("section").agg(F.sum("size").alias("total")))
     totals = totals.withColumn("source", F.col("section.source"))

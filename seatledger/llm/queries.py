@@ -5,14 +5,19 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.llm import recipes
 from seatledger.llm.arrays import ragged
+from seatledger.llm.embedding_duplicates import find_embedding_duplicates
 from seatledger.llm.exact_duplicates import find_exact_duplicates
-from seatledger.llm.frames import Columns, map_batches
+from seatledger.llm.frames import Columns, map_batches, text_or_empty
+from seatledger.llm.language import identify_languages
 from seatledger.llm.mixing import word_count
+from seatledger.llm.near_duplicates import find_near_duplicates
+from seatledger.llm.secret_scan import INFERRED, RULES, scan_secrets
+from seatledger.llm.sharding import assign_shards, links_between_equals
 from seatledger.llm.token_counts import count_tokens
 from seatledger.llm.token_store import TokenStore
 from seatledger.operators.frames import spread
@@ -24,11 +29,71 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen a third of them."""
+    docs = _documents(spark, data_dir)
+    predicted = identify_languages(docs, recipes.language_model(docs))
+    return predicted.select("doc_id", recipes.is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes, with equal texts together."""
+    text = text_or_empty()
+    docs = materialize(
+        read_table(spark, data_dir, "documents").select(
+            "doc_id",
+            (F.octet_length(text).cast("long") + 1).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"),
+        )
+    )
+    links = links_between_equals(docs, "text_hash")
+    return assign_shards(docs.drop("text_hash"), links, recipes.SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return find_near_duplicates(_documents(spark, data_dir))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _count_of(kind: str) -> Column:
+    found = F.filter("spans", lambda span: span.kind == kind)
+    return F.size(found).cast("long").alias(f"n_{kind}")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, by the rules and by formats learned from them."""
+    by_rules = F.filter("spans", lambda span: span.kind != INFERRED)
+    return scan_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(_count_of(rule.kind) for rule in RULES),
+        F.sha2(_listed(by_rules), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document, or piece of a long one, in sequences of 2,048 tokens."""
     return recipes.packing_manifest(_documents(spark, data_dir))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, its links at a cosine of 0.9 or more and the vector that stands for it."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the curriculum takes from each document, and when in training."""
     sized = _documents(spark, data_dir).select("doc_id", "source", word_count().alias("size"))

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.llm.encoding import Vocabulary
+from seatledger.llm.language import LanguageModel, train_language_model
 from seatledger.llm.mixing import plan_mix, schedules_in_turn
 from seatledger.llm.packing import cut_into_pieces, place_pieces
 
 SEQUENCE_TOKENS = 2048
+SHARDS = 16
 
 # All sources start level and drift apart, so that over all of training they weigh 3, 1 and 2.
 SCHEDULES = ((2, 4), (2, 0), (2, 2))
@@ -21,6 +23,15 @@ def word_vocabulary() -> Vocabulary:
     return Vocabulary.named("word_bpe_49k.json", end_id=1)
 
 
+def is_held_out() -> Column:
+    """Marks the third of all documents that models are measured on and never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def language_model(docs: DataFrame) -> LanguageModel:
+    return train_language_model(docs.where(~is_held_out()))
+
+
 def standard_mix(docs: DataFrame, size: Column) -> DataFrame:
     """The plan for one and a half times the corpus, with no source more than twice."""
     return plan_mix(docs, schedules_in_turn(*SCHEDULES), size, budget=1.5, max_epochs=2)
