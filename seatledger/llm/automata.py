@@ -90,14 +90,14 @@ class Automaton:
         return cls._of(kept)
 
     @classmethod
-    def markov_chain(cls, examples: Iterable[Sequence[str]]) -> "Automaton":
-        """The automaton that remembers nothing but the last symbol."""
+    def markov_chain(cls, examples: Iterable[tuple[Sequence[str], int]]) -> "Automaton":
+        """The automaton that remembers nothing but the last symbol, from examples with counts."""
         start = _State()
         after = defaultdict(_State)
-        for example in examples:
+        for example, count in examples:
             for state, symbol in zip([start, *(after[seen] for seen in example)], [*example, _END]):
-                state.visits += 1
-                state.counts[symbol] += 1
+                state.visits += count
+                state.counts[symbol] += count
                 state.children = after
         return cls._of({state: number for number, state in enumerate([start, *after.values()])})
 

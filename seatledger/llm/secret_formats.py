@@ -84,14 +84,15 @@ class SecretFormats:
     ordinary: Automaton
 
     @classmethod
-    def learn(cls, shapes: Mapping[str, Sequence[str]]) -> "SecretFormats":
-        """Learn from example shapes by kind.
+    def learn(cls, shapes: Mapping[str, Mapping[str, int]]) -> "SecretFormats":
+        """Learn from example shapes by kind, each with the number of times that it occurs.
 
-        Those of kind ``ORDINARY`` are unlabelled, and a few are credentials. Their automaton is
-        kept too simple to learn the format of a minority.
+        A credential counts once, however often it is repeated. The shapes of kind ``ORDINARY`` are
+        unlabelled, and a few are credentials. They count as often as they occur, and their
+        automaton is kept too simple to learn the format of a minority.
         """
-        formats = {kind: Format.learn(some) for kind, some in shapes.items() if kind != ORDINARY}
-        others = (shape.translate(_TO_CLASS) for shape in shapes.get(ORDINARY, ()))
+        formats = {kind: Format.learn(list(shapes[kind])) for kind in shapes if kind != ORDINARY}
+        others = ((shape.translate(_TO_CLASS), n) for shape, n in shapes.get(ORDINARY, {}).items())
         return cls(formats, Automaton.markov_chain(others))
 
     def log_odds(self, shape: str) -> float:

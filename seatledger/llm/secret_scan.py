@@ -104,13 +104,14 @@ def _shapes(batch: pa.RecordBatch) -> Columns:
 
 
 def learn_formats(examples: DataFrame, max_examples: int, max_length: int) -> SecretFormats:
-    """Learn from a sample, by hash, of the distinct ``shape`` values of each ``kind``."""
+    """Learn from the distinct ``shape`` values of each ``kind``, sampled by their frequency."""
     bare = examples.select("kind", F.rtrim("shape", F.lit("=")).alias("shape")).dropna()
-    usable = bare.where(F.length("shape").between(1, max_length)).distinct()
-    sample = first_per_group(usable, ["kind"], [F.xxhash64("shape")], max_examples)
-    shapes = defaultdict(list)
-    for kind, shape, _ in sorted(sample.collect()):
-        shapes[kind].append(shape)
+    counted = bare.where(F.length("shape").between(1, max_length)).groupBy("kind", "shape").count()
+    priority = (F.xxhash64("shape") / 2.0**64 + 0.5) / F.col("count")
+    sample = first_per_group(counted, ["kind"], [priority], max_examples)
+    shapes = defaultdict(dict)
+    for kind, shape, count, _ in sorted(sample.collect()):
+        shapes[kind][shape] = count
     return SecretFormats.learn(shapes)
 
 
