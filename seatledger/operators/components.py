@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatledger.operators.joins import lookup
 from seatledger.shipping import ship_package
-from seatledger.sources.scratch import materialize
+from seatledger.sources.scratch import materialize, materialize_narrow
 
 
 def smallest_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -43,6 +43,13 @@ def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
         yield _stars(held)
 
 
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that have a target and another link too, each with its smallest target."""
+    roles = edges.selectExpr("stack(2, node, component, component, NULL) AS (component, next)")
+    nodes = roles.groupBy("component").agg(F.min("next").alias("next"), F.count("*").alias("roles"))
+    return materialize_narrow(nodes.where("next IS NOT NULL AND roles > 1"))
+
+
 def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for all nodes but those smallest.
 
@@ -51,6 +58,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     In each round, tasks contract the links they hold into stars, and then every link skips ahead
     to the target of its target, so a chain takes a logarithmic number of rounds. A task works on
     a bounded number of links at a time, and contraction leaves a hub one outgoing link per task.
+    No more links than suit one task need no second round.
     """
     ship_package(links.sparkSession)
 
@@ -58,22 +66,15 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         work = partial(_contract, limit=2 * links_per_task)
         return materialize(edges.mapInArrow(work, "node long, component long"))
 
-    ends = links.toDF("left", "right").dropna()
-    edges = contract(ends.select(F.col("left").cast("long"), F.col("right").cast("long")))
+    ends = links.toDF("a", "b").dropna().selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    edges = materialize_narrow(ends)
     tasks = max(1, -(-edges.count() // links_per_task))
-    while True:
+    edges = contract(edges.coalesce(tasks))
+    while tasks > 1 and not (unsettled := _unsettled(edges)).isEmpty():
+        skipping = lookup(edges, unsettled, ["component"])
+        edges = skipping.select("node", F.coalesce("next", "component").alias("component"))
         edges = contract(edges.repartition(tasks, "node"))
-        roles = edges.selectExpr("stack(2, node, component, component, NULL) AS (component, next)")
-        unsettled = materialize(
-            roles.groupBy("component")
-            .agg(F.min("next").alias("next"), F.count("*").alias("roles"))
-            .where("next IS NOT NULL AND roles > 1")
-        )
-        if unsettled.isEmpty():
-            return edges
-        edges = lookup(edges, unsettled, ["component"]).select(
-            "node", F.coalesce("next", "component").alias("component")
-        )
+    return edges
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

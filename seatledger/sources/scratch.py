@@ -42,3 +42,12 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "step")
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def materialize_narrow(df: DataFrame) -> DataFrame:
+    """``materialize`` in one file per core, for a table of ids and counts.
+
+    Shuffle partitions are sized for wide rows. Written as they are, a narrow table would be
+    thousands of tiny files, each costing more to commit and open than to read.
+    """
+    return materialize(df.repartition(df.sparkSession.sparkContext.defaultParallelism))
