@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.operators.frames import compute_once
-from seatledger.sources.scratch import materialize
+from seatledger.sources.scratch import materialize_narrow
 
 MAX_WORDS = 1 << 23
 _BITS_PER_KEY = 3
@@ -55,7 +55,7 @@ class BloomFilter:
     @classmethod
     def _merging(cls, probes: DataFrame, words: int) -> "BloomFilter":
         merged = probes.groupBy(_word("word", words)).agg(F.bit_or("bits").alias("bits"))
-        return cls(materialize(merged), words)
+        return cls(materialize_narrow(merged), words)
 
     @classmethod
     def of(cls, df: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
@@ -78,7 +78,7 @@ class BloomFilter:
         surplus = F.count("*") * _BITS_PER_KEY - F.bit_count(seen)
         repeated = F.when(surplus == F.bit_count(even), even).otherwise(seen)
         twice = _probes(df, key, words).groupBy("word").agg(repeated.alias("bits"))
-        twice = materialize(twice.where(F.bit_count("bits") >= _BITS_PER_KEY))
+        twice = materialize_narrow(twice.where(F.bit_count("bits") >= _BITS_PER_KEY))
         return cls._merging(twice, _power_of_two(min(twice.count() // 2, max_words)))
 
     def split(self, df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:

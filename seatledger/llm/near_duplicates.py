@@ -33,7 +33,7 @@ from seatledger.llm.frames import (
 from seatledger.operators.components import connected_components, smallest_reachable, with_component
 from seatledger.operators.frames import union_all
 from seatledger.operators.joins import lookup, unmatched
-from seatledger.sources.scratch import materialize
+from seatledger.sources.scratch import materialize, materialize_narrow
 
 _BATCH_BYTES = 512 << 10
 _TEXTS_PER_BLOCK = 1024
@@ -76,7 +76,7 @@ def _followers(fingerprints: DataFrame) -> DataFrame:
     members = distinct.dropna().select("node", F.explode("buckets").alias("bucket"))
     firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     shared = lookup(members, firsts.where("n > 1").drop("n"), ["bucket"], "inner")
-    return materialize(shared.where("node != first"))
+    return materialize_narrow(shared.where("node != first"))
 
 
 def _bags(texts: DataFrame, pairs: DataFrame, how: Resemblance) -> DataFrame:
@@ -117,7 +117,7 @@ def _unsettled(followers: DataFrame, classes: DataFrame, bags: DataFrame) -> Dat
     homes = members.groupBy("bucket", "component").count().groupBy("bucket")
     homes = homes.agg(largest, F.count("*").alias("classes")).where("classes > 1")
     mixed = lookup(members, homes, ["bucket"], "inner").select("home", "node", "component")
-    return materialize(mixed.distinct().join(bags.select("node", "size"), "node"))
+    return materialize_narrow(mixed.distinct().join(bags.select("node", "size"), "node"))
 
 
 def _block_counts(members: DataFrame, how: Resemblance) -> DataFrame:
@@ -137,7 +137,7 @@ def _without_hopeless(members: DataFrame, bags: DataFrame, how: Resemblance) ->
     A text cannot resemble one of another class unless enough of its shingles occur in any other
     class at all. That is counted in linear time, and never rules out a true link.
     """
-    crowded = materialize(_block_counts(members, how))
+    crowded = materialize_narrow(_block_counts(members, how))
     if crowded.isEmpty():
         return members
     suspects = lookup(members, crowded, ["home"], "left_semi").drop("home").distinct()
@@ -146,7 +146,7 @@ def _without_hopeless(members: DataFrame, bags: DataFrame, how: Resemblance) ->
     shared = lookup(shingles, spread.where("crosses"), ["shingle"]).groupBy("node", "size")
     shared = shared.agg((F.count("crosses") / F.col("size")).alias("share"))
     hopeless = shared.where(F.col("share") < how.threshold)
-    return materialize(unmatched(members, hopeless, ["node", "size"]))
+    return materialize_narrow(unmatched(members, hopeless, ["node", "size"]))
 
 
 def _overlaps(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -212,7 +212,7 @@ def find_near_duplicates(docs: DataFrame, how: Resemblance = Resemblance()) -> D
     texts = id_and_text(docs)
     fingerprints = _fingerprints(texts, how)
     followers = _followers(fingerprints)
-    pairs = followers.select("node", "first").distinct()
+    pairs = materialize_narrow(followers.select("node", "first").distinct())
     bags = _bags(texts, pairs, how)
     classes = connected_components(_verified(pairs, bags, how.threshold))
     members = _without_hopeless(_unsettled(followers, classes, bags), bags, how)
@@ -222,7 +222,8 @@ def find_near_duplicates(docs: DataFrame, how: Resemblance = Resemblance()) -> D
     copies = named.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     nodes = lookup(named, copies.where("n > 1"), ["digest"])
     nodes = nodes.select("doc_id", F.coalesce("node", "doc_id").alias("node"))
-    rows = materialize(with_component(nodes, classes).selectExpr("doc_id", "component AS class_id"))
+    rows = with_component(nodes, classes).selectExpr("doc_id", "component AS class_id")
+    rows = materialize_narrow(rows)
     sizes = rows.groupBy("class_id").count().where("count > 1")
     return lookup(rows, sizes, ["class_id"]).selectExpr(
         "doc_id", "class_id", "coalesce(count, 1) AS class_size", "doc_id <=> class_id AS kept"
@@ -235,7 +236,7 @@ def drop_near_duplicates(docs: DataFrame, how: Resemblance = Resemblance()) -> D
     A Bloom filter of the ids that have copies keeps nearly all other rows out of the shuffle.
     """
     grouped = find_near_duplicates(docs, how).where("class_size > 1")
-    verdicts = materialize(grouped.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")))
+    verdicts = materialize_narrow(grouped.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")))
     rows = docs.select(whole_row(docs), F.col("doc_id").cast("long"))
     suspects, alone = BloomFilter.of(verdicts, F.col("doc_id")).split(rows, F.col("doc_id"))
     judged = lookup(suspects, verdicts, ["doc_id"])
