@@ -19,7 +19,7 @@ from seatledger.llm.arrays import list_array, ragged, ranges, row_numbers
 from seatledger.llm.frames import Columns, into_tiles, map_batches, map_groups, tile_sides
 from seatledger.operators.components import connected_components, smallest_reachable, with_component
 from seatledger.operators.joins import lookup
-from seatledger.sources.scratch import materialize
+from seatledger.sources.scratch import materialize, materialize_narrow
 
 _SCORES_AT_ONCE = 1 << 20
 
@@ -85,7 +85,7 @@ def fit_centroids(vectors: DataFrame, index: CellIndex) -> np.ndarray:
     ticket = F.xxhash64("embedding") / 2.0**64 + 0.5
     sampled = ticket < cells * index.training_rows_per_cell / count
     sample = vectors.where(sampled & (F.size("embedding") == width)).select("embedding")
-    sample = materialize(sample.hint("rebalance"))
+    sample = materialize_narrow(sample)
     centroids = _unit_rows(sample.orderBy(ticket).limit(cells).toArrow()["embedding"], width)
     for _ in range(index.iterations):
         parts = map_batches(
@@ -174,7 +174,7 @@ def find_embedding_duplicates(
     grouped = rows.where(F.isnotnull("digest")).groupBy("digest", "embedding")
     distinct = materialize(grouped.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    found = materialize(_links(distinct, threshold, index))
+    found = materialize_narrow(_links(distinct, threshold, index))
     components = connected_components(found.select("node", "root"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
 

@@ -17,7 +17,7 @@ from seatledger.llm.frames import hash_section, whole_row
 from seatledger.operators.frames import from_records, union_all
 from seatledger.operators.joins import lookup
 from seatledger.operators.ordering import over_earlier_rows, running_sum
-from seatledger.sources.scratch import materialize
+from seatledger.sources.scratch import materialize, materialize_narrow
 
 _DOCUMENT = ["row", "doc_id", "size", "ticket", "degree"]
 _CONVOY = ["shard", "target", "urgency", "lot"]
@@ -120,7 +120,7 @@ def _propagate(
     """Move documents in convoys: those of one lot with the same origin, target and urgency."""
     lots = max(1, _MAX_LOTS // len(loads) ** 2)
     for turn in range(max_rounds):
-        wishes = materialize(_wishes(placed, edges, turn, lots))
+        wishes = materialize_narrow(_wishes(placed, edges, turn, lots))
         wanted = wishes.where("target IS NOT NULL").groupBy(*_CONVOY, "may_move")
         convoys = wanted.agg(F.sum("size").alias("size")).collect()
         possible, _ = _grant(convoys, loads, capacity)
@@ -159,7 +159,8 @@ def assign_shards(
         F.xxhash64("doc_id", "size").alias("ticket"),
     )
     both_ways = "stack(2, bigint(a), bigint(b), bigint(b), bigint(a)) AS (doc_id, neighbour)"
-    edges = materialize(links.toDF("a", "b").where("a != b").selectExpr(both_ways).distinct())
+    edges = links.toDF("a", "b").where("a != b").selectExpr(both_ways)
+    edges = materialize_narrow(edges.distinct())
     total, mean_size = rows.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.avg("size"))).first()
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
     rows = lookup(rows, degrees, ["doc_id"]).withColumn("linked", F.isnotnull("degree"))
