@@ -29,8 +29,8 @@ class CellIndex:
     """The shape of the index.
 
     There is a cell for every ``cell_size`` vectors, up to ``max_cells``, which bounds the centroids
-    that are collected and broadcast. They are fitted on a sample of about ``training_rows_per_cell``
-    vectors each; every vector is then indexed. More ``probes`` find more of the pairs near the
+    that are collected and broadcast. Each is fitted on about ``training_rows_per_cell`` sampled
+    vectors; every vector is then indexed. More ``probes`` find more of the pairs near the
     threshold. A cell above ``block_rows`` is not capped but compared by several tasks.
     """
 

@@ -21,7 +21,7 @@ from seatledger.llm.arrays import binary_array, bounds_of, python_texts, ranges,
 BATCH_BYTES = 4 << 20
 _MAX_KNOWN_BYTES = 12 << 20
 _WORDS_PER_CALL = 2048
-_PROBE = "It's 12.5, or  café é!\n\nTwo lines;\tA.B.   Σ, x... (y)?\r\n end "
+_PROBE = "It's 12.5, or  café é!\n\nTwo lines;\tA.B. \u00a0 Σ, x... (y)?\r\n end "
 
 
 @dataclass(frozen=True)

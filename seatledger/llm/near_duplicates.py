@@ -52,7 +52,7 @@ class Resemblance:
 
 
 def _fingerprints(texts: DataFrame, how: Resemblance) -> DataFrame:
-    """``doc_id``, the ``digest`` of the text, and its ``buckets``: one per band, if it has words."""
+    """``doc_id``, the text's ``digest``, and its ``buckets``: one per band, if it has words."""
 
     def fingerprint(batch: pa.RecordBatch) -> Columns:
         bags = shingle_bags(batch["text"], how.shingle_words)

@@ -91,12 +91,11 @@ def place_pieces(pieces: DataFrame, capacity: int, depth: int = 3) -> DataFrame:
     places = from_records(pieces.sparkSession, plan, _PLACES)
 
     ranked = number_rows(rows, ["row.length", "row.doc_id", "row.piece", "serial"], "rank")
-    turn = F.col("rank") - F.col("first_rank")
-    fits = (F.col("row.length") == F.col("length")) & (turn >= 0) & F.expr("rank < end_rank")
-    return ranked.join(F.broadcast(places), fits).select(
+    fits = F.expr("row.length = length AND first_rank <= rank AND rank < end_rank")
+    return ranked.join(F.broadcast(places), fits).selectExpr(
         "row.*",
-        (F.col("first_sequence") + F.call_function("div", turn, F.col("each"))).alias("sequence_id"),
-        (F.col("offset") + turn % F.col("each") * F.col("length")).alias("offset"),
+        "first_sequence + (rank - first_rank) div each AS sequence_id",
+        "offset + (rank - first_rank) % each * length AS offset",
     )
 
 

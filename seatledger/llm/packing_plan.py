@@ -16,7 +16,7 @@ _FREE = attrgetter("free")
 
 
 class Pattern(NamedTuple):
-    """``repeats`` sequences that each hold ``pieces``, a count by length, and have ``free`` room."""
+    """``repeats`` sequences that each hold ``pieces``, a count by length, and ``free`` room."""
 
     pieces: Counter
     repeats: int

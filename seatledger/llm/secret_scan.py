@@ -70,7 +70,7 @@ def _token_runs(texts: list[str]) -> Iterator[tuple[int, int, int]]:
 
     firsts = bounds_of([len(text) + 1 for text in texts])
     owners = firsts.searchsorted(starts, "right") - 1
-    return zip(owners.tolist(), (starts - firsts[owners]).tolist(), (ends - firsts[owners]).tolist())
+    return zip(owners.tolist(), *([starts, ends] - firsts[owners]).tolist())
 
 
 def _candidates(batch: pa.RecordBatch) -> Columns:

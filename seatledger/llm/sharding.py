@@ -171,5 +171,6 @@ def assign_shards(
     unlinked, _ = _pour(queued.where("NOT linked"), loads)
 
     placed = linked.unionByName(unlinked).withColumn("section", hash_section(rows, "ticket"))
-    slotted = over_earlier_rows(placed, ["shard"], "section", ["ticket"], slot=running_sum(F.lit(1)))
+    earlier = running_sum(F.lit(1))
+    slotted = over_earlier_rows(placed, ["shard"], "section", ["ticket"], slot=earlier)
     return slotted.select("row.*", "shard", "slot")

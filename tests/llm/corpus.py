@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+from itertools import count, cycle
 
 import pyarrow as pa
 
@@ -49,8 +50,8 @@ ODD_TEXTS = [
     " \t\n\r\x0b\x0c ",
     "12 34 !!",
     "one",
-    "It's  two  words,\r\n\n  and  more ... ",
-    "nul\x00byte é ́ İstanbul ΟΔΟΣ. ǅ 👩‍👩‍👧 漢字、かな",
+    "It's  two\u00a0 words,\r\n\n  and\u2003 more ... ",
+    "nul\x00byte e\u0301 \u0301 İstanbul ΟΔΟΣ. ǅ 👩\u200d👩\u200d👧 漢字、かな",
     "before  <|endoftext|> after<|endoftext|>.",
     "z" * 3000,
     prose(0, 60_000),
@@ -58,7 +59,7 @@ ODD_TEXTS = [
 
 # Every odd text, then a row twice over, one id with two texts, null ids and extreme ids.
 ODD_ROWS = [
-    *((100 + n, text, ("aa", None)[n % 2], ("s", None, "")[n % 3]) for n, text in enumerate(ODD_TEXTS)),
+    *zip(count(100), ODD_TEXTS, cycle(["aa", None]), cycle(["s", None, ""])),
     *[(7, prose(1, 40), "aa", "s")] * 2,
     (8, prose(2, 40), "aa", "s"),
     (8, prose(3, 40, "bb"), "bb", "t"),

@@ -10,7 +10,7 @@ from seatledger.llm import encoding, recipes
 from seatledger.llm.encoding import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, prose
 
-FRAGMENTS = [*"ab Z1.,!'\n\t\r<é́ \u0085 　Σ漢😀\x1c", "  ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z1.,!'\n\t\r<é\u0301\u00a0\u0085\u2003\u3000Σ漢😀\x1c", "  ", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text() | st.none()
 
 

@@ -33,7 +33,8 @@ def test_ngrams_stay_inside_words_and_texts():
 def test_held_out_accuracy_and_calibration(model):
     truth = np.array(LANGUAGES * 200)
     for words, least in ((1, 0.85), (3, 0.97), (50, 1.0)):
-        found, scores = model.predict([prose(9000 + n, words, lang) for n, lang in enumerate(truth)])
+        texts = [prose(9000 + n, words, lang) for n, lang in enumerate(truth)]
+        found, scores = model.predict(texts)
         assert (found == truth).mean() >= least
         assert scores.mean() == pytest.approx((found == truth).mean(), abs=0.05)
 
@@ -63,11 +64,12 @@ def test_odd_rows_each_get_an_answer(spark, model):
     found = identify_languages(documents(spark, ODD_ROWS, clashing=True), model).collect()
     assert Counter(row.doc_id for row in found) == Counter(row[0] for row in ODD_ROWS)
     assert {row.doc_id for row in found if row.lang_pred == "und"} == {100, 101, 102, 103, None}
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in found)
+    assert all(0 <= row.score <= 1 for row in found)
+    assert all((row.score == 0) == (row.lang_pred == "und") for row in found)
 
 
 def test_filtering_returns_rows_unchanged_and_predicts_once(spark, model):
-    docs = documents(spark, [*ODD_ROWS, (500, "ไม่ใช่ภาษาที่รู้จัก")], clashing=True)
+    docs = documents(spark, [*ODD_ROWS, (500, "ไม\u0e48ใช\u0e48ภาษาท\u0e35\u0e48ร\u0e39\u0e49จ\u0e31ก")], clashing=True)
     kept = keep_identified(docs, model, 0.9, ["bb"])
     rows = records(kept)
     assert {8, 2**63 - 1, -(2**63)} <= {row["doc_id"] for row in rows}

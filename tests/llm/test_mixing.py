@@ -28,7 +28,7 @@ def reshared_targets(sizes):
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, many_partitions, settings):
     rng = random.Random(0)
-    sources = ["hot"] * 8 + ["B", "a", "a", "￿", "\U00010000", "é", None]
+    sources = ["hot"] * 8 + ["B", "a", "a", "\uffff", "\U00010000", "é", None]
     rows = [(n, "w " * rng.randrange(40), None, rng.choice(sources)) for n in range(1500)]
     docs = documents(spark, [*rows, (2000, None, None, "silent")])
     plan = records(recipes.standard_mix(docs, word_count()))
@@ -59,7 +59,7 @@ def test_the_stream_follows_the_integral_of_each_schedule(spark):
     moments = defaultdict(list)
     for position, source in stream:
         moments[source].append(position)
-    assert {s: len(at) for s, at in moments.items()} == {"rising": 2000, "flat": 1000, "paused": 1000}
+    assert Counter(row.source for row in stream) == {"rising": 2000, "flat": 1000, "paused": 1000}
     for source, knots in schedules.items():
         for until in (0.1, 0.3, 0.5, 0.8, 1):
             times = np.linspace(0, until, 2001)

@@ -35,7 +35,7 @@ def corpus():
 
 
 def test_bags_count_the_shingles_of_whole_texts():
-    texts = [*ODD_TEXTS, "a b c d e " * 9, "x" * 20 + "y " + "x" * 20 + "z a b c d " + "X" * 20 + "z"]
+    texts = [*ODD_TEXTS, "a b c d e " * 9, "{0}y {0}z a b c d {1}z".format("x" * 20, "X" * 20)]
     bags = shingle_bags(pa.array(texts), 5)
     for weights, text in zip(np.split(bags.weights, bags.bounds[1:-1]), texts):
         assert sorted(weights) == sorted(bag(text).values())

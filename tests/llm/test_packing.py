@@ -23,7 +23,8 @@ def test_the_fit_meets_the_conditions_for_a_least_squares_optimum():
 @pytest.mark.parametrize("median", [5, 150, 600])
 @pytest.mark.parametrize("copies", [1, 10**9])
 def test_a_plan_holds_every_piece_and_wastes_little(median, copies):
-    lengths = np.random.default_rng(median).lognormal(np.log(median), 1, 4000).astype(int) % 2048 + 1
+    drawn = np.random.default_rng(median).lognormal(np.log(median), 1, 4000)
+    lengths = drawn.astype(int) % 2048 + 1
     histogram = {length: n * copies for length, n in Counter(lengths.tolist()).items()}
     patterns = plan_packing(histogram, 2048)
     held = Counter()

@@ -4,7 +4,6 @@ import hashlib
 import zlib
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -49,7 +48,8 @@ def beside_documents(spark, sample):
 
 
 def token_ids(vocabulary, texts):
-    encoded = Tokenizer.from_file(vocabulary.path).encode_batch(list(texts), add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(vocabulary.path)
+    encoded = tokenizer.encode_batch(list(texts), add_special_tokens=False)
     return [np.array([*encoding.ids, vocabulary.end_id], "<u4") for encoding in encoded]
 
 
@@ -63,9 +63,7 @@ def test_empty_tables_give_no_rows_and_the_usual_columns(spark, sample, tmp_path
 
 
 def test_exact_duplicates_match_sql(spark, sample):
-    database = duckdb.connect()
-    database.read_parquet(f"{sample.folder}/documents.parquet").create_view("documents")
-    expected = database.sql(queries_sql.EXACT_DUPLICATES).df().to_dict("records")
+    expected = sample.sql(queries_sql.EXACT_DUPLICATES)
     assert_rows(queries.exact_duplicates(spark, sample.folder), expected)
 
 
@@ -105,7 +103,8 @@ def test_checksums_of_stored_and_packed_ids(beside_documents):
 
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark):
-    clean = [(n, prose(n, 120, lang), lang, f"s{n % 4}") for n, lang in enumerate(["aa", "bb"] * 40, 200)]
+    languages = enumerate(["aa", "bb"] * 40, 200)
+    clean = [(n, prose(n, 120, lang), lang, f"s{n % 4}") for n, lang in languages]
     copies = [(150, clean[0][1].replace("t", "T"), "aa", "s0"), (400, edited(clean[1][1], 1, 0))]
     docs = documents(spark, [*ODD_ROWS, *clean, *copies], clashing=True)
     columns, kept = docs.columns, {}

@@ -60,7 +60,8 @@ def test_formats_find_credentials_out_of_context_and_leave_clean_text_alone(spar
         return "".join(rng.choices(ascii_letters + digits, k=length))
 
     def harmless(n):
-        return f"{prose(n, 30)} user.{n}@mail{n % 9}.example.com 10.{n % 250}.200.117 getUserName{n}"
+        addresses = f"user.{n}@mail{n % 9}.example.com 10.{n % 250}.200.117"
+        return f"{prose(n, 30)} {addresses} getUserName{n}"
 
     formats = [lambda: "zzk_" + random_text(32), lambda: random_text(40), lambda: "Q9-x" + "7" * 9]
     taught = [(n, f"{harmless(n)} token: {formats[n % 2]()}") for n in range(200)]

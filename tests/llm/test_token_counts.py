@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seatledger.llm import recipes
-from seatledger.llm.token_counts import count_tokens, join_fields
+from seatledger.llm.token_counts import PARAGRAPH_END, count_tokens, join_fields
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose
 
 
@@ -39,7 +39,8 @@ def test_the_sections_of_odd_rows_add_up_to_their_documents(spark):
     expected = Counter()
     for row, spans in zip(ODD_ROWS, offsets(vocabulary, [row[1] for row in ODD_ROWS])):
         expected[row[0]] += len(spans)
-    for counted in (count_tokens(docs, vocabulary), count_tokens(docs, vocabulary, re.compile("n"))):
+    for pattern in (PARAGRAPH_END, re.compile("n")):
+        counted = count_tokens(docs, vocabulary, pattern)
         assert dict(counted.groupBy("doc_id").sum("n_tokens").collect()) == expected
         assert counted.where("section = 0").count() == len(ODD_ROWS)
 
