@@ -16,11 +16,11 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spreadsheet_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of every workbook at its true position. Malformed files are listed apart."""
+    """Every cell of every workbook at its true position. Unreadable files are listed apart."""
     parsed = materialize(_workbooks(spark, data_dir))
-    malformed = parsed.where("NOT well_formed").select("file_name")
-    inputs.new_table(spark, "malformed").replace(malformed)
-    return spreadsheets.workbook_cells(parsed)
+    unreadable = inputs.new_table(spark, "unreadable")
+    unreadable.replace(spreadsheets.unreadable_workbooks(parsed))
+    return spreadsheets.workbook_cells(parsed, unreadable.read())
 
 
 def workbook_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def airport_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the CSV export. Those with a wrong field count are quarantined."""
-    records = materialize(exports.scan_export(spark, inputs.export_folder(spark, data_dir)))
+    records = exports.scan_export(spark, inputs.export_folder(spark, data_dir))
     inputs.new_table(spark, "quarantine").replace(exports.broken_records(records))
-    return exports.whole_records(exports.number_records(records))
+    return exports.whole_records(records)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +56,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export read like any unknown file: named by its header and typed by its values."""
-    records = materialize(exports.scan_inferred(spark, inputs.export_folder(spark, data_dir)))
-    return exports.whole_records(exports.number_records(records))
+    records = exports.scan_inferred(spark, inputs.export_folder(spark, data_dir))
+    return exports.whole_records(records)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

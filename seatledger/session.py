@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +40,9 @@ def default_setting(spark: SparkSession, name: str, value: object) -> Iterator[N
         yield
     finally:
         spark.conf.unset(name)
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many files or folders with one task per core, where Spark would start one for each."""
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_setting(spark, tasks, spark.sparkContext.defaultParallelism)

@@ -1,28 +1,27 @@
 """Archives of deliveries: tables that hold whole files as ``file_name`` and ``content``.
 
-A file is unpacked either under its own name, or into a subfolder ``archived=<name in hex>``. The
-second form suits Spark's writers, and names that Spark would skip, reject or try to decompress.
+A file is unpacked into a subfolder ``archived=<name in hex>``. That suits Spark's writers, and
+names that Spark would skip, reject or try to decompress.
 """
 
-import os
-import uuid
-from pathlib import Path
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.operators.frames import spread
 from seatledger.sources.filesystem import Location
 
-_PLAIN_NAME = r"\A[A-Za-z0-9][\w .-]*\.(?:xml|csv|txt)\z"
 
-
-def delivered_name() -> Column:
-    """The name under which the file being read was delivered."""
-    in_hex = F.regexp_extract("_metadata.file_path", r"/archived=([0-9A-F]+)/[^/]+\z", 1)
-    on_disk = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    in_subfolder = F.col("_metadata.file_path").contains("/archived=") & (in_hex != "")
-    return F.when(in_subfolder, F.unhex(in_hex).cast("string")).otherwise(on_disk)
+def delivered_name(spark: SparkSession, path: str) -> Column:
+    """The name of a file that is read from ``path``: the archived one, or its path from there."""
+    folder = re.sub(r"[^/]*[*?\[{].*", "", Location(spark, path).absolute_path)
+    depth = len(re.findall("[^/]+", folder))
+    address = F.col("_metadata.file_path")
+    below = F.regexp_replace(address, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{depth}}}/", "")
+    in_hex = F.regexp_extract(address, r"/archived=([0-9A-F]+)/[^/]+\z", 1)
+    on_disk = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return F.when(in_hex != "", F.unhex(in_hex).cast("string")).otherwise(on_disk)
 
 
 def unpack_files(archive: DataFrame, folder: str) -> str:
@@ -31,30 +30,6 @@ def unpack_files(archive: DataFrame, folder: str) -> str:
     A file appears only when it is whole, so a retried task does no harm. It gains a final line
     end, which changes nothing for a reader and makes Spark list even an empty file.
     """
-    target = Location(archive.sparkSession, folder)
-    target.make_folder()
-    files = spread(archive).withColumn("archived", F.hex("file_name"))
-    if target.mounted_path:
-        _write_directly(files, target.mounted_path)
-    else:
-        files.drop("file_name").write.mode("append").partitionBy("archived").text(folder)
+    files = spread(archive).select(F.hex("file_name").alias("archived"), "content")
+    files.write.mode("append").partitionBy("archived").text(folder)
     return folder
-
-
-def _write_directly(files: DataFrame, root: str) -> None:
-    """On a mounted file system, plain writes cost a fraction of a committed folder per file."""
-
-    def write(batches):
-        unfinished = Path(root, f".{uuid.uuid4().hex}")
-        for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with unfinished.open("wb") as stream:
-                    stream.writelines([content.as_buffer(), b"\n"])
-                Path(root, name).parent.mkdir(exist_ok=True)
-                os.replace(unfinished, Path(root, name))
-            yield batch.select(["name"])
-
-    own_name = F.when(F.col("file_name").rlike(_PLAIN_NAME), F.col("file_name"))
-    name = own_name.otherwise(F.format_string("archived=%s/content.txt", "archived"))
-    written = files.select(name.alias("name"), "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()

@@ -1,8 +1,8 @@
 """The wide CSV export: writing it, reading it back, and reading exports from other tools."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -11,13 +11,19 @@ from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import SET_NO, set_label, totals_per_set
 from seatledger.operators.joins import lookup
 from seatledger.schemas import BIGINT, EXPORT_HEADER, INT, TIMESTAMP, WIDE
+from seatledger.session import quick_listing
 from seatledger.sources.archives import delivered_name
+from seatledger.sources.scratch import materialize
 from seatledger.sources.tables import StoredTable
 
-_SERIAL = "_serial"
-FILE_ORDER = ("file_name", _SERIAL)
+FILE_ORDER = ("file_name", "record_no")
 UNREADABLE = "unreadable_record"
 
+# Spark's CSV parser sets aside room for this many fields, and fails on a record that has more.
+MAX_FIELDS = 1 << 20
+
+_SERIAL = "_serial"
+
 # Quotes are doubled and a backslash is ordinary. Naming the line end keeps Spark from rewriting
 # the line breaks inside quoted fields.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -33,7 +39,8 @@ _WRITE_OPTIONS = {
 }
 
 _INTEGER = r"-?\d{1,18}"
-_SPARK_TYPES = {"integer": "bigint", "float": "double", "timestamp": "timestamp_ntz"}
+_DOUBLE_DIGITS = 15
+_DECIMAL_PLACES = 20
 
 
 class WideExport(StoredTable):
@@ -58,32 +65,40 @@ def _current_files(spark: SparkSession, path: str) -> str:
     return export.folder() if export.was_started() else path
 
 
-def scan_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records below the header of every CSV file, as text, with their ``FILE_ORDER``.
+def scan_records(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    typed: Callable[[str], Column] | None = None,
+    max_fields: int = MAX_FIELDS,
+) -> DataFrame:
+    """The records below the header of every CSV file, with ``file_name`` and ``record_no``.
 
-    A record with the wrong number of fields holds its raw text in ``UNREADABLE``. Records may end
-    in LF or CRLF, even within one file, and empty lines are not records.
+    Fields fill ``columns`` by position, as text unless ``typed`` converts them. A record with the
+    wrong number of fields holds its raw text in ``UNREADABLE``. Records may end in LF or CRLF,
+    even within one file, and only empty lines are not records. The files are read once, at once.
     """
-    *leading, last = fields = all_quoted(columns)
-    schema = ", ".join(f"{field} string" for field in [*fields, UNREADABLE])
-    # With LF as the line end, an empty CRLF line starts with CR, and other lines end in one.
-    reader = spark.read.options(**_READ_OPTIONS, comment="\r", columnNameOfCorruptRecord=UNREADABLE)
-    return reader.csv(_current_files(spark, path), schema, recursiveFileLookup=True).select(
-        delivered_name().alias("file_name"),
+    first, last = quoted(columns[0]), quoted(columns[-1])
+    schema = ", ".join(f"{field} string" for field in all_quoted([*columns, UNREADABLE]))
+    options = {"header": False, "maxColumns": max_fields, "columnNameOfCorruptRecord": UNREADABLE}
+    reader, files = spark.read.options(**_READ_OPTIONS | options), _current_files(spark, path)
+    with quick_listing(spark):
+        lines = reader.csv(files, schema, recursiveFileLookup=True)
+    # With LF as the line end, an empty CRLF line is a bare CR, and other CRLF lines end in one.
+    is_empty = rf"""{first} <=> '\r' AND coalesce({UNREADABLE}, '') NOT RLIKE '[,"]'"""
+    records = lines.where(f"NOT ({is_empty})").select(
+        delivered_name(spark, files).alias("file_name"),
         F.monotonically_increasing_id().alias(_SERIAL),
-        *leading,
+        *all_quoted(columns[:-1]),
         F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(columns[-1]),
         UNREADABLE,
     )
-
-
-def number_records(records: DataFrame) -> DataFrame:
-    """Give scanned records, once they are materialized, their ``record_no`` in their file."""
-    starts = records.groupBy("file_name").agg(F.min(_SERIAL).alias("_start"))
-    numbered = lookup(records, starts, ["file_name"]).withColumn(
-        _SERIAL, F.col(_SERIAL) - F.col("_start") + 1
+    records = materialize(records.withColumns({name: typed(name) for name in columns if typed}))
+    headers = materialize(records.groupBy("file_name").agg(F.min(_SERIAL).alias("_header")))
+    numbered = lookup(records, headers, ["file_name"]).selectExpr(
+        "file_name", f"{_SERIAL} - _header AS record_no", *all_quoted(columns), UNREADABLE
     )
-    return numbered.withColumnRenamed(_SERIAL, "record_no").drop("_start")
+    return numbered.where("record_no > 0")
 
 
 def whole_records(records: DataFrame) -> DataFrame:
@@ -92,8 +107,8 @@ def whole_records(records: DataFrame) -> DataFrame:
 
 
 def broken_records(records: DataFrame) -> DataFrame:
-    """The other materialized records, numbered and as raw text, for a quarantine."""
-    broken = number_records(records).where(F.isnotnull(UNREADABLE))
+    """The other records, as raw text, for a quarantine."""
+    broken = records.where(F.isnotnull(UNREADABLE))
     return broken.selectExpr("file_name", "record_no", UNREADABLE, "'wrong_field_count' AS reason")
 
 
@@ -108,18 +123,16 @@ def _typed_field(column: str) -> Column:
 
 def scan_export_text(spark: SparkSession, path: str) -> DataFrame:
     """``scan_records`` for the wide export, whose fields fill its columns by position."""
-    records = scan_records(spark, path, list(EXPORT_HEADER.values()))
-    return records.toDF(*FILE_ORDER, *WIDE.columns, UNREADABLE)
+    return scan_records(spark, path, WIDE.columns)
 
 
 def scan_export(spark: SparkSession, path: str) -> DataFrame:
     """The same with typed values. A field that does not fit its column becomes null."""
-    records = scan_export_text(spark, path)
-    return records.withColumns({column: _typed_field(column) for column in WIDE.columns})
+    return scan_records(spark, path, WIDE.columns, _typed_field)
 
 
-def infer_types(fields: DataFrame) -> DataFrame:
-    """The narrowest type that fits every value of each text column, judged on all rows."""
+def _census(fields: DataFrame) -> DataFrame:
+    """For each text column, its counts of values by kind and its ``inferred_type``."""
     text = F.col("text")
     kind = (
         F.when(text.isNull(), "empty")
@@ -128,14 +141,22 @@ def infer_types(fields: DataFrame) -> DataFrame:
         .when(parsing.parse_export_timestamp(text).isNotNull(), "timestamp")
     )
     values = fields.select(F.posexplode(F.array(*all_quoted(fields.columns))).alias(SET_NO, "text"))
-    kinds = values.groupBy(SET_NO, kind.alias("kind")).count()
+    flags = {
+        "fractions": text.rlike(r"\.0*[1-9]"),
+        "too_long_for_double": F.length(F.translate(text, "-.", "")) > _DOUBLE_DIGITS,
+        "too_long_for_decimal": F.length(F.substring_index(text, ".", -1)) > _DECIMAL_PLACES,
+    }
+    is_number = F.col("kind").isin("integer", "float")
+    judged = values.withColumn("kind", kind)
+    judged = judged.withColumns({name: is_number & flag for name, flag in flags.items()})
     totals = totals_per_set(
-        kinds,
+        judged.groupBy(SET_NO, "kind", *flags).count(),
         len(fields.columns),
         n_records=F.col("count"),
+        **{name: F.when(F.col(name), F.col("count")) for name in flags},
         **{
             f"{name}_fields": F.when(F.col("kind") == name, F.col("count"))
-            for name in ("empty", *_SPARK_TYPES)
+            for name in ("empty", "integer", "float", "timestamp")
         },
     )
     inferred = """
@@ -146,24 +167,39 @@ def infer_types(fields: DataFrame) -> DataFrame:
             WHEN timestamp_fields THEN 'timestamp'
             ELSE 'text'
         END"""
-    return totals.select(
-        (F.col(SET_NO) + 1).alias("column_no"),
-        set_label(fields.columns).alias("column_name"),
-        "n_records",
-        "empty_fields",
-        F.expr(inferred).alias("inferred_type"),
+    return totals.withColumns(
+        {"column_name": set_label(fields.columns), "inferred_type": F.expr(inferred)}
+    )
+
+
+def infer_types(fields: DataFrame) -> DataFrame:
+    """The narrowest type that fits every value of each text column, judged on all rows."""
+    return _census(fields).selectExpr(
+        f"{SET_NO} + 1 AS column_no", "column_name", "n_records", "empty_fields", "inferred_type"
     )
 
 
+def _without_loss(column: Row) -> Column:
+    """A column of the census in a type that keeps its different values apart."""
+    text = F.col(quoted(column.column_name))
+    if column.inferred_type not in ("integer", "float"):
+        return text.try_cast("timestamp_ntz") if column.inferred_type == "timestamp" else text
+    if not column.fractions:
+        return F.substring_index(text, ".", 1).try_cast("bigint")
+    if not column.too_long_for_double:
+        return text.try_cast("double")
+    return text if column.too_long_for_decimal else text.try_cast(f"decimal(38, {_DECIMAL_PLACES})")
+
+
 def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``scan_records`` for any CSV files, with names from a header and inferred types."""
-    headed = spark.read.options(header=True, multiLine=True, escape='"')
-    columns = headed.csv(_current_files(spark, path), recursiveFileLookup=True).columns
+    """Like ``scan_records`` for any CSV files, with names from a header and inferred types.
+
+    Whole numbers are 64-bit integers even where written as ``12.0``. Other numbers are doubles if
+    that is exact enough, else decimals, else text.
+    """
+    headed = spark.read.options(header=True, multiLine=True, escape='"', maxColumns=MAX_FIELDS)
+    with quick_listing(spark):
+        columns = headed.csv(_current_files(spark, path), recursiveFileLookup=True).columns
     records = scan_records(spark, path, columns)
-    inferred = infer_types(whole_records(records).select(all_quoted(columns)))
-    return records.withColumns(
-        {
-            name: F.col(quoted(name)).try_cast(_SPARK_TYPES.get(kind, "string"))
-            for name, kind in inferred.select("column_name", "inferred_type").collect()
-        }
-    )
+    census = _census(whole_records(records).select(all_quoted(columns))).collect()
+    return records.withColumns({column.column_name: _without_loss(column) for column in census})

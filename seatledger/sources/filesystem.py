@@ -25,6 +25,11 @@ class Location:
         uri = self._system.makeQualified(self._path).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    @property
+    def absolute_path(self) -> str:
+        """The path from the root of its file system."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
     @property
     def uri(self) -> str:
         """The path with its scheme and authority."""

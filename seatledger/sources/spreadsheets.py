@@ -1,199 +1,207 @@
-"""Reading SpreadsheetML 2003 files into rows of cells, with Spark's XML parser.
+"""Reading SpreadsheetML 2003 files into rows of cells.
 
-A *parsed* workbook is one or more pieces. Each has the ``file_name``, whether the file is
-``well_formed``, the cells of its ``header`` row, and some ``rows`` of cells that start at
-``first_row_no``. A workbook of ordinary size is a single piece, so it needs no shuffle and can
-come from a stream. A malformed one is a single piece without rows.
+Files of every size, archived ones and arriving ones all go through the same streaming parser on
+the executors. Spark's own XML source will not do: it accepts files that are cut short or otherwise
+ill-formed, and returns the markup of rich text as part of a cell.
+
+A *parsed* workbook is one or more pieces of bounded size. Each has the ``file_name``, whether the
+file is ``well_formed``, the cells of its ``header`` row, and some ``rows`` of cells that start at
+``first_row_no``. A malformed workbook is a single piece without rows.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from seatledger.operators.frames import compute_once, union_all
-from seatledger.operators.joins import lookup
-from seatledger.operators.ordering import over_earlier_rows, running_sum
+from seatledger.operators.frames import compute_once
+from seatledger.operators.joins import unmatched
+from seatledger.session import quick_listing
+from seatledger.shipping import ship_package
 from seatledger.sources.archives import delivered_name
-from seatledger.sources.filesystem import Location, literal_glob
-from seatledger.sources.scratch import materialize
+from seatledger.sources.sheet_xml import is_well_formed, pieces_of_rows
+
+CHUNK_ABOVE_BYTES = 16 << 20
 
-SPLIT_ABOVE_BYTES = 32 << 20
+_CELLS = "array<struct<Index: string, Data: string>>"
+PIECE_SCHEMA = (
+    f"file_name string, well_formed boolean, header {_CELLS}, rows array<{_CELLS}>, "
+    "first_row_no bigint"
+)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_CUT = b"Row>"
+# The endings of the files that Spark's text source would decompress instead of passing them on.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_LAST_CELL_NO = 2**31 - 1
+_GAP_STEP = 1 << 15
+
+
+def _chunks(
+    spark: SparkSession, path: str, chunk_above: int, streaming: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The bytes of the files under ``path``: one row per small file, and many per large one."""
+
+    def scan(kind: str, schema: str, content: str, **options: str) -> DataFrame:
+        reader = spark.readStream if streaming else spark.read
+        with quick_listing(spark):
+            files = reader.load(path, kind, schema, recursiveFileLookup="true", **options)
+        return files.select(
+            F.col("_metadata.file_path").alias("file"),
+            delivered_name(spark, path).alias("file_name"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col(content).cast("binary").alias("bytes"),
+        )
 
-# ``Data`` is declared as text rather than as a record, or a lone space would be lost.
-WORKBOOK_SCHEMA = """
-    Worksheet array<struct<
-        Table: array<struct<
-            Row: array<struct<
-                Cell: array<struct<_Index: string, Data: string>>>>>>>>,
-    _corrupt_record string
-"""
-_XML_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-_TEXT_AFTER_WORKBOOK = r"Workbook(?<=</(?:[\w.-]{1,40}:)?Workbook)\s*>\s*\S"
-_NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|(?<=<!\[CDATA\[).*?\]\]>"
-_THOUSAND_ROWS = r"(?s)\G(?>.*?</([\w.-]++:|)Row>){1000}+"
-_LARGE_BYTES = 4 << 20
-_ROOT = re.compile(r"<(?P<prefix>[\w.-]+:|)Workbook\b")
-_PROLOGUE_BYTES = 64 << 10
-
-_ALL_ROWS = """
-    flatten(transform(flatten(array_compact(book.Worksheet.Table)), t -> coalesce(t.Row, array())))
-"""
+    is_large = (F.col("size") > chunk_above) & ~F.col("file").rlike(_COMPRESSED)
+    return (
+        scan("binaryFile", _FILE_SCHEMA, "content").where(~is_large),
+        scan("text", "value string", "value", lineSep=_CUT.decode()).where(is_large),
+    )
 
 
-def _files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    return reader.load(path, "binaryFile", _FILE_SCHEMA, recursiveFileLookup="true")
+def _twice(chunks: DataFrame) -> DataFrame:
+    """A file is first checked and then read, so that no row has to be held back until its end."""
+    return chunks.withColumn("checked", F.explode(F.array(F.lit(False), F.lit(True))))
 
 
-def _contents(files: DataFrame) -> DataFrame:
-    return files.select(delivered_name().alias("file_name"), F.col("content").cast("string"))
+def _twice_in_order(chunks: DataFrame) -> DataFrame:
+    """Bring the chunks of each file together. The sort spills, so a file need not fit in memory."""
+    by_file = chunks.withColumn("serial", F.monotonically_increasing_id()).repartition("file")
+    return _twice(by_file).sortWithinPartitions("file", "checked", "block", "serial").drop("serial")
 
 
-def watch_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the ``file_name`` and ``content`` of the files that arrive under a folder."""
-    return _contents(_files(spark.readStream, folder))
+def _rejoined(chunks: Iterable[dict]) -> Iterator[bytes]:
+    """The bytes of a file, with the text at which it was cut put back."""
+    restored = 0
+    for number, chunk in enumerate(chunks):
+        yield (content := _CUT + chunk["bytes"] if number else chunk["bytes"])
+        restored += len(content)
+    if restored + len(_CUT) <= chunk["size"]:
+        yield _CUT
+
+
+def _pieces(file_name: str, chunks: Iterable[dict]) -> Iterator[dict]:
+    readings = (_rejoined(reading) for _, reading in groupby(chunks, itemgetter("checked")))
+    piece = {"file_name": file_name, "well_formed": is_well_formed(next(readings))}
+    row_no = 0
+    for rows in pieces_of_rows(next(readings)) if piece["well_formed"] else ():
+        piece.setdefault("header", rows[0])
+        yield {**piece, "rows": rows, "first_row_no": row_no}
+        row_no += len(rows)
+    if not row_no:
+        yield {**piece, "first_row_no": 0}
+
+
+def _parse(chunks: DataFrame) -> DataFrame:
+    ship_package(chunks.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(PIECE_SCHEMA))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (chunk for batch in batches for chunk in batch.to_pylist())
+        for (_, file_name), of_file in groupby(arriving, itemgetter("file", "file_name")):
+            for piece in _pieces(file_name, of_file):
+                yield pa.RecordBatch.from_pylist([piece], schema)
+
+    return chunks.mapInArrow(parse, PIECE_SCHEMA)
 
 
 def read_workbooks(
-    spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: str, chunk_above: int = CHUNK_ABOVE_BYTES
 ) -> DataFrame:
-    """The parsed workbooks of a file or folder. Many tasks share a file above ``split_above``."""
-    files, address = _files(spark.read, path), F.col("_metadata.file_path")
-    huge = files.where(F.col("_metadata.file_size") > split_above).select(address)
-    by_prefix = defaultdict(list)
-    for (file,) in huge.collect():
-        if root := _ROOT.search(Location(spark, unquote(file)).read_text(_PROLOGUE_BYTES)):
-            by_prefix[root["prefix"]].append(file)
-    whole = files.where(~address.isin([file for group in by_prefix.values() for file in group]))
-    in_pieces = (_parse_in_pieces(spark, group, prefix) for prefix, group in by_prefix.items())
-    return union_all([parse_workbooks(_contents(whole)), *in_pieces])
-
-
-def _parse(content: Column) -> Column:
-    """A workbook as a nested record.
-
-    The parser takes quadratic time in the rows of a table, so a large workbook is first given a
-    new table every thousand rows. That never alters a cell, unless it holds a CDATA section, and
-    never mends a damaged file. If it does not parse that way, the text as delivered decides.
+    """The parsed workbooks of a file or folder.
+
+    ``chunk_above`` only decides how the bytes reach the parser: a smaller file in one value and
+    without a shuffle, a larger one in chunks.
     """
-    is_large = (F.octet_length(content) > _LARGE_BYTES) & ~content.contains("<![CDATA[")
-    in_short_tables = F.regexp_replace(content, _THOUSAND_ROWS, "$0</$1Table><$1Table>")
-    quick = F.from_xml(F.when(is_large, in_short_tables), WORKBOOK_SCHEMA, _XML_OPTIONS)
-    sound = F.get(F.filter(F.array(quick), lambda book: book["_corrupt_record"].isNull()), 0)
-    return F.coalesce(sound, F.from_xml(content, WORKBOOK_SCHEMA, _XML_OPTIONS))
-
-
-def _has_markup(content: Column, pattern: str) -> Column:
-    """Whether the pattern occurs outside comments, instructions and CDATA sections."""
-    return content.rlike(pattern) & F.regexp_replace(content, _NOT_MARKUP, "").rlike(pattern)
-
-
-def parse_workbooks(files: DataFrame) -> DataFrame:
-    """Parse the ``content`` of each row as one piece, with the rows of all its worksheets."""
-    content = F.col("content")
-    # The parser stops at the end of the root element, so whatever follows is looked for here.
-    runs_on = _has_markup(content, _TEXT_AFTER_WORKBOOK)
-    well_formed = F.expr("book IS NOT NULL AND book._corrupt_record IS NULL AND NOT runs_on")
-    parsed = compute_once(
-        compute_once(files, book=_parse(content), runs_on=runs_on),
-        well_formed=well_formed,
-        rows=F.when(well_formed, F.expr(_ALL_ROWS)["Cell"]),
-    )
-    return parsed.drop("content", "book", "runs_on").selectExpr(
-        "*", "get(rows, 0) AS header", "0L AS first_row_no"
+    whole, cut = _chunks(spark, path, chunk_above)
+    return _parse(_twice(whole).union(_twice_in_order(cut)))
+
+
+def parse_workbooks(archive: DataFrame) -> DataFrame:
+    """The parsed workbooks of a table of ``file_name``, which is unique, and ``content``."""
+    chunks = archive.selectExpr(
+        "file_name AS file", "file_name", "0L AS size", "binary(coalesce(content, '')) AS bytes"
     )
+    return _parse(_twice(chunks))
 
 
-def _parse_in_pieces(spark: SparkSession, addresses: Sequence[str], prefix: str) -> DataFrame:
-    """Parse files that are too large for one task.
+def watch_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the files that arrive under a folder, whose batches ``parse_arrivals`` reads."""
+    whole, cut = _chunks(spark, folder, CHUNK_ABOVE_BYTES, streaming=True)
+    return whole.union(cut)
 
-    The text is cut after every row. With the open elements added around it, each cut is a workbook
-    of its own, and the file is well-formed if all cuts are and only its ends hold the root tags.
-    A file also counts as malformed if its tables do not share the ``prefix`` of its root and rows,
-    or if a comment or CDATA section holds the end tag of a row.
-    """
-    row, *parents = (f"{prefix}{name}" for name in ("Row", "Table", "Worksheet", "Workbook"))
-    opening = "".join(f"<{name}>" for name in reversed(parents))
-    closing = "".join(f"</{name}>" for name in (row, *parents))
-    paths = [literal_glob(unquote(address)) for address in addresses]
-    cuts = spark.read.text(paths, lineSep=f"</{row}>").select(
-        delivered_name().alias("file_name"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        _has_markup(F.col("value"), rf"<{prefix}Workbook\b").alias("opens"),
-        _has_markup(F.col("value"), rf"</{prefix}Workbook\b").alias("closes"),
-        "value",
-    )
-    whole = F.expr(f"concat(if(opens, '', '{opening}'), value, if(closes, '', '{closing}'))")
-    pieces = parse_workbooks(cuts.withColumn("content", whole).drop("value"))
-    pieces = materialize(pieces.drop("header", "first_row_no"))
-
-    order = "struct(block, serial)"
-    verdicts = pieces.groupBy("file").agg(
-        F.expr(
-            f"""every(well_formed)
-                AND max(if(opens, {order}, NULL)) <=> min({order})
-                AND min(if(closes, {order}, NULL)) <=> max({order}) AS is_sound"""
-        ),
-        F.expr(f"min({order}) AS start"),
-        F.expr(f"min_by(get(rows, 0), if(size(rows) > 0, {order}, NULL)) AS header"),
-    )
-    numbered = over_earlier_rows(
-        pieces, ["file"], "block", ["serial"], first_row_no=running_sum(F.array_size("rows"))
-    )
-    return (
-        lookup(numbered, verdicts, ["file"])
-        .where(f"{order} = start OR (is_sound AND size(rows) > 0)")
-        .selectExpr(
-            "file_name",
-            "is_sound AS well_formed",
-            "if(is_sound, rows, NULL) AS rows",
-            "header",
-            "first_row_no",
-        )
-    )
 
+def parse_arrivals(batch: DataFrame) -> DataFrame:
+    """The parsed workbooks of one batch of ``watch_workbooks``."""
+    return _parse(_twice_in_order(batch))
 
-def densify_cells(rows: DataFrame, name: str = "values", max_index: int = 2**31 - 1) -> DataFrame:
+
+def _asked_position(cell: str, highest: int) -> str:
+    """SQL for a cell's ``Index`` up to ``highest``, or 0 if it is no whole number."""
+    is_number = rf"{cell}.Index RLIKE r'\A *\+?\d+ *\z'"
+    return f"if({is_number}, least(try_cast({cell}.Index AS bigint), {highest}L), 0)"
+
+
+def densify_cells(rows: DataFrame, max_index: int, name: str = "values") -> DataFrame:
     """Turn sparse ``cells`` into an array that holds each value at its true position.
 
     A cell whose ``Index`` lies ahead leaves nulls in the positions it skips. Any other ``Index``
     is ignored, an empty cell is null, and nothing is padded after the last cell. An ``Index``
     beyond ``max_index`` counts as ``max_index``.
     """
-    index = f"int(least(greatest(try_cast(cell._Index AS bigint), 0), {max_index}))"
     dense = f"""
-        CASE WHEN exists(cells._Index, index -> index IS NOT NULL)
+        CASE WHEN exists(cells.Index, index -> index IS NOT NULL)
             THEN aggregate(cells, cast(array() AS array<string>), (placed, cell) -> concat(
                 placed,
-                array_repeat(NULL, {index} - size(placed) - 1),
+                array_repeat(NULL, int({_asked_position("cell", max_index)}) - size(placed) - 1),
                 array(nullif(cell.Data, ''))))
             ELSE coalesce(transform(cells.Data, text -> nullif(text, '')), array())
         END"""
     return compute_once(rows, **{name: F.expr(dense)}).drop("cells")
 
 
-def workbook_rows(workbooks: DataFrame) -> DataFrame:
-    """One row per spreadsheet row: ``file_name``, ``row_no`` from 0 and its ``values``."""
+def _placed_rows(workbooks: DataFrame) -> DataFrame:
+    """``file_name``, ``row_no``, ``cells``, and ``places``: 0, then the position of each cell."""
+    asked = _asked_position("cell", _LAST_CELL_NO + 1)
+    places = f"""
+        CASE WHEN exists(cells.Index, index -> index IS NOT NULL)
+            THEN aggregate(cells, array(0L), (placed, cell) ->
+                array_append(placed, greatest(element_at(placed, -1) + 1, {asked})))
+            ELSE sequence(0L, size(cells))
+        END AS places"""
     rows = workbooks.select("*", F.posexplode("rows").alias("place", "cells"))
-    return densify_cells(rows.selectExpr("file_name", "first_row_no + place AS row_no", "cells"))
+    return rows.selectExpr("file_name", "first_row_no + place AS row_no", "cells", places)
+
 
+def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The files that are malformed, or put a cell beyond any ``cell_no``, with the ``reason``."""
+    too_wide = _placed_rows(workbooks).where(f"element_at(places, -1) > {_LAST_CELL_NO}")
+    malformed = workbooks.where("NOT well_formed").selectExpr("file_name", "'malformed' AS reason")
+    return malformed.union(too_wide.selectExpr("file_name", "'index_out_of_range'").distinct())
 
-def workbook_cells(workbooks: DataFrame) -> DataFrame:
-    """One row per position of every spreadsheet row, with ``cell_no`` from 1."""
-    cells = workbook_rows(workbooks).select(
-        "file_name", "row_no", F.posexplode("values").alias("cell_no", "cell_value")
+
+def workbook_cells(workbooks: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """One row per position of every row of the other files, with ``cell_no`` from 1.
+
+    A gap is spelled out in steps, so that no array is as long as an ``Index`` says.
+    """
+    cells = _placed_rows(unmatched(workbooks, unreadable, ["file_name"])).select(
+        "file_name", "row_no", "places", F.posexplode("cells.Data").alias("number", "text")
+    )
+    last = "places[number + 1]"
+    steps = f"explode(sequence(places[number] + 1, {last}, {_GAP_STEP})) AS step"
+    positions = f"explode(sequence(step, least(step + {_GAP_STEP - 1}, {last}))) AS position"
+    spelled_out = cells.selectExpr("*", steps).selectExpr("*", positions)
+    return spelled_out.selectExpr(
+        "file_name",
+        "row_no",
+        "int(position) AS cell_no",
+        f"if(position = {last}, nullif(text, ''), NULL) AS cell_value",
     )
-    return cells.withColumn("cell_no", F.col("cell_no") + 1)

@@ -23,7 +23,7 @@ def promote_header(workbooks: DataFrame) -> DataFrame:
     """
     # One position too many marks a row as well as a billion do, and cannot exhaust the memory.
     too_far = len(REQUEST_CELLS) + 1
-    headed = densify_cells(workbooks.withColumnRenamed("header", "cells"), "header", too_far)
+    headed = densify_cells(workbooks.withColumnRenamed("header", "cells"), too_far, "header")
     places = F.array(*(F.array_position("header", name) for name in REQUEST_HEADER.values()))
     usable = (F.size("header") == len(REQUEST_HEADER)) & (F.array_min(places) > 0)
     files = compute_once(

@@ -9,24 +9,27 @@ from seatledger.operators.allocation import allocate_seats, seats_wanted
 from seatledger.operators.cleaning import accepted, clean_bookings, rejected
 from seatledger.operators.frames import no_rows
 from seatledger.schemas import FLIGHT, ROUTE
-from seatledger.sources.spreadsheets import parse_workbooks
+from seatledger.sources.spreadsheets import parse_arrivals
 from seatledger.sources.tables import MergedTable, StoredTable
 from seatledger.sources.workbooks import judge_workbooks
 from seatledger.streaming.jobs import StreamJob, write_each
 
 
 def ingest_workbooks(files: DataFrame, output: str) -> StreamJob:
-    """Append the bookings of each arriving workbook, and quarantine what cannot be used."""
+    """Append the bookings of each file of ``watch_workbooks``, and quarantine what is unusable."""
     bookings = StoredTable(files.sparkSession, f"{output}/bookings")
     quarantine = StoredTable(files.sparkSession, f"{output}/quarantine")
-    judged = judge_workbooks(parse_workbooks(files))
-    if not bookings.exists():
-        bookings.replace(no_rows(files.sparkSession, accepted(judged).schema))
-    write = write_each(
-        lambda batch, tag: bookings.append(accepted(batch), tag),
-        lambda batch, tag: quarantine.append(rejected(batch), tag),
+    store = write_each(
+        lambda judged, tag: bookings.append(accepted(judged), tag),
+        lambda judged, tag: quarantine.append(rejected(judged), tag),
     )
-    return StreamJob(judged, output, bookings, write)
+
+    def judge(batch: DataFrame) -> DataFrame:
+        return judge_workbooks(parse_arrivals(batch))
+
+    if not bookings.exists():
+        bookings.replace(accepted(judge(no_rows(files.sparkSession, files.schema))).limit(0))
+    return StreamJob(files, output, bookings, lambda batch, tag: store(judge(batch), tag))
 
 
 def track_route_demand(requests: DataFrame, output: str) -> StreamJob:

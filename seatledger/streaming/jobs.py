@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seatledger.concurrency import run_together
-from seatledger.session import default_setting
+from seatledger.session import quick_listing
 from seatledger.sources.tables import StoredTable
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TAG_PREFIX = "batch-"
 
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -22,6 +22,10 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
+def batch_number(tag: str) -> int:
+    return int(tag.removeprefix(_TAG_PREFIX))
+
+
 def write_each(*writers: BatchWriter) -> BatchWriter:
     """Hand every batch to several writers while computing it only once."""
 
@@ -54,7 +58,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            tag = f"batch-{batch_id}"
+            tag = f"{_TAG_PREFIX}{batch_id}"
             if self.table.part_tagged(tag):
                 # The rows are stored already, but only running the batch advances its state.
                 batch.write.format("noop").mode("append").save()
@@ -70,7 +74,5 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process all that has arrived since the last run, then stop."""
-        spark = self.stream.sparkSession
-        # Spark would otherwise start one task per arrived file, only to look up its size.
-        with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        with quick_listing(self.stream.sparkSession):
             self.start().awaitTermination()

@@ -9,15 +9,18 @@ import pytest
 
 from seatledger.queries import files, inputs
 from seatledger.schemas import EXPORT_HEADER, REQUEST_HEADER, WIDE
-from seatledger.sources import exports, workbooks
+from seatledger.sources import exports, spreadsheets, workbooks
 from seatledger.sources.airports import read_airport_list
-from seatledger.sources.scratch import materialize
-from seatledger.sources.spreadsheets import parse_workbooks, read_workbooks, workbook_cells
+from seatledger.sources.spreadsheets import parse_workbooks, read_workbooks
 from tests import brute_force
 from tests.datasets import workbook
 from tests.helpers import assert_rows, final_plan, records
 
 
+def cells_of(parsed):
+    return spreadsheets.workbook_cells(parsed, spreadsheets.unreadable_workbooks(parsed))
+
+
 def test_cells_stand_at_their_true_positions(spark, dataset):
     expected = [
         {"file_name": file["file_name"], "row_no": row_no, "cell_no": cell_no, "cell_value": value}
@@ -57,7 +60,7 @@ def test_intake_report_accounts_for_every_file(spark, dataset):
 def test_workbooks_are_parsed_once_and_never_shuffled(spark, awkward):
     parsed = read_workbooks(spark, inputs.workbook_folder(spark, awkward.folder))
     plan = final_plan(workbooks.judge_workbooks(parsed).where("reason IS NULL"))
-    assert sum("from_xml(" in operator for operator in plan.splitlines()) == 1
+    assert sum("MapInArrow" in operator for operator in plan.splitlines()) == 1
     assert "Exchange" not in plan
 
 
@@ -82,10 +85,10 @@ def test_a_large_workbook_keeps_its_rows_in_order(spark, tmp_path, old, new, sta
 def test_workbooks_read_the_same_when_many_tasks_share_each(spark, dataset, settings):
     folder = inputs.workbook_folder(spark, dataset.folder)
     whole = read_workbooks(spark, folder)
-    cells, judged = records(workbook_cells(whole)), records(workbooks.judge_workbooks(whole))
+    cells, judged = records(cells_of(whole)), records(workbooks.judge_workbooks(whole))
     settings({"spark.sql.files.maxPartitionBytes": "30000"})
-    in_pieces = read_workbooks(spark, folder, split_above=0)
-    assert_rows(workbook_cells(in_pieces), cells)
+    in_pieces = read_workbooks(spark, folder, chunk_above=0)
+    assert_rows(cells_of(in_pieces), cells)
     assert_rows(workbooks.judge_workbooks(in_pieces), judged)
 
 
@@ -109,7 +112,7 @@ def test_export_records_are_numbered_and_typed(spark, dataset):
 
 
 def test_records_with_a_wrong_field_count_are_set_aside(spark, awkward):
-    scanned = materialize(exports.scan_export(spark, inputs.export_folder(spark, awkward.folder)))
+    scanned = exports.scan_export(spark, inputs.export_folder(spark, awkward.folder))
     expected = [
         {"file_name": name, "record_no": number}
         for name, number, fields in brute_force.csv_records(awkward.rows("export_files"))
