@@ -8,11 +8,12 @@ fingerprints: two that differ pass as equal with a chance of one in 2^64, whatev
 """
 
 from collections.abc import Sequence
+from itertools import batched, chain, combinations, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seatledger.functions.literals import constant_array
@@ -22,10 +23,12 @@ from seatledger.operators.frames import spread
 from seatledger.operators.ordering import first_per_group
 from seatledger.sources.scratch import materialize
 
-MAX_COLUMNS = 63
+# Spark holds a mask as several integers, each for this many columns.
+_WORD_BITS = 63
 
 # These bound the hints only. Fewer hints mean more claims to check, never another result.
 _ROWS_PER_TASK = 8_000
+_SORTS_PER_TASK = 512
 _WIDEST_AGREEMENTS = 4_096
 _AGREEMENTS_PER_CLAIM = 128
 
@@ -42,11 +45,12 @@ class Fingerprints:
     """A table with a fingerprint beside each value. Bit ``i`` of a mask is column ``i``."""
 
     def __init__(self, df: DataFrame):
-        if len(df.columns) > MAX_COLUMNS:
-            raise ValueError(f"select at most {MAX_COLUMNS} columns to search")
         self.columns = df.columns
         self._table = spread(df)
         self._prints = {f"_print_{i}": fingerprint(field, i) for i, field in enumerate(df.schema)}
+        self._words = {
+            f"_word_{i}": prints for i, prints in enumerate(batched(self._prints, _WORD_BITS))
+        }
 
     def names(self, mask: int) -> tuple[str, ...]:
         return tuple(column for i, column in enumerate(self.columns) if mask >> i & 1)
@@ -55,27 +59,32 @@ class Fingerprints:
         return sum(1 << self.columns.index(name) for name in set(names))
 
     def hints(self) -> set[int]:
-        """The agreements of neighbours when each task sorts some rows by every pair of columns."""
+        """The agreements of neighbours when each task sorts some rows by columns and by pairs."""
+        words, places = list(self._words), range(len(self.columns))
+        pairs = list(islice(chain(zip(places, places), combinations(places, 2)), _SORTS_PER_TASK))
+        weights = np.zeros((len(places), len(words)), np.int64)
+        for place in places:
+            weights[place, place // _WORD_BITS] = 1 << place % _WORD_BITS
 
         def compare_neighbours(batches):
             for batch in batches:
                 rows = np.column_stack(batch.columns)
-                weights = 1 << np.arange(batch.num_columns)
                 masks = []
-                for a, b in zip(*np.triu_indices(batch.num_columns)):
+                for a, b in pairs:
                     ordered = rows[np.argsort(rows[:, a] * 2 + rows[:, b])]
-                    masks.append(np.unique((ordered[1:] == ordered[:-1]) @ weights))
-                yield pa.record_batch({"mask": np.unique(np.concatenate(masks))})
+                    masks.append((ordered[1:] == ordered[:-1]) @ weights)
+                found = pa.table(list(np.concatenate(masks).T), words)
+                yield from found.group_by(words, use_threads=False).aggregate([]).to_batches()
 
         place_in_task = "monotonically_increasing_id() - (bigint(spark_partition_id()) << 33)"
         masks = (
             self._table.where(f"{place_in_task} < {_ROWS_PER_TASK}")
             .select(*(value.alias(name) for name, value in self._prints.items()))
-            .mapInArrow(compare_neighbours, "mask bigint")
+            .mapInArrow(compare_neighbours, ", ".join(f"{word} bigint" for word in words))
             .distinct()
         )
-        widest = masks.orderBy(F.bit_count("mask").desc()).limit(_WIDEST_AGREEMENTS)
-        return {row.mask for row in widest.collect()}
+        widest = masks.orderBy(self._width().desc()).limit(_WIDEST_AGREEMENTS)
+        return set(map(self._joined, widest.collect()))
 
     def rows_against(self, claims: Sequence[Claim]) -> DataFrame | None:
         """All rows of the groups that break a claim, with its number in ``SET_NO``; else None.
@@ -84,18 +93,21 @@ class Fingerprints:
         the rows of the few groups that these expose are then fetched with all their columns.
         """
         listed = constant_array(
-            [{SET_NO: number, "_claim": claim._asdict()} for number, claim in enumerate(claims)],
-            f"struct<{SET_NO}: int, _claim: struct<lhs: bigint, rhs: bigint, is_key: boolean>>",
+            [
+                {SET_NO: n, "_lhs": self._flags(lhs), "_rhs": self._flags(rhs), "_is_key": is_key}
+                for n, (lhs, rhs, is_key) in enumerate(claims)
+            ],
+            f"struct<{SET_NO}: int, _lhs: array<boolean>, _rhs: array<boolean>, _is_key: boolean>",
         )
         rows = (
             self._table.withColumns(self._prints)
             .select("*", F.inline(listed))
-            .withColumn("_group", self._combined("_claim.lhs"))
+            .withColumn("_group", self._combined("_lhs"))
         )
         exposed = materialize(
-            rows.withColumn("_value", self._combined("_claim.rhs"))
+            rows.withColumn("_value", self._combined("_rhs"))
             .groupBy("_group")
-            .agg(F.expr("min(_value) != max(_value) OR count_if(_claim.is_key) > 1 AS breaks"))
+            .agg(F.expr("min(_value) != max(_value) OR count_if(_is_key) > 1 AS breaks"))
             .where("breaks")
             .select("_group")
         )
@@ -107,23 +119,32 @@ class Fingerprints:
         if rows is None:
             return set()
         key = shared_key(rows, [self.names(claim.lhs) for claim in claims])
-        agreed = " + ".join(
-            f"if(min({p}) = max({p}), {1 << i}L, 0L)" for i, p in enumerate(self._prints)
-        )
+        agreed = {
+            word: " + ".join(f"if(min({p}) = max({p}), {1 << i}L, 0L)" for i, p in enumerate(some))
+            for word, some in self._words.items()
+        }
         masks = (
             rows.withColumns(key)
             .groupBy(SET_NO, *key)
-            .agg(F.count("*").alias("size"), F.expr(agreed).alias("mask"))
+            .agg(F.count("*").alias("size"), *(F.expr(f"{agreed[w]} AS {w}") for w in agreed))
             .where("size > 1")
-            .select(SET_NO, "mask")
+            .select(SET_NO, *agreed)
             .distinct()
         )
-        common = masks.groupBy(SET_NO).agg(F.bit_and("mask").alias("mask"))
-        widest_first = [F.bit_count("mask").desc()]
-        widest = first_per_group(masks, [SET_NO], widest_first, _AGREEMENTS_PER_CLAIM)
-        return {row.mask for row in common.unionByName(widest.drop("place")).collect()}
-
-    def _combined(self, mask: str) -> Column:
-        """One fingerprint for all the columns that a mask column selects."""
-        selected = (f"({p} & -({mask} >> {i} & 1))" for i, p in enumerate(self._prints))
-        return F.expr(" ^ ".join(selected))
+        common = masks.groupBy(SET_NO).agg(*(F.bit_and(word).alias(word) for word in agreed))
+        widest = first_per_group(masks, [SET_NO], [self._width().desc()], _AGREEMENTS_PER_CLAIM)
+        return set(map(self._joined, common.unionByName(widest.drop("place")).collect()))
+
+    def _flags(self, mask: int) -> list[bool]:
+        return [bool(mask >> i & 1) for i in range(len(self.columns))]
+
+    def _width(self) -> Column:
+        return F.expr(" + ".join(f"bit_count({word})" for word in self._words))
+
+    def _joined(self, words: Row) -> int:
+        return sum(words[word] << i * _WORD_BITS for i, word in enumerate(self._words))
+
+    def _combined(self, flags: str) -> Column:
+        """One fingerprint for all the columns that an array of flags selects."""
+        selected = (f"if({flags}[{i}], {p}, NULL)" for i, p in enumerate(self._prints))
+        return F.expr(f"xxhash64({', '.join(selected)})")
