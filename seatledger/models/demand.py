@@ -7,28 +7,32 @@ from seatledger.functions.temporal import Moment, day_of, moment
 from seatledger.schemas import ROUTE
 
 
-def forecast_route_demand(bookings: DataFrame, first_day: Moment, weeks: int = 5) -> DataFrame:
+def forecast_route_demand(
+    bookings: DataFrame, first_day: Moment, weeks: int | None = None
+) -> DataFrame:
     """Forecast the seven days from ``first_day`` for every route that was booked before it.
 
-    Routes keep a weekly timetable, so a day is predicted from the same weekday of the last
-    ``weeks`` weeks, or of as many as the route has existed. Dropping the busiest and the quietest
-    of them keeps one rush from being forecast again. ``actual`` is shown for comparison and plays
-    no part in the forecast.
+    Routes keep a weekly timetable, so a day is predicted from the same weekday of all earlier
+    weeks in which the route was booked, or of the last ``weeks`` of them. Dropping the busiest and
+    the quietest keeps one rush from being forecast again. ``actual`` is shown for comparison and
+    plays no part in the forecast.
     """
     start = day_of(moment(first_day))
     daily = (
         bookings.select(*ROUTE, F.datediff(day_of(F.col("travel_date")), start).alias("day"))
         .where("day < 7")
-        .groupBy(*ROUTE, F.expr(f"greatest(day, {-7 * weeks - 1}) AS day"))
+        .groupBy(*ROUTE, "day")
         .count()
     )
+    weeks_back = F.expr("array_sort(collect_set(if(day < 0, int(ceil(-day / 7)), NULL)))")
     routes = daily.groupBy(*ROUTE).agg(
         F.expr("map_from_entries(collect_list(struct(day, count))) AS by_day"),
-        F.expr(f"int(least(ceil(-min(day) / 7), {weeks})) AS weeks"),
+        (F.slice(weeks_back, 1, weeks) if weeks else weeks_back).alias("weeks_back"),
     )
-    same_weekday = "transform(sequence(1, weeks), back -> coalesce(by_day[day - 7 * back], 0))"
+    same_weekday = "transform(weeks_back, back -> coalesce(by_day[day - 7 * back], 0))"
     return (
-        routes.where("weeks > 0")
+        routes.withColumn("weeks", F.size("weeks_back"))
+        .where("weeks > 0")
         .selectExpr("*", "explode(sequence(0, 6)) AS day")
         .selectExpr("*", f"array_sort({same_weekday}) AS past")
         .selectExpr("*", "if(weeks > 2, slice(past, 2, weeks - 2), past) AS typical")

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from seatledger.sources.scratch import materialize
 
-_WEIGHT_PER_GROUP = 10
+MAX_WEIGHT_PER_GROUP = 10
+
 _PENALTY = 1e-3
 _MAX_ITERATIONS = 25
 _TOLERANCE = 1e-4
 
 
 def fit_probability(
-    examples: DataFrame, outcome: str, features: Mapping[str, str], shared_fate: Sequence[str]
+    examples: DataFrame,
+    outcome: str,
+    features: Mapping[str, str],
+    shared_fate: Sequence[str],
+    max_weight_per_group: float = MAX_WEIGHT_PER_GROUP,
 ) -> Column:
     """Learn the chance of a boolean ``outcome`` and return it as an expression over the features.
 
@@ -24,14 +29,15 @@ def fit_probability(
     first, so with coarse features the iterations read a small table however large the input is.
 
     Examples that agree on the ``shared_fate`` columns, like the seats of one booking, are not
-    independent evidence. Their joint weight is bounded, or one vast group would be the model.
+    independent evidence, and one vast group would be the model. So examples with equal features
+    weigh at most ``max_weight_per_group`` for each group among them. Infinity lifts the bound.
     """
     groups = F.approx_count_distinct(F.xxhash64(*shared_fate), rsd=0.1)
     cells = materialize(
         examples.groupBy(
             *(F.expr(f"double({value})").alias(name) for name, value in features.items()),
             F.col(outcome).cast("double").alias("label"),
-        ).agg(F.least(F.count("*"), groups * _WEIGHT_PER_GROUP).alias("weight"))
+        ).agg(F.least(F.count("*"), groups * max_weight_per_group).alias("weight"))
     )
     total, positive = cells.selectExpr("sum(weight)", "sum(weight * label)").fillna(0).first()
     if positive in (0, total):

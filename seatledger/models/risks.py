@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seatledger.cabins import STANDARD_LAYOUT, Layout
 from seatledger.functions.temporal import Moment, moment, time_since_midnight
-from seatledger.models.logistic import fit_probability
+from seatledger.models.logistic import MAX_WEIGHT_PER_GROUP, fit_probability
 from seatledger.operators.allocation import BY_BOOKING_TIME, first_short_bookings
 from seatledger.operators.joins import lookup
 from seatledger.operators.reports import flag_no_shows
@@ -38,14 +38,23 @@ def _with_booking_hour(rows: DataFrame) -> DataFrame:
 
 
 def no_show_risk(
-    reservations: DataFrame, passenger: DataFrame, check_in: DataFrame, cutoff: Moment
+    reservations: DataFrame,
+    passenger: DataFrame,
+    check_in: DataFrame,
+    cutoff: Moment,
+    max_weight_per_booking: float = MAX_WEIGHT_PER_GROUP,
 ) -> DataFrame:
-    """The chance that each sold seat is never checked in, from its cabin and its booking."""
+    """The chance that each sold seat is never checked in, from its cabin and its booking.
+
+    The like seats of one booking count as at most ``max_weight_per_booking`` examples.
+    """
     parties = _with_booking_hour(passenger).select("passenger_id", "age", "npass", "booking_hour")
     seats = flag_no_shows(reservations, check_in).join(parties, "passenger_id", "left")
     is_past = F.col("travel_date") < moment(cutoff)
     seats = materialize(seats.drop("flight_id", "seat_num"))
-    risk = fit_probability(seats.where(is_past), "no_show", _NO_SHOW_FEATURES, ["passenger_id"])
+    risk = fit_probability(
+        seats.where(is_past), "no_show", _NO_SHOW_FEATURES, ["passenger_id"], max_weight_per_booking
+    )
     return seats.where(~is_past).select("res_id", "no_show", risk.alias("risk"))
 
 
@@ -78,12 +87,16 @@ def _with_usual_demand(flights: DataFrame) -> DataFrame:
 
 
 def unseated_risk(
-    bookings: DataFrame, cutoff: Moment, layout: Layout = STANDARD_LAYOUT
+    bookings: DataFrame,
+    cutoff: Moment,
+    layout: Layout = STANDARD_LAYOUT,
+    max_weight_per_flight: float = MAX_WEIGHT_PER_GROUP,
 ) -> DataFrame:
     """The chance that each booking gets fewer seats than it asks for.
 
     It follows from the party size, the time of booking, and how much demand past flights drew on
-    the same route, on the same weekday, and at the same time of day.
+    the same route, on the same weekday, and at the same time of day. The like bookings of one
+    flight count as at most ``max_weight_per_flight`` examples.
     """
     is_past = F.col("travel_date") < moment(cutoff)
     asking = materialize(bookings.where("npass > 0").select(*FLIGHT, *BY_BOOKING_TIME, "npass"))
@@ -105,8 +118,7 @@ def unseated_risk(
     )
 
     fits_aircraft = F.col("npass") <= layout.capacity
-    learned = fit_probability(
-        examples.where(is_past & fits_aircraft), "is_short", _UNSEATED_FEATURES, FLIGHT
-    )
+    past = examples.where(is_past & fits_aircraft)
+    learned = fit_probability(past, "is_short", _UNSEATED_FEATURES, FLIGHT, max_weight_per_flight)
     risk = F.when(fits_aircraft, learned).otherwise(1.0)
     return examples.where(~is_past).select("row_ord", "is_short", risk.alias("risk"))

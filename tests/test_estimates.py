@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatledger.models.demand import forecast_route_demand
+from seatledger.models.logistic import fit_probability
 from seatledger.models.risks import no_show_risk, unseated_risk
 from seatledger.queries import audits_sql, estimates, inputs, seating_sql
 from seatledger.queries.bookings_sql import WITH_BOOKINGS
@@ -88,6 +89,25 @@ def test_the_forecast_does_not_see_the_week_it_predicts(spark, awkward):
     assert_rows(forecast_route_demand(bookings, CUTOFF).drop("actual"), records(blind))
 
 
+def test_the_forecast_uses_all_history_unless_told_otherwise(spark):
+    bookings = spark.range(1, 13).selectExpr(
+        "'EWR' AS source",
+        "'LAX' AS dest",
+        f"TIMESTAMP_NTZ '{CUTOFF}' - make_dt_interval(int(7 * id)) AS travel_date",
+        "explode(sequence(1, if(id > 5, 6, 1)))",
+    )
+    for weeks, expected in ((None, 4.0), (5, 1.0)):
+        forecast = forecast_route_demand(bookings, CUTOFF, weeks).orderBy("travel_day").first()
+        assert forecast.forecast == expected
+
+
+def test_the_weight_of_one_group_is_bounded_by_a_parameter(spark):
+    examples = spark.range(100).selectExpr("true AS outcome", "1 AS party")
+    for bound, chance in ((8, 9 / 10), (float("inf"), 101 / 102)):
+        learned = fit_probability(examples, "outcome", {"one": "1"}, ["party"], bound)
+        assert examples.select(learned).first()[0] == pytest.approx(chance)
+
+
 def test_unseated_risk_ranks_held_out_bookings(spark, sample):
     outcomes = sample.sql(
         f"""SELECT row_ord, granted < npass AS is_short FROM ({seating_sql.SEATS_GRANTED})
