@@ -53,11 +53,13 @@ def _occupancy(demand: Sequence[str], size: Sequence[str]) -> list[str]:
     return taken
 
 
-def _queue_so_far(priority: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*FLIGHT).orderBy(*priority).rowsBetween(Window.unboundedPreceding, 0)
+def _queue_so_far(priority: Sequence[str], flight: Sequence[str] = FLIGHT) -> WindowSpec:
+    return Window.partitionBy(*flight).orderBy(*priority).rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _running_demand(bookings: DataFrame, layout: Layout, priority: Sequence[str]) -> DataFrame:
+def _running_demand(
+    bookings: DataFrame, layout: Layout, priority: Sequence[str], flight: Sequence[str]
+) -> DataFrame:
     """The bookings that may get a seat, with each cabin's demand up to and including them.
 
     Each takes at least one seat, so a flight is full after as many bookings as it has seats.
@@ -65,8 +67,8 @@ def _running_demand(bookings: DataFrame, layout: Layout, priority: Sequence[str]
     """
     wanted = F.array_position(constant_array(layout.names, "string"), wanted_class(layout)) - 1
     asking = bookings.where("npass > 0").withColumn("_wanted", wanted.cast("int")).drop("class")
-    so_far = _queue_so_far(priority)
-    return first_per_group(asking, FLIGHT, priority, layout.capacity, "turn").withColumns(
+    so_far = _queue_so_far(priority, flight)
+    return first_per_group(asking, flight, priority, layout.capacity, "turn").withColumns(
         {
             f"_demand_{c}": F.expr(f"sum(if(_wanted = {c}, npass, 0))").over(so_far)
             for c in range(len(layout.cabins))
@@ -79,6 +81,7 @@ def seat_blocks(
     layout: Layout = STANDARD_LAYOUT,
     priority: Sequence[str] = BY_BOOKING_TIME,
     vacancies: DataFrame | None = None,
+    flight: Sequence[str] = FLIGHT,
 ) -> DataFrame:
     """One row per booking and cabin in which it gets seats.
 
@@ -89,13 +92,14 @@ def seat_blocks(
 
     ``priority`` must order the bookings of a flight without ties. ``vacancies`` has one row for
     each flight that is not empty, with the free seat numbers of each cabin in ``vacant``.
+    ``flight`` names the columns that tell flights apart.
     """
     cabins = range(len(layout.cabins))
-    queue = _running_demand(bookings, layout, priority)
+    queue = _running_demand(bookings, layout, priority, flight)
     if vacancies is None:
         vacant = _seat_numbers(layout)
     else:
-        queue = queue.join(vacancies, list(FLIGHT), "left")
+        queue = queue.join(vacancies, list(flight), "left")
         vacant = F.coalesce("vacant", _seat_numbers(layout))
 
     size = [f"_size_{c}" for c in cabins]
@@ -145,9 +149,10 @@ def allocate_seats(
     layout: Layout = STANDARD_LAYOUT,
     priority: Sequence[str] = BY_BOOKING_TIME,
     vacancies: DataFrame | None = None,
+    flight: Sequence[str] = FLIGHT,
 ) -> DataFrame:
     """One row per seat granted; see ``seat_blocks`` for the arguments."""
-    return seats_of(seat_blocks(bookings, layout, priority, vacancies))
+    return seats_of(seat_blocks(bookings, layout, priority, vacancies, flight))
 
 
 def seats_granted(

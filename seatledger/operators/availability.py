@@ -4,6 +4,7 @@ Reservations are always counted before they meet their flight, so a flight with
 them reaches a join as a handful of rows.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -144,7 +145,10 @@ def seat_inventory(
 
 
 def stored_vacancies(
-    flights: DataFrame, reservations: DataFrame, layout: Layout = STANDARD_LAYOUT
+    flights: DataFrame,
+    reservations: DataFrame,
+    layout: Layout = STANDARD_LAYOUT,
+    flight: Sequence[str] = FLIGHT,
 ) -> DataFrame:
     """The free seat numbers per cabin of each flight that has sold seats, for ``seat_blocks``.
 
@@ -158,9 +162,9 @@ def stored_vacancies(
     return (
         _sales_per_seat(reservations, layout)
         .join(flights.withColumnRenamed("destination", "dest"), "flight_id")
-        .groupBy(*FLIGHT)
+        .groupBy(*flight)
         .agg(F.collect_set("seat_no").alias("taken"))
-        .selectExpr(*FLIGHT, f"array({vacant}) AS vacant")
+        .selectExpr(*flight, f"array({vacant}) AS vacant")
     )
 
 

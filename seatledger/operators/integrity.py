@@ -86,12 +86,13 @@ def allocation_audit(
     """The bookings whose stored seats are not those that the allocation rule gives them.
 
     Passenger ids follow the order of priority, so seating the stored bookings again by id shows
-    where the tables have been edited since they were loaded.
+    where the tables have been edited since they were loaded. A seat matches only under the
+    booking's own ``flight_id``.
     """
-    seat = ["passenger_id", "seat_num"]
+    held = reservations.select(*SOLD_SEAT).dropna(subset=["passenger_id", "seat_num"])
     due = allocate_seats(passenger.dropna(subset=list(FLIGHT)), layout, ["passenger_id"])
     return (
-        compare_rows(due, reservations.select(seat).dropna(), by=["passenger_id"])
+        compare_rows(due, held, by=["passenger_id"])
         .where("NOT lossless")
         .selectExpr(
             "passenger_id",
@@ -102,31 +103,43 @@ def allocation_audit(
     )
 
 
+def settle_seats(claims: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Add to reservations whether each ``keeps`` its seat, and else its ``new_seat_num``.
+
+    The lowest ``res_id`` keeps a real seat of a ``flight_id``. The others are seated by the usual
+    rule, in the order of their ids, and get null once the flight is full.
+    """
+    real = claims.where(is_seat_label(layout))
+    keepers = real.groupBy("flight_id", "seat_num").agg(F.min("res_id").alias("res_id"))
+    asking = claims.selectExpr("res_id", "flight_id", "class", "1 AS npass")
+    displaced = materialize(asking.join(keepers, "res_id", "left_anti"))
+    flight = ["flight_id"]
+    vacancies = stored_vacancies(displaced.select(flight).distinct(), real, layout, flight)
+    moves = allocate_seats(displaced, layout, ["res_id"], vacancies, flight)
+    fates = displaced.selectExpr("res_id", "false AS keeps").join(
+        moves.selectExpr("res_id", "seat_num AS new_seat_num"), "res_id", "left"
+    )
+    return claims.join(fates, "res_id", "left").withColumn("keeps", F.isnull("keeps"))
+
+
 def reseat_conflicts(
     flights: DataFrame, reservations: DataFrame, layout: Layout = STANDARD_LAYOUT
 ) -> DataFrame:
     """A free seat for each reservation whose seat was sold before or does not exist.
 
-    The lowest ``res_id`` keeps a seat. The others are seated by the usual rule, in the order of
-    their ids, and ``new_seat_num`` is null once the flight is full.
+    The ids of a flight that was entered twice share one aircraft. Any other id has its own, also
+    if ``flights`` lacks it. Without any id, a reservation gets no new seat.
     """
-    known_flights = flights.withColumnRenamed("destination", "dest").dropna()
-    sold = reservations.drop("travel_date").where("seat_num IS NOT NULL")
-    sold = sold.join(known_flights, "flight_id").withColumn("is_seat", is_seat_label(layout))
-    seats = sold.where("is_seat").groupBy(*FLIGHT, "seat_num")
-    keepers = seats.agg(F.min("res_id").alias("res_id"))
-    displaced = materialize(sold.join(keepers, "res_id", "left_anti"))
-    moves = allocate_seats(
-        displaced.selectExpr("res_id", *FLIGHT, "class", "1 AS npass"),
-        layout,
-        ["res_id"],
-        stored_vacancies(flights, reservations, layout),
-    ).selectExpr("res_id", "seat_num AS new_seat_num")
-    return displaced.join(moves, "res_id", "left").selectExpr(
+    sold = reservations.where("seat_num IS NOT NULL").withColumn("own_id", F.col("flight_id"))
+    merged = duplicate_flights(flights).select("flight_id", "kept_flight_id")
+    on_board = lookup(sold.where("flight_id IS NOT NULL"), merged, ["flight_id"])
+    on_board = on_board.withColumn("flight_id", F.coalesce("kept_flight_id", "flight_id"))
+    astray = sold.where(F.isnull("flight_id") & ~is_seat_label(layout))
+    return union_all([settle_seats(on_board, layout).where("NOT keeps"), astray]).select(
         "res_id",
-        "flight_id",
+        F.col("own_id").alias("flight_id"),
         "seat_num",
-        "if(is_seat, 'sold_before', 'no_such_seat') AS reason",
+        F.when(is_seat_label(layout), "sold_before").otherwise("no_such_seat").alias("reason"),
         "new_seat_num",
     )
 

@@ -7,11 +7,12 @@ from datetime import datetime
 import pytest
 
 from seatledger import STANDARD_LAYOUT, Cabin, Layout
+from seatledger.operators import integrity
 from seatledger.operators.allocation import allocate_seats, seat_blocks
 from seatledger.operators.cleaning import clean_bookings
 from seatledger.plans.late_requests import StoredAllocation
 from seatledger.queries import audits, bookings, bookings_sql, inputs, seating
-from seatledger.schemas import FLIGHT
+from seatledger.schemas import FLIGHT, FLIGHTS, PASSENGER, RESERVATIONS
 from seatledger.sources.dataset import read_table
 from seatledger.sources.spreadsheets import parse_workbooks
 from seatledger.sources.workbooks import workbook_requests
@@ -103,9 +104,9 @@ def test_the_audit_lists_bookings_that_hold_other_seats_than_the_rule_gives(spar
     )
     due, held = defaultdict(set), defaultdict(set)
     for request, seats in zip(queue, brute_force.allocate(queue)):
-        due[request["passenger_id"]] = {label for _, label in seats}
+        due[request["passenger_id"]] = {(request["flight_id"], label) for _, label in seats}
     for seat in dataset.sql("FROM reservations WHERE passenger_id || seat_num IS NOT NULL"):
-        held[seat["passenger_id"]].add(seat["seat_num"])
+        held[seat["passenger_id"]].add((seat["flight_id"], seat["seat_num"]))
     expected = [
         {
             "passenger_id": number,
@@ -123,14 +124,17 @@ def test_conflicting_reservations_move_to_free_seats(spark, dataset):
     labels = {label for cabin in STANDARD_LAYOUT.cabins for label in cabin.labels}
     taken, displaced = set(), []
     for seat in dataset.sql(
-        """SELECT res_id, class, seat_num, f.*, destination AS dest, 1 AS npass
-        FROM reservations JOIN flights f USING (flight_id)
-        WHERE seat_num || source || destination || f.travel_date IS NOT NULL ORDER BY res_id"""
+        """SELECT res_id, class, seat_num, flight_id, source, destination AS dest, f.travel_date,
+            (flight_id IS NOT NULL)::INT AS npass
+        FROM reservations LEFT JOIN flights f USING (flight_id)
+        WHERE seat_num IS NOT NULL ORDER BY res_id"""
     ):
+        if None in brute_force.values_of(seat, FLIGHT):
+            seat |= {"source": seat["flight_id"], "dest": None, "travel_date": None}
         place = (brute_force.values_of(seat, FLIGHT), seat["seat_num"])
         if seat["seat_num"] not in labels:
             displaced.append(seat | {"reason": "no_such_seat"})
-        elif place in taken:
+        elif place in taken and seat["flight_id"] is not None:
             displaced.append(seat | {"reason": "sold_before"})
         taken.add(place)
     for seat, moves in zip(displaced, brute_force.allocate(displaced, taken=taken)):
@@ -138,6 +142,37 @@ def test_conflicting_reservations_move_to_free_seats(spark, dataset):
     assert_rows(audits.reseat_conflicts(spark, dataset.folder), displaced)
 
 
+def sold(spark, *seats):
+    """Economy reservations for pairs of flight and label, each of the booking with its own id."""
+    rows = [(n, flight, n, "economy", None, label) for n, (flight, label) in enumerate(seats)]
+    return spark.createDataFrame(rows, RESERVATIONS.schema)
+
+
+def test_the_right_label_on_the_wrong_flight_is_no_match(spark):
+    flight = {"source": "EWR", "dest": "LAX", "travel_date": datetime(2100, 1, 2)}
+    booked = [flight | {"passenger_id": n, "npass": 1, "flight_id": "F1"} for n in range(3)]
+    passenger = spark.createDataFrame(booked, PASSENGER.schema)
+    reservations = sold(spark, ("F1", "E1"), ("F2", "E2"), (None, "E3"))
+    audit = integrity.allocation_audit(passenger, reservations)
+    assert sorted(audit.collect()) == [(1, 1, 1, 0), (2, 1, 1, 0)]
+
+
+def test_conflicts_on_unknown_incomplete_and_twice_entered_flights(spark):
+    day = datetime(2100, 1, 2)
+    listed = [("F1", "A", "B", day), ("F2", "A", "B", day)]
+    listed += [("F3", "A", None, day), ("F4", "A", None, day)]
+    seats = [(flight, "E1") for flight in ("F1", "F2", "F3", "F3", "F4", "F9", "F9", None, None)]
+    conflicts = integrity.reseat_conflicts(
+        spark.createDataFrame(listed, FLIGHTS.schema), sold(spark, *seats, (None, "E0"))
+    )
+    assert sorted(conflicts.collect()) == [
+        (1, "F2", "E1", "sold_before", "E2"),
+        (3, "F3", "E1", "sold_before", "E2"),
+        (6, "F9", "E1", "sold_before", "E2"),
+        (9, None, "E0", "no_such_seat", None),
+    ]
+
+
 def queue_of_both_deliveries(dataset):
     first = brute_force.clean(dataset.rows("booking_requests"))
     late = brute_force.clean(brute_force.workbook_requests(dataset.rows("pnr_workbooks")))
