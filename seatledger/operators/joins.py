@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.text import quoted
 
+_BYTES_PER_ROW = 64
+_SAMPLED_PER_TASK = 200
+_MAX_HOT_KEYS = 10_000
+
 
 def lookup(
     rows: DataFrame,
@@ -41,11 +45,32 @@ def unmatched(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*key).distinct(), key, "left_anti")
 
 
-def fan_out(parents: DataFrame, children: DataFrame, key: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """The keys with more rows than suit one task, judged on a sample, and the tasks each needs."""
+    spark = rows.sparkSession
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    task_bytes = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    rows_per_task = max(utilities.byteStringAsBytes(task_bytes) // _BYTES_PER_ROW, 1)
+    one_in = max(rows_per_task // _SAMPLED_PER_TASK, 1)
+    sample = rows.where(F.pmod(F.xxhash64(row_id), F.lit(one_in)) == 0).dropna(subset=list(key))
+    needs = sample.groupBy(*key).agg(F.ceil(F.count("*") * one_in / rows_per_task).alias("_salts"))
+    return needs.where("_salts > 1").orderBy(F.desc("_salts"), *key).limit(_MAX_HOT_KEYS)
+
+
+def fan_out(
+    parents: DataFrame, children: DataFrame, key: Sequence[str], child_id: str
+) -> DataFrame:
     """A left join for the case that one parent has a vast number of children.
 
-    Adaptive execution cannot split a hot key on the right of an outer join. It can in an inner
-    join, so the childless parents are found separately.
+    Adaptive execution cannot split a hot key on the right of an outer join. So the children of the
+    hottest keys are salted by ``child_id``, which is never null, and their parents are copied to
+    every salt. Each side is shuffled once, and which keys count as hot never changes the result.
     """
-    pairs = parents.join(children, list(key))
-    return pairs.unionByName(unmatched(parents, children, key), allowMissingColumns=True)
+    hot = F.broadcast(_hot_keys(children, key, child_id))
+    salts = F.coalesce("_salts", F.lit(1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    own_salt = F.pmod(F.hash(child_id), salts)
+    copied = parents.join(hot, list(key), "left").withColumn("_salt", every_salt)
+    salted = children.join(hot, list(key), "left").withColumn("_salt", own_salt).drop("_salts")
+    pairs = copied.join(salted, [*key, "_salt"], "left")
+    return pairs.where(F.isnull("_salts") | F.isnotnull(child_id)).drop("_salt", "_salts")

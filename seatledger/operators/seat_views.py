@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from seatledger.operators.frames import union_all
-from seatledger.operators.joins import fan_out, unmatched
+from seatledger.operators.joins import fan_out
 from seatledger.schemas import FLIGHTS, WIDE
 
 _BOOKING = ["passenger_id", "flight_id", "travel_date"]
@@ -13,21 +12,16 @@ def booking_seats(passenger: DataFrame, reservations: DataFrame) -> DataFrame:
     """Each booking with the seats it holds; a booking without any appears once."""
     bookings = passenger.selectExpr(*_BOOKING, "npass", "class AS requested_class")
     seats = reservations.selectExpr(*_BOOKING, "res_id", "class AS assigned_class", "seat_num")
-    return fan_out(bookings, seats, _BOOKING)
+    return fan_out(bookings, seats, _BOOKING, "res_id")
 
 
 def wide_seats(passenger: DataFrame, reservations: DataFrame, check_in: DataFrame) -> DataFrame:
-    """The sixteen-column wide table, whose ``class`` is the one recorded at check-in.
-
-    Seats meet their check-ins first, so names and addresses are shuffled once, per booking.
-    """
-    bookings = passenger.drop("class")
-    seats = fan_out(reservations.drop("class"), check_in, [*_BOOKING, "seat_num"])
-    unseated = unmatched(bookings, reservations, _BOOKING)
-    return union_all([bookings.join(seats, _BOOKING), unseated]).select(WIDE.columns)
+    """The sixteen-column wide table, whose ``class`` is the one recorded at check-in."""
+    seats = fan_out(passenger.drop("class"), reservations.drop("class"), _BOOKING, "res_id")
+    return fan_out(seats, check_in, [*_BOOKING, "seat_num"], "check_in_id").select(WIDE.columns)
 
 
 def flight_seats(flights: DataFrame, reservations: DataFrame) -> DataFrame:
     """Each flight with the seats sold on it; a flight that sold none appears once."""
-    sold = fan_out(flights, reservations.drop("travel_date"), ["flight_id"])
+    sold = fan_out(flights, reservations.drop("travel_date"), ["flight_id"], "res_id")
     return sold.select(*FLIGHTS.columns, "res_id", "passenger_id", "class", "seat_num")

@@ -41,21 +41,24 @@ def run_report_suite(
     start: Moment,
     end: Moment,
     layout: Layout = STANDARD_LAYOUT,
+    due: DataFrame | None = None,
 ) -> dict[str, StoredTable]:
     """Publish each report, and a preview of the bookings, in its own folder under ``output``.
 
     The schedule runs from the moment ``start`` to the moment ``end``. The ranking of routes
-    covers their whole days.
+    covers their whole days. ``due`` may give the bookings of just those days, where they are
+    cheaper to read than all, as with ``Namespace.read_days``.
     """
     for name in INPUTS:
         if name not in tables:
             raise SchemaError(f"there is no table {name}")
         check_schema(name, tables[name])
     passenger, flights, reservations = (tables[name] for name in INPUTS)
+    due = passenger if due is None else due
     results = {
         PREVIEW: preview(passenger, order=PASSENGER.key),
-        "flight_schedule": reports.flight_schedule(passenger, source, dest, start, end),
-        "top_routes": reports.top_routes(passenger, start, end),
+        "flight_schedule": reports.flight_schedule(due, source, dest, start, end),
+        "top_routes": reports.top_routes(due, start, end),
         "seat_availability": availability.seat_availability(
             flights, reservations, source, dest, layout=layout
         ),

@@ -3,8 +3,10 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatledger.functions.literals import string_literal
+from seatledger.functions.temporal import Moment, day_of, moment
 from seatledger.functions.text import quoted
 from seatledger.schemas import TableDefinition
 from seatledger.sources.filesystem import Location
@@ -12,6 +14,24 @@ from seatledger.sources.tables import StoredTable
 
 _DEFINITION = "_definition.json"
 _DROPPED = "dropped"
+_DAY = "_travel_day"
+
+
+class _TableByDay(StoredTable):
+    """A table whose files, if it has a ``travel_date``, each hold few days in order.
+
+    Spark cannot skip data by a timestamp without zone, so the day is stored beside it, unseen by
+    readers. Adaptive execution shares a busy day among several files.
+    """
+
+    def read_parts(self, *folders: str) -> DataFrame:
+        return super().read_parts(*folders).drop(_DAY)
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        if ("travel_date", "timestamp_ntz") in df.dtypes:
+            dated = df.withColumn(_DAY, day_of(F.col("travel_date")))
+            df = dated.hint("rebalance", _DAY).sortWithinPartitions(_DAY)
+        super()._write(df, folder)
 
 
 class Namespace:
@@ -28,7 +48,7 @@ class Namespace:
         self.location = location
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/{name}")
+        return _TableByDay(self.spark, f"{self.location}/{name}")
 
     def refusals(self, name: str) -> StoredTable:
         """The quarantine for rows that the last load of a table refused."""
@@ -48,6 +68,14 @@ class Namespace:
         schema = self.definition(name).schema
         return StoredTable(self.spark, self.table(name).path, schema).read()
 
+    def read_days(self, name: str, first: Moment, last: Moment) -> DataFrame:
+        """The rows that travel from the day of ``first`` to that of ``last``, skipping the rest."""
+        schema = self.definition(name).schema.add(_DAY, "date")
+        rows = StoredTable(self.spark, self.table(name).path, schema).read()
+        days = day_of(moment(first)), day_of(moment(last))
+        may_be_due = F.isnull(_DAY) | F.col(_DAY).between(*days)
+        return rows.where(may_be_due & day_of(F.col("travel_date")).between(*days)).drop(_DAY)
+
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.table_names()}
 
