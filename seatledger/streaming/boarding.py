@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.cabins import STANDARD_LAYOUT, Layout
+from seatledger.concurrency import run_together
 from seatledger.functions.temporal import (
     SECONDS_PER_DAY,
     seconds_between,
@@ -14,7 +15,8 @@ from seatledger.operators.availability import seats_sold
 from seatledger.operators.frames import union_all
 from seatledger.schemas import FLIGHTS, SOLD_SEAT
 from seatledger.sources.tables import MergedTable, StoredTable
-from seatledger.streaming.jobs import StreamJob
+from seatledger.streaming.day_log import DayLog
+from seatledger.streaming.jobs import StreamJob, batch_number
 
 
 def track_seat_availability(
@@ -81,28 +83,36 @@ def _boarding_pairs(seats: DataFrame, scans: DataFrame) -> DataFrame:
     )
 
 
+def _partner_shelves(shelf: str) -> list[str]:
+    """A seat is scanned on its own day or on the day before."""
+    side, _, day = shelf.partition("_")
+    other, step = ("scans", -1) if side == "seats" else ("seats", 1)
+    return [f"{other}_{day}", f"{other}_{int(day) + step}"]
+
+
 def match_check_ins(reservations: DataFrame, check_ins: DataFrame, output: str) -> StreamJob:
     """Append each pair of a seat and a check-in for it in the day before travel.
 
     Either side may come first, by any margin, so no watermark could ever trim the state of a
-    stream-stream join. The arrivals go to a stored table instead, where a hot key can be split
-    too, and each batch reads only those within a day of its own dates.
+    stream-stream join. The arrivals are stored by side and day instead, where a hot key can be
+    split too. A batch reads only the days of the other side that its own rows can match.
     """
-    arrivals = StoredTable(reservations.sparkSession, f"{output}/arrivals")
-    matches = StoredTable(reservations.sparkSession, f"{output}/matches")
-
-    def write(batch: DataFrame, tag: str) -> None:
-        part = arrivals.append(batch, tag)
-        new, old_parts = arrivals.read_parts(part), arrivals.parts()[:-1]
-        if not old_parts:
-            matches.append(_boarding_pairs(new, new), tag)
-            return
-        first, last = new.selectExpr(
-            "string(min(at) - INTERVAL 1 DAY)", "string(max(at) + INTERVAL 1 DAY)"
-        ).first()
-        old = arrivals.read_parts(*old_parts).where(F.col("at").between(first, last))
-        matches.append(_boarding_pairs(new, new.union(old)).union(_boarding_pairs(old, new)), tag)
-
     seats = reservations.selectExpr("res_id", *SOLD_SEAT, "travel_date AS at").dropna()
     scans = check_ins.selectExpr("check_in_id", *SOLD_SEAT, "check_in_date AS at").dropna()
-    return StreamJob(union_all([seats, scans]), output, matches, write)
+    shelf = "concat(if(res_id IS NULL, 'scans_', 'seats_'), unix_date(date(at))) AS shelf"
+    stream = union_all([seats, scans]).selectExpr("*", shelf)
+    arrivals = DayLog(stream.sparkSession, f"{output}/arrivals", stream.schema)
+    matches = StoredTable(stream.sparkSession, f"{output}/matches")
+
+    def write(new: DataFrame, tag: str) -> None:
+        shelves = [row.shelf for row in new.select("shelf").distinct().collect()]
+        partners = {partner for shelf in shelves for partner in _partner_shelves(shelf)}
+        old = arrivals.read(partners, batch_number(tag))
+        pairs = _boarding_pairs(new, new.union(old)).union(_boarding_pairs(old, new))
+        run_together(
+            new.sparkSession,
+            lambda: arrivals.add(new, shelves, batch_number(tag)),
+            lambda: matches.append(pairs, tag),
+        )
+
+    return StreamJob(stream, output, matches, write)

@@ -10,6 +10,7 @@ from seatledger.schemas import PASSENGER, RESERVATIONS, WIDE_RELATION
 from seatledger.sources.dataset import read_table
 from seatledger.sources.tables import StoredTable
 from seatledger.streaming import boarding, intake, upserts
+from seatledger.streaming.day_log import DayLog
 from seatledger.streaming.replay import TableReplay, WorkbookReplay
 from tests import brute_force
 from tests.helpers import assert_rows
@@ -119,6 +120,21 @@ def test_check_in_matches(awkward, shuffled, run_with_a_crash, tmp_path):
     assert_rows(run_with_a_crash(job, sales, scans), awkward.sql(streams_sql.CHECK_IN_MATCHES))
 
 
+def test_a_late_batch_reads_only_its_days_which_stay_compact(spark, tmp_path):
+    def rows(batch, *shelves):
+        return spark.sql(f"SELECT {batch} AS batch, explode(array{shelves}) AS shelf")
+
+    log = DayLog(spark, str(tmp_path), rows(0, "a", "b").schema.toNullable(), max_parts=2)
+    for batch in (0, 1, 1, 2, 2, 3):
+        log.add(rows(batch, "busy", f"day_{batch}"), ["busy", f"day_{batch}"], batch)
+    late = log.read(["day_0", "day_3", "day_9"], batch=4)
+    assert sorted(late.collect()) == [(0, "day_0"), (3, "day_3")] and len(late.inputFiles()) == 2
+    busy = log.read(["busy"], batch=4)
+    assert sorted(row.batch for row in busy.collect()) == [0, 1, 2, 3]
+    assert len(busy.inputFiles()) == 2
+    assert sorted(row.batch for row in log.read(["busy"], batch=2).collect()) == [0, 1]
+
+
 def test_a_late_insert_does_not_undo_a_delete(awkward, table, shuffled, run_with_a_crash, tmp_path):
     log = shuffled("reservation_changes")
     job = upserts.apply_changes(table("reservations"), log.stream, RESERVATIONS.key, str(tmp_path))
