@@ -4,12 +4,12 @@ A change log has a ``change_id`` that gives the order of issue, a ``verb``, and
 the table. Rows with the same ``change_id`` are repeated deliveries of one statement.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.functions.text import ascii_upper
+from seatledger.functions.text import ascii_upper, quoted
 from seatledger.operators.joins import lookup
 from seatledger.operators.ordering import SLICE, cut_into_slices, over_earlier_rows, running_max
 from seatledger.operators.profiling import has_null
@@ -64,6 +64,20 @@ def delete_rows(table: DataFrame, condition: Column) -> DataFrame:
     return table.where(~condition.eqNullSafe(True))
 
 
+def update_rows(
+    table: DataFrame, condition: Column, assignments: Mapping[str, Column]
+) -> DataFrame:
+    """Assign new values where the condition is true. Both see only the old values of a row."""
+    if unknown := assignments.keys() - set(table.columns):
+        raise ValueError(f"there is no column {', '.join(sorted(unknown))}")
+
+    def assigned(name: str) -> Column:
+        new = assignments[name].cast(table.schema[name].dataType)
+        return F.when(condition, new).otherwise(F.col(quoted(name)))
+
+    return table.withColumns({name: assigned(name) for name in assignments})
+
+
 def judge_inserts(table: DataFrame, inserts: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each insert once, with the ``reason`` to refuse it: its key is null or already taken.
 
@@ -106,3 +120,29 @@ def statement_outcomes(table: DataFrame, log: DataFrame, key: Sequence[str]) ->
 def apply_outcomes(table: DataFrame, outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after the statements that ``statement_outcomes`` found to succeed."""
     return upsert(table, outcomes.where(F.col("outcome").isin(INSERTED, DELETED)), key)
+
+
+def row_history(table: DataFrame, outcomes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every version of every row, with the statements and times that opened and closed it.
+
+    The accepted statements on a key alternate between insert and delete. So each belongs to the
+    version whose number is one more than the deletes before it, and a stored row is version 1.
+    """
+    accepted = outcomes.where(F.col("outcome").isin(INSERTED, DELETED))
+    closes = F.col("outcome") == DELETED
+    numbered = over_earlier_rows(
+        cut_into_slices(accepted, [*key, "change_id"]),
+        groups=key,
+        section=SLICE,
+        order=["change_id"],
+        closed=running_sum(closes.cast("int")),
+    ).withColumn("version_no", F.expr("int(closed + 1)"))
+    opened = numbered.where(~closes).selectExpr(
+        *table.columns, "version_no", "change_id AS opened_by", "issued_at AS valid_from"
+    )
+    closed = numbered.where(closes).selectExpr(
+        *key, "version_no", "change_id AS closed_by", "issued_at AS valid_to"
+    )
+    versions = opened.unionByName(table.withColumn("version_no", F.lit(1)), True)
+    history = versions.join(closed, [*key, "version_no"], "left")
+    return history.select(*opened.columns, "closed_by", "valid_to")

@@ -1,5 +1,6 @@
 """A user's SELECT statement over a set of named tables."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -7,20 +8,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.functions.text import quoted
 
+COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_QUOTED = r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_UP_TO_SEMICOLON = re.compile(rf"(?s)(?:{COMMENT}|{_QUOTED}|[^;])*+")
+
 
 class StatementError(ValueError):
     """A statement was refused. No table was changed."""
 
 
+def statement_kind(spark: SparkSession, statement: str) -> str:
+    """Have Spark parse a statement on its own, without running it, and name its top operator."""
+    try:
+        return spark._jsparkSession.sessionState().sqlParser().parsePlan(statement).nodeName()
+    except AnalysisException as error:
+        raise StatementError(error.getMessage() or str(error)) from error
+
+
+def without_terminator(statement: str) -> str:
+    """A statement without the semicolons that end it, and without any comments after them."""
+    return _UP_TO_SEMICOLON.match(statement)[0]
+
+
 def run_select(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
     """Plan a query in which each of ``tables`` goes by its name.
 
-    The names are common table expressions around the statement. They hide no view of the session
-    afterwards, and only a query fits inside, so no statement can change a table this way.
+    The statement must parse on its own. The names are then common table expressions around it.
+    They hide no view of the session afterwards, and only a query fits inside, so no statement can
+    change a table this way.
     """
+    statement_kind(spark, statement)
     frames = {f"table_{i}": rows for i, rows in enumerate(tables.values())}
     named = ", ".join(f"{quoted(name)} AS (TABLE {{{slot}}})" for name, slot in zip(tables, frames))
-    query = statement.rstrip("; \t\r\n")
+    query = without_terminator(statement)
     if tables:
         query = query.replace("{", "{{").replace("}", "}}")
     try:

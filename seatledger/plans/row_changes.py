@@ -1,13 +1,15 @@
 """Jobs that change the rows of a stored table. Each leaves the old or the new table whole."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from seatledger.concurrency import run_together
 from seatledger.operators import changes
+from seatledger.operators.profiling import PrimaryKeyError, require_primary_key
 from seatledger.sources.scratch import materialize
 from seatledger.sources.tables import StoredTable
 
@@ -35,6 +37,37 @@ def delete_rows(table: StoredTable, condition: Column) -> int:
     return deleted
 
 
+class Update(NamedTuple):
+    condition: Column
+    assignments: Mapping[str, Column]
+
+
+def update_rows(table: StoredTable, update: Update, key: Sequence[str]) -> int:
+    """Apply an update and return the rows it met, or raise if it would break the primary key."""
+    stored = table.read()
+    if update.assignments.keys() & set(key):
+        require_primary_key(changes.update_rows(stored, *update), key, table.path)
+    seen = Observation()
+    counted = stored.observe(seen, F.count_if(update.condition).alias("updated"))
+    table.replace(changes.update_rows(counted, *update))
+    log.info("%s: %d rows updated", table.path, seen.get["updated"])
+    return seen.get["updated"]
+
+
+def apply_updates(
+    table: StoredTable, updates: Iterable[Update], key: Sequence[str]
+) -> list[int | PrimaryKeyError]:
+    """Apply updates in order. For each, return its number of rows or why it was refused."""
+    results = []
+    for update in updates:
+        try:
+            results.append(update_rows(table, update, key))
+        except PrimaryKeyError as refusal:
+            log.warning("update refused: %s", refusal)
+            results.append(refusal)
+    return results
+
+
 def upsert_changes(
     table: StoredTable, change_log: DataFrame, key: Sequence[str], quarantine: StoredTable
 ) -> None:

@@ -1,7 +1,7 @@
 """SELECT, INSERT and DELETE statements on stored tables, under their primary keys.
 
-Spark SQL enforces no keys and cannot delete from Parquet. So only the verb and the target of a
-change are picked out here. Its values or its condition go to Spark SQL as a query.
+Spark SQL enforces no keys and cannot delete from Parquet. So once Spark has parsed a change as
+written, only its target is picked out here. Its values or its condition go to Spark as a query.
 """
 
 import logging
@@ -16,19 +16,28 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.profiling import PrimaryKeyError, require_primary_key
-from seatledger.operators.sql import StatementError, run_select
+from seatledger.operators.sql import (
+    COMMENT,
+    StatementError,
+    run_select,
+    statement_kind,
+    without_terminator,
+)
 from seatledger.plans.bulk_load import overlong_column
 from seatledger.sources.namespace import Namespace
 from seatledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_GAP = rf"(?>\s|{COMMENT})*+"
+_TABLE = r"`?(?P<table>\w++)`?"
 _INSERT = re.compile(
-    r"(?is)\s*INSERT\s+INTO\s+`?(?P<table>\w+)`?\s*"
-    r"(?:\((?!\s*SELECT\b)(?P<columns>[^()]*)\))?(?P<query>.*)"
+    rf"(?is){_GAP}INSERT{_GAP}INTO{_GAP}(?:TABLE\b{_GAP})?{_TABLE}{_GAP}"
+    rf"(?:\((?!{_GAP}(?:SELECT|VALUES|WITH|TABLE|FROM)\b)(?P<columns>[^()]*)\))?(?P<query>.*)"
 )
 _DELETE = re.compile(
-    r"(?is)\s*DELETE\s+FROM\s+`?(?P<table>\w+)`?(?:\s+WHERE\b(?P<condition>.+?))?[\s;]*"
+    rf"(?is){_GAP}DELETE{_GAP}FROM{_GAP}{_TABLE}{_GAP}(?:AS\b{_GAP})?"
+    rf"(?P<alias>(?!WHERE\b)\w++|`[^`]*`|){_GAP}(?:WHERE\b(?P<condition>.+))?"
 )
 
 
@@ -73,9 +82,11 @@ class StatementSession:
 
     def execute(self, statement: str) -> Outcome:
         try:
-            if insert := _INSERT.fullmatch(statement):
+            kind = statement_kind(self.namespace.spark, statement)
+            text = without_terminator(statement)
+            if kind == "InsertIntoStatement" and (insert := _INSERT.fullmatch(text)):
                 return Outcome(statement, affected=self._insert(**insert.groupdict()))
-            if delete := _DELETE.fullmatch(statement):
+            if kind == "DeleteFromTable" and (delete := _DELETE.fullmatch(text)):
                 return Outcome(statement, affected=self._delete(**delete.groupdict()))
             return Outcome(statement, rows=self._select(statement))
         except (StatementError, PrimaryKeyError, PySparkException, Py4JJavaError) as error:
@@ -93,7 +104,7 @@ class StatementSession:
         name = _resolve(table, self.definitions, "table")
         definition = self.definitions[name]
         titled = {self.titles.get(column, column): column for column in definition.columns}
-        listed = columns.split(",") if columns else titled
+        listed = re.sub(f"(?s){COMMENT}", "", columns).split(",") if columns else titled
         targets = [titled[_resolve(title, titled, "column")] for title in listed]
         values = self._select(query)
         if not len(values.columns) == len(targets) == len(set(targets)):
@@ -114,10 +125,10 @@ class StatementSession:
         self.namespace.register(name)
         return count
 
-    def _delete(self, table: str, condition: str | None) -> int:
+    def _delete(self, table: str, alias: str, condition: str | None) -> int:
         name = _resolve(table, self.definitions, "table")
-        stays = f"CASE WHEN {condition or 'true'}\n THEN false ELSE true END"
-        kept = f"SELECT * FROM {quoted(name)} WHERE {stays}"
+        stays = f"CASE WHEN ({condition or 'true'}\n) THEN false ELSE true END"
+        kept = f"SELECT * FROM {quoted(name)} {alias} WHERE {stays}"
         before = self.namespace.read(name)
         staged = self.namespace.table(name).stage(self._select(kept).toDF(*before.columns))
         self.namespace.publish(name, staged, self.definitions[name])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.temporal import moment
-from seatledger.operators.changes import INSERT, has_verb
+from seatledger.operators.changes import INSERT, has_verb, row_history, statement_outcomes
 from seatledger.operators.frames import union_all
 from seatledger.operators.ordering import top_k
 from seatledger.operators.sql import run_select
@@ -14,6 +14,7 @@ from seatledger.plans.statements import StatementSession
 from seatledger.queries import inputs
 from seatledger.schemas import RESERVATIONS
 from seatledger.sources.dataset import read_table, read_tables
+from seatledger.sources.scratch import materialize
 from seatledger.sources.tables import StoredTable
 
 ROUTE_SUMMARY = """
@@ -96,6 +97,20 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reservations after three updates, of which one would repeat the key and is refused."""
+    table = _copy_of_reservations(spark, data_dir)
+    early, cabin = F.col("travel_date") < moment(inputs.START), F.col("class")
+    postponed = {"travel_date": F.expr("travel_date + INTERVAL 24 HOURS"), "seat_num": F.lit(None)}
+    updates = [
+        row_changes.Update((cabin == "economy") & early, postponed),
+        row_changes.Update(cabin == "first", {"res_id": F.lit(0), "seat_num": F.lit("EX")}),
+        row_changes.Update(F.isnull("seat_num") & ~early, {"class": F.lit("business")}),
+    ]
+    row_changes.apply_updates(table, updates, RESERVATIONS.key)
+    return table.read()
+
+
 def upsert_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reservations after merging the change log, where the last statement on a key wins."""
     table = _copy_of_reservations(spark, data_dir)
@@ -110,3 +125,12 @@ def replay_reservation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     result, outcomes = inputs.new_table(spark, "reservations"), inputs.new_table(spark, "outcomes")
     row_changes.replay_changes(stored, log, RESERVATIONS.key, result, outcomes)
     return result.read()
+
+
+def reservation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each reservation has had, with the period in which it was valid."""
+    stored, log = read_tables(spark, data_dir, "reservations", "reservation_changes")
+    outcomes = materialize(statement_outcomes(stored, log, RESERVATIONS.key))
+    history = inputs.new_table(spark, "history")
+    history.replace(row_history(stored, outcomes, RESERVATIONS.key))
+    return history.read()

@@ -64,3 +64,40 @@ REPLAY_RESERVATION_CHANGES = f"""WITH {_STATEMENTS},
     WHERE last_delete IS NULL OR change_id > last_delete
     ORDER BY change_id NULLS FIRST
 """
+
+UPDATED_RESERVATIONS = """
+    WITH postponed AS (
+        SELECT * EXCLUDE (hit) REPLACE (
+            if(hit, travel_date + INTERVAL 24 HOURS, travel_date) AS travel_date,
+            if(hit, NULL, seat_num) AS seat_num)
+        FROM (SELECT *, class = 'economy' AND travel_date < '2100-01-01' AS hit FROM reservations)
+    ),
+    renumbered AS (
+        SELECT * EXCLUDE (hit) REPLACE (
+            if(hit, 0, res_id) AS res_id, if(hit, 'EX', seat_num) AS seat_num)
+        FROM (
+            SELECT *, class = 'first' AND (
+                SELECT count(DISTINCT if(class = 'first', 0, res_id)) = count(*) FROM postponed
+            ) AS hit FROM postponed
+        )
+    )
+    SELECT * REPLACE (
+        if(seat_num IS NULL AND travel_date >= '2100-01-01', 'business', class) AS class)
+    FROM renumbered
+"""
+
+# A statement counts if its verb differs from the one before it on its key.
+RESERVATION_HISTORY = f"""WITH {_STATEMENTS},
+    events AS (
+        SELECT * FROM (
+            SELECT *, 'INSERT' AS action FROM reservations UNION ALL BY NAME FROM statements
+        )
+        QUALIFY action != lag(action, 1, 'DELETE')
+            OVER (PARTITION BY res_id ORDER BY change_id NULLS FIRST)
+    )
+    SELECT {_COLUMNS}, ((row_number() OVER life + 1) // 2)::INT AS version_no,
+        change_id AS opened_by, issued_at AS valid_from,
+        lead(change_id) OVER life AS closed_by, lead(issued_at) OVER life AS valid_to
+    FROM events WINDOW life AS (PARTITION BY res_id ORDER BY change_id NULLS FIRST)
+    QUALIFY action = 'INSERT'
+"""

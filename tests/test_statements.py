@@ -42,6 +42,30 @@ def test_accepted_changes_are_stored_for_every_reader(spark, session):
     assert session.execute("DELETE FROM Seats;").affected == 5
 
 
+def test_comments_and_aliases_are_understood(spark, session):
+    statements = [
+        "/* note */ INSERT INTO Seats (id, /* label */ seat) VALUES (4, 'a;b'); -- done",
+        "-- note\nDELETE FROM Seats s WHERE s.id = 1",
+        "DELETE FROM Seats AS s /* WHERE true */ WHERE s.seat IS NULL",
+    ]
+    assert [outcome.affected for outcome in session.run(statements)] == [1, 1, 1]
+    assert in_catalog(spark, session) == [(2, "F1"), (4, "a;b")]
+
+
+def test_updates_see_old_values_and_one_that_breaks_the_key_is_refused_whole(spark):
+    table = inputs.new_table(spark, "seats")
+    table.replace(spark.createDataFrame(STORED, SEATS.schema))
+    updates = [
+        (F.col("seat") != "E1", {"id": F.col("id") + 10, "seat": F.col("id")}),
+        (F.col("id") == 1, {"id": F.lit(3), "seat": F.lit("x")}),
+        (F.col("id") == 1, {"id": F.lit(None)}),
+        (F.lit(True), {"id": -F.col("id")}),
+    ]
+    results = row_changes.apply_updates(table, map(row_changes.Update._make, updates), ["id"])
+    assert [result if isinstance(result, int) else None for result in results] == [1, None, None, 3]
+    assert sorted(table.read().collect()) == [(-12, "2"), (-3, None), (-1, "E1")]
+
+
 def test_statements_may_spell_columns_differently(spark, session):
     titled = StatementSession(session.namespace, {"id": "SeatID"})
     statements = ["INSERT INTO Seats (seatid) VALUES (4)", "DELETE FROM Seats WHERE SeatID < 3"]
@@ -51,6 +75,11 @@ def test_statements_may_spell_columns_differently(spark, session):
 
 def test_a_refused_statement_changes_nothing_and_the_session_goes_on(spark, session):
     refused = [
+        "DELETE FROM Seats WHERE id = 1 THEN true WHEN true",
+        "DELETE FROM Seats WHERE id = 1) OR (true",
+        "DELETE FROM Seats WHERE id = 1; DELETE FROM Seats",
+        "SELECT 1) UNION ALL (SELECT 2",
+        "INSERT INTO Seats SELECT 8, 'a') UNION ALL (SELECT 9, 'b'",
         "INSERT INTO Seats VALUES (9, 'ok'), (1, 'used')",
         "INSERT INTO Seats VALUES (9, 'a'), (9, 'b')",
         "INSERT INTO Seats (seat) VALUES ('E9')",
