@@ -2,8 +2,11 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import VarcharType
 
 from seatledger.operators.profiling import PrimaryKeyError
+from seatledger.plans.publishing import Form, publish_layers
+from seatledger.schemas import TableDefinition
 from seatledger.sources.archives import unpack_files
 from seatledger.sources.dataset import read_table
 from seatledger.sources.jdbc import Database, DatabaseTable, embedded_database
@@ -12,7 +15,7 @@ from seatledger.sources.spreadsheets import read_workbooks
 from seatledger.sources.tables import MergedTable, StoredTable
 from seatledger.sources.workbooks import workbook_requests
 from tests import brute_force
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, records
 
 
 def ids(df):
@@ -94,6 +97,38 @@ def test_a_load_goes_on_after_a_task_committed_and_was_lost(spark, monkeypatch):
     assert ids(table.load(spark.range(100))) == list(range(100))
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_types_and_times_in_the_database_do_not_depend_on_the_zone_of_the_jvm(spark, zone):
+    times = "'2100-03-14 02:30:00', '2100-11-07 01:30:59.123456', '1582-10-10', '0001-01-01', NULL"
+    rows = spark.sql(f"SELECT posexplode(cast(array({times}) AS array<timestamp_ntz>)) AS (id, at)")
+    zones = getattr(spark._jvm, "java.util.TimeZone")
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(zone))
+    try:
+        table = DatabaseTable(spark, embedded_database(spark, "zones"), "times", ["id"])
+        assert_rows(table.load(rows), records(rows))
+        assert [column["sql_type"] for column in table.describe()] == ["integer", "varchar"]
+    finally:
+        zones.setDefault(usual)
+
+
+def test_declared_lengths_reach_the_database_and_what_it_would_garble_is_refused(spark, tmp_path):
+    definition = TableDefinition({"code": VarcharType(3), "note": VarcharType(4)}, key=("code",))
+    cells = [("a", None), ("b", ""), ("c", "🛫🛫"), ("d", "🛫🛫x"), ("a ", "x"), ("e", "x    ")]
+    form = Form(spark.createDataFrame(cells, definition.schema), definition)
+    layers = {"one": {"notes": form}, "other": {"notes": form._replace(rows=form.rows.limit(0))}}
+    for _ in range(2):
+        described = publish_layers(spark, embedded_database(spark, "keys"), layers, str(tmp_path))
+    assert described.collect() == [
+        ("one", "notes", "code", "varchar", 3, True, 3, 0),
+        ("one", "notes", "note", "varchar", 4, False, 3, 1),
+        ("other", "notes", "code", "varchar", 3, True, 0, 0),
+        ("other", "notes", "note", "varchar", 4, False, 0, 0),
+    ]
+    refused = StoredTable(spark, f"{tmp_path}/one/notes").read().select("code", "refused_column")
+    assert dict(refused.collect()) == {"d": "note", "a ": "code", "e": "note"}
+
+
 def test_connection_details_are_not_printed():
     # The credentials are made up for this test.
     database = Database("jdbc:mysql://host/db?password=sesame", {"password": "sesame"})
