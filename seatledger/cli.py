@@ -11,17 +11,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from seatledger.cabins import STANDARD_LAYOUT, Cabin, Layout
+from seatledger.plans import publishing
 from seatledger.plans.build_database import ReservationDatabase, build_reservation_database
 from seatledger.plans.end_to_end import FLIGHT_LOADS, workbooks_to_query
+from seatledger.plans.extend_database import extend_database
 from seatledger.plans.normalize_export import normalize_export, store_as_text, store_typed
+from seatledger.plans.repair_database import repair_database
 from seatledger.plans.report_suite import run_report_suite
 from seatledger.plans.statements import StatementSession
 from seatledger.queries import all_queries
 from seatledger.relations import Relation
-from seatledger.schemas import EXPORT_HEADER, WIDE_RELATION
+from seatledger.schemas import EXPORT_HEADER, OPERATIONAL_TABLES, WIDE_RELATION
 from seatledger.session import create_session
 from seatledger.sources.exports import scan_export, scan_inferred
-from seatledger.sources.jdbc import Database, DatabaseTable
+from seatledger.sources.jdbc import Database
 from seatledger.sources.namespace import Namespace
 from seatledger.sources.spreadsheets import watch_workbooks
 from seatledger.sources.tables import StoredTable
@@ -72,9 +75,11 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = ReservationDatabase(spark, args.database).tables.read_all()
+    stored = ReservationDatabase(spark, args.database).tables
+    tables = stored.read_all()
+    due = stored.read_days("passenger", args.start, args.end) if "passenger" in tables else None
     published = run_report_suite(
-        tables, args.output, args.source, args.dest, args.start, args.end, args.cabins
+        tables, args.output, args.source, args.dest, args.start, args.end, args.cabins, due
     )
     for name, report in published.items():
         print(f"{name}: {report.folder()}")
@@ -138,9 +143,27 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     credentials = {name: os.environ[key] for name, key in CREDENTIALS.items() if key in os.environ}
     database = Database(args.url, credentials, args.connections)
     tables = _stored_tables(spark, args)
-    for name, rows in tables.read_all().items():
-        arrived = DatabaseTable(spark, database, name, tables.definition(name).key).load(rows)
-        print(f"{name}: {arrived.count()} rows arrived intact")
+    forms = {
+        name: publishing.operational_form(name, rows)
+        if args.declared and name in OPERATIONAL_TABLES
+        else publishing.Form(rows, tables.definition(name))
+        for name, rows in tables.read_all().items()
+    }
+    refused = f"{args.database}/unpublished"
+    described = publishing.publish_layers(spark, database, {args.schema: forms}, refused)
+    for name, rows in sorted(described.select("table_name", "n_rows").distinct().collect()):
+        print(f"{name}: {rows} rows arrived intact")
+
+
+def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    database = extend_database(spark, args.workbooks, args.database, args.cabins)
+    for name, rows in database.tables.read_all().items():
+        print(f"{name}: {rows.count()} rows")
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    repaired = repair_database(spark, args.database, args.output, args.cabins)
+    repaired.outcomes.read().groupBy("outcome").count().orderBy("outcome").show()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -214,8 +237,21 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish, "load the tables over JDBC", **stored, url="a JDBC URL")
     publish.add_argument("--connections", type=int, default=8)
+    publish.add_argument("--schema", default="", help="the database schema to create the tables in")
+    publish.add_argument(
+        "--declared",
+        action="store_true",
+        help="give operational tables their declared text lengths, and set longer rows aside",
+    )
     publish.set_defaults(namespace=None)
 
+    delivery = {"workbooks": deliveries["workbooks"]}
+    extend = command("extend", _extend, "add new workbooks to a database", **delivery, **stored)
+    extend.add_argument("--cabins", **cabins)
+
+    repair = command("repair", _repair, "write a consistent copy of a database", **stored, **output)
+    repair.add_argument("--cabins", **cabins)
+
     ingest = command(
         "ingest", _ingest, "append arriving workbooks", workbooks="the folder to watch", **output
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.operators import cleaning, operational
 from seatledger.operators.ordering import keep_first
 from seatledger.plans.quarantine import Quarantine
+from seatledger.plans.travellers import build_traveller_tables
 from seatledger.queries import inputs
 from seatledger.schemas import FLIGHT, TRAVELLER
 from seatledger.sources.dataset import read_table
@@ -59,3 +60,9 @@ def check_in_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One check-in per seat granted, within the day before travel."""
     reservations = reservations_table(spark, data_dir)
     return operational.check_in_table(reservations, operational.scattered_offset())
+
+
+def resolve_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every raw request, however their details were written."""
+    requests = read_table(spark, data_dir, "booking_requests")
+    return build_traveller_tables(requests, scratch_folder(spark, "travellers")).requests.read()

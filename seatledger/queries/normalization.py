@@ -10,6 +10,7 @@ from seatledger.concurrency import run_together
 from seatledger.operators import decomposition, dependencies, discovery, profiling
 from seatledger.operators.column_sets import spelled
 from seatledger.operators.frames import stack
+from seatledger.operators.majorities import repair_dependencies
 from seatledger.queries import inputs
 from seatledger.relations import Relation
 from seatledger.schemas import FLIGHT, NORMALIZED_NAMES, WIDE, WIDE_RELATION
@@ -120,3 +121,12 @@ def bcnf_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     stacked = stack(tables, "table_name")
     return stacked.select("table_name", "table_columns", "key_columns", *WIDE.columns)
+
+
+def fd_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table with every dependent cell set to the value that most of its lines agree on."""
+    # A party may be split over cabins, so its lines need not agree on the class.
+    wanted = [dependency for dependency in WIDE_RELATION.dependencies if dependency.rhs != "class"]
+    repair = repair_dependencies(read_table(spark, data_dir, "wide_seats"), wanted, "line_no")
+    inputs.new_table(spark, "changed_cells").replace(repair.changed_cells)
+    return repair.rows

@@ -137,3 +137,24 @@ LOSSLESS_JOIN_CHECK = f"""{WITH_DECOMPOSED},
     )
     GROUP BY flight_id
 """
+
+_REPAIRED = {
+    rhs: lhs
+    for table, lhs, _, dependents in _DECLARED
+    for rhs in dependents
+    if table == "wide_seats" and rhs != "class"
+}
+_MAJORITIES = ", ".join(
+    f"""coalesce((
+        SELECT {rhs} FROM wide_seats WHERE {lhs} = line.{lhs} AND {rhs} IS NOT NULL
+        GROUP BY {rhs} ORDER BY count(*) DESC, min(line_no) LIMIT 1
+    ), {rhs}) AS {rhs}"""
+    for rhs, lhs in _REPAIRED.items()
+)
+_CHANGES = " + ".join(f"(mended.{c} IS DISTINCT FROM wide_seats.{c})::INT" for c in _REPAIRED)
+
+MAJORITY_REPAIRED_LINES = f"""
+    SELECT mended.*, {_CHANGES} AS cells_changed
+    FROM (SELECT * REPLACE ({_MAJORITIES}) FROM wide_seats line) mended
+    JOIN wide_seats USING (line_no)
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatledger import schemas
+from seatledger.sources.namespace import Namespace
 
 DECLARED = {
     **schemas.OPERATIONAL_TABLES,
@@ -14,6 +15,12 @@ DECLARED = {
     "export_files": schemas.ARCHIVED_FILES,
 }
 
+# The four tables that hold the bookings. Edits by hand may have left text of any length.
+STORED_DEFINITIONS = {
+    name: schemas.OPERATIONAL_TABLES[name].without_lengths()
+    for name in ("passenger", "flights", "reservations", "check_in")
+}
+
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the schema that its files hold, for checking against the declared one."""
@@ -29,3 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_stored_database(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four booking tables, from the output folder of a job or from a dataset folder."""
+    published = Namespace(spark, None, f"{folder}/tables")
+    if published.table_names():
+        return {name: published.read(name) for name in STORED_DEFINITIONS}
+    return {name: read_table(spark, folder, name) for name in STORED_DEFINITIONS}
