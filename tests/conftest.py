@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample datasets")
     return datasets.Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

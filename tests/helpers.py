@@ -9,8 +9,11 @@ def records(df):
 
 def assert_rows(df, expected):
     """The frame holds exactly the expected dicts, each as often; their other keys are ignored."""
-    got = Counter(tuple(row.values()) for row in records(df))
-    columns = df.columns
+    assert_records(records(df), df.columns, expected)
+
+
+def assert_records(rows, columns, expected):
+    got = Counter(tuple(row.values()) for row in rows)
     wanted = Counter(tuple(row[column] for column in columns) for row in expected)
     extra, missing = list(got - wanted), list(wanted - got)
     assert not extra and not missing, f"{columns}\nextra {extra[:3]}\nmissing {missing[:3]}"
