@@ -158,7 +158,8 @@ def find_embedding_duplicates(
     counted as often as they occur, repeated rows included. Rows that share an id share their links.
 
     A vector links with nothing if it is null, empty or zero, holds a null or a value that is not
-    finite, or has a null id. Vectors of different lengths never link.
+    finite, or has a null id. Vectors of different lengths never link. Other columns are ignored,
+    and an empty table gives no rows.
     """
     is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
     embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")

@@ -5,7 +5,8 @@ and compared by SHA-256; all other rows are unique for certain and pass straight
 
 Texts are equal when they are identical after lower-casing A-Z. Null counts as empty. Of equal
 texts the row with the largest ``doc_id`` stays. A null id loses against any other, and of rows
-that tie, exactly one stays.
+that tie, exactly one stays. Texts of any length are hashed whole, other columns may have any name,
+and an empty table gives no rows.
 """
 
 from string import ascii_lowercase, ascii_uppercase

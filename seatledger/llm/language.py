@@ -214,7 +214,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text decides, and all of it counts. A text that is null or has no letter is ``und``
     with score 0, as is every text if the model knows no language. A tie goes to the language that
-    sorts first. Nothing is shuffled.
+    sorts first. Every row gets an answer, also one that is repeated or has a null id. Other columns
+    are ignored, an empty table gives no rows, and nothing is shuffled.
     """
     ship_package(docs.sparkSession)
     predicted = docs.select("doc_id", model.column(text_or_empty()).alias("prediction"))

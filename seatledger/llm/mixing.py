@@ -112,7 +112,7 @@ def plan_mix(
     ``max_epochs`` times its own. Documents are taken whole, so a source misses its target by at
     most half a document. The null source is a source like any other. A row of size zero or null
     is not taken, and repeated rows count as separate documents. The choice depends only on the
-    seed, ids and sizes.
+    seed, ids and sizes. Other columns may have any name, and an empty table gives no rows.
 
     A source's order is cut into sections by hash, so a huge source is summed by many tasks, and
     nothing is collected but one number at a time.

@@ -207,7 +207,8 @@ def find_near_duplicates(docs: DataFrame, how: Resemblance = Resemblance()) -> D
     A class is all documents connected by chains of near copies. It is named by its smallest id,
     which is the document that is kept. Null text is empty, and a text without words matches only
     identical texts. Rows that share an id are one document, linked through any of its texts. A
-    row with a null id takes no part: it has a null class of size 1 and is kept.
+    row with a null id takes no part: it has a null class of size 1 and is kept. Texts of any
+    length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs)
     fingerprints = _fingerprints(texts, how)

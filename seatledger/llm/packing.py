@@ -27,7 +27,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 
     Only a document above the capacity is cut. Its first piece takes the remainder and the others
     are full. Null text is empty and gives a piece with only the end id, or no piece if the
-    vocabulary has none. Every row is encoded, also one that is repeated or has a null id.
+    vocabulary has none. Every row is encoded, also one that is repeated or has a null id. Other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -80,7 +81,9 @@ def place_pieces(pieces: DataFrame, capacity: int, depth: int = 3) -> DataFrame:
     Only the histogram of lengths, at most ``capacity`` rows, is collected. Pieces are ranked by a
     range sort on length and id, which spreads a frequent length over many tasks, and a rank names
     a place in the plan. The size of the plan, which is broadcast, depends on the capacity alone.
-    Sequences are numbered from 0 in order of their patterns, so shuffle them before training.
+
+    Sequences are numbered from 0 in order of their patterns, so shuffle them before training. To
+    follow a curriculum, pack each of its phases on its own. Pieces that tie get separate places.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = materialize(

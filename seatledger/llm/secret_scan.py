@@ -133,7 +133,8 @@ def scan_secrets(
     candidates of any length are scored. The texts are read once and never shuffled.
 
     Null text is empty and has no spans. Every row is scanned, also one that is repeated or has a
-    null id. Without any labelled credential nothing is inferred.
+    null id. Without any labelled credential nothing is inferred. Other columns are ignored, and an
+    empty table gives no rows.
     """
     schema = f"doc_id long, spans array<struct<{_SPAN}, shape: string>>"
     candidates = materialize(map_texts(id_and_text(docs), _candidates, schema, _BATCH_BYTES))

@@ -149,6 +149,8 @@ def assign_shards(
     A size that is null or below 1 counts as 1. A row with a null id has no links, and rows that
     share an id share theirs; every row gets a slot of its own. The direction of a link, repeats,
     loops and links to unknown ids mean nothing. Between equally good shards a document stays put.
+    Other columns of any name pass through, and an empty table gives no rows.
+
     What is collected and broadcast is one row per convoy, whose number depends on ``shards``.
     """
     docs = docs.drop("shard", "slot")

@@ -74,7 +74,8 @@ def count_tokens(
     that lie only partly in the section.
 
     Null text is empty. A document without text or without sections gets one nameless section that
-    covers it. Every row is counted, also one that is repeated or has a null id.
+    covers it. Every row is counted, also one that is repeated or has a null id. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if rule not in BOUNDARY_RULES:
         raise ValueError(f"rule must be one of {', '.join(BOUNDARY_RULES)}")
