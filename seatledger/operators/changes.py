@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.text import ascii_upper, quoted
 from seatledger.operators.joins import lookup
-from seatledger.operators.ordering import SLICE, cut_into_slices, over_earlier_rows, running_max
+from seatledger.operators.ordering import (
+    SLICE,
+    cut_into_slices,
+    over_earlier_rows,
+    running_max,
+    running_sum,
+)
 from seatledger.operators.profiling import has_null
 
 INSERT = "INSERT"
