@@ -61,6 +61,12 @@ class ExtendedDatabase:
         run_together(self.tables.spark, *appends)
         self.origins.append(bookings.select(*_ORIGIN, "passenger_id"), tag)
 
+    def forget_loads(self) -> None:
+        """Start the records anew, for tables that have been rebuilt without the earlier loads."""
+        for records in (self.journal, self.origins, self.quarantine):
+            if records.exists():
+                records.replace(records.read().limit(0))
+
     def added_seats(self) -> DataFrame:
         """One row per seat of the added bookings, and one per booking that got none."""
         bookings = self.tables.read("passenger").select("passenger_id", "flight_id", *FLIGHT)

@@ -80,6 +80,10 @@ def test_a_delivery_is_added_once_however_often_it_is_stopped_or_sent(
     refused = database.quarantine.read()
     assert 0 < refused.count() == refused.distinct().count()
 
+    database.forget_loads()
+    database.finish_last_load()
+    assert database.added_seats().isEmpty() and database.quarantine.read().isEmpty()
+
 
 def expected_outcomes(dataset):
     lowest, flights = {}, {}
