@@ -12,6 +12,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ from seatledger.llm.frames import (
     text_or_empty,
     whole_row,
 )
+from seatledger.llm.sampling import lowest_per_group, uniform
 from seatledger.llm.softmax import Ftrl, SparseRows, fit_temperature, softmax
-from seatledger.operators.frames import compute_once, from_records
-from seatledger.operators.ordering import first_per_group
+from seatledger.operators.frames import compute_once
 from seatledger.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -152,28 +153,21 @@ def _examples(batch: pa.RecordBatch) -> Columns:
     owners, variants = np.divmod(np.arange(len(texts)), 1 + len(_EXCERPT_WORDS))
     columns, counts, bounds = ngram_counts(texts)
     return {
-        "label": batch["label"].take(owners),
-        "place": batch["place"].take(owners),
+        "lang": batch["lang"].take(owners),
+        "ticket": batch["ticket"].take(owners),
         "variant": variants,
         "columns": list_array(columns.astype(np.int32), bounds),
         "counts": list_array(counts.astype(np.int32), bounds),
     }
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], quota: int) -> pa.Table:
-    """Examples from at most ``quota`` texts of each language, which are chosen by hash."""
-    shares = [
-        {"lang": lang, "label": label, "share": (1.1 * quota + 20) / counts[lang]}
-        for label, lang in enumerate(sorted(counts))
-    ]
-    wanted = from_records(labelled.sparkSession, shares, "lang string, label int, share double")
-    drawn = labelled.withColumn("ticket", F.xxhash64("doc_id", "text"))
-    drawn = drawn.join(F.broadcast(wanted), "lang")
-    drawn = drawn.where(F.col("ticket") / 2.0**64 + 0.5 <= F.col("share"))
-    chosen = first_per_group(drawn, ["label"], ["ticket"], quota)
-    schema = "label int, place int, variant int, columns array<int>, counts array<int>"
+def _sample(labelled: DataFrame, quota: int) -> pa.Table:
+    """Examples from at most ``quota`` texts of each language, text by text in order of hash."""
+    chosen = lowest_per_group(labelled, "lang", uniform("doc_id", "text"), quota)
+    chosen = chosen.withColumn("ticket", F.xxhash64("doc_id", "text"))
+    schema = "lang string, ticket long, variant int, columns array<int>, counts array<int>"
     examples = map_texts(chosen, _examples, schema, _BATCH_BYTES).where("size(columns) > 0")
-    return examples.toArrow().sort_by([(key, "ascending") for key in ("place", "label", "variant")])
+    return examples.toArrow().sort_by([(key, "ascending") for key in ("lang", "ticket", "variant")])
 
 
 def train_language_model(
@@ -193,14 +187,16 @@ def train_language_model(
     if not counts:
         return LanguageModel((), np.zeros(0), np.zeros(0), np.zeros(0), 1.0)
     idf = _idf(labelled, sum(counts.values()))
-    examples = _sample(labelled, counts, max_training_rows // len(counts))
+    examples = _sample(labelled, max_training_rows // len(counts))
 
     columns, bounds = ragged(examples["columns"])
     rows = tf_idf(SparseRows(columns, ragged(examples["counts"])[0], bounds), idf)
-    labels = np.asarray(examples["label"])
-    calibrates = np.asarray(examples["place"]) % _CALIBRATE_ON_ONE_IN == 0
-    fitting, held_back = np.flatnonzero(~calibrates), np.flatnonzero(calibrates)
-    weights = optimiser.fit(rows.take(fitting), labels[fitting], (len(counts), _COLUMNS))
+    labels = np.asarray(pc.index_in(examples["lang"], pa.array(sorted(counts))))
+    text_numbers = np.cumsum(np.asarray(examples["variant"]) == 0)
+    place_in_language = text_numbers - text_numbers[labels.searchsorted(labels)] + 1
+    calibrates = place_in_language % _CALIBRATE_ON_ONE_IN == 0
+    weights = optimiser.fit(rows, np.where(calibrates, -1, labels), (len(counts), _COLUMNS))
+    held_back = np.flatnonzero(calibrates)
     temperature = fit_temperature(rows.take(held_back).times(weights), labels[held_back])
 
     is_used = weights.any(axis=0)

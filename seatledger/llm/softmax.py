@@ -41,11 +41,11 @@ class Ftrl(NamedTuple):
     batch_rows: int = 128
 
     def fit(self, rows: SparseRows, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Weights by class and column."""
+        """Weights by class and column. Rows with a negative label are left out."""
         pull, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
-            order = random.permutation(len(labels))
+            order = random.permutation(np.flatnonzero(labels >= 0))
             for first in range(0, len(order), self.batch_rows):
                 chosen = order[first : first + self.batch_rows]
                 self._step(rows.take(chosen), labels[chosen], pull, squares)
