@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from seatledger.llm.arrays import bounds_of, list_array, python_texts
 from seatledger.llm.frames import Columns, id_and_text, map_batches, map_texts
+from seatledger.llm.sampling import lowest_per_group, uniform
 from seatledger.llm.secret_formats import ORDINARY, SecretFormats, shape_of
-from seatledger.operators.ordering import first_per_group
 from seatledger.sources.scratch import materialize
 
 INFERRED = "inferred"
@@ -107,10 +107,9 @@ def learn_formats(examples: DataFrame, max_examples: int, max_length: int) -> Se
     """Learn from the distinct ``shape`` values of each ``kind``, sampled by their frequency."""
     bare = examples.select("kind", F.rtrim("shape", F.lit("=")).alias("shape")).dropna()
     counted = bare.where(F.length("shape").between(1, max_length)).groupBy("kind", "shape").count()
-    priority = (F.xxhash64("shape") / 2.0**64 + 0.5) / F.col("count")
-    sample = first_per_group(counted, ["kind"], [priority], max_examples)
+    sample = lowest_per_group(counted, "kind", uniform("shape") / F.col("count"), max_examples)
     shapes = defaultdict(dict)
-    for kind, shape, count, _ in sorted(sample.collect()):
+    for kind, shape, count in sorted(sample.collect()):
         shapes[kind][shape] = count
     return SecretFormats.learn(shapes)
 
