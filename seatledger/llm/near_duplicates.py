@@ -134,19 +134,21 @@ def _block_counts(members: DataFrame, how: Resemblance) -> DataFrame:
 def _without_hopeless(members: DataFrame, bags: DataFrame, how: Resemblance) -> DataFrame:
     """Thin out crowded homes, such as those of texts that only share boilerplate.
 
-    A text cannot resemble one of another class unless enough of its shingles occur in any other
-    class at all. That is counted in linear time, and never rules out a true link.
+    A text cannot resemble one of another class there unless enough of its shingles occur in other
+    classes of those homes at all. That is counted in linear time, and never rules out a true link.
     """
     crowded = materialize_narrow(_block_counts(members, how))
     if crowded.isEmpty():
         return members
-    suspects = lookup(members, crowded, ["home"], "left_semi").drop("home").distinct()
+    in_crowds = lookup(members, crowded, ["home"], "left_semi")
+    suspects = in_crowds.drop("home").distinct()
     shingles = suspects.join(bags, ["node", "size"]).withColumn("shingle", F.explode("bag"))
     spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses"))
     shared = lookup(shingles, spread.where("crosses"), ["shingle"]).groupBy("node", "size")
     shared = shared.agg((F.count("crosses") / F.col("size")).alias("share"))
     hopeless = shared.where(F.col("share") < how.threshold)
-    return materialize_narrow(unmatched(members, hopeless, ["node", "size"]))
+    elsewhere = lookup(members, crowded, ["home"], "left_anti")
+    return materialize_narrow(unmatched(in_crowds, hopeless, ["node", "size"]).union(elsewhere))
 
 
 def _overlaps(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from seatledger.llm import near_duplicates
 from seatledger.llm.bagminhash import Bags, shingle_bags, signatures
 from seatledger.llm.near_duplicates import Resemblance, drop_near_duplicates, find_near_duplicates
 from tests.helpers import records, smallest_in_component
@@ -73,6 +74,17 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, many_partitions, how)
     ]
 
 
+def test_a_text_without_hope_in_a_crowd_is_still_compared_in_its_other_buckets(spark):
+    bags = [(node, [*range(6), *range(100 * node, 100 * node + 4)], 10) for node in range(1, 9)]
+    bags.append((9, *bags[0][1:]))
+    bags = spark.createDataFrame(bags, "node long, bag array<long>, size long")
+    homes = [(2, node) for node in range(1, 9)] + [(1, 1), (1, 9)]
+    members = spark.createDataFrame(homes, "home long, node long")
+    members = members.selectExpr("*", "node AS component", "10L AS size")
+    left = near_duplicates._without_hopeless(members, bags, Resemblance(shingles_per_block=50))
+    assert sorted(left.select("home", "node").collect()) == [(1, 1), (1, 9)]
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long_text = ODD_TEXTS[-1]
     other_ending = " ".join(long_text.split()[:40_000]) + " " + prose(50, 20_000)
