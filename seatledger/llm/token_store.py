@@ -39,8 +39,8 @@ class TokenStore:
         """Encode every whole text once and write the store, which must not exist yet.
 
         Null text is empty, and so holds only the end id. Null ids come first. Repeated rows are
-        all written, and rows that share an id are ordered by a hash of their text. Other columns are
-        ignored, and an empty table gives an empty store.
+        all written, and rows that share an id are ordered by a hash of their text. Other columns
+        are ignored, and an empty table gives an empty store.
 
         ``parts`` is written last, so a store that has it is complete.
         """

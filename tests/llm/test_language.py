@@ -69,7 +69,8 @@ def test_odd_rows_each_get_an_answer(spark, model):
 
 
 def test_filtering_returns_rows_unchanged_and_predicts_once(spark, model):
-    docs = documents(spark, [*ODD_ROWS, (500, "ไม\u0e48ใช\u0e48ภาษาท\u0e35\u0e48ร\u0e39\u0e49จ\u0e31ก")], clashing=True)
+    unknown_script = "ไม\u0e48ใช\u0e48ภาษาท\u0e35\u0e48ร\u0e39\u0e49จ\u0e31ก"
+    docs = documents(spark, [*ODD_ROWS, (500, unknown_script)], clashing=True)
     kept = keep_identified(docs, model, 0.9, ["bb"])
     rows = records(kept)
     assert {8, 2**63 - 1, -(2**63)} <= {row["doc_id"] for row in rows}
