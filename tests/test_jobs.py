@@ -52,7 +52,8 @@ def test_the_export_of_the_sample(spark, sample):
 
 def test_a_rebuild_replaces_all_outputs_and_they_agree(spark, awkward, tmp_path):
     workbooks, airports = deliveries(spark, awkward)
-    build_reservation_database(spark, f"{workbooks}/plain.xml", airports, str(tmp_path), "rebuilt")
+    one_file = f"{workbooks}/archived={b'plain.xml'.hex().upper()}"
+    build_reservation_database(spark, one_file, airports, str(tmp_path), "rebuilt")
     database = build_reservation_database(spark, workbooks, airports, str(tmp_path), "rebuilt")
 
     export = database.export.read()
