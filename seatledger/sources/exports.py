@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -19,8 +21,9 @@ from seatledger.sources.tables import StoredTable
 FILE_ORDER = ("file_name", "record_no")
 UNREADABLE = "unreadable_record"
 
-# Spark's CSV parser sets aside room for this many fields, and fails on a record that has more.
-MAX_FIELDS = 1 << 20
+# Room for the fields of one record, from the usual to about the longest array that a JVM allows.
+_FIELD_ROOMS = (1 << 14, 1 << 20, 1 << 24, 1 << 27, (1 << 31) - 16)
+_OUT_OF_ROOM = "TextParsingException: java.lang.ArrayIndexOutOfBoundsException"
 
 _SERIAL = "_serial"
 
@@ -65,35 +68,58 @@ def _current_files(spark: SparkSession, path: str) -> str:
     return export.folder() if export.was_started() else path
 
 
-def scan_records(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    typed: Callable[[str], Column] | None = None,
-    max_fields: int = MAX_FIELDS,
-) -> DataFrame:
-    """The records below the header of every CSV file, with ``file_name`` and ``record_no``.
+def _with_room_for_fields(read: Callable[[int], DataFrame]) -> DataFrame:
+    """Call ``read`` with the least room for fields that lets it finish.
 
-    Fields fill ``columns`` by position, as text unless ``typed`` converts them. A record with the
-    wrong number of fields holds its raw text in ``UNREADABLE``. Records may end in LF or CRLF,
-    even within one file, and only empty lines are not records. The files are read once, at once.
+    Spark's CSV parser fails on a record that outgrows its room, but sets all of it aside for every
+    file. Room for a million fields makes an ordinary scan several times slower.
     """
+    for room in _FIELD_ROOMS[:-1]:
+        try:
+            return read(room)
+        except (Py4JJavaError, PySparkException) as error:
+            if _OUT_OF_ROOM not in str(error):
+                raise
+    return read(_FIELD_ROOMS[-1])
+
+
+def _raw_records(spark: SparkSession, files: str, columns: Sequence[str], room: int) -> DataFrame:
+    """All records as text, headers too, with a serial number that rises by one within a file."""
     first, last = quoted(columns[0]), quoted(columns[-1])
     schema = ", ".join(f"{field} string" for field in all_quoted([*columns, UNREADABLE]))
-    options = {"header": False, "maxColumns": max_fields, "columnNameOfCorruptRecord": UNREADABLE}
-    reader, files = spark.read.options(**_READ_OPTIONS | options), _current_files(spark, path)
+    options = {"header": False, "maxColumns": room, "columnNameOfCorruptRecord": UNREADABLE}
+    reader = spark.read.options(**_READ_OPTIONS | options)
     with quick_listing(spark):
         lines = reader.csv(files, schema, recursiveFileLookup=True)
     # With LF as the line end, an empty CRLF line is a bare CR, and other CRLF lines end in one.
     is_empty = rf"""{first} <=> '\r' AND coalesce({UNREADABLE}, '') NOT RLIKE '[,"]'"""
-    records = lines.where(f"NOT ({is_empty})").select(
+    return lines.where(f"NOT ({is_empty})").select(
         delivered_name(spark, files).alias("file_name"),
         F.monotonically_increasing_id().alias(_SERIAL),
         *all_quoted(columns[:-1]),
         F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(columns[-1]),
         UNREADABLE,
     )
-    records = materialize(records.withColumns({name: typed(name) for name in columns if typed}))
+
+
+def scan_records(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    typed: Callable[[str], Column] | None = None,
+) -> DataFrame:
+    """The records below the header of every CSV file, with ``file_name`` and ``record_no``.
+
+    Fields fill ``columns`` by position, as text unless ``typed`` converts them. A record with the
+    wrong number of fields holds its raw text in ``UNREADABLE``. Records may end in LF or CRLF,
+    even within one file, and only empty lines are not records. The files are read at once, and
+    read again only if a record turns out to have many thousands of fields.
+    """
+    files = _current_files(spark, path)
+    values = {name: typed(name) for name in columns if typed}
+    records = _with_room_for_fields(
+        lambda room: materialize(_raw_records(spark, files, columns, room).withColumns(values))
+    )
     headers = materialize(records.groupBy("file_name").agg(F.min(_SERIAL).alias("_header")))
     numbered = lookup(records, headers, ["file_name"]).selectExpr(
         "file_name", f"{_SERIAL} - _header AS record_no", *all_quoted(columns), UNREADABLE
@@ -197,9 +223,10 @@ def scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     Whole numbers are 64-bit integers even where written as ``12.0``. Other numbers are doubles if
     that is exact enough, else decimals, else text.
     """
-    headed = spark.read.options(header=True, multiLine=True, escape='"', maxColumns=MAX_FIELDS)
+    headed = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    files = _current_files(spark, path)
     with quick_listing(spark):
-        columns = headed.csv(_current_files(spark, path), recursiveFileLookup=True).columns
+        columns = _with_room_for_fields(lambda room: headed.csv(files, maxColumns=room)).columns
     records = scan_records(spark, path, columns)
     census = _census(whole_records(records).select(all_quoted(columns))).collect()
     return records.withColumns({column.column_name: _without_loss(column) for column in census})

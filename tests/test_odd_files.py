@@ -101,6 +101,13 @@ def test_every_record_is_returned_or_set_aside_under_its_true_number(spark, tmp_
         assert exports.scan_records(spark, f"{folder}/{path}", ["a", "b"]).first().file_name == name
 
 
+def test_a_record_of_over_a_million_fields_is_set_aside(spark, tmp_path):
+    folder = write(tmp_path, {"long.csv": "a,b\n" + "," * 1_100_000 + "\n#x,1\n"})
+    records = exports.scan_inferred(spark, folder)
+    assert exports.whole_records(records).collect() == [("long.csv", 2, "#x", 1)]
+    assert [row.record_no for row in exports.broken_records(records).collect()] == [1]
+
+
 def test_inferred_numbers_keep_all_their_digits(spark, tmp_path):
     text = f"id,amount\n{2**53},{2**53}\n{2**53 + 1},{2**53 + 1}\n12.0,0.5\n"
     rows = exports.scan_inferred(spark, write(tmp_path, {"ids.csv": text})).select("id", "amount")
