@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ class CellIndex:
 
     There is a cell for every ``cell_size`` vectors, up to ``max_cells``, which bounds the centroids
     that are collected and broadcast. Each is fitted on about ``training_rows_per_cell`` sampled
-    vectors; every vector is then indexed. More ``probes`` find more of the pairs near the
-    threshold. A cell above ``block_rows`` is not capped but compared by several tasks.
+    vectors; every vector is then indexed, in at least ``probes`` cells. More find more of the pairs
+    near the threshold. A cell above ``block_rows`` is not capped but compared by several tasks.
     """
 
     cell_size: int = 512
@@ -41,6 +42,14 @@ class CellIndex:
     probes: int = 4
     block_rows: int = 4096
 
+    def probes_among(self, cells: int) -> int:
+        """The number of cells that each vector joins.
+
+        The more cells there are, the more borders run between two close vectors. One more probe
+        for four times the cells keeps the recall of pairs at a cosine of 0.9 above 0.95.
+        """
+        return min(max(self.probes, ceil(log2(cells) / 2)), cells)
+
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix, cut or padded to ``width`` and scaled to length one."""
@@ -58,7 +67,7 @@ def _strips(rows: int, columns: int) -> Iterator[slice]:
     return (slice(first, first + step) for first in range(0, rows, step))
 
 
-def _nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
     """For each row, the numbers of its ``count`` nearest centroids, in ascending order."""
     nearest = np.empty((len(units), count), np.int32)
     for strip in _strips(len(units), len(centroids)):
@@ -70,7 +79,7 @@ def _cell_sums(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iter
     sums = np.zeros_like(centroids)
     for batch in batches:
         units = _unit_rows(batch["embedding"], centroids.shape[1])
-        np.add.at(sums, _nearest_cells(units, centroids, 1)[:, 0], units)
+        np.add.at(sums, nearest_cells(units, centroids, 1)[:, 0], units)
     entries = np.flatnonzero(sums)
     yield {"entry": entries, "value": sums.take(entries)}
 
@@ -99,7 +108,7 @@ def fit_centroids(vectors: DataFrame, index: CellIndex) -> np.ndarray:
 
 
 def _assign(batch: pa.RecordBatch, centroids: np.ndarray, probes: int) -> Columns:
-    cells = _nearest_cells(_unit_rows(batch["embedding"], centroids.shape[1]), centroids, probes)
+    cells = nearest_cells(_unit_rows(batch["embedding"], centroids.shape[1]), centroids, probes)
     listed = list_array(cells.ravel(), np.arange(len(cells) + 1) * probes)
     return {**dict(zip(batch.column_names, batch.columns)), "cells": listed}
 
@@ -130,7 +139,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> Columns:
 
 def _links(distinct: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
     centroids = fit_centroids(distinct, index)
-    assign = partial(_assign, centroids=centroids, probes=min(index.probes, len(centroids)))
+    assign = partial(_assign, centroids=centroids, probes=index.probes_among(len(centroids)))
     vectors = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
     schema = f"{vectors.schema.toDDL()}, cells array<int>"
     assigned = materialize(map_batches(vectors, partial(map, assign), schema))

@@ -2,8 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from seatledger.llm.embedding_duplicates import CellIndex, find_embedding_duplicates
+from seatledger.llm.embedding_duplicates import CellIndex, find_embedding_duplicates, nearest_cells
 from tests.helpers import smallest_in_component
 
 
@@ -37,11 +38,23 @@ def test_probing_all_cells_in_small_blocks_equals_comparing_all_pairs(spark, man
     ]
 
 
-def test_recall_of_pairs_just_above_the_threshold(spark):
+def barely_linked_pairs(count):
     rng = np.random.default_rng(1)
-    originals, sideways = units(rng.normal(size=(2000, 64))), rng.normal(size=(2000, 64))
+    originals, sideways = units(rng.normal(size=(count, 64))), rng.normal(size=(count, 64))
     sideways = units(sideways - originals * (sideways * originals).sum(1, keepdims=True))
-    matrix = np.vstack([originals, 0.901 * originals + (1 - 0.901**2) ** 0.5 * sideways])
+    return originals, 0.901 * originals + (1 - 0.901**2) ** 0.5 * sideways
+
+
+@pytest.mark.parametrize("cells", [1, 3, 256, 4096, CellIndex().max_cells])
+def test_close_vectors_share_a_cell_however_large_the_index(cells):
+    centroids = units(np.random.default_rng(2).normal(size=(cells, 64)))
+    probes = CellIndex().probes_among(cells)
+    one, other = (nearest_cells(side, centroids, probes) for side in barely_linked_pairs(1000))
+    assert (one[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() >= 0.95
+
+
+def test_recall_of_pairs_just_above_the_threshold(spark):
+    matrix = np.vstack(barely_linked_pairs(2000))
     found = find_embedding_duplicates(table(spark, matrix), index=CellIndex(cell_size=20))
     links = np.array([row.n_links for row in found.orderBy("vec_id").collect()])
     truth = all_links(matrix).sum(axis=1)
@@ -49,6 +62,15 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert links.sum() / truth.sum() >= 0.97
 
 
+def test_recall_holds_in_an_index_of_thousands_of_cells(spark):
+    pairs = 10_000
+    vectors = table(spark, np.vstack(barely_linked_pairs(pairs)))
+    found = find_embedding_duplicates(vectors, index=CellIndex(cell_size=4, iterations=1))
+    linked = found.where("n_links > 0").collect()
+    assert all((row.n_links, row.component_id) == (1, row.vec_id % pairs) for row in linked)
+    assert len(linked) >= 0.97 * 2 * pairs
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [1.0, -inf]] * 2
