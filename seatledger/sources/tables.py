@@ -124,6 +124,23 @@ class StoredTable:
         return [posixpath.dirname(marker) for marker in markers]
 
 
+class AppendedTable(StoredTable):
+    """The table of a stream that only adds rows, held in at most ``max_parts`` parts.
+
+    That bounds what each batch and reader must list. A full table is rewritten in one piece when
+    the next batch arrives. A stream repeats only its latest batch, whose part thus stays apart.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = 512):
+        super().__init__(spark, path)
+        self.max_parts = max_parts
+
+    def append(self, df: DataFrame, tag: str | None = None) -> str:
+        if len(self.parts()) >= self.max_parts and not self.part_tagged(tag):
+            self.replace(self.read())
+        return super().append(df, tag)
+
+
 class MergedTable(StoredTable):
     """A keyed table that takes changes at a cost proportional to the change.
 

@@ -14,7 +14,7 @@ from seatledger.functions.temporal import (
 from seatledger.operators.availability import seats_sold
 from seatledger.operators.frames import union_all
 from seatledger.schemas import FLIGHTS, SOLD_SEAT
-from seatledger.sources.tables import MergedTable, StoredTable
+from seatledger.sources.tables import AppendedTable, MergedTable
 from seatledger.streaming.day_log import DayLog
 from seatledger.streaming.jobs import StreamJob, batch_number
 
@@ -102,7 +102,7 @@ def match_check_ins(reservations: DataFrame, check_ins: DataFrame, output: str)
     shelf = "concat(if(res_id IS NULL, 'scans_', 'seats_'), unix_date(date(at))) AS shelf"
     stream = union_all([seats, scans]).selectExpr("*", shelf)
     arrivals = DayLog(stream.sparkSession, f"{output}/arrivals", stream.schema)
-    matches = StoredTable(stream.sparkSession, f"{output}/matches")
+    matches = AppendedTable(stream.sparkSession, f"{output}/matches")
 
     def write(new: DataFrame, tag: str) -> None:
         shelves = [row.shelf for row in new.select("shelf").distinct().collect()]

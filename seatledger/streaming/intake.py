@@ -10,15 +10,15 @@ from seatledger.operators.cleaning import accepted, clean_bookings, rejected
 from seatledger.operators.frames import no_rows
 from seatledger.schemas import FLIGHT, ROUTE
 from seatledger.sources.spreadsheets import parse_arrivals
-from seatledger.sources.tables import MergedTable, StoredTable
+from seatledger.sources.tables import AppendedTable, MergedTable
 from seatledger.sources.workbooks import judge_workbooks
 from seatledger.streaming.jobs import StreamJob, write_each
 
 
 def ingest_workbooks(files: DataFrame, output: str) -> StreamJob:
     """Append the bookings of each file of ``watch_workbooks``, and quarantine what is unusable."""
-    bookings = StoredTable(files.sparkSession, f"{output}/bookings")
-    quarantine = StoredTable(files.sparkSession, f"{output}/quarantine")
+    bookings = AppendedTable(files.sparkSession, f"{output}/bookings")
+    quarantine = AppendedTable(files.sparkSession, f"{output}/quarantine")
     store = write_each(
         lambda judged, tag: bookings.append(accepted(judged), tag),
         lambda judged, tag: quarantine.append(rejected(judged), tag),
@@ -59,7 +59,7 @@ def allocate_on_arrival(
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*FLIGHT).agg(*(F.sum(column).alias(column) for column in sold))
 
-    seats = StoredTable(requests.sparkSession, f"{output}/seats")
+    seats = AppendedTable(requests.sparkSession, f"{output}/seats")
     cabins = MergedTable(requests.sparkSession, f"{output}/cabins", FLIGHT, add_up)
     vacant = ", ".join(
         f"slice(sequence(1, {cabin.seats}), int({column}) + 1, {cabin.seats})"

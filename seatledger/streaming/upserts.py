@@ -12,7 +12,7 @@ from seatledger.operators.changes import (
     latest_changes,
     valid_changes,
 )
-from seatledger.sources.tables import MergedTable, StoredTable
+from seatledger.sources.tables import AppendedTable, MergedTable
 from seatledger.streaming.jobs import StreamJob, write_each
 
 
@@ -31,7 +31,7 @@ def apply_changes(
 ) -> StreamJob:
     """Keep a copy of ``initial`` in which the statement issued last on each key wins."""
     table = ChangedTable(initial.sparkSession, f"{output}/table", key)
-    quarantine = StoredTable(initial.sparkSession, f"{output}/quarantine")
+    quarantine = AppendedTable(initial.sparkSession, f"{output}/quarantine")
     if not table.exists():
         table.replace(initial.selectExpr("*", "bigint(NULL) AS change_id", "false AS is_deleted"))
 

@@ -12,7 +12,7 @@ from seatledger.sources.dataset import read_table
 from seatledger.sources.jdbc import Database, DatabaseTable, embedded_database
 from seatledger.sources.scratch import materialize
 from seatledger.sources.spreadsheets import read_workbooks
-from seatledger.sources.tables import MergedTable, StoredTable
+from seatledger.sources.tables import AppendedTable, MergedTable, StoredTable
 from seatledger.sources.workbooks import workbook_requests
 from tests import brute_force
 from tests.helpers import assert_rows, records
@@ -57,6 +57,19 @@ def test_a_repeated_tag_is_ignored_also_when_it_compacted_the_table(spark, tmp_p
     assert dict(table.read().collect()) == {"a": 2, None: 2, "b": 1}
 
 
+def test_an_appended_table_stays_in_few_parts_and_keeps_its_latest_batch_apart(spark, tmp_path):
+    failing = spark.range(1).where(F.assert_true(F.col("id") < 0, "stopped").isNull())
+    for number in range(5):
+        table, tag = AppendedTable(spark, str(tmp_path), max_parts=3), f"batch-{number}"
+        with pytest.raises(Exception, match="stopped"):
+            table.append(failing, tag)
+        for _ in range(2):
+            part = table.append(spark.range(number, number + 1), tag)
+            assert ids(table.read_parts(part)) == [number]
+        assert len(table.parts()) <= 3
+        assert ids(table.read()) == list(range(number + 1))
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
