@@ -24,7 +24,7 @@ Scheduler = Callable[[DataFrame], DataFrame]
 
 def word_count() -> Column:
     """The runs of characters other than ASCII white space in ``text``. Null has none."""
-    return F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long")
 
 
 def _knots(schedule: Schedule) -> list[float]:

@@ -80,3 +80,10 @@ def test_odd_rows_are_planned_once_each_and_come_back_unchanged(spark):
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError):
         schedules_by_name({"a": (1, -1)})
+
+
+def test_only_ascii_white_space_parts_words(spark):
+    codes = [*range(0x3100), 0xFEFF, 0x1F600]
+    docs = documents(spark, [(code, f"a{chr(code)}b") for code in codes])
+    counts = dict(docs.select("doc_id", word_count()).collect())
+    assert counts == {code: 2 if chr(code) in " \t\n\v\f\r" else 1 for code in codes}
