@@ -1,6 +1,7 @@
 import hashlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatledger.llm.bloom import BloomFilter
@@ -52,3 +53,19 @@ def test_the_filter_flags_all_repeats_and_few_others(spark):
     assert unique.where("key < 3000").isEmpty()
     assert suspects.where("key >= 3000").count() < 0.05 * 57_000
     assert "Exchange hashpartitioning" not in final_plan(unique)
+
+
+@pytest.fixture(params=["en", "tr", "lt"])
+def jvm_locale(spark, request):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(request.param))
+    yield
+    locales.setDefault(before)
+
+
+def test_dropping_ignores_the_case_of_a_to_z_alone_in_any_locale(spark, jvm_locale):
+    copies = ["é I", "é i", "J\u0301", "j\u0301", "AΣ", "aΣ"]
+    different = ["ÄB", "äB", "\u212a", "k", "aς", "é ı"]
+    kept = drop_exact_duplicates(documents(spark, enumerate([*copies, *different])))
+    assert sorted(row.text for row in kept.collect()) == sorted([*copies[1::2], *different])
