@@ -1,28 +1,31 @@
 """Near-duplicate detection among embeddings, in the cells of a spherical k-means index.
 
-Each distinct vector joins its few nearest cells and is compared with everything there, by blocked
-matrix products in double precision. A pair that meets in several cells counts in the first only.
+Each distinct vector joins its nearest cell, and the cells, one after the other, are cut into blocks
+of equal size. Two blocks are compared, by matrix products in double precision, unless the triangle
+inequality rules out a link between any of their cells. So the index only saves work, and no link
+depends on it. Where cells are too wide to be told apart, the work is quadratic.
 Pairs never leave their task: it reports one count and one link per vector.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
-from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.llm.arrays import list_array, ragged, ranges, row_numbers
-from seatledger.llm.frames import Columns, into_tiles, map_batches, map_groups, tile_sides
+from seatledger.llm.arrays import ragged, ranges, row_numbers
+from seatledger.llm.frames import Columns, map_batches, map_groups, tile_sides
 from seatledger.operators.components import connected_components, smallest_reachable, with_component
 from seatledger.operators.joins import lookup
+from seatledger.operators.ordering import number_rows
 from seatledger.sources.scratch import materialize, materialize_narrow
 
 _SCORES_AT_ONCE = 1 << 20
+# In radians, and well above the rounding error of an arc cosine near 1.
+_ANGLE_SLACK = 1e-5
 
 
 @dataclass(frozen=True)
@@ -31,25 +34,16 @@ class CellIndex:
 
     There is a cell for every ``cell_size`` vectors, up to ``max_cells``, which bounds the centroids
     that are collected and broadcast. Each is fitted on about ``training_rows_per_cell`` sampled
-    vectors; every vector is then indexed, in at least ``probes`` cells. More find more of the pairs
-    near the threshold. A cell above ``block_rows`` is not capped but compared by several tasks.
+    vectors; every vector is then indexed. A task compares two blocks of ``block_rows`` at a time.
+    None of these changes which vectors are linked.
     """
 
     cell_size: int = 512
     max_cells: int = 1 << 16
     training_rows_per_cell: int = 64
     iterations: int = 4
-    probes: int = 4
     block_rows: int = 4096
 
-    def probes_among(self, cells: int) -> int:
-        """The number of cells that each vector joins.
-
-        The more cells there are, the more borders run between two close vectors. One more probe
-        for four times the cells keeps the recall of pairs at a cosine of 0.9 above 0.95.
-        """
-        return min(max(self.probes, ceil(log2(cells) / 2)), cells)
-
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as the rows of a matrix, cut or padded to ``width`` and scaled to length one."""
@@ -67,19 +61,23 @@ def _strips(rows: int, columns: int) -> Iterator[slice]:
     return (slice(first, first + step) for first in range(0, rows, step))
 
 
-def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the numbers of its ``count`` nearest centroids, in ascending order."""
-    nearest = np.empty((len(units), count), np.int32)
+def _angles(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def nearest_cells(units: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """For each row, the number of its nearest centroid."""
+    nearest = np.empty(len(units), np.int32)
     for strip in _strips(len(units), len(centroids)):
-        nearest[strip] = (units[strip] @ centroids.T).argpartition(-count)[:, -count:]
-    return np.sort(nearest)
+        nearest[strip] = (units[strip] @ centroids.T).argmax(axis=1)
+    return nearest
 
 
 def _cell_sums(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[Columns]:
     sums = np.zeros_like(centroids)
     for batch in batches:
         units = _unit_rows(batch["embedding"], centroids.shape[1])
-        np.add.at(sums, nearest_cells(units, centroids, 1)[:, 0], units)
+        np.add.at(sums, nearest_cells(units, centroids), units)
     entries = np.flatnonzero(sums)
     yield {"entry": entries, "value": sums.take(entries)}
 
@@ -107,51 +105,92 @@ def fit_centroids(vectors: DataFrame, index: CellIndex) -> np.ndarray:
     return centroids
 
 
-def _assign(batch: pa.RecordBatch, centroids: np.ndarray, probes: int) -> Columns:
-    cells = nearest_cells(_unit_rows(batch["embedding"], centroids.shape[1]), centroids, probes)
-    listed = list_array(cells.ravel(), np.arange(len(cells) + 1) * probes)
-    return {**dict(zip(batch.column_names, batch.columns)), "cells": listed}
+def _assign(batch: pa.RecordBatch, centroids: np.ndarray) -> Columns:
+    cells = nearest_cells(_unit_rows(batch["embedding"], centroids.shape[1]), centroids)
+    return {**dict(zip(batch.column_names, batch.columns)), "cell": cells}
+
+
+def enclosing_cones(units: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """One row per cell: a unit centre, followed by the widest angle from it to a member."""
+    _, firsts, cells = np.unique(cells, return_index=True, return_inverse=True)
+    sums, radii = np.zeros((len(firsts), units.shape[1])), np.zeros(len(firsts))
+    np.add.at(sums, cells, units)
+    norms = np.linalg.norm(sums, axis=1, keepdims=True)
+    centres = np.divide(sums, norms, out=units[firsts], where=norms > 0.5)
+    np.maximum.at(radii, cells, _angles((units * centres[cells]).sum(axis=1)))
+    return np.column_stack([centres, radii])
+
+
+def may_link(one: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:
+    """For each pair of cones, whether they come close enough for a cosine of ``threshold``."""
+    gaps = _angles(one[:, :-1] @ other[:, :-1].T) - one[:, -1:] - other[:, -1]
+    return gaps <= _angles(threshold) + _ANGLE_SLACK
+
+
+def _outline(block: pa.Table) -> Columns:
+    units = _unit_rows(block["embedding"], block["width"][0].as_py())
+    cones = enclosing_cones(units, np.asarray(block["cell"]))
+    return {"width": block["width"][:1], "block": block["block"][:1], "cones": [cones.ravel()]}
+
+
+def _within_reach(pairs: pa.RecordBatch, threshold: float) -> Columns:
+    is_near = np.zeros(len(pairs), bool)
+    for row, width in enumerate(pairs["width"].to_pylist()):
+        sides = (np.asarray(pairs[side][row].values) for side in ("low_cones", "high_cones"))
+        is_near[row] = may_link(*(side.reshape(-1, width + 1) for side in sides), threshold).any()
+    return {name: pairs[name].filter(is_near) for name in ("width", "low", "high")}
+
+
+def _near_blocks(members: DataFrame, threshold: float) -> DataFrame:
+    """``width``, ``low`` and ``high`` of every pair of blocks that could hold a link."""
+    schema = "width int, block long, cones array<double>"
+    outlines = materialize_narrow(map_groups(members, ["width", "block"], _outline, schema))
+    lows = outlines.selectExpr("width", "block AS low", "cones AS low_cones")
+    highs = outlines.selectExpr(
+        "width", "block AS high", "cones AS high_cones", "explode(sequence(0L, block)) AS low"
+    )
+    judge = partial(_within_reach, threshold=threshold)
+    pairs = highs.join(lows, ["width", "low"])
+    return map_batches(pairs, partial(map, judge), "width int, low long, high long")
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> Columns:
     """For each vector with links in a tile: their number, and a vector that it is connected to."""
     units = _unit_rows(tile["embedding"], tile["width"][0].as_py())
     nodes, copies = np.asarray(tile["node"]), np.asarray(tile["copies"])
-    cells = ragged(tile["cells"])[0].reshape(len(tile), -1)[:, :-1].T
-    earlier = np.where(cells < tile["cell"][0].as_py(), cells, -1 - np.arange(len(tile)))
     left, right = tile_sides(tile)
     is_diagonal = tile["low"][0] == tile["high"][0]
+    right_units = units[right]
 
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for strip in _strips(len(left), len(right)):
-        some, others = left[strip], right[strip.start :] if is_diagonal else right
-        rows, columns = np.nonzero(units[some] @ units[others].T >= threshold)
-        one, other = some[rows], others[columns]
-        is_new = (one < other) | (not is_diagonal)
-        for of_one, of_other in product(earlier[:, one], earlier[:, other]):
-            is_new &= of_one != of_other
-        one, other = one[is_new], other[is_new]
-        np.add.at(links, one, copies[other])
-        np.add.at(links, other, copies[one])
-        roots = smallest_reachable(roots, one, other)
+        first = strip.start if is_diagonal else 0
+        some, others = left[strip], right[first:]
+        linked = units[some] @ right_units[first:].T >= threshold
+        if is_diagonal:
+            linked &= some[:, None] < others
+        has_links = linked.any(axis=1)
+        some, linked = some[has_links], linked[has_links]
+        links[some] += np.einsum("ij,j->i", linked, copies[others])
+        links[others] += np.einsum("ij,i->j", linked, copies[some])
+        rows, columns = np.nonzero(linked & (roots[some, None] != roots[others]))
+        roots = smallest_reachable(roots, some[rows], others[columns])
     return {"node": nodes[links > 0], "root": nodes[roots][links > 0], "links": links[links > 0]}
 
 
 def _links(distinct: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
-    centroids = fit_centroids(distinct, index)
-    assign = partial(_assign, centroids=centroids, probes=index.probes_among(len(centroids)))
+    assign = partial(_assign, centroids=fit_centroids(distinct, index))
     vectors = distinct.select("node", "copies", "embedding", F.size("embedding").alias("width"))
-    schema = f"{vectors.schema.toDDL()}, cells array<int>"
+    schema = f"{vectors.schema.toDDL()}, cell int"
     assigned = materialize(map_batches(vectors, partial(map, assign), schema))
-    members = assigned.withColumn("cell", F.explode("cells"))
+    ranked = number_rows(assigned, ["width", "cell", F.xxhash64("embedding")], "rank")
+    members = ranked.withColumn("block", F.expr(f"rank div {index.block_rows}")).drop("rank")
 
-    crowded = members.groupBy("cell", "width").count().where(F.col("count") > index.block_rows)
-    blocks = F.coalesce(F.ceil(F.col("count") / index.block_rows), F.lit(1))
-    blocked = lookup(members, crowded, ["cell", "width"])
-    tiles = into_tiles(blocked.withColumn("block", F.pmod(F.xxhash64("embedding"), blocks)), blocks)
+    sides = F.explode(F.array_distinct(F.array("low", "high")))
+    wanted = materialize_narrow(_near_blocks(members, threshold)).withColumn("block", sides)
     return map_groups(
-        tiles,
-        ["cell", "width", "low", "high"],
+        members.join(wanted, ["width", "block"]),
+        ["width", "low", "high"],
         partial(_compare_tile, threshold=threshold),
         "node long, root long, links long",
     )
@@ -162,7 +201,7 @@ def find_embedding_duplicates(
 ) -> DataFrame:
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors that share a cell are linked if their cosine reaches ``threshold``. A component is
+    Two vectors are linked if, and only if, their cosine reaches ``threshold``. A component is
     named by its smallest id, which is the one kept. Identical vectors are compared once and
     counted as often as they occur, repeated rows included. Rows that share an id share their links.
 

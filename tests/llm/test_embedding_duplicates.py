@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from seatledger.llm import embedding_duplicates
 from seatledger.llm.embedding_duplicates import CellIndex, find_embedding_duplicates, nearest_cells
 from tests.helpers import smallest_in_component
 
@@ -23,7 +24,7 @@ def all_links(matrix):
     return (rows @ rows.T >= 0.9) & ~np.eye(len(rows), dtype=bool)
 
 
-def test_probing_all_cells_in_small_blocks_equals_comparing_all_pairs(spark, many_partitions):
+def test_searching_cells_in_small_blocks_equals_comparing_all_pairs(spark, many_partitions):
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(40, 12))[rng.integers(0, 40, 600)]
     matrix[:200] = matrix[0]
@@ -31,7 +32,7 @@ def test_probing_all_cells_in_small_blocks_equals_comparing_all_pairs(spark, man
     matrix = rng.permutation(matrix).astype(np.float32)
     linked = all_links(matrix)
     roots = smallest_in_component(np.argwhere(linked).tolist())
-    index = CellIndex(cell_size=150, probes=4, block_rows=128, iterations=1)
+    index = CellIndex(cell_size=150, block_rows=128, iterations=1)
     found = find_embedding_duplicates(table(spark, matrix), index=index)
     assert sorted(map(tuple, found.collect())) == [
         (n, links, roots.get(n, n), roots.get(n, n) == n) for n, links in enumerate(linked.sum(1))
@@ -46,11 +47,38 @@ def barely_linked_pairs(count):
 
 
 @pytest.mark.parametrize("cells", [1, 3, 256, 4096, CellIndex().max_cells])
-def test_close_vectors_share_a_cell_however_large_the_index(cells):
+def test_close_vectors_are_compared_however_large_the_index(cells):
     centroids = units(np.random.default_rng(2).normal(size=(cells, 64)))
-    probes = CellIndex().probes_among(cells)
-    one, other = (nearest_cells(side, centroids, probes) for side in barely_linked_pairs(1000))
-    assert (one[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() >= 0.95
+    cones = []
+    for side in barely_linked_pairs(1000):
+        homes = np.unique(nearest_cells(side, centroids), return_inverse=True)[1]
+        cones.append(embedding_duplicates.enclosing_cones(side, homes)[homes])
+    assert embedding_duplicates.may_link(*cones, 0.9).diagonal().all()
+
+
+def link_counts(matrix):
+    rows = units(matrix.astype(float))
+    return np.concatenate([(part @ rows.T >= 0.9).sum(1) - 1 for part in np.array_split(rows, 60)])
+
+
+def test_every_link_of_a_large_group_of_near_copies_is_counted(spark):
+    rng = np.random.default_rng(3)
+    matrix = rng.normal(size=(24_000, 64)).astype(np.float32)
+    matrix[:20_000] = rng.normal(size=64) + 0.1 * matrix[:20_000]
+    found = find_embedding_duplicates(table(spark, matrix)).toArrow().sort_by("vec_id")
+    links, truth = np.asarray(found["n_links"]), link_counts(matrix)
+    assert links.sum() == truth.sum()
+    assert (links == truth).all()
+    assert found["component_id"].to_pylist() == [0] * 20_000 + list(range(20_000, 24_000))
+
+
+def test_skipping_distant_blocks_loses_no_link(spark):
+    matrix = np.random.default_rng(4).normal(size=(1500, 3))
+    index = CellIndex(cell_size=50, block_rows=64, iterations=1)
+    found = find_embedding_duplicates(table(spark, matrix), index=index).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == link_counts(matrix).tolist()
+    cones = embedding_duplicates.enclosing_cones(np.eye(3), np.arange(3))
+    assert (embedding_duplicates.may_link(cones, cones, 0.9) == np.eye(3)).all()
 
 
 def test_recall_of_pairs_just_above_the_threshold(spark):
@@ -58,8 +86,7 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     found = find_embedding_duplicates(table(spark, matrix), index=CellIndex(cell_size=20))
     links = np.array([row.n_links for row in found.orderBy("vec_id").collect()])
     truth = all_links(matrix).sum(axis=1)
-    assert (links <= truth).all()
-    assert links.sum() / truth.sum() >= 0.97
+    assert (links == truth).all()
 
 
 def test_recall_holds_in_an_index_of_thousands_of_cells(spark):
@@ -68,7 +95,7 @@ def test_recall_holds_in_an_index_of_thousands_of_cells(spark):
     found = find_embedding_duplicates(vectors, index=CellIndex(cell_size=4, iterations=1))
     linked = found.where("n_links > 0").collect()
     assert all((row.n_links, row.component_id) == (1, row.vec_id % pairs) for row in linked)
-    assert len(linked) >= 0.97 * 2 * pairs
+    assert len(linked) == 2 * pairs
 
 
 def test_odd_vectors(spark):
