@@ -7,18 +7,20 @@ depends on it. Where cells are too wide to be told apart, the work is quadratic.
 Pairs never leave their task: it reports one count and one link per vector.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatledger.llm.arrays import ragged, ranges, row_numbers
+from seatledger.llm.arrays import ragged
 from seatledger.llm.frames import Columns, map_batches, map_groups, tile_sides
 from seatledger.operators.components import connected_components, smallest_reachable, with_component
+from seatledger.operators.frames import from_records
 from seatledger.operators.joins import lookup
 from seatledger.operators.ordering import number_rows
 from seatledger.sources.scratch import materialize, materialize_narrow
@@ -27,15 +29,17 @@ _SCORES_AT_ONCE = 1 << 20
 # In radians, and well above the rounding error of an arc cosine near 1.
 _ANGLE_SLACK = 1e-5
 
+Centroids = Mapping[int, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CellIndex:
     """The shape of the index.
 
-    There is a cell for every ``cell_size`` vectors, up to ``max_cells``, which bounds the centroids
-    that are collected and broadcast. Each is fitted on about ``training_rows_per_cell`` sampled
-    vectors; every vector is then indexed. A task compares two blocks of ``block_rows`` at a time.
-    None of these changes which vectors are linked.
+    There is a cell for every ``cell_size`` vectors of one length. The lengths share ``max_cells``,
+    which bounds the centroids that are collected and broadcast. Each is fitted on about
+    ``training_rows_per_cell`` sampled vectors; every vector is then indexed. A task compares two
+    blocks of ``block_rows`` at a time. None of these changes which vectors are linked.
     """
 
     cell_size: int = 512
@@ -46,11 +50,8 @@ class CellIndex:
 
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as the rows of a matrix, cut or padded to ``width`` and scaled to length one."""
-    values, bounds = ragged(embeddings)
-    lengths = np.minimum(np.diff(bounds), width)
-    matrix = np.zeros((len(lengths), width))
-    matrix[row_numbers(lengths), ranges(0, lengths)] = values[ranges(bounds[:-1], lengths)]
+    """Vectors of ``width`` values each as the rows of a matrix, scaled to length one."""
+    matrix = ragged(embeddings)[0].astype(float).reshape(-1, width)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     matrix = np.ldexp(matrix, -np.frexp(abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 0.5)
@@ -73,40 +74,63 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def _cell_sums(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[Columns]:
-    sums = np.zeros_like(centroids)
+def _units_by_width(
+    embeddings: pa.Array, centroids: Centroids
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that has centroids, with the numbers and the unit vectors of its rows."""
+    widths = np.asarray(pc.list_value_length(embeddings))
+    for width in centroids.keys() & set(widths.tolist()):
+        rows = np.flatnonzero(widths == width)
+        yield width, rows, _unit_rows(embeddings.take(rows), width)
+
+
+def _cell_sums(batches: Iterator[pa.RecordBatch], centroids: Centroids) -> Iterator[Columns]:
+    sums = {width: np.zeros_like(matrix) for width, matrix in centroids.items()}
     for batch in batches:
-        units = _unit_rows(batch["embedding"], centroids.shape[1])
-        np.add.at(sums, nearest_cells(units, centroids), units)
-    entries = np.flatnonzero(sums)
-    yield {"entry": entries, "value": sums.take(entries)}
-
-
-def fit_centroids(vectors: DataFrame, index: CellIndex) -> np.ndarray:
-    """Spherical k-means by Lloyd's iterations, for the most frequent length of ``embedding``."""
-    lengths = vectors.groupBy(F.size("embedding").alias("width")).count()
-    width, count = lengths.orderBy(F.desc("count"), "width").first() or (1, 0)
-    cells = min(-(-count // index.cell_size), index.max_cells)
-    if cells <= 1:
-        return np.ones((1, width))
+        for width, _, units in _units_by_width(batch["embedding"], centroids):
+            np.add.at(sums[width], nearest_cells(units, centroids[width]), units)
+    for width, matrix in sums.items():
+        filled = np.flatnonzero(matrix)
+        yield {"width": np.full(len(filled), width), "entry": filled, "value": matrix.take(filled)}
+
+
+def fit_centroids(vectors: DataFrame, index: CellIndex) -> Centroids:
+    """Spherical k-means by Lloyd's iterations, for each length that needs more than one cell."""
+    sized = vectors.select("embedding", F.size("embedding").alias("width"))
+    counts = dict(sized.groupBy("width").count().where(F.col("count") > index.cell_size).collect())
+    total, plans = sum(counts.values()), []
+    for width, count in counts.items():
+        if (cells := min(-(-count // index.cell_size), index.max_cells * count // total)) > 1:
+            share = cells * index.training_rows_per_cell / count
+            plans.append({"width": width, "cells": cells, "share": share})
+    if not plans:
+        return {}
+    planned = from_records(vectors.sparkSession, plans, "width int, cells int, share double")
     ticket = F.xxhash64("embedding") / 2.0**64 + 0.5
-    sampled = ticket < cells * index.training_rows_per_cell / count
-    sample = vectors.where(sampled & (F.size("embedding") == width)).select("embedding")
-    sample = materialize_narrow(sample)
-    centroids = _unit_rows(sample.orderBy(ticket).limit(cells).toArrow()["embedding"], width)
+    sample = sized.join(F.broadcast(planned), "width").where(ticket < F.col("share"))
+    sample = materialize_narrow(sample.select("width", "embedding"))
+
+    centroids = {}
+    for plan in plans:
+        seeds = sample.where(F.col("width") == plan["width"]).orderBy(ticket).limit(plan["cells"])
+        if len(drawn := seeds.toArrow()["embedding"]):
+            centroids[plan["width"]] = _unit_rows(drawn, plan["width"])
     for _ in range(index.iterations):
-        parts = map_batches(
-            sample, partial(_cell_sums, centroids=centroids), "entry long, value double"
-        )
-        totals = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-        sums = np.bincount(totals["entry"], totals["value"], centroids.size).reshape(-1, width)
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, norms, out=centroids.copy(), where=norms > 0)
+        add_up = partial(_cell_sums, centroids=dict(centroids))
+        parts = map_batches(sample, add_up, "width int, entry long, value double")
+        totals = parts.groupBy("width", "entry").agg(F.sum("value").alias("value")).toArrow()
+        for width, matrix in centroids.items():
+            own = totals.filter(pc.equal(totals["width"], width))
+            sums = np.bincount(own["entry"], own["value"], matrix.size).reshape(-1, width)
+            norms = np.linalg.norm(sums, axis=1, keepdims=True)
+            centroids[width] = np.divide(sums, norms, out=matrix.copy(), where=norms > 0)
     return centroids
 
 
-def _assign(batch: pa.RecordBatch, centroids: np.ndarray) -> Columns:
-    cells = nearest_cells(_unit_rows(batch["embedding"], centroids.shape[1]), centroids)
+def _assign(batch: pa.RecordBatch, centroids: Centroids) -> Columns:
+    cells = np.zeros(len(batch), np.int32)
+    for width, rows, units in _units_by_width(batch["embedding"], centroids):
+        cells[rows] = nearest_cells(units, centroids[width])
     return {**dict(zip(batch.column_names, batch.columns)), "cell": cells}
 
 

@@ -98,6 +98,18 @@ def test_recall_holds_in_an_index_of_thousands_of_cells(spark):
     assert len(linked) == 2 * pairs
 
 
+def test_vectors_of_a_rarer_length_are_indexed_whole(spark):
+    rng = np.random.default_rng(5)
+    short, long = rng.normal(size=(6000, 16)), np.tile(rng.normal(size=(400, 64)), (2, 1))
+    long[:, :16] = rng.normal(scale=0.1, size=(800, 16))
+    vectors = table(spark, [*short, *long, np.ones(3), np.full(3, 2.0)])
+    links = find_embedding_duplicates(vectors).toArrow().sort_by("vec_id")["n_links"].to_pylist()
+    assert sum(links[6000:6800]) == 800
+    assert links == [*link_counts(short), *link_counts(long), 1, 1]
+    centroids = embedding_duplicates.fit_centroids(vectors, CellIndex(iterations=1))
+    assert sorted(matrix.shape for matrix in centroids.values()) == [(2, 64), (12, 16)]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [1.0, -inf]] * 2
