@@ -5,7 +5,7 @@ of a State Merging Method" (1994).
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from math import inf, log, sqrt
 
@@ -90,15 +90,18 @@ class Automaton:
         return cls._of(kept)
 
     @classmethod
-    def markov_chain(cls, examples: Iterable[tuple[Sequence[str], int]]) -> "Automaton":
-        """The automaton that remembers nothing but the last symbol, from examples with counts."""
+    def markov_chain(cls, transitions: Mapping[tuple[str, str], int]) -> "Automaton":
+        """The automaton that remembers nothing but the last symbol, from counts of neighbours.
+
+        The empty symbol stands for the start of an example, and for its end.
+        """
         start = _State()
         after = defaultdict(_State)
-        for example, count in examples:
-            for state, symbol in zip([start, *(after[seen] for seen in example)], [*example, _END]):
-                state.visits += count
-                state.counts[symbol] += count
-                state.children = after
+        for (last, symbol), count in sorted(transitions.items()):
+            state = after[last] if last else start
+            state.visits += count
+            state.counts[symbol] += count
+            state.children = after
         return cls._of({state: number for number, state in enumerate([start, *after.values()])})
 
     @classmethod

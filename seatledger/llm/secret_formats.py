@@ -10,6 +10,9 @@ from dataclasses import dataclass
 from math import inf, log
 from string import ascii_lowercase, ascii_uppercase, digits
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from seatledger.llm.automata import Automaton
 
 ORDINARY = "other"
@@ -34,6 +37,15 @@ def shape_of(value: str) -> str:
     return value[:_LITERAL_CHARACTERS] + value[_LITERAL_CHARACTERS:].translate(_TO_CLASS)
 
 
+def class_transitions(shapes: DataFrame) -> dict[tuple[str, str], int]:
+    """How often each class follows another in all ``shape`` values, with "" for start and end."""
+    members, names = "".join(map(chr, _TO_CLASS)), "".join(_TO_CLASS.values())
+    classes = shapes.select(F.split(F.translate("shape", members, names), "").alias("classes"))
+    pairs = F.arrays_zip(F.array_prepend("classes", ""), F.array_append("classes", ""))
+    steps = classes.select(F.inline(pairs).alias("last", "next")).groupBy("last", "next").count()
+    return {(last, following): count for last, following, count in steps.collect()}
+
+
 def _frequent_prefixes(shapes: Sequence[str]) -> tuple[str, ...]:
     """The beginnings that far too many examples share to be random, longest first."""
     counts = Counter(shape[:length] for shape in shapes for length in (3, _LITERAL_CHARACTERS))
@@ -84,16 +96,17 @@ class SecretFormats:
     ordinary: Automaton
 
     @classmethod
-    def learn(cls, shapes: Mapping[str, Mapping[str, int]]) -> "SecretFormats":
-        """Learn from example shapes by kind, each with the number of times that it occurs.
+    def learn(
+        cls, shapes: Mapping[str, Sequence[str]], transitions: Mapping[tuple[str, str], int]
+    ) -> "SecretFormats":
+        """Learn from the distinct shapes of credentials by kind, and the transitions of the rest.
 
-        A credential counts once, however often it is repeated. The shapes of kind ``ORDINARY`` are
+        A credential counts once, however often it is repeated. The other candidates are
         unlabelled, and a few are credentials. They count as often as they occur, and their
         automaton is kept too simple to learn the format of a minority.
         """
-        formats = {kind: Format.learn(list(shapes[kind])) for kind in shapes if kind != ORDINARY}
-        others = ((shape.translate(_TO_CLASS), n) for shape, n in shapes.get(ORDINARY, {}).items())
-        return cls(formats, Automaton.markov_chain(others))
+        formats = {kind: Format.learn(examples) for kind, examples in shapes.items()}
+        return cls(formats, Automaton.markov_chain(transitions))
 
     def log_odds(self, shape: str) -> float:
         """How much likelier the best-fitting format makes a shape than ordinary text does."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seatledger.llm.arrays import bounds_of, list_array, python_texts
 from seatledger.llm.frames import Columns, id_and_text, map_batches, map_texts
 from seatledger.llm.sampling import lowest_per_group, uniform
-from seatledger.llm.secret_formats import ORDINARY, SecretFormats, shape_of
+from seatledger.llm.secret_formats import ORDINARY, SecretFormats, class_transitions, shape_of
 from seatledger.sources.scratch import materialize
 
 INFERRED = "inferred"
@@ -104,14 +104,16 @@ def _shapes(batch: pa.RecordBatch) -> Columns:
 
 
 def learn_formats(examples: DataFrame, max_examples: int, max_length: int) -> SecretFormats:
-    """Learn from the distinct ``shape`` values of each ``kind``, sampled by their frequency."""
-    bare = examples.select("kind", F.rtrim("shape", F.lit("=")).alias("shape")).dropna()
-    counted = bare.where(F.length("shape").between(1, max_length)).groupBy("kind", "shape").count()
+    """Learn from every ordinary ``shape``, and a sample by frequency of each other ``kind``."""
+    bare = examples.select("kind", F.rtrim("shape", F.lit("=")).alias("shape")).where("shape != ''")
+    is_ordinary = F.col("kind") == ORDINARY
+    labelled = bare.where(~is_ordinary & (F.length("shape") <= max_length))
+    counted = labelled.groupBy("kind", "shape").count()
     sample = lowest_per_group(counted, "kind", uniform("shape") / F.col("count"), max_examples)
-    shapes = defaultdict(dict)
-    for kind, shape, count in sorted(sample.collect()):
-        shapes[kind][shape] = count
-    return SecretFormats.learn(shapes)
+    shapes = defaultdict(list)
+    for kind, shape, _ in sorted(sample.collect()):
+        shapes[kind].append(shape)
+    return SecretFormats.learn(shapes, class_transitions(bare.where(is_ordinary)))
 
 
 def scan_secrets(
@@ -127,9 +129,10 @@ def scan_secrets(
     matches of ``RULES`` always stay. A candidate that they do not cover is added with the kind
     ``inferred`` if a learned format explains it better than ordinary text by ``min_log_odds``.
 
-    ``known`` may hold more labelled credentials, as ``kind`` and ``text``. Each automaton is fitted
-    on at most ``max_examples`` examples of at most ``max_example_length`` characters; all
-    candidates of any length are scored. The texts are read once and never shuffled.
+    ``known`` may hold more labelled credentials, as ``kind`` and ``text``. Each format is fitted
+    on at most ``max_examples`` credentials of at most ``max_example_length`` characters. Ordinary
+    text is modelled on all other candidates, and all candidates of any length are scored. The
+    texts are read once and never shuffled.
 
     Null text is empty and has no spans. Every row is scanned, also one that is repeated or has a
     null id. Without any labelled credential nothing is inferred. Other columns are ignored, and an

@@ -3,14 +3,15 @@
 import random
 import re
 from collections import Counter
-from math import exp, inf
+from itertools import pairwise
+from math import exp, inf, log
 from string import ascii_letters, digits
 
 import pytest
 
 from seatledger.llm.automata import Automaton
 from seatledger.llm.secret_formats import shape_of
-from seatledger.llm.secret_scan import scan_secrets
+from seatledger.llm.secret_scan import learn_formats, scan_secrets
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -76,5 +77,18 @@ def test_formats_find_credentials_out_of_context_and_leave_clean_text_alone(spar
     assert not any(spans[n] for n, _ in clean)
 
 
+def test_ordinary_text_is_modelled_on_every_candidate(spark):
+    rng = random.Random(3)
+    shapes = ["".join(rng.choices("0agAG-", k=14)) for _ in range(3000)]
+    shapes += [shapes[0]] * 50 + ["g/" * 400]
+    rows = [("other", shape.replace("g", "x", 1) + "=") for shape in shapes]
+    formats = learn_formats(spark.createDataFrame(rows, "kind string, shape string"), 900, 512)
+    steps = Counter(step for shape in shapes for step in pairwise(["", *shape, ""]))
+    visits = Counter(last for last, _ in steps.elements())
+    for shape in (shapes[-1], *shapes[:20]):
+        expected = sum(log(steps[step] / visits[step[0]]) for step in pairwise(["", *shape, ""]))
+        assert formats.ordinary.log_likelihood(shape) == pytest.approx(expected)
+
+
 def test_a_shape_hides_all_but_the_prefix():
     assert shape_of("zzk_Zx81cE-q") == "zzk_Gg00aA-g"
