@@ -52,22 +52,13 @@ _SPAN = "kind: string, start: long, end: long"
 
 
 def _token_runs(texts: list[str]) -> Iterator[tuple[int, int, int]]:
-    """Text number, start and end of each long run of token characters that is no plain word.
-
-    Such a run holds a digit, or a capital straight after a small letter.
-    """
+    """Text number, start and end of each long run of token characters."""
     joined = "\n".join(["", *texts, ""]).encode("ascii", "replace")
     in_run = np.frombuffer(joined.translate(_IS_TOKEN_BYTE), bool)
     starts, ends = np.flatnonzero(in_run[1:] != in_run[:-1]).reshape(-1, 2).T
     long = np.flatnonzero(ends - starts >= _MIN_CANDIDATE)
     starts, ends = starts[long], ends[long]
 
-    codes = np.frombuffer(joined, np.uint8)
-    is_hump = (codes[:-1] - np.uint8(ord("a")) < 26) & (codes[1:] - np.uint8(ord("A")) < 26)
-    telling = np.flatnonzero(is_hump | (codes[1:] - np.uint8(ord("0")) < 10))
-    is_odd = telling.searchsorted(starts) < telling.searchsorted(ends)
-    starts, ends = starts[is_odd], ends[is_odd]
-
     firsts = bounds_of([len(text) + 1 for text in texts])
     owners = firsts.searchsorted(starts, "right") - 1
     return zip(owners.tolist(), *([starts, ends] - firsts[owners]).tolist())
@@ -128,6 +119,7 @@ def scan_secrets(
     Positions are code points, end exclusive, and spans are ordered by start and then by rule. The
     matches of ``RULES`` always stay. A candidate that they do not cover is added with the kind
     ``inferred`` if a learned format explains it better than ordinary text by ``min_log_odds``.
+    Every run of 12 or more ASCII letters, digits and ``+/_.-``, less outer dots, is a candidate.
 
     ``known`` may hold more labelled credentials, as ``kind`` and ``text``. Each format is fitted
     on at most ``max_examples`` credentials of at most ``max_example_length`` characters. Ordinary

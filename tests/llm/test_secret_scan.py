@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from itertools import pairwise
 from math import exp, inf, log
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -90,5 +90,26 @@ def test_ordinary_text_is_modelled_on_every_candidate(spark):
         assert formats.ordinary.log_likelihood(shape) == pytest.approx(expected)
 
 
+def test_credentials_in_one_case_are_found_and_long_words_are_not(spark):
+    rng = random.Random(4)
+
+    # Both formats are made up for this test.
+    def key(n):
+        if n % 2:
+            return "zzk_" + "".join(rng.choices(ascii_lowercase, k=24))
+        return "-".join("".join(rng.choices(ascii_uppercase, k=4)) for _ in range(4))
+
+    known = [(f"issuer{n % 2}", key(n)) for n in range(600)]
+    bare = {n: key(n) for n in range(40)}
+    words = "internationalization RESPONSIBILITIES state-of-the-art snake_case_name"
+    clean = [(n, f"{prose(n, 60)} {words}") for n in range(100, 600)]
+    docs = documents(spark, [*clean, *((n, f"use {text}.") for n, text in bare.items())])
+    scanned = scan_secrets(docs, spark.createDataFrame(known, "kind string, text string"))
+    spans = {row.doc_id: [span[:3] for span in row.spans] for row in scanned.collect()}
+    caught = [n for n, text in bare.items() if spans[n] == [("inferred", 4, 4 + len(text))]]
+    assert len(caught) == len(bare)
+    assert not any(spans[n] for n, _ in clean)
+
+
 def test_a_shape_hides_all_but_the_prefix():
     assert shape_of("zzk_Zx81cE-q") == "zzk_Gg00aA-g"
