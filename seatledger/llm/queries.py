@@ -14,7 +14,7 @@ from seatledger.llm.embedding_duplicates import find_embedding_duplicates
 from seatledger.llm.exact_duplicates import find_exact_duplicates
 from seatledger.llm.frames import Columns, map_batches, text_or_empty
 from seatledger.llm.language import identify_languages
-from seatledger.llm.mixing import word_count
+from seatledger.llm.mixing import curriculum, word_count
 from seatledger.llm.near_duplicates import find_near_duplicates
 from seatledger.llm.secret_scan import INFERRED, RULES, scan_secrets
 from seatledger.llm.sharding import assign_shards, links_between_equals
@@ -95,11 +95,27 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the curriculum takes from each document, and when in training."""
-    sized = _documents(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
-    plan = recipes.standard_mix(materialize(sized), F.col("size"))
-    taken = (F.col("size") * F.size("positions")).alias("taken")
-    return plan.select("row.doc_id", "size", "source_size", "target", taken, "positions")
+    """The words that the sorted curriculum takes from each document, and when in training."""
+    # Ids may be null or repeated, so copies find their document by a serial number.
+    sized = _documents(spark, data_dir).select(
+        "doc_id", "source", word_count().alias("size"), F.monotonically_increasing_id().alias("no")
+    )
+    plan = materialize(recipes.standard_mix(materialize(sized), F.col("size")))
+    # Spark would drop a sort that only feeds an aggregate.
+    stream = materialize(curriculum(plan))
+    copies = stream.groupBy("row.no").agg(
+        F.sum("row.size").alias("taken"),
+        F.sort_array(F.collect_list("position")).alias("positions"),
+    )
+    docs = plan.select("row.doc_id", "row.no", "size", "source_size", "target")
+    return docs.join(copies, "no", "left").selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "coalesce(taken, 0) AS taken",
+        "coalesce(positions, array()) AS positions",
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from seatledger.llm import recipes
+from seatledger.llm import queries, recipes
 from seatledger.llm.mixing import curriculum, plan_mix, schedules_by_name, word_count
 from tests.helpers import records
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents
@@ -77,6 +78,22 @@ def test_odd_rows_are_planned_once_each_and_come_back_unchanged(spark):
     assert all(row[name] == name for row in rows for name in CLASHING)
 
 
+def test_the_report_is_drawn_from_the_sorted_stream(spark, tmp_path, many_partitions):
+    rows = [*ODD_ROWS, *((n, "w " * (n % 40), None, f"s{n % 3}") for n in range(200, 500))]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    plan = recipes.standard_mix(docs, word_count()).selectExpr(
+        "row.doc_id", "size", "source_size", "target", "size * size(positions) taken", "positions"
+    )
+    expected = records(plan)
+    report = queries.source_mix(spark, str(tmp_path))
+    assert sorted(map(str, records(report))) == sorted(map(str, expected))
+
+    parts = [pq.read_table(file) for file in sorted(report.inputFiles())]
+    stream = [row["position"] for part in parts for row in part.to_pylist() if "position" in row]
+    assert stream == sorted(position for row in expected for position in row["positions"])
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError):
         schedules_by_name({"a": (1, -1)})
