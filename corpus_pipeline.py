@@ -2,7 +2,8 @@
 
 Each stage takes the documents that its predecessor kept, and its result is written as Parquet
 before the next begins. All but the last return their input's columns, whatever these are named,
-and every stage turns an empty table into an empty one.
+and every stage turns an empty table into an empty one. The last writes the sequences themselves and
+returns the place of every piece in them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from seatledger.llm.mixing import curriculum, word_count
 from seatledger.llm.near_duplicates import drop_near_duplicates
 from seatledger.operators.frames import spread
 from seatledger.sources.dataset import read_table
-from seatledger.sources.scratch import materialize
+from seatledger.sources.scratch import materialize, scratch_folder
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +45,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return curriculum(recipes.standard_mix(docs, word_count())).select("row.*")
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece. A repeated row is packed each time, null as empty."""
-    return recipes.packing_manifest(spread(docs))
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the sequences of token ids, and return the sequence and offset of every piece.
+
+    ``output`` must not exist yet, and is by default a folder ``sequences_*`` in the working space.
+    A repeated row is packed each time, null as empty.
+    """
+    return recipes.write_sequences(spread(docs), output or scratch_folder(spark, "sequences"))
 
 
 STAGES = [
@@ -58,9 +65,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a dataset folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a dataset folder, packing into ``output``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(pack_sequences(spark, docs, sf_dir, output))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatledger.llm.encoding import Vocabulary
 from seatledger.llm.language import LanguageModel, train_language_model
 from seatledger.llm.mixing import plan_mix, schedules_in_turn
-from seatledger.llm.packing import cut_into_pieces, place_pieces
+from seatledger.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
@@ -37,7 +37,18 @@ def standard_mix(docs: DataFrame, size: Column) -> DataFrame:
     return plan_mix(docs, schedules_in_turn(*SCHEDULES), size, budget=1.5, max_epochs=2)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    pieces = cut_into_pieces(docs, byte_vocabulary(), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The place of every piece in a training sequence, with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, byte_vocabulary(), SEQUENCE_TOKENS)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return place_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def write_sequences(docs: DataFrame, folder: str) -> DataFrame:
+    """Write the training sequences to a new Parquet folder, and return their manifest."""
+    placed = place_pieces(_pieces(docs), SEQUENCE_TOKENS)
+    assemble_sequences(placed).write.parquet(folder)
+    return placed.drop("ids")

@@ -1,12 +1,16 @@
+import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from seatledger.llm import recipes
 from seatledger.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
 from seatledger.llm.packing_plan import fit_repeats, full_patterns, plan_packing
+from seatledger.sources.scratch import scratch_root
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -63,3 +67,22 @@ def test_sequences_give_back_the_ids_of_every_row(spark, many_partitions):
     assert found == expected
     tokens = sum(len(ids) for *_, ids in expected.elements())
     assert sum(len(row.ids) for row in sequences.values()) == 4 * tokens
+
+
+def test_the_pipeline_writes_the_sequences_that_it_lists(spark):
+    texts = {n: prose(n, 3000 if n == 1 else n) for n in range(60)}
+    scratch = Path(scratch_root(spark))
+    earlier = set(scratch.glob("sequences_*"))
+    manifest = corpus_pipeline.pack_sequences(spark, documents(spark, texts.items()), "")
+    (folder,) = set(scratch.glob("sequences_*")) - earlier
+    sequences = dict(spark.read.parquet(str(folder)).select("sequence_id", "ids").collect())
+
+    found = {n: [] for n in texts}
+    for piece in manifest.orderBy("piece").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4", piece.length, 4 * piece.offset)
+        assert zlib.crc32(ids) == piece.ids_crc32
+        found[piece.doc_id] += ids.tolist()
+    tokenizer = Tokenizer.from_file(recipes.byte_vocabulary().path)
+    for n, text in texts.items():
+        assert found[n] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert sum(map(len, sequences.values())) == 4 * sum(map(len, found.values()))
