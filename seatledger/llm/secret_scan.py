@@ -72,9 +72,10 @@ def _candidates(batch: pa.RecordBatch) -> Columns:
     for rank, rule in enumerate(RULES):
         pattern = re.compile(rule.pattern, re.ASCII)
         for row in np.flatnonzero(pc.match_substring_regex(batch["text"], rule.pattern)):
-            for start, end in (match.span(1) for match in pattern.finditer(texts[row])):
+            for match in pattern.finditer(texts[row]):
+                start, end = match.span(1)
                 if end - start >= rule.min_length:
-                    spans[row].append((start, rank, end, rule.kind))
+                    spans[row].append((start, rank, end, rule.kind, match.start()))
                     if row not in covered:
                         covered[row] = np.zeros(len(texts[row]), bool)
                     covered[row][start:end] = True
@@ -82,9 +83,12 @@ def _candidates(batch: pa.RecordBatch) -> Columns:
         end = start + len(texts[row][start:end].rstrip("."))
         start = end - len(texts[row][start:end].lstrip("."))
         if end - start >= _MIN_CANDIDATE and not (row in covered and covered[row][start:end].all()):
-            spans[row].append((start, len(RULES), end, ORDINARY))
+            spans[row].append((start, len(RULES), end, ORDINARY, start))
     listed = [
-        [(kind, start, end, shape_of(text[start:end])) for start, _, end, kind in sorted(found)]
+        [
+            (kind, start, end, shape_of(text[start:end]), match_start)
+            for start, _, end, kind, match_start in sorted(found)
+        ]
         for text, found in zip(texts, spans)
     ]
     return {"doc_id": batch["doc_id"], "spans": listed}
@@ -114,7 +118,10 @@ def scan_secrets(
     max_examples: int = 900,
     max_example_length: int = 512,
 ) -> DataFrame:
-    """One row per input row: ``doc_id`` and ``spans``, a list of (kind, start, end, log_odds).
+    """One row per input row: ``doc_id`` and ``spans`` of (kind, start, end, log_odds, match_start).
+
+    The secret itself begins at ``start``. The whole match of its rule, with any context such as
+    ``token =``, begins at ``match_start``.
 
     Positions are code points, end exclusive, and spans are ordered by start and then by rule. The
     matches of ``RULES`` always stay. A candidate that they do not cover is added with the kind
@@ -130,7 +137,7 @@ def scan_secrets(
     null id. Without any labelled credential nothing is inferred. Other columns are ignored, and an
     empty table gives no rows.
     """
-    schema = f"doc_id long, spans array<struct<{_SPAN}, shape: string>>"
+    schema = f"doc_id long, spans array<struct<{_SPAN}, shape: string, match_start: long>>"
     candidates = materialize(map_texts(id_and_text(docs), _candidates, schema, _BATCH_BYTES))
     examples = candidates.select(F.inline("spans")).select("kind", "shape")
     if known is not None:
@@ -142,16 +149,16 @@ def scan_secrets(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         log_odds = lru_cache(1 << 14)(formats.log_odds)
         for batch in batches:
-            kinds, starts, ends, shapes = batch["spans"].flatten().flatten()
+            kinds, starts, ends, shapes, match_starts = batch["spans"].flatten().flatten()
             odds = np.array([log_odds(shape.rstrip("=")) for shape in python_texts(shapes)], float)
             is_ordinary = pc.equal(kinds, ORDINARY)
             spans = pa.StructArray.from_arrays(
-                [pc.if_else(is_ordinary, INFERRED, kinds), starts, ends, odds],
-                ["kind", "start", "end", "log_odds"],
+                [pc.if_else(is_ordinary, INFERRED, kinds), starts, ends, odds, match_starts],
+                ["kind", "start", "end", "log_odds", "match_start"],
             )
             stays = ~np.asarray(is_ordinary) | (odds >= min_log_odds)
             bounds = bounds_of(stays)[bounds_of(np.asarray(batch["spans"].value_lengths()))]
             yield {"doc_id": batch["doc_id"], "spans": list_array(spans.filter(stays), bounds)}
 
-    scored = f"doc_id long, spans array<struct<{_SPAN}, log_odds: double>>"
+    scored = f"doc_id long, spans array<struct<{_SPAN}, log_odds: double, match_start: long>>"
     return map_batches(candidates, score, scored)

@@ -84,12 +84,28 @@ def test_shards_are_level_and_keep_equal_texts_together(beside_documents):
 
 def test_secret_digests(beside_documents):
     for row in beside_documents(queries.secret_spans).itertuples():
-        listed = ",".join(":".join(map(str, span)) for span in rule_spans(row.text))
+        listed = ",".join(":".join(map(str, span)) for span in rule_spans(row.text, whole=True))
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert (row.n_assign, row.n_hex) == (listed.count("assign"), listed.count("hex"))
         assert row.spans == listed
 
 
+def test_listed_secrets_are_whole_matches_in_order_of_their_start(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "😀 Token = '0123456789abcdef'": "assign:2:27,hex:11:27",
+        "0123456789abcdeapikey:AKIA0123456789ABCD": "hex:0:16,assign:15:40,access:22:40",
+        "password = tooshort": "",
+        None: "",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert row.spans == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert row[1:4] == tuple(map(listed.count, ["assign", "access", "hex"]))
+
+
 def test_checksums_of_stored_and_packed_ids(beside_documents):
     stored = beside_documents(queries.stored_token_ids)
     ids = token_ids(recipes.word_vocabulary(), stored.text)

@@ -17,14 +17,14 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def rule_spans(text):
+def rule_spans(text, whole=False):
     rules = [
         ("assign", re.compile(ASSIGN, re.I | re.A), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in rules
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
