@@ -1,25 +1,47 @@
 """Packing documents into sequences of a fixed capacity, by patterns of lengths.
 
 ``cut_into_pieces``, ``place_pieces`` and ``assemble_sequences`` are applied in turn. Token ids
-travel as binary values of little-endian unsigned 32-bit integers.
+travel as binary values of little-endian unsigned 32-bit integers. To save working space, place the
+pieces without their ids, and let ``gather_sequences`` fetch and assemble those.
 """
 
-from collections.abc import Mapping, Sequence
+import hashlib
+import zlib
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.llm.arrays import binary_array, bounds_of, ranges, row_numbers
 from seatledger.llm.encoding import BATCH_BYTES, Vocabulary
-from seatledger.llm.frames import Columns, id_and_text, map_texts
+from seatledger.llm.frames import Columns, id_and_text, map_batches, map_texts
 from seatledger.llm.packing_plan import Pattern, plan_packing
 from seatledger.operators.frames import from_records
 from seatledger.operators.ordering import number_rows
 from seatledger.sources.scratch import materialize
 
 _PLACES = "length long, first_rank long, end_rank long, first_sequence long, each long, offset long"
+_DIGEST_BYTES = 12
+_ID_BYTES = 4
+
+
+def _cut(batch: pa.RecordBatch, vocabulary: Vocabulary, capacity: int) -> Columns:
+    ids, bounds = vocabulary.encode(batch["text"])
+    sizes = np.diff(bounds)
+    counts = -(-sizes // capacity)
+    rows, piece = row_numbers(counts), ranges(0, counts)
+    end = sizes[rows] - (counts[rows] - 1 - piece) * capacity
+    start = np.maximum(end - capacity, 0)
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "piece": piece,
+        "start": start,
+        "length": end - start,
+        "ids": binary_array(ids, bounds_of(end - start)),
+    }
 
 
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -30,23 +52,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     vocabulary has none. Every row is encoded, also one that is repeated or has a null id. Other
     columns are ignored, and an empty table gives no rows.
     """
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = vocabulary.encode(batch["text"])
-        sizes = np.diff(bounds)
-        counts = -(-sizes // capacity)
-        rows, piece = row_numbers(counts), ranges(0, counts)
-        end = sizes[rows] - (counts[rows] - 1 - piece) * capacity
-        start = np.maximum(end - capacity, 0)
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "piece": piece,
-            "start": start,
-            "length": end - start,
-            "ids": binary_array(ids, bounds_of(end - start)),
-        }
-
     schema = "doc_id long, piece int, start long, length long, ids binary"
+    cut = partial(_cut, vocabulary=vocabulary, capacity=capacity)
     return map_texts(id_and_text(docs), cut, schema, BATCH_BYTES)
 
 
@@ -115,3 +122,66 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.offset").alias("offsets"),
     )
+
+
+def ids_digest() -> Column:
+    """Stands for the ``ids`` of a piece, and tells apart different texts under one ``doc_id``."""
+    return F.unhex(F.substring(F.sha2("ids", 256), 1, 2 * _DIGEST_BYTES))
+
+
+def _deflated(ids: bytes) -> bytes:
+    """Compress the ids with their bytes of equal weight side by side, the high ones being zero."""
+    return zlib.compress(np.frombuffer(ids, np.uint8).reshape(-1, _ID_BYTES).T.tobytes(), 1)
+
+
+def _inflated(pieces: bytes) -> bytes:
+    """The ids of one or more deflated pieces that stand in a row."""
+    ids = []
+    while pieces:
+        stream = zlib.decompressobj()
+        by_weight = np.frombuffer(stream.decompress(pieces), np.uint8).reshape(_ID_BYTES, -1)
+        ids.append(np.stack(by_weight, axis=1).tobytes())
+        pieces = stream.unused_data
+    return b"".join(ids)
+
+
+def gather_sequences(
+    docs: DataFrame, placed: DataFrame, vocabulary: Vocabulary, capacity: int
+) -> DataFrame:
+    """``assemble_sequences`` for pieces of ``docs`` that have their ``ids_digest`` as ``digest``.
+
+    The texts are encoded again, so that their ids are never stored and cross the shuffles
+    compressed. A full piece is a sequence already, and is not shuffled to meet others. The job
+    fails if ``docs`` no longer holds a piece.
+    """
+
+    def contents(batch: pa.RecordBatch) -> Columns:
+        pieces = _cut(batch, vocabulary, capacity)
+        ids = pieces["ids"].to_pylist()
+        return {
+            "doc_id": pieces["doc_id"],
+            "digest": [hashlib.sha256(piece).digest()[:_DIGEST_BYTES] for piece in ids],
+            "ids": list(map(_deflated, ids)),
+        }
+
+    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        step = max(BATCH_BYTES // (capacity * _ID_BYTES), 1)
+        for batch in batches:
+            for some in (batch[first : first + step] for first in range(0, len(batch), step)):
+                columns = dict(zip(some.column_names, some.columns))
+                yield {**columns, "ids": list(map(_inflated, some["ids"].to_pylist()))}
+
+    # Inside a struct, a null id equals a null id.
+    key = F.struct("doc_id", "digest").alias("key")
+    schema = "doc_id long, digest binary, ids binary"
+    encoded = map_texts(id_and_text(docs), contents, schema, BATCH_BYTES).select(key, "ids")
+    filled = (
+        placed.select(key, "doc_id", "length", "sequence_id", "offset")
+        .join(encoded.dropDuplicates(["key"]).hint("merge"), "key", "left")
+        .withColumn("ids", F.coalesce("ids", F.raise_error("the documents changed while packing")))
+    )
+    is_full = F.col("length") == capacity
+    alone = filled.where(is_full).select("sequence_id", "ids", F.array("doc_id"), F.array("offset"))
+    sequences = assemble_sequences(filled.where(~is_full)).union(alone)
+    schema = "sequence_id long, ids binary, doc_ids array<long>, offsets array<long>"
+    return map_batches(sequences, inflate, schema)

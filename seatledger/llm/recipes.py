@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seatledger.llm.encoding import Vocabulary
 from seatledger.llm.language import LanguageModel, train_language_model
 from seatledger.llm.mixing import plan_mix, schedules_in_turn
-from seatledger.llm.packing import assemble_sequences, cut_into_pieces, place_pieces
+from seatledger.llm.packing import cut_into_pieces, gather_sequences, ids_digest, place_pieces
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 16
@@ -49,6 +49,8 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 
 def write_sequences(docs: DataFrame, folder: str) -> DataFrame:
     """Write the training sequences to a new Parquet folder, and return their manifest."""
-    placed = place_pieces(_pieces(docs), SEQUENCE_TOKENS)
-    assemble_sequences(placed).write.parquet(folder)
-    return placed.drop("ids")
+    pieces = _pieces(docs).withColumn("digest", ids_digest()).drop("ids")
+    placed = place_pieces(pieces, SEQUENCE_TOKENS)
+    sequences = gather_sequences(docs, placed, byte_vocabulary(), SEQUENCE_TOKENS)
+    sequences.write.parquet(folder, compression="zstd")
+    return placed.drop("digest")

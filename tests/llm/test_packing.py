@@ -86,3 +86,23 @@ def test_the_pipeline_writes_the_sequences_that_it_lists(spark):
     for n, text in texts.items():
         assert found[n] == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
     assert sum(map(len, sequences.values())) == 4 * sum(map(len, found.values()))
+
+
+def test_sequences_are_written_without_storing_their_ids_on_the_way(spark, tmp_path):
+    docs = documents(spark, [*ODD_ROWS, *((n, prose(n, 40 * n)) for n in range(20, 90))])
+    scratch = Path(scratch_root(spark))
+    earlier = set(scratch.glob("step_*/*.parquet"))
+    manifest = recipes.write_sequences(docs, str(tmp_path / "out")).collect()
+    stored = sum(file.stat().st_size for file in set(scratch.glob("step_*/*.parquet")) - earlier)
+    tokens = sum(piece.length for piece in manifest)
+    assert stored < tokens / 2
+
+    written = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sum(len(row.ids) for row in written) == 4 * tokens
+    sequences, found = {row.sequence_id: row for row in written}, Counter()
+    for piece in manifest:
+        row = sequences[piece.sequence_id]
+        assert (piece.doc_id, piece.offset) in zip(row.doc_ids, row.offsets)
+        found[piece.doc_id, piece.piece, row.ids[4 * piece.offset :][: 4 * piece.length]] += 1
+    pieces = cut_into_pieces(docs, recipes.byte_vocabulary(), recipes.SEQUENCE_TOKENS)
+    assert found == Counter(map(tuple, pieces.select("doc_id", "piece", "ids").collect()))
