@@ -2,26 +2,63 @@
 
 ``GROUPING SETS`` does this too, but pads every key to the width of all sets together. Here the
 sets share key columns of the same type, so a key is about as narrow as the largest set.
+
+Most rows may be a group of their own in every set, and a task holds its groups in memory. So a
+large table is scanned for a few sets at a time, and its shuffle is read in small parts.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.literals import constant_array
 from seatledger.functions.text import quoted
+from seatledger.operators.frames import union_all
+from seatledger.sources.scratch import materialize_tuned
 
 SET_NO = "_set_no"
 
+_GROUPS_PER_TASK = 1_000_000
+# Groups take ten to twenty times the room in a hash table that they take in a shuffle.
+_SHUFFLED_PER_TASK = "8m"
+
 ColumnSets = Sequence[Sequence[str]]
 
 
-def once_per_set(df: DataFrame, count: int) -> DataFrame:
-    """Every row ``count`` times, numbered in ``SET_NO``."""
-    rows = df if count else df.limit(0)
-    return rows.select("*", F.explode(constant_array(range(count), "int")).alias(SET_NO))
+def _groups_at_once(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism * _GROUPS_PER_TASK
+
+
+def _set_number(numbers: Sequence[int]) -> Column:
+    """One row for each number. A constant lets Spark read only the columns of that one set."""
+    return F.lit(numbers[0]) if len(numbers) == 1 else F.explode(constant_array(numbers, "int"))
+
+
+def once_per_set(df: DataFrame, count: int, n_rows: int = 0) -> DataFrame:
+    """Every row ``count`` times, numbered in ``SET_NO``.
+
+    The more ``n_rows`` the table has, the fewer sets one task gets, down to one.
+    """
+    if not count:
+        return df.limit(0).withColumn(SET_NO, F.lit(0))
+    together = max(_groups_at_once(df) // n_rows, 1) if n_rows else count
+    scans = batched(range(count), together)
+    return union_all(df.select("*", _set_number(numbers).alias(SET_NO)) for numbers in scans)
+
+
+def in_small_tasks(result: DataFrame, most_groups: int) -> DataFrame:
+    """Compute a result now, in tasks of a fixed size, if it may pass through very many groups."""
+    if most_groups <= _groups_at_once(result):
+        return result
+    usual = int(result.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = {
+        "spark.sql.shuffle.partitions": max(usual, most_groups // _GROUPS_PER_TASK + 1),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_PER_TASK,
+    }
+    return materialize_tuned(result, settings)
 
 
 def shared_key(df: DataFrame, column_sets: ColumnSets, prefix: str = "_key") -> dict[str, Column]:

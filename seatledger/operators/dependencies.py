@@ -12,6 +12,7 @@ from seatledger.functions.literals import constant_array
 from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import (
     SET_NO,
+    in_small_tasks,
     once_per_set,
     set_label,
     shared_key,
@@ -61,10 +62,15 @@ def measure_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> D
     )
 
 
+def _measure_on_all_rows(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
+    n_rows = df.count() if dependencies else 0
+    rows = once_per_set(spread(df), len(dependencies), n_rows)
+    return in_small_tasks(measure_dependencies(rows, dependencies), n_rows * len(dependencies))
+
+
 def validate_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
     """Per dependency: its determinant values, those that break it, and the rows that repeat it."""
-    rows = once_per_set(spread(df), len(dependencies))
-    return measure_dependencies(rows, dependencies).select("lhs", "rhs", *_EVIDENCE)
+    return _measure_on_all_rows(df, dependencies).select("lhs", "rhs", *_EVIDENCE)
 
 
 def classify_dependencies(

@@ -11,6 +11,7 @@ from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import (
     SET_NO,
     ColumnSets,
+    in_small_tasks,
     once_per_set,
     set_label,
     shared_key,
@@ -56,16 +57,19 @@ def table_shape(df: DataFrame) -> DataFrame:
     return per_column(df, records)
 
 
-def _value_counts(df: DataFrame, column_sets: ColumnSets) -> tuple[DataFrame, list[str]]:
+def _value_counts(
+    df: DataFrame, column_sets: ColumnSets, n_rows: int
+) -> tuple[DataFrame, list[str]]:
     """The ``count`` of every value of every set, and the names of the value columns."""
     key = shared_key(df, column_sets)
-    values = once_per_set(spread(df), len(column_sets)).withColumns(key)
+    values = once_per_set(spread(df), len(column_sets), n_rows).withColumns(key)
     return values.groupBy(SET_NO, *key).count(), list(key)
 
 
 def dataset_profile(df: DataFrame) -> DataFrame:
     """Like ``table_shape``, with the exact number of distinct values of each column too."""
-    counts, values = _value_counts(df, [[column] for column in df.columns])
+    n_rows = df.count()
+    counts, values = _value_counts(df, [[column] for column in df.columns], n_rows)
     is_null = F.expr(" AND ".join(f"{value} IS NULL" for value in values))
     totals = totals_per_set(
         counts,
@@ -74,7 +78,7 @@ def dataset_profile(df: DataFrame) -> DataFrame:
         null_rows=F.when(is_null, F.col("count")),
         distinct_values=~is_null,
     )
-    return totals.select(
+    return in_small_tasks(totals, n_rows * len(df.columns)).select(
         (F.col(SET_NO) + 1).alias("column_no"),
         set_label(df.columns).alias("column_name"),
         set_label([kind for _, kind in df.dtypes]).alias("data_type"),
@@ -87,9 +91,10 @@ def dataset_profile(df: DataFrame) -> DataFrame:
 
 def superkey_check(df: DataFrame, column_sets: ColumnSets) -> DataFrame:
     """Whether each set of columns identifies the rows of the table."""
-    counts, _ = _value_counts(df, column_sets)
+    n_rows = df.count()
+    counts, _ = _value_counts(df, column_sets, n_rows)
     totals = totals_per_set(counts, len(column_sets), n_rows=F.col("count"), n_distinct=F.lit(1))
-    return totals.select(
+    return in_small_tasks(totals, n_rows * len(column_sets)).select(
         set_label([spelled(columns) for columns in column_sets]).alias("attributes"),
         "n_rows",
         "n_distinct",

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_tuned(df: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """``materialize`` under tuning values that no other action of the session sees."""
+    spark, view = df.sparkSession, unique_name("step")
+    folder, tuned = scratch_folder(spark, "step"), spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - tuned.conf.getAll.items())
+    for name, value in {**inherited, **settings}.items():
+        tuned.conf.set(name, str(value))
+    df.createGlobalTempView(view)
+    try:
+        views = spark.conf.get("spark.sql.globalTempDatabase")
+        tuned.table(f"{views}.{view}").write.parquet(folder)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def materialize_narrow(df: DataFrame) -> DataFrame:
     """``materialize`` in one file per core, for a table of ids and counts.
 

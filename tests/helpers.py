@@ -1,5 +1,6 @@
 """Comparing results."""
 
+import uuid
 from collections import Counter
 
 
@@ -25,6 +26,21 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def with_task_counts(spark, action):
+    """The result of an action, and the number of tasks that each of its stages ran, in order."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    return result, [s.numCompletedTasks for s in stages if s and s.numCompletedTasks]
+
+
 def smallest_in_component(links):
     """For every linked node, the smallest node that it reaches."""
     groups = {}
