@@ -78,7 +78,7 @@ def classify_dependencies(
 ) -> DataFrame:
     """The declared dependencies of non-key columns that are of these ``kinds``, with evidence."""
     chosen = {dependency: kind for dependency, kind in relation.kinds().items() if kind in kinds}
-    measured = measure_dependencies(once_per_set(spread(df), len(chosen)), list(chosen))
+    measured = _measure_on_all_rows(df, list(chosen))
     return measured.select("lhs", "rhs", set_label(list(chosen.values())).alias("kind"), *_EVIDENCE)
 
 

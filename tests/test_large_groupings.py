@@ -45,3 +45,11 @@ def test_keys_of_a_large_table_are_checked_in_small_tasks(large):
         ("b,c", 6000, 4000, False),
         ("d", 6000, 7, False),
     ]
+
+
+def test_partial_dependencies_of_a_large_table_are_measured_in_small_tasks(large):
+    assert in_many_tasks(large, dependencies.partial_dependencies, RELATION) == [
+        ("a", "c", 6000, 0, 0, True),
+        ("a", "d", 6000, 0, 0, True),
+        ("b", "d", 3000, 1000, 2000, False),
+    ]
