@@ -53,3 +53,12 @@ def test_partial_dependencies_of_a_large_table_are_measured_in_small_tasks(large
         ("a", "d", 6000, 0, 0, True),
         ("b", "d", 3000, 1000, 2000, False),
     ]
+
+
+def test_dependencies_of_a_large_table_are_classified_in_small_tasks(large):
+    assert in_many_tasks(large, dependencies.classify_dependencies, RELATION) == [
+        ("a", "c", "partial", 6000, 0, 0, True),
+        ("a", "d", "partial", 6000, 0, 0, True),
+        ("b", "d", "partial", 3000, 1000, 2000, False),
+        ("c", "d", "transitive", 2000, 0, 4000, True),
+    ]
