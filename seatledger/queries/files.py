@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seatledger.operators.frames import spread
 from seatledger.queries import inputs
 from seatledger.schemas import WIDE
+from seatledger.session import small_files_together
 from seatledger.sources import exports, spreadsheets, workbooks
 from seatledger.sources.airports import read_airport_list
 from seatledger.sources.dataset import read_table
@@ -17,7 +18,8 @@ def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spreadsheet_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every workbook at its true position. Unreadable files are listed apart."""
-    parsed = materialize(_workbooks(spark, data_dir))
+    with small_files_together(spark):
+        parsed = materialize(_workbooks(spark, data_dir))
     unreadable = inputs.new_table(spark, "unreadable")
     unreadable.replace(spreadsheets.unreadable_workbooks(parsed))
     return spreadsheets.workbook_cells(parsed, unreadable.read())
@@ -26,7 +28,8 @@ def spreadsheet_xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw requests of all workbooks, stored as a table and read back."""
     table = inputs.new_table(spark, "requests")
-    table.replace(workbooks.workbook_requests(_workbooks(spark, data_dir)))
+    with small_files_together(spark):
+        table.replace(workbooks.workbook_requests(_workbooks(spark, data_dir)))
     return table.read()
 
 

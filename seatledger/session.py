@@ -46,3 +46,11 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many files or folders with one task per core, where Spark would start one for each."""
     tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return default_setting(spark, tasks, spark.sparkContext.defaultParallelism)
+
+
+def small_files_together(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fill the tasks of a scan by the true size of its files, where Spark would add 4 MB to each.
+
+    This must surround the action that reads the files.
+    """
+    return default_setting(spark, "spark.sql.files.openCostInBytes", 16 << 10)

@@ -5,12 +5,21 @@ names that Spark would skip, reject or try to decompress.
 """
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.operators.frames import spread
 from seatledger.sources.filesystem import Location
+from seatledger.sources.scratch import unique_name
+
+# What Spark's writers call the subfolder of a null or empty value.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def delivered_name(spark: SparkSession, path: str) -> Column:
@@ -24,6 +33,32 @@ def delivered_name(spark: SparkSession, path: str) -> Column:
     return F.when(in_hex != "", F.unhex(in_hex).cast("string")).otherwise(on_disk)
 
 
+def _write_to_mount(files: DataFrame, folder: str) -> None:
+    """Let each task write its files under a hidden name, and rename them once they are whole.
+
+    On a mounted file system, Spark's writer may start a process to set the permissions of every
+    file and folder, and its commit moves them one after the other.
+    """
+    delivery = unique_name("delivery")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get(), Counter()
+        for batch in batches:
+            for name, content in zip(batch["archived"].to_pylist(), batch["content"]):
+                seen[name] += 1
+                home = Path(folder, f"archived={name}")
+                home.mkdir(exist_ok=True)
+                draft = home / f".{delivery}-{task.taskAttemptId()}"
+                draft.write_bytes((content.as_py() or b"") + b"\n")
+                draft.replace(home / f"{delivery}-{task.partitionId()}-{seen[name]}.txt")
+            yield batch.select(["archived"])
+
+    named = files.selectExpr(
+        f"coalesce(nullif(archived, ''), '{_UNNAMED}') AS archived", "binary(content) AS content"
+    )
+    named.mapInArrow(write, "archived string").write.mode("append").format("noop").save()
+
+
 def unpack_files(archive: DataFrame, folder: str) -> str:
     """Add each archived file to ``folder``, from the executors, and return the folder.
 
@@ -31,5 +66,10 @@ def unpack_files(archive: DataFrame, folder: str) -> str:
     end, which changes nothing for a reader and makes Spark list even an empty file.
     """
     files = spread(archive).select(F.hex("file_name").alias("archived"), "content")
-    files.write.mode("append").partitionBy("archived").text(folder)
+    target = Location(archive.sparkSession, folder)
+    if target.mounted_path:
+        target.make_folder()
+        _write_to_mount(files, target.mounted_path)
+    else:
+        files.write.mode("append").partitionBy("archived").text(folder)
     return folder
