@@ -52,3 +52,8 @@ def test_unpacking_leaves_one_whole_file_per_row_and_nothing_else(spark, tmp_pat
 
 def test_requests_of_many_small_workbooks_are_read_in_few_tasks(in_few_tasks):
     assert in_few_tasks("workbook_requests") == [("0.xml", 1, *REQUEST)]
+
+
+def test_a_database_is_built_from_many_small_workbooks_in_few_tasks(in_few_tasks):
+    rows = in_few_tasks("build_reservation_database")
+    assert sorted((row.passenger_id, row.res_id) for row in rows) == [(0, 0), (0, 1)]
