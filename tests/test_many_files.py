@@ -57,3 +57,8 @@ def test_requests_of_many_small_workbooks_are_read_in_few_tasks(in_few_tasks):
 def test_a_database_is_built_from_many_small_workbooks_in_few_tasks(in_few_tasks):
     rows = in_few_tasks("build_reservation_database")
     assert sorted((row.passenger_id, row.res_id) for row in rows) == [(0, 0), (0, 1)]
+
+
+def test_a_database_is_extended_by_many_small_workbooks_in_few_tasks(in_few_tasks):
+    rows = in_few_tasks("extend_reservation_database")
+    assert [(row.file_name, row["class"]) for row in rows] == [("0.xml", "first")] * 2
