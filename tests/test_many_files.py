@@ -62,3 +62,8 @@ def test_a_database_is_built_from_many_small_workbooks_in_few_tasks(in_few_tasks
 def test_a_database_is_extended_by_many_small_workbooks_in_few_tasks(in_few_tasks):
     rows = in_few_tasks("extend_reservation_database")
     assert [(row.file_name, row["class"]) for row in rows] == [("0.xml", "first")] * 2
+
+
+def test_many_small_workbooks_reach_the_normalized_tables_in_few_tasks(in_few_tasks):
+    (flight,) = in_few_tasks("workbooks_to_normalized_query")
+    assert (flight.bookings, flight.seats_requested, flight.seats_sold) == (1, 2, 2)
