@@ -7,8 +7,10 @@ Rows are grouped by their exact values. Within a group, values are compared by 6
 fingerprints: two that differ pass as equal with a chance of one in 2^64, whatever the table's size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 from itertools import batched, chain, combinations, islice
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.literals import constant_array
 from seatledger.functions.text import fingerprint
-from seatledger.operators.column_sets import SET_NO, shared_key
+from seatledger.operators.column_sets import SET_NO, in_small_tasks, once_per_set, shared_key
 from seatledger.operators.frames import spread
 from seatledger.operators.ordering import first_per_group
 from seatledger.sources.scratch import materialize
@@ -31,6 +33,7 @@ _ROWS_PER_TASK = 8_000
 _SORTS_PER_TASK = 512
 _WIDEST_AGREEMENTS = 4_096
 _AGREEMENTS_PER_CLAIM = 128
+_GROUPS_PER_CLAIM = 4_096
 
 
 class Claim(NamedTuple):
@@ -40,18 +43,28 @@ class Claim(NamedTuple):
     rhs: int
     is_key: bool = False
 
+    def despite(self, agreements: Iterable[int]) -> "Claim":
+        """As much of the claim as these agreements do not contradict."""
+        against = [agreement for agreement in agreements if not self.lhs & ~agreement]
+        return Claim(self.lhs, reduce(and_, against, self.rhs), self.is_key and not against)
+
 
 class Fingerprints:
     """A table with a fingerprint beside each value. Bit ``i`` of a mask is column ``i``."""
 
     def __init__(self, df: DataFrame):
         self.columns = df.columns
+        self._given = df
         self._table = spread(df)
         self._prints = {f"_print_{i}": fingerprint(field, i) for i, field in enumerate(df.schema)}
         self._words = {
             f"_word_{i}": prints for i, prints in enumerate(batched(self._prints, _WORD_BITS))
         }
 
+    @cached_property
+    def _n_rows(self) -> int:
+        return self._given.count()
+
     def names(self, mask: int) -> tuple[str, ...]:
         return tuple(column for i, column in enumerate(self.columns) if mask >> i & 1)
 
@@ -92,32 +105,58 @@ class Fingerprints:
         The whole table is first reduced to two numbers per row and claim, one for each side. Only
         the rows of the few groups that these expose are then fetched with all their columns.
         """
+        exposed = self._exposed_groups(claims)
+        return None if exposed.isEmpty() else self._rows_in(exposed.select("_group"), claims)
+
+    def refute(self, claims: Sequence[Claim], groups: int = _GROUPS_PER_CLAIM) -> set[int]:
+        """Agreements that contradict every part of the claims that is false.
+
+        One broken group refutes as well as a million. So only about ``groups`` of them are fetched
+        per claim, and if there are more, what is left of the claim is checked on all rows again.
+        """
+        exposed = self._exposed_groups(claims)
+        counts = dict(exposed.groupBy(SET_NO).count().collect())
+        if not counts:
+            return set()
+        one_in = [counts.get(number, 0) // groups + 1 for number in range(len(claims))]
+        is_fetched = F.pmod("_group", F.get(constant_array(one_in, "bigint"), SET_NO)) == 0
+        fetched = F.broadcast(exposed.where(is_fetched).select("_group"))
+        found = self._agreements(self._rows_in(fetched, claims), claims)
+        narrowed = (claim.despite(found) for claim, step in zip(claims, one_in) if step > 1)
+        left = [claim for claim in narrowed if claim.rhs or claim.is_key]
+        return found | self.refute(left, 2 * groups) if left else found
+
+    def _with_claim(self, numbered: DataFrame, claims: Sequence[Claim]) -> DataFrame:
+        """Add the parts of the claim that ``SET_NO`` selects, and the row's ``_group`` under it."""
         listed = constant_array(
             [
-                {SET_NO: n, "_lhs": self._flags(lhs), "_rhs": self._flags(rhs), "_is_key": is_key}
-                for n, (lhs, rhs, is_key) in enumerate(claims)
+                {"_lhs": self._flags(lhs), "_rhs": self._flags(rhs), "_is_key": is_key}
+                for lhs, rhs, is_key in claims
             ],
-            f"struct<{SET_NO}: int, _lhs: array<boolean>, _rhs: array<boolean>, _is_key: boolean>",
-        )
-        rows = (
-            self._table.withColumns(self._prints)
-            .select("*", F.inline(listed))
-            .withColumn("_group", self._combined("_lhs"))
+            "struct<_lhs: array<boolean>, _rhs: array<boolean>, _is_key: boolean>",
         )
-        exposed = materialize(
-            rows.withColumn("_value", self._combined("_rhs"))
-            .groupBy("_group")
+        parts = {part: F.get(listed[part], SET_NO) for part in ("_lhs", "_rhs", "_is_key")}
+        return numbered.withColumns(parts).withColumn("_group", self._combined("_lhs"))
+
+    def _exposed_groups(self, claims: Sequence[Claim]) -> DataFrame:
+        """``SET_NO`` and ``_group`` of every group that breaks a claim."""
+        rows = once_per_set(self._table.withColumns(self._prints), len(claims), self._n_rows)
+        exposed = (
+            self._with_claim(rows, claims)
+            .withColumn("_value", self._combined("_rhs"))
+            .groupBy(SET_NO, "_group")
             .agg(F.expr("min(_value) != max(_value) OR count_if(_is_key) > 1 AS breaks"))
             .where("breaks")
-            .select("_group")
+            .select(SET_NO, "_group")
         )
-        return None if exposed.isEmpty() else rows.join(exposed, "_group", "left_semi")
+        return materialize(in_small_tasks(exposed, self._n_rows * len(claims)))
 
-    def refute(self, claims: Sequence[Claim]) -> set[int]:
-        """Agreements that contradict every part of the claims that is false."""
-        rows = self.rows_against(claims)
-        if rows is None:
-            return set()
+    def _rows_in(self, groups: DataFrame, claims: Sequence[Claim]) -> DataFrame:
+        rows = once_per_set(self._table.withColumns(self._prints), len(claims))
+        return self._with_claim(rows, claims).join(groups, "_group", "left_semi")
+
+    def _agreements(self, rows: DataFrame, claims: Sequence[Claim]) -> set[int]:
+        """Per claim, what all the groups of these rows agree on, and their widest agreements."""
         key = shared_key(rows, [self.names(claim.lhs) for claim in claims])
         agreed = {
             word: " + ".join(f"if(min({p}) = max({p}), {1 << i}L, 0L)" for i, p in enumerate(some))

@@ -62,3 +62,16 @@ def test_dependencies_of_a_large_table_are_classified_in_small_tasks(large):
         ("b", "d", "partial", 3000, 1000, 2000, False),
         ("c", "d", "transitive", 2000, 0, 4000, True),
     ]
+
+
+def test_dependencies_of_a_large_table_are_discovered_in_small_tasks(large):
+    found = in_many_tasks(large, discovery.discover_dependencies)
+    assert found == [("a", "b", 1), ("a", "c", 1), ("a", "d", 1), ("b,d", "c", 2), ("c", "d", 1)]
+
+
+def test_one_rare_counterexample_is_found_among_thousands_of_others(spark):
+    rows = spark.range(ROWS).selectExpr("id div 2 AS a", "id AS b", "id = 77 AS c", "id div 4 AS d")
+    table = discovery.Fingerprints(rows)
+    claim = discovery.Claim(table.mask("a"), table.mask("bcd"), is_key=True)
+    left = claim.despite(table.refute([claim], groups=4))
+    assert (table.names(left.rhs), left.is_key) == (("d",), False)
