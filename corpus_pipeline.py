@@ -14,6 +14,7 @@ from seatledger.llm.language import keep_identified
 from seatledger.llm.mixing import curriculum, word_count
 from seatledger.llm.near_duplicates import drop_near_duplicates
 from seatledger.operators.frames import spread
+from seatledger.session import keep_batches_small, small_batches
 from seatledger.sources.dataset import read_table
 from seatledger.sources.scratch import materialize, scratch_folder
 
@@ -22,7 +23,10 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop texts that are null, have no letter, or are in no language more likely than not.
 
     The model learns from the labelled documents. Those with a null ``lang`` are judged alike.
+    Texts are judged only when the result is written, so a session that has no limit of its own on
+    the bytes of an Arrow batch is left with a small one.
     """
+    keep_batches_small(spark)
     docs = spread(docs)
     return keep_identified(docs, recipes.language_model(docs))
 
@@ -34,7 +38,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near copies, keep one row, that of the smallest id. Null ids all stay."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +58,8 @@ def pack_sequences(
     ``output`` must not exist yet, and is by default a folder ``sequences_*`` in the working space.
     A repeated row is packed each time, null as empty.
     """
-    return recipes.write_sequences(spread(docs), output or scratch_folder(spark, "sequences"))
+    with small_batches(spark):
+        return recipes.write_sequences(spread(docs), output or scratch_folder(spark, "sequences"))
 
 
 STAGES = [
@@ -68,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` table of a dataset folder, packing into ``output``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(pack_sequences(spark, docs, sf_dir, output))
+    with small_batches(spark):
+        for _, stage in STAGES[:-1]:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return materialize(pack_sequences(spark, docs, sf_dir, output))

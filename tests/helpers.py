@@ -3,6 +3,10 @@
 import uuid
 from collections import Counter
 
+import pyarrow as pa
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def records(df):
     return df.toArrow().to_pylist()
@@ -41,6 +45,15 @@ def with_task_counts(spark, action):
     return result, [s.numCompletedTasks for s in stages if s and s.numCompletedTasks]
 
 
+def largest_batch(df):
+    """The bytes of the largest Arrow batch in which the rows reach a Python worker."""
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    return max(size for (size,) in df.mapInArrow(sizes, "size long").collect())
+
+
 def smallest_in_component(links):
     """For every linked node, the smallest node that it reaches."""
     groups = {}
