@@ -4,7 +4,8 @@
 sets share key columns of the same type, so a key is about as narrow as the largest set.
 
 Most rows may be a group of their own in every set, and a task holds its groups in memory. So a
-large table is scanned for a few sets at a time, and its shuffle is read in small parts.
+large table is scanned in small parts and for a few sets at a time, and its shuffle is read in small
+parts too.
 """
 
 from collections import Counter, defaultdict
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seatledger.functions.literals import constant_array
 from seatledger.functions.text import quoted
-from seatledger.operators.frames import union_all
+from seatledger.operators.frames import spread, union_all
 from seatledger.sources.scratch import materialize_tuned
 
 SET_NO = "_set_no"
@@ -37,6 +38,17 @@ def _set_number(numbers: Sequence[int]) -> Column:
     return F.lit(numbers[0]) if len(numbers) == 1 else F.explode(constant_array(numbers, "int"))
 
 
+def in_small_parts(df: DataFrame, n_rows: int) -> DataFrame:
+    """Like ``spread``, but in as many parts as it takes for a task to hold its rows as groups.
+
+    A scan is split by bytes, and a well-compressed split may hold tens of millions of rows.
+    """
+    if n_rows <= _groups_at_once(df):
+        return spread(df)
+    parts = -(-n_rows // _GROUPS_PER_TASK)
+    return df if df.rdd.getNumPartitions() >= parts else df.repartition(parts)
+
+
 def once_per_set(df: DataFrame, count: int, n_rows: int = 0) -> DataFrame:
     """Every row ``count`` times, numbered in ``SET_NO``.
 

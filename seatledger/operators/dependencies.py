@@ -12,6 +12,7 @@ from seatledger.functions.literals import constant_array
 from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import (
     SET_NO,
+    in_small_parts,
     in_small_tasks,
     once_per_set,
     set_label,
@@ -19,7 +20,7 @@ from seatledger.operators.column_sets import (
     spelled,
     totals_per_set,
 )
-from seatledger.operators.frames import spread, union_all
+from seatledger.operators.frames import union_all
 from seatledger.operators.joins import lookup
 from seatledger.relations import FULL, PARTIAL, TRANSITIVE, Dependency, Relation, by_determinant
 
@@ -64,7 +65,7 @@ def measure_dependencies(df: DataFrame, dependencies: Sequence[Dependency]) -> D
 
 def _measure_on_all_rows(df: DataFrame, dependencies: Sequence[Dependency]) -> DataFrame:
     n_rows = df.count() if dependencies else 0
-    rows = once_per_set(spread(df), len(dependencies), n_rows)
+    rows = once_per_set(in_small_parts(df, n_rows), len(dependencies), n_rows)
     return in_small_tasks(measure_dependencies(rows, dependencies), n_rows * len(dependencies))
 
 

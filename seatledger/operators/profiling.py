@@ -11,6 +11,7 @@ from seatledger.functions.text import all_quoted, quoted
 from seatledger.operators.column_sets import (
     SET_NO,
     ColumnSets,
+    in_small_parts,
     in_small_tasks,
     once_per_set,
     set_label,
@@ -18,7 +19,7 @@ from seatledger.operators.column_sets import (
     spelled,
     totals_per_set,
 )
-from seatledger.operators.frames import spread, stack
+from seatledger.operators.frames import stack
 
 # The reasons for failing first normal form, by the count that shows each, in order of precedence.
 FIRST_NORMAL_FORM_FAULTS = {
@@ -62,7 +63,7 @@ def _value_counts(
 ) -> tuple[DataFrame, list[str]]:
     """The ``count`` of every value of every set, and the names of the value columns."""
     key = shared_key(df, column_sets)
-    values = once_per_set(spread(df), len(column_sets), n_rows).withColumns(key)
+    values = once_per_set(in_small_parts(df, n_rows), len(column_sets), n_rows).withColumns(key)
     return values.groupBy(SET_NO, *key).count(), list(key)
 
 

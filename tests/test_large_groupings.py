@@ -1,6 +1,7 @@
 """Grouping by many sets of columns, with the room of a task scaled down to a few hundred groups."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from seatledger.operators import column_sets, dependencies, discovery, profiling
 from seatledger.relations import Relation
@@ -75,3 +76,21 @@ def test_one_rare_counterexample_is_found_among_thousands_of_others(spark):
     claim = discovery.Claim(table.mask("a"), table.mask("bcd"), is_key=True)
     left = claim.despite(table.refute([claim], groups=4))
     assert (table.names(left.rhs), left.is_key) == (("d",), False)
+
+
+@pytest.mark.parametrize("rows_per_core", [1_000, 3_000])
+def test_the_rows_that_a_task_groups_do_not_grow_with_the_table(spark, monkeypatch, rows_per_core):
+    room, n_rows = 500, rows_per_core * spark.sparkContext.defaultParallelism
+    measure, sizes = dependencies.measure_dependencies, []
+
+    def watched(rows, declared):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return measure(rows, declared)
+
+    monkeypatch.setattr(column_sets, "_GROUPS_PER_TASK", room)
+    monkeypatch.setattr(dependencies, "measure_dependencies", watched)
+    table = spark.range(n_rows).selectExpr("id AS a", "nullif(id div 2, 0) AS b", "id div 4 AS c")
+    found = dependencies.classify_dependencies(table, Relation.declare("a", {"b": "c"}))
+    assert found.collect() == [("b", "c", "transitive", n_rows // 2, 0, n_rows // 2, True)]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < 1.1 * room
