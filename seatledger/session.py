@@ -66,9 +66,12 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, tasks, spark.sparkContext.defaultParallelism)
 
 
-def small_files_together(spark: SparkSession) -> AbstractContextManager[None]:
+@contextmanager
+def small_files_together(spark: SparkSession) -> Iterator[None]:
     """Fill the tasks of a scan by the true size of its files, where Spark would add 4 MB to each.
 
-    This must surround the action that reads the files.
+    A task passes its many files on in ``small_batches``. This must surround the action that reads
+    the files.
     """
-    return default_setting(spark, "spark.sql.files.openCostInBytes", 16 << 10)
+    with default_setting(spark, "spark.sql.files.openCostInBytes", 16 << 10), small_batches(spark):
+        yield

@@ -15,18 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.operators.frames import spread
+from seatledger.session import default_setting, small_batches
 from seatledger.sources.filesystem import Location
 from seatledger.sources.scratch import unique_name
 
 # What Spark's writers call the subfolder of a null or empty value.
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+# Spark would decode 4,096 rows at a time, each of them a whole file.
+_FILES_PER_READ = 32
 
 
-def delivered_name(spark: SparkSession, path: str) -> Column:
+def delivered_name(spark: SparkSession, path: str, address: str = "_metadata.file_path") -> Column:
     """The name of a file that is read from ``path``: the archived one, or its path from there."""
     folder = re.sub(r"[^/]*[*?\[{].*", "", Location(spark, path).absolute_path)
     depth = len(re.findall("[^/]+", folder))
-    address = F.col("_metadata.file_path")
     below = F.regexp_replace(address, rf"\A[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{depth}}}/", "")
     in_hex = F.regexp_extract(address, r"/archived=([0-9A-F]+)/[^/]+\z", 1)
     on_disk = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
@@ -66,10 +68,15 @@ def unpack_files(archive: DataFrame, folder: str) -> str:
     end, which changes nothing for a reader and makes Spark list even an empty file.
     """
     files = spread(archive).select(F.hex("file_name").alias("archived"), "content")
-    target = Location(archive.sparkSession, folder)
-    if target.mounted_path:
-        target.make_folder()
-        _write_to_mount(files, target.mounted_path)
-    else:
-        files.write.mode("append").partitionBy("archived").text(folder)
+    spark = archive.sparkSession
+    target = Location(spark, folder)
+    with (
+        default_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", _FILES_PER_READ),
+        small_batches(spark),
+    ):
+        if target.mounted_path:
+            target.make_folder()
+            _write_to_mount(files, target.mounted_path)
+        else:
+            files.write.mode("append").partitionBy("archived").text(folder)
     return folder

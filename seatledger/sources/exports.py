@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -25,6 +25,7 @@ UNREADABLE = "unreadable_record"
 _FIELD_ROOMS = (1 << 14, 1 << 20, 1 << 24, 1 << 27, (1 << 31) - 16)
 _OUT_OF_ROOM = "TextParsingException: java.lang.ArrayIndexOutOfBoundsException"
 
+_FILE = "_file_address"
 _SERIAL = "_serial"
 
 # Quotes are doubled and a backslash is ordinary. Naming the line end keeps Spark from rewriting
@@ -94,7 +95,7 @@ def _raw_records(spark: SparkSession, files: str, columns: Sequence[str], room:
     # With LF as the line end, an empty CRLF line is a bare CR, and other CRLF lines end in one.
     is_empty = rf"""{first} <=> '\r' AND coalesce({UNREADABLE}, '') NOT RLIKE '[,"]'"""
     return lines.where(f"NOT ({is_empty})").select(
-        delivered_name(spark, files).alias("file_name"),
+        F.col("_metadata.file_path").alias(_FILE),
         F.monotonically_increasing_id().alias(_SERIAL),
         *all_quoted(columns[:-1]),
         F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(columns[-1]),
@@ -102,6 +103,14 @@ def _raw_records(spark: SparkSession, files: str, columns: Sequence[str], room:
     )
 
 
+def _headers(records: DataFrame, files: str) -> DataFrame:
+    """Per file, its ``file_name``, which is costly to work out, and the serial of its header."""
+    firsts = records.groupBy(_FILE).agg(F.min(_SERIAL).alias("_header"))
+    named = firsts.withColumn("file_name", delivered_name(records.sparkSession, files, _FILE))
+    first_of_name = F.min("_header").over(Window.partitionBy("file_name"))
+    return materialize(named.withColumn("_header", first_of_name))
+
+
 def scan_records(
     spark: SparkSession,
     path: str,
@@ -120,8 +129,7 @@ def scan_records(
     records = _with_room_for_fields(
         lambda room: materialize(_raw_records(spark, files, columns, room).withColumns(values))
     )
-    headers = materialize(records.groupBy("file_name").agg(F.min(_SERIAL).alias("_header")))
-    numbered = lookup(records, headers, ["file_name"]).selectExpr(
+    numbered = lookup(records, _headers(records, files), [_FILE]).selectExpr(
         "file_name", f"{_SERIAL} - _header AS record_no", *all_quoted(columns), UNREADABLE
     )
     return numbered.where("record_no > 0")

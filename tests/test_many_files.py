@@ -8,9 +8,10 @@ import pytest
 
 from seatledger.queries import all_queries
 from seatledger.schemas import REQUEST_HEADER
+from seatledger.session import small_files_together
 from seatledger.sources.archives import unpack_files
 from tests.datasets import workbook
-from tests.helpers import with_task_counts
+from tests.helpers import BATCH_SETTING, largest_batch, with_task_counts
 
 REQUEST = ["Ada", "Lee", "1 Elm St", "30", "EWR", "LAX", "2150-01-05", "first", "9:5:3", "2"]
 FILES_PER_CORE = 100
@@ -67,3 +68,12 @@ def test_a_database_is_extended_by_many_small_workbooks_in_few_tasks(in_few_task
 def test_many_small_workbooks_reach_the_normalized_tables_in_few_tasks(in_few_tasks):
     (flight,) = in_few_tasks("workbooks_to_normalized_query")
     assert (flight.bookings, flight.seats_requested, flight.seats_sold) == (1, 2, 2)
+
+
+def test_the_many_files_of_a_task_reach_python_a_few_at_a_time(spark, settings):
+    settings({BATCH_SETTING: "64m"})
+    spark.conf.unset(BATCH_SETTING)
+    files = spark.range(0, 100, 1, 1).selectExpr("binary(concat(id, repeat('x', 100000))) AS bytes")
+    with small_files_together(spark):
+        assert largest_batch(files) < 3 << 20
+    assert spark.conf.get(BATCH_SETTING, None) is None

@@ -1,5 +1,7 @@
 """The rows of made-up workbooks, against those of a whole element tree."""
 
+import cProfile
+import pstats
 import random
 from xml.etree import ElementTree
 
@@ -46,3 +48,25 @@ def test_plain_cells_are_read_like_any_other(prolog, encoding):
         pieces = pieces_of_rows(content[n : n + size] for n in range(0, len(content), size))
         found = [[(c.get("Index"), c["Data"]) for c in row] for piece in pieces for row in piece]
         assert found == expected
+
+
+@pytest.mark.parametrize("prefix", ["ss", "Data", "Cell"])
+def test_prefixed_cells_are_read_like_unprefixed_ones(prefix):
+    rng = random.Random(0)
+    usual = [content for content in CONTENTS if "CDATA" not in content]
+    rows = "".join(f"<Row>{''.join(rng.choices(usual, k=4))}</Row>" for _ in range(300))
+    plain = prefixed = f'<T xmlns:s="s" xmlns:{prefix}="p">{rows}</T>'
+    for name in ("Row", "Cell", "Data"):
+        for bracket in ("<", "</"):
+            for after in " />":
+                tag = f"{name}{after}"
+                prefixed = prefixed.replace(f"{bracket}{tag}", f"{bracket}{prefix}:{tag}")
+    assert list(pieces_of_rows([prefixed.encode()])) == list(pieces_of_rows([plain.encode()]))
+
+
+def test_prefixed_cells_take_no_calls_of_their_own():
+    cells = "<ss:Cell><ss:Data>x</ss:Data></ss:Cell>" * 1000
+    with cProfile.Profile() as profile:
+        pieces = list(pieces_of_rows([f'<ss:Row xmlns:ss="s">{cells}</ss:Row>'.encode()]))
+    assert pieces == [[[{"Data": "x"}] * 1000]]
+    assert pstats.Stats(profile).total_calls < 1000
